@@ -1,6 +1,7 @@
 """Headers, material numbers and descriptions."""
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """SQL for a constant text, whatever characters it holds."""
+    return f"CAST(X'{text.encode().hex()}' AS string)"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for a constant list of texts."""
+    return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
+
+
 def normalize_header(header: Column) -> Column:
     """The header without outer white space, and with ``_`` for each inner run of it."""
     trimmed = F.regexp_replace(header, rf"\A{_SPACE}+|{_SPACE}+\z", "")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matwarden.functions.text import quoted
+from matwarden.functions.text import quoted, text_literal
 from matwarden.operators.columns import cast_codes
 from matwarden.operators.keyed import join_on
 
@@ -81,6 +81,4 @@ def _without_nan(matrix: DataFrame) -> DataFrame:
 
 
 def _literal(value: str | int) -> str:
-    if isinstance(value, int):
-        return f"{value}L"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    return f"{value}L" if isinstance(value, int) else text_literal(value)

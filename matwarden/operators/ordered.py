@@ -70,10 +70,9 @@ def sum_before(value: Column) -> Measure:
     """The sum over the earlier rows, 0 in the first row."""
     return Measure(
         value,
-        lambda value, rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
-        - value,
+        lambda value, rows: F.zeroifnull(F.sum(value).over(_earlier(rows))),
         lambda value, _: F.sum(value),
-        _add,
+        lambda local, carried: local + F.zeroifnull(carried),
     )
 
 
@@ -84,7 +83,7 @@ def sum_overall(value: Column) -> Measure:
         value,
         lambda value, rows: F.sum(value).over(rows.rowsBetween(*whole)),
         lambda value, _: F.sum(value),
-        _add,
+        lambda local, carried: F.coalesce(carried, local),
     )
 
 
@@ -184,7 +183,3 @@ def lower_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) ->
 
 def _earlier(rows: WindowSpec) -> WindowSpec:
     return rows.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add(local: Column, carried: Column) -> Column:
-    return local + F.coalesce(carried, F.lit(0))

@@ -1,0 +1,23 @@
+"""What the status audit says about a material as a whole."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matwarden.operators.keyed import aggregate
+from matwarden.plans.audit.status import read_audit
+from matwarden.policy import BLOCKED, ON_SALE
+from matwarden.sources.tables import Source
+
+
+def read_availability(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per audited material: it is on sale if any listing is, and blocked if all are."""
+    status = F.col("chain_status")
+    return aggregate(
+        read_audit(spark, source).where("material IS NOT NULL"),
+        ["material"],
+        is_on_sale=F.bool_or(status.isin(*ON_SALE)),
+        is_blocked=F.bool_and(status.isin(*BLOCKED)),
+        description="max(description)",
+        amount="max(amount)",
+        audit_rows="count(*)",
+    )

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from matwarden.functions.conditions import first_match
 from matwarden.operators.checks import classify_first_match
-from matwarden.operators.columns import with_prefix
 from matwarden.operators.fanout import SaltedLookup
-from matwarden.operators.keyed import aggregate, join_on
+from matwarden.operators.keyed import aggregate
 from matwarden.plans.audit.status import read_audit
-from matwarden.plans.inputs import RULE
+from matwarden.plans.inputs import RULE, at_both_ends
 from matwarden.policy import (
     APPROVE,
     CANCEL,
@@ -95,8 +94,7 @@ def replacement_decisions(
             approved=F.count_if(status.isin(*policy.approve_new) & ~doubtful_as_new),
         )
     )
-    for end in ("old_", "new_"):
-        rules = join_on(rules, with_prefix(materials, end), [f"{end}material"], "left")
+    rules = at_both_ends(rules, materials)
     undecided = "rule_rows * (old_total - old_doubtful_as_old)"
     counts = rules.fillna(0).selectExpr(
         *RULE,

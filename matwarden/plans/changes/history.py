@@ -23,7 +23,7 @@ from matwarden.policy import BLOCKED
 from matwarden.sources.store import Output, publish
 from matwarden.sources.tables import Source, read_table
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def status_history(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -55,13 +55,13 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     moves = stays.selectExpr(
         "state AS from_status",
         "next_run.state AS to_status",
-        "timestampdiff(MICROSECOND, changed_at, next_run.changed_at) AS duration",
+        "CAST(next_run.changed_at - changed_at AS decimal(18, 6)) AS seconds",
     ).dropna()
     return aggregate(
         moves,
         ["from_status", "to_status"],
         transitions="count(*)",
-        mean_days=f"avg(duration) / {_MICROSECONDS_PER_DAY}",
+        mean_days=f"double(sum(seconds)) / count(*) / {_SECONDS_PER_DAY}",
     ).selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY from_status) AS from_share")
 
 

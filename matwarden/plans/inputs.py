@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.operators import matrices
-from matwarden.operators.keyed import first_per_key, most_frequent
+from matwarden.operators.columns import with_prefix
+from matwarden.operators.keyed import first_per_key, join_on, most_frequent
 from matwarden.sources.tables import Source, read_matrix, read_table
 
 RULE = ["old_material", "new_material"]
@@ -45,3 +46,10 @@ def read_allowed_statuses(spark: SparkSession, source: Source) -> DataFrame:
 def read_complete_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Each replacement rule that names both of its materials, once."""
     return read_table(spark, source, "replacements").dropna().distinct()
+
+
+def at_both_ends(rules: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left-join ``facts``, one row per ``material``, to each rule as ``old_*`` and ``new_*``."""
+    for end in ("old_", "new_"):
+        rules = join_on(rules, with_prefix(facts, end), [f"{end}material"], "left")
+    return rules

@@ -14,6 +14,16 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def qualified_path(self) -> str:
+        """The folder's full path, with its scheme."""
+        return self._fs.makeQualified(self._root).toString().rstrip("/")
+
+    @property
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system."""
+        return self._fs.makeQualified(self._root).toUri().getPath().rstrip("/")
+
     def exists(self, name: str = ".") -> bool:
         """Whether the entry ``name``, by default the folder itself, exists."""
         return self._fs.exists(self._child(name))

@@ -30,9 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return that table."""
-    spark = df.sparkSession
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch table, and read that in its own session or in ``spark``."""
+    spark = spark or df.sparkSession
     folder = _scoped_folder.get() or _session_folder(spark)
     path = f"{folder.path}/{uuid.uuid4().hex}"
     df.write.parquet(path)

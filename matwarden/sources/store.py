@@ -82,12 +82,13 @@ class Store:
         }
         self._add(name, rows.withColumn("_removed", F.lit(False)) if key else rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without a key."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without a key, and return them as stored."""
         if name in self:
             self._add(name, rows)
         else:
             self.replace(name, rows)
+        return self._scan(name, self._tables[name]["parts"][-1:])
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
@@ -140,9 +141,9 @@ class Store:
         table["writes"] += 1
         if table["key"]:
             rows = rows.withColumn("_write", F.lit(table["writes"]).cast("long"))
-        table["parts"].append(self._write(name, rows))
-        if len(table["parts"]) > MAX_PARTS:
+        if len(table["parts"]) >= MAX_PARTS:
             self._compact(name)
+        table["parts"].append(self._write(name, rows))
 
     def _compact(self, name: str) -> None:
         """Merge the newest parts, taking in an older one only once they have outgrown it."""

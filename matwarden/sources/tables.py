@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.functions.numbers import nan_to_null
-from matwarden.operators.columns import InputError, cast_codes, require_columns
+from matwarden.operators.columns import InputError, cast_codes, require_columns, select_columns
 
 # A folder with one ``<table>.parquet`` per table, or the tables themselves by name.
 Source = str | os.PathLike | Mapping[str, DataFrame]
@@ -123,7 +123,7 @@ def _load(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def _conform(df: DataFrame, name: str, columns: Sequence[str] | None) -> DataFrame:
     declared = SCHEMAS[name]
     columns = columns or list(declared)
-    require_columns(df, columns, name)
+    df = select_columns(df, dict(zip(columns, columns)), name)
     df = cast_codes(df, [column for column in columns if column in CODE_COLUMNS])
     found = dict(df.dtypes)
     return df.select([_typed(column, found[column], declared[column]) for column in columns])

@@ -7,7 +7,8 @@ from pathlib import Path
 import duckdb
 
 from matwarden.sources.tables import MATRIX_KEYS, SCHEMAS
-from matwarden.sql_specs import sql_spec
+from matwarden.sql_specs import sql_spec, sql_spec_files
+from tests import brute_force
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -69,6 +70,14 @@ def assert_meets_spec(df, folder, name):
         assert_same_rows(rows_of(df), expected.fetchall())
 
 
+def assert_is_right(df, folder, name):
+    """``df`` is the result of job ``name``, by its SQL if it has any and else by brute force."""
+    if name in sql_spec_files():
+        assert_meets_spec(df, folder, name)
+    else:
+        assert_same_rows(rows_of(df), getattr(brute_force, name)(brute_force.load_workbooks(folder)))
+
+
 def _frozen(row):
     return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 
