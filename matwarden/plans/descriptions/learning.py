@@ -3,7 +3,9 @@
 Materials whose number ends in 0 or 5 are held out, so every run also shows how good it is.
 """
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +13,24 @@ from pyspark.sql import functions as F
 from matwarden.functions.conditions import first_match
 from matwarden.functions.numbers import is_real_price
 from matwarden.functions.text import word_set
-from matwarden.operators.keyed import aggregate
+from matwarden.operators.keyed import top_values
 from matwarden.plans.inputs import read_first_prices, read_majority_lines
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source
 
-# A word's vote is discounted as if this many further materials had contradicted it.
-_DOUBT = 3
-_MIN_WORD_COUNT = 5
-_MAX_FEATURES = 1 << 16
-# Up to this many features, a single pass of the normal equations beats iterating.
-_DIRECT_SOLVER_FEATURES = 1024
+# Every task gets a copy of the model, so its size is fixed whatever the size of the data.
+_MAX_TERMS = 1 << 16
+_MAX_LINES = 1 << 12
+_MAX_WEIGHTS = 1 << 22
+_MIN_TERM_COUNT = 5
+# Up to this many terms, a single pass of the normal equations beats iterating.
+_DIRECT_SOLVER_TERMS = 1024
 
 
 def predict_product_line(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each material's product line from its description, with a confidence.
 
-    The model is a decision list: each word names the line it most often stands in, and a
-    description follows its most reliable word. The model is itself a table, learnt by two
-    aggregations and applied by a join, so neither vocabulary nor lines are limited in number.
+    The model is naive Bayes over the description's words.
     """
     described = read_first_prices(spark, source, "description").dropna()
     materials = materialize(
@@ -37,25 +38,26 @@ def predict_product_line(spark: SparkSession, source: Source) -> DataFrame:
             "material",
             _split("product_line"),
             F.col("product_line").alias("known_line"),
-            word_set(F.col("description")).alias("words"),
+            word_set(F.col("description")).alias("terms"),
         )
     )
-    # The empty word is in every description, and so predicts the most frequent line.
-    mentions = materials.selectExpr("* EXCEPT (words)", "explode(array_append(words, '')) AS word")
-    votes = mentions.where("split = 'train'").groupBy("word", "known_line").count()
-    cues = aggregate(
-        votes,
-        ["word"],
-        predicted_line="min_by(known_line, struct(-count, known_line))",
-        confidence=f"max(count) / (sum(count) + {_DOUBT})",
-        support="sum(count)",
-    )
-    predictions = aggregate(
-        mentions.join(materialize(cues.where("support > 1 OR word = ''")), "word"),
-        ["material", "split", "known_line"],
-        cue="max(struct(confidence, predicted_line))",
+    train = materials.where("split = 'train'")
+    lines = [line for _, line, _ in sorted(top_values(train, "known_line", _MAX_LINES).collect())]
+    if not lines:
+        return materials.selectExpr(
+            "* EXCEPT (terms)", "string(NULL) AS predicted_line", "double(NULL) AS confidence"
+        )
+    vectorizer = _fit_vectorizer(train, min(_MAX_TERMS, _MAX_WEIGHTS // len(lines)))
+    indexer = StringIndexerModel.from_labels(lines, "known_line", "label", handleInvalid="skip")
+    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(indexer.transform(train)))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_line", labels=lines)
+    return namer.transform(model.transform(vectorizer.transform(materials))).select(
+        "material",
+        "split",
+        "known_line",
+        "predicted_line",
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
-    return predictions.selectExpr("* EXCEPT (cue)", "cue.predicted_line", "cue.confidence")
 
 
 def estimate_missing_prices(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,17 +94,19 @@ def estimate_missing_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _predict_logarithm(train: DataFrame, materials: DataFrame) -> DataFrame:
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=_MIN_WORD_COUNT, vocabSize=_MAX_FEATURES
-    ).fit(train)
-    features = len(vectorizer.vocabulary)
-    if not features:
-        return materials.withColumn("prediction", train.selectExpr("avg(label)").scalar())
-    solver = "normal" if features <= _DIRECT_SOLVER_FEATURES else "l-bfgs"
+    vectorizer = _fit_vectorizer(train, _MAX_TERMS)
+    solver = "normal" if len(vectorizer.vocabulary) <= _DIRECT_SOLVER_TERMS else "l-bfgs"
     regression = LinearRegression(regParam=1e-4, standardization=False, solver=solver, tol=1e-4)
     return regression.fit(vectorizer.transform(train)).transform(vectorizer.transform(materials))
 
 
+def _fit_vectorizer(train: DataFrame, size: int) -> CountVectorizerModel:
+    """Features for the ``size`` most frequent ``terms``; at least one, as the learners demand."""
+    columns = {"inputCol": "terms", "outputCol": "features"}
+    fitted = CountVectorizer(minDF=_MIN_TERM_COUNT, vocabSize=size, **columns).fit(train)
+    return fitted if fitted.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
+
+
 def _split(label: str) -> Column:
     rules = {"unlabelled": f"{label} IS NULL", "test": "right(material, 1) IN ('0', '5')"}
     return first_match(rules, otherwise="train").alias("split")

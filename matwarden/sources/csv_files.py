@@ -18,8 +18,14 @@ WRITE_OPTIONS = {
 
 def read_options() -> dict[str, str]:
     """Options that read an empty field as null and a quoted empty field as empty text."""
-    # Spark turns every field equal to nullValue into null, so it must be a text that cannot occur.
-    return {**WRITE_OPTIONS, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+    return {
+        **WRITE_OPTIONS,
+        "multiLine": "true",
+        # Spark turns every field equal to this into null, so it must be a text that cannot occur.
+        "nullValue": uuid.uuid4().hex,
+        # The default, the NUL character, would vanish from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
+    }
 
 
 def lists_as_json(df: DataFrame) -> DataFrame:

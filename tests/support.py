@@ -2,13 +2,17 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from matwarden.sources.tables import MATRIX_KEYS, SCHEMAS
 from matwarden.sql_specs import sql_spec, sql_spec_files
 from tests import brute_force
+from tests.made_up_data import table_of
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -44,6 +48,29 @@ def spec_rows(folder, name):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def source_of(spark, **tables):
+    """In-memory input tables, from their rows."""
+    return {name: spark.createDataFrame(table_of(name, rows), _schema(name)) for name, rows in tables.items()}
+
+
+@contextmanager
+def side_by_side(request, test, check):
+    """Start ``check`` for all selected cases of ``test``, and yield its futures by parameters.
+
+    One small Spark job leaves most cores idle, so the cases run in threads.
+    """
+    cases = [
+        tuple(item.callspec.params.values())
+        for item in request.session.items
+        if getattr(item, "function", None) is test
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(check, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(df, *columns):
     table = (df.select(*columns) if columns else df).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -78,6 +105,10 @@ def assert_is_right(df, folder, name):
         assert_same_rows(rows_of(df), getattr(brute_force, name)(brute_force.load_workbooks(folder)))
 
 
+def _schema(name):
+    return from_arrow_schema(table_of(name, []).schema, prefer_timestamp_ntz=True)
+
+
 def _frozen(row):
     return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 

@@ -1,14 +1,12 @@
 """Every job with an exact result, against its SQL statement or its brute-force version."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from matwarden.jobs import all_jobs
 from matwarden.operators.ordered import SLICE_ROWS_SETTING
 from matwarden.sql_specs import sql_spec_files
 from tests import brute_force
-from tests.support import assert_is_right
+from tests.support import assert_is_right, side_by_side
 
 JOBS = all_jobs()
 EXACT = [name for name in JOBS if name in sql_spec_files() or hasattr(brute_force, name)]
@@ -43,7 +41,6 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, awkward, small, empty):
-    """Runs the selected cases side by side, since one small job leaves most cores idle."""
     folders = {"awkward": awkward, "small": small, "empty": empty}
     slicing = spark.newSession()
     slicing.conf.set(SLICE_ROWS_SETTING, "4")
@@ -55,14 +52,8 @@ def outcomes(request, spark, awkward, small, empty):
         else:
             assert_is_right(result, folders[data], name)
 
-    selected = [
-        tuple(item.callspec.params.values())
-        for item in request.session.items
-        if item.originalname == "test_result"
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(check, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, test_result, check) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize(("name", "data", "is_sliced"), CASES)
