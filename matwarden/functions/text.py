@@ -39,8 +39,5 @@ def clean_material_key(material: Column) -> Column:
 
 def word_set(text: Column) -> Column:
     """The distinct words of a text, sorted, with ASCII letters in lower case."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.sort_array(F.array_distinct(F.array_remove(F.split(lowered, r"[ \t\r\n]+"), "")))

@@ -4,22 +4,23 @@ from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def arrival_batches(
     rows: DataFrame, batches: int, after: str | None = None
 ) -> Iterator[tuple[DataFrame, str]]:
-    """Cut the rows received later than ``after`` into up to ``batches`` equal spans of time.
+    """Cut the rows received later than ``after`` into up to ``batches`` spans of like size.
 
     Yields each batch with the last instant it covers, in ISO format. Passing that instant as
     ``after`` resumes behind the batch.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    first, last = _received_after(rows, after).selectExpr("min(received_at)", "max(received_at)").first()
-    if first is None:
-        return
-    ends = {last - (last - first) * step / batches for step in range(batches)}
+    shares = [step / batches for step in range(1, batches + 1)]
+    backlog = _received_after(rows, after)
+    cuts, last = backlog.agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
+    ends = {*cuts[:-1], last} if last else ()
     for until in map(datetime.isoformat, sorted(ends)):
         yield _received_after(rows, after).where(f"received_at <= TIMESTAMP_NTZ '{until}'"), until
         after = until

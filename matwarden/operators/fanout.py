@@ -1,4 +1,10 @@
-"""A left join whose right side may hold very many rows for one key."""
+"""Left joins that multiply rows, with the work spread by the size of their output.
+
+Adaptive execution judges a partition by its input, and cannot split the right side of a left join
+at all. So the output is first computed per key from counts. A key with a large output gets a grid
+of salts: its right rows are dealt into ``shares``, and each share exists in several ``copies``. A
+left row meets one copy of every share. All other keys are joined as usual.
+"""
 
 from collections.abc import Sequence
 
@@ -9,47 +15,83 @@ from matwarden.operators.columns import with_prefix
 from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import materialize
 
-ROWS_PER_SALT = 2048
-MAX_SALTS = 16384
+OUTPUT_ROWS_PER_SALT = 50_000
+RIGHT_ROWS_PER_SALT = 1_000
+MAX_SALTS = 65_536
 
 
-class SaltedLookup:
-    """Rows to look up by ``scope`` and ``key``, with each crowded key dealt out over salts.
+def join_fanning_out(
+    left: DataFrame, right: DataFrame, key: str, prefixes: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join ``right`` once per prefix, on ``scope`` and the left column ``prefix + key``.
 
-    Adaptive execution cannot split the right side of a left join, so one task would otherwise
-    produce all matches of a crowded key. Here a row that looks such a key up is repeated once per
-    salt and meets a share of the matches each time; other keys are not repeated.
+    The columns of ``right`` get the prefix too. Null keys match each other.
     """
+    right = _numbered(right, "row")
+    grids = materialize(_plan_grids(left, right, key, prefixes, scope))
+    if grids.isEmpty():
+        for prefix in prefixes:
+            left = _attach(left, right.drop("row"), key, prefix, scope)
+        return left
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str,
-        scope: Sequence[str] = (),
-        rows_per_salt: int = ROWS_PER_SALT,
-    ):
-        self._key, self._scope = key, list(scope)
-        keys = [*scope, key]
-        # Writing the row numbers fixes them, so a retried task deals out the same salts.
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        salts = f"int(least(ceil(count(*) / {rows_per_salt}), {MAX_SALTS}))"
-        crowded = materialize(aggregate(numbered, keys, _salts=salts).where("_salts > 1"))
-        self._crowded = None if crowded.isEmpty() else crowded
-        if self._crowded is not None:
-            numbered = join_on(numbered, crowded, keys, "left").withColumn(
-                "_salt", F.expr("pmod(hash(_row), coalesce(_salts, 1))")
-            )
-        self._rows = numbered.drop("_row", "_salts")
-
-    def attach(self, df: DataFrame, prefix: str) -> DataFrame:
-        """Left-join the rows to ``df`` on its column ``prefix + key``, prefixing their columns."""
-        keys = [*self._scope, prefix + self._key]
-        rows = with_prefix(self._rows, prefix, keep=[*self._scope, "_salt"])
-        if self._crowded is None:
-            return join_on(df, rows, keys, "left")
-        crowded = with_prefix(self._crowded, prefix, keep=[*self._scope, "_salts"])
-        repeated = join_on(df, crowded, keys, "left").withColumn(
-            "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    dealt = (
+        _with_grid(right, grids, key, "", scope)
+        .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+        .withColumn("salt", F.expr("copy * shares + pmod(hash(row), shares)"))
+        .drop("shares", "copies", "copy")
+        # A broadcast would leave the left rows, and with them the output, where they are.
+        .hint("merge")
+    )
+    left = _numbered(left, "pick")
+    for prefix in prefixes:
+        shares, copies, row = (prefix + name for name in ("shares", "copies", "row"))
+        salted = (
+            _with_grid(left, grids, key, prefix, scope)
+            .selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
+            .withColumn("salt", F.expr(f"pmod(hash(pick), {copies}) * {shares} + share"))
+        )
+        left = (
+            _attach(salted, dealt, key, prefix, [*scope, "salt"])
+            .where(f"{row} IS NOT NULL OR {shares} = 1")
+            .withColumn("pick", F.xxhash64("pick", row))
+            .drop(shares, copies, row, "share", "salt")
         )
-        joined = join_on(repeated, rows.withColumn("_found", F.lit(True)), [*keys, "_salt"], "left")
-        return joined.where("_found OR _salts IS NULL").drop("_found", "_salt", "_salts")
+    return left.drop("pick")
+
+
+def _plan_grids(
+    left: DataFrame, right: DataFrame, key: str, prefixes: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
+    """``shares`` and ``copies`` for each key that takes part in too many output rows."""
+    keys = [*scope, key]
+    sizes = aggregate(right, keys, size="count(*)")
+    for prefix in prefixes:
+        left = _attach(left, sizes, key, prefix, scope).fillna({f"{prefix}size": 1})
+    ends = ", ".join(f"{prefix}{key}, {prefix}size" for prefix in prefixes)
+    output = " * ".join(f"double({prefix}size)" for prefix in prefixes)
+    demand = aggregate(
+        left.selectExpr(*scope, f"stack({len(prefixes)}, {ends}) AS ({key}, size)", f"{output} n"),
+        keys,
+        salts=f"least(ceil(sum(n) / {OUTPUT_ROWS_PER_SALT}), {MAX_SALTS})",
+        pieces=f"ceil(max(size) / {RIGHT_ROWS_PER_SALT})",
+    )
+    return demand.where("salts > 1").selectExpr(
+        *keys, "int(least(pieces, salts)) AS shares", "int(ceil(salts / pieces)) AS copies"
+    )
+
+
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """Number the rows and write them, so that a retried task deals out the same salts."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _with_grid(
+    df: DataFrame, grids: DataFrame, key: str, prefix: str, scope: Sequence[str]
+) -> DataFrame:
+    return _attach(df, grids, key, prefix, scope).fillna(1, [f"{prefix}shares", f"{prefix}copies"])
+
+
+def _attach(
+    left: DataFrame, right: DataFrame, key: str, prefix: str, shared: Sequence[str]
+) -> DataFrame:
+    return join_on(left, with_prefix(right, prefix, keep=shared), [*shared, prefix + key], "left")

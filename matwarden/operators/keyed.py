@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from matwarden.functions.text import quoted
 
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+
 
 def join_on(
     left: DataFrame,
@@ -74,17 +76,26 @@ def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     return aggregate(df.where(F.col(column).isNotNull()), [column], **{name: "count(*)"})
 
 
+def top_rows(df: DataFrame, column: str, measure: str, k: int) -> DataFrame:
+    """The ``k`` values with the highest ``measure``, ranked in ``place``; ties go to the smaller."""
+    order = [F.desc(measure), F.asc(column)]
+    top = df.orderBy(order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(order)).alias("place"), column, measure)
+
+
 def top_values(df: DataFrame, column: str, k: int = 20, name: str = "count") -> DataFrame:
-    """The ``k`` most frequent values, numbered from 1 in ``place``; ties go to the smaller."""
-    order = [F.desc(name), F.asc(column)]
-    top = value_counts(df, column, name).orderBy(order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(order)).alias("place"), column, name)
+    """The ``k`` most frequent non-null values of ``column``, as in `top_rows`."""
+    return top_rows(value_counts(df, column, name), column, name, k)
 
 
 def _pick_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str
 ) -> DataFrame:
-    values = ", ".join(quoted(name) for name in df.columns if name not in keys)
     order = ", ".join(map(quoted, order_by))
-    picked = aggregate(df, keys, _picked=f"{pick}(struct({values}), ({order}))")
+    values = {quoted(name): kind for name, kind in df.dtypes if name not in keys}
+    if len(order_by) == 1 and set(values.values()) <= _FIXED_WIDTH:
+        # Plain numbers can be aggregated in a hash table, while a struct needs a sort.
+        picks = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in values]
+        return df.groupBy(*keys).agg(*picks)
+    picked = aggregate(df, keys, _picked=f"{pick}(struct({', '.join(values)}), ({order}))")
     return picked.select(*keys, "_picked.*")

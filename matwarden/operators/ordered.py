@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.matwarden.rowsPerSlice"
-DEFAULT_SLICE_ROWS = 200_000
+SLICE_ROWS_SETTING = "spark.matwarden.minRowsPerSlice"
+DEFAULT_SLICE_ROWS = 20_000
 MAX_CUTS = 16_383
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
 
@@ -144,11 +145,13 @@ class KeyedOrder:
 
     def _find_cuts(self, like: DataFrame) -> DataFrame | None:
         """A sorted list of cut points for each crowded key, or None if no key is crowded."""
-        wanted = int(like.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        settings = like.sparkSession.conf
+        smallest = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         total = like.count()
-        if total <= wanted:
+        if total <= _SLICES_PER_PARTITION * smallest:
             return None
-        slice_rows = max(wanted, 2 * total // MAX_CUTS)
+        slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(smallest, total // min(slices, MAX_CUTS // 2))
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         columns = [*self.keys, *self.order]
         sample = like.where(F.pmod(F.xxhash64(*columns), slice_rows // stride) == 0)

@@ -17,27 +17,36 @@ from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.sources.scratch import materialize
 
 # The most words for which all subsets, or all subsets short of up to two words, are listed.
-ALL_SUBSETS_UP_TO = 9
+ALL_SUBSETS_UP_TO = 10
 LARGE_SUBSETS_UP_TO = 16
 
+# Aggregations know a candidate by a hash of its id, which shares one integer with its rank and so
+# spares them a sort. Equal tags only bring an additional pair to be scored.
+_TAG_BITS = 40
+_TAG = f"shiftrightunsigned(xxhash64(id), {64 - _TAG_BITS}) AS tag"
+_SMALLEST = f"min(shiftleft(bigint(size), {_TAG_BITS}) | tag)"
+_BEST_TAG = f"(best & {(1 << _TAG_BITS) - 1}L)"
+_OFFER = f"(shared / (size + shiftright(best, {_TAG_BITS}) - shared))"
+
 
 def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
     """One ``match`` with its ``similarity`` for every ``id`` that has one at or above ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(items)
-    sets = materialize(aggregate(items, ["words"], id="min(id)", last_id="max(id)"))
+    sets = aggregate(items, ["words"], id="min(id)", last_id="max(id)")
+    sets = materialize(sets.selectExpr("*", "size(words) AS size", _TAG))
     twins = join_on(
         items, sets.where("id <> last_id").withColumnRenamed("id", "first_id"), ["words"]
     ).selectExpr("id", "if(id = first_id, last_id, first_id) AS match", "1D AS similarity")
 
     short = max(n for n in range(1, LARGE_SUBSETS_UP_TO + 1) if (n - 3) / n < threshold)
-    pairs = _pairs_by_large_subsets(sets.where(f"size(words) <= {short}"), threshold)
-    longer = sets.where(f"size(words) >= {math.floor(threshold * (short + 1))}").selectExpr(
-        "*", f"size(words) > {short} AS is_long", f"{threshold}D AS at_least"
+    pairs = _pairs_by_large_subsets(sets.where(f"size <= {short}"), threshold)
+    longer = sets.where(f"size >= {math.floor(threshold * (short + 1))}").selectExpr(
+        "*", f"size > {short} AS is_long", f"{threshold}D AS at_least"
     )
     found = union_rows(
-        _score(pairs, sets, sets),
+        _score(pairs, sets, sets, []),
         _search_by_rare_words(longer.where("id = last_id"), longer, [], "similarity >= at_least"),
     )
     return _best(union_rows(twins, found.where(f"similarity >= {threshold}D")))
@@ -52,18 +61,15 @@ def most_similar(
     """
     if not 0 < quality <= 1:
         raise ValueError("quality must be above 0 and at most 1")
-    tagged = union_rows(
+    items = union_rows(
         queries.selectExpr("id", within, "words", "true AS is_query"),
         candidates.selectExpr("id", within, "words", "false AS is_query"),
     )
-    items = materialize(_with_common_hashes(materialize(tagged), within))
+    items = materialize(items.selectExpr("*", "size(words) AS size", _TAG))
+    items = items.selectExpr("*", f"size > {ALL_SUBSETS_UP_TO} AS is_long")
     queries, candidates = items.where("is_query"), items.where("NOT is_query")
-
-    shelves = aggregate(_all_subsets(candidates), ["subset"], best="min(struct(size, id))")
-    offers = join_on(_all_subsets(queries), shelves, ["subset"]).selectExpr(
-        "id", "best.id AS match", "shared / (size + best.size - shared) AS similarity"
-    )
-    among_short = materialize(_score(_best(offers), queries, candidates))
+    pairs = _pairs_by_all_subsets(items.where("NOT is_long"), within)
+    among_short = materialize(_best(_score(pairs, queries, candidates, [within])))
     ambitious = queries.join(among_short, "id", "left").selectExpr(
         *queries.columns, f"coalesce(similarity, 0) / {quality}D AS at_least"
     )
@@ -75,59 +81,53 @@ def most_similar(
 
 def _pairs_by_large_subsets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs, in both directions, that include a match for each set that has one among ``sets``."""
-    # Position 0 of the hashes stands for "leave nothing out".
+    # A subset lacks the words at i and j, where position 0 stands for "none".
+    last_i = f"if((size - 1) / size >= {threshold}D, size, 0)"
+    last_j = f"if((size - 2) / size >= {threshold}D, greatest(i - 1, 0), 0)"
     subsets = (
-        sets.selectExpr(
-            "id",
-            "size(words) AS size",
-            "array_prepend(transform(words, word -> xxhash64(word)), 0L) AS hashes",
-        )
+        sets.selectExpr("*", "array_prepend(transform(words, word -> xxhash64(word)), 0L) AS hashes")
         .selectExpr("*", "aggregate(hashes, 0L, (total, hash) -> total ^ hash) AS total")
-        .selectExpr("*", f"explode(sequence(0, if((size - 1) / size >= {threshold}D, size, 0))) AS i")
+        .selectExpr("*", f"explode(sequence(0, {last_i})) AS i")
+        .selectExpr("*", f"explode(sequence(0, {last_j})) AS j")
         .selectExpr(
-            "*", f"explode(sequence(0, if(i > 0 AND (size - 2) / size >= {threshold}D, i - 1, 0))) AS j"
-        )
-        .selectExpr(
-            "id",
+            "tag",
             "size",
             "size - int(i > 0) - int(j > 0) AS shared",
             "total ^ hashes[i] ^ hashes[j] AS subset",
         )
     )
-    repeated = materialize(subsets.groupBy("subset").count().where("count > 1").drop("count"))
-    members = materialize(subsets.join(repeated, "subset", "left_semi"))
-    shelves = aggregate(members, ["subset"], best="min(struct(size, id))")
-    return (
-        join_on(members, shelves, ["subset"])
-        .where(f"id <> best.id AND shared / (size + best.size - shared) >= {threshold}D")
-        .selectExpr("stack(2, id, best.id, best.id, id) AS (id, match)")
+    shelves = aggregate(subsets, ["subset"], best=_SMALLEST, members="count(*)")
+    pairs = (
+        subsets.join(materialize(shelves.where("members > 1")), "subset")
+        .where(f"tag <> {_BEST_TAG} AND {_OFFER} >= {threshold}D")
+        .selectExpr(f"stack(2, tag, {_BEST_TAG}, {_BEST_TAG}, tag) AS (own_tag, tag)")
     )
+    return join_on(pairs, sets.selectExpr("tag AS own_tag", "id"), ["own_tag"])
 
 
-def _with_common_hashes(items: DataFrame, within: str) -> DataFrame:
-    """Add the ``hashes`` of those words that both a query and a candidate of the group have."""
-    item = ["id", "is_query"]
-    postings = items.selectExpr(*item, within, "explode(words) AS word").selectExpr(
+def _pairs_by_all_subsets(items: DataFrame, within: str) -> DataFrame:
+    """Each query with its most similar candidate."""
+    item = ["id", "tag", "size", "is_query"]
+    postings = items.selectExpr("*", "explode(words) AS word").selectExpr(
         *item, f"xxhash64({within}, word) AS hash"
     )
-    sides = aggregate(postings, ["hash"], is_common="min(is_query) <> max(is_query)")
-    common = postings.join(materialize(sides.where("is_common")), "hash", "left_semi")
-    return items.join(aggregate(common, item, hashes="collect_list(hash)"), item).selectExpr(
-        "*", f"size(hashes) > {ALL_SUBSETS_UP_TO} AS is_long"
-    )
-
-
-def _all_subsets(items: DataFrame) -> DataFrame:
-    """A row for each non-empty subset of a short item's common words, picked by a bit mask."""
+    # Every word that only one side uses, such as a type code, would double the subsets in vain.
+    words = aggregate(postings, ["hash"], is_common="min(is_query) <> max(is_query)")
+    common = postings.join(materialize(words.where("is_common")), "hash", "left_semi")
     picked = " ^ ".join(
         f"if(bit_get(mask, {bit}) = 1, get(hashes, {bit}), 0L)" for bit in range(ALL_SUBSETS_UP_TO)
     )
-    return (
-        items.where("NOT is_long")
-        .selectExpr("id", "size(words) AS size", "hashes")
+    subsets = (
+        aggregate(common, item, hashes="collect_list(hash)")
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(hashes)) - 1)) AS mask")
-        .selectExpr("id", "size", "bit_count(mask) AS shared", f"{picked} AS subset")
+        .selectExpr(*item, "bit_count(mask) AS shared", f"{picked} AS subset")
     )
+    shelves = materialize(aggregate(subsets.where("NOT is_query"), ["subset"], best=_SMALLEST))
+    # The planner sizes the subsets like the items they come from, and might broadcast them.
+    offers = subsets.where("is_query").join(shelves.hint("merge"), "subset")
+    rank = f"bigint({_OFFER} * {1 << (62 - _TAG_BITS)})"
+    chosen = aggregate(offers, ["id"], best=f"max(shiftleft({rank}, {_TAG_BITS}) | {_BEST_TAG})")
+    return chosen.selectExpr("id", f"{_BEST_TAG} AS tag")
 
 
 def _search_by_rare_words(
@@ -143,44 +143,40 @@ def _search_by_rare_words(
     """
     word_list = [*within, "word", "match_size"]
     postings = candidates.selectExpr(
-        *within, "explode(words) AS word", "size(words) AS match_size", "id AS match", "is_long"
+        *within, "explode(words) AS word", "size AS match_size", "tag", "is_long AS has_long"
     )
     lists = aggregate(
-        postings,
-        word_list,
-        length="count(*)",
-        first_id="min(match)",
-        last_id="max(match)",
-        has_long="bool_or(is_long)",
-    )
-    asked = queries.selectExpr(
-        *within, "explode(words) AS word", "size(words) AS size", "id", "is_long", "at_least"
+        postings, [*word_list, "has_long"], length="count(*)", first="min(tag)", last="max(tag)"
     )
+    asked = queries.selectExpr("* EXCEPT (words)", "explode(words) AS word")
     rank = "row_number() OVER (PARTITION BY id, match_size ORDER BY length DESC, word)"
     promising = materialize(
         join_on(asked, lists, [*within, "word"])
-        .where("(is_long OR has_long) AND (first_id <> id OR last_id <> id)")
+        .where("(is_long OR has_long) AND (first <> tag OR last <> tag)")
         .where("least(size, match_size) / greatest(size, match_size) >= at_least")
         .selectExpr("*", f"least({rank}, match_size) AS shared")
         .selectExpr("*", "shared / (size + match_size - shared) AS bound")
         .where("bound >= at_least")
     )
-    first_tries = promising.selectExpr("id", "if(first_id = id, last_id, first_id) AS match")
-    so_far = materialize(_best(_score(first_tries, queries, candidates)))
-    unsettled = promising.join(so_far.drop("match"), "id").where(f"NOT ({is_enough})")
-    others = join_on(unsettled.select("id", *word_list), postings, word_list).where("id <> match")
-    return union_rows(so_far, _score(others, queries, candidates))
-
-
-def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The exact similarity of each distinct pair of ``id`` and ``match``, from their words."""
-    pairs = pairs.select("id", "match").distinct()
-    with_own = join_on(pairs, queries.select("id", "words"), ["id"])
-    with_both = join_on(with_own, candidates.selectExpr("id AS match", "words AS others"), ["match"])
-    return with_both.selectExpr(
-        "id",
-        "match",
-        "size(array_intersect(words, others)) / size(array_union(words, others)) AS similarity",
+    first_tries = promising.selectExpr("id", "if(first = tag, last, first) AS tag")
+    so_far = materialize(_best(_score(first_tries, queries, candidates, within)))
+    unsettled = promising.join(so_far, "id").where(f"NOT ({is_enough})").select("id", *word_list)
+    others = materialize(unsettled).join(postings, word_list)
+    return union_rows(so_far, _score(others, queries, candidates, within))
+
+
+def _score(
+    pairs: DataFrame, queries: DataFrame, candidates: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    """The ``match`` and exact ``similarity`` for each pair of a query's ``id`` and a ``tag``."""
+    own = queries.select("id", *within, "words")
+    others = candidates.selectExpr("tag", *within, "id AS match", "words AS others")
+    pairs = join_on(pairs.select("id", "tag").distinct(), own, ["id"])
+    similarity = "size(array_intersect(words, others)) / size(array_union(words, others))"
+    return (
+        join_on(pairs, others, ["tag", *within])
+        .where("id <> match")
+        .selectExpr("id", "match", f"{similarity} AS similarity")
     )
 
 

@@ -6,12 +6,12 @@ material with no allowed plant needs just one listing moved, as the audit then i
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.plans.audit.status import Catalogue, audit_statuses, read_catalogue
-from matwarden.plans.prices.records import first_price_per_material
 from matwarden.policy import FULL
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source
@@ -31,24 +31,12 @@ def propose_status_corrections(spark: SparkSession, source: Source) -> DataFrame
     A material that no such edits can save has one row with an ``obstacle``: 'not_listed',
     'no_plant_rule' or 'no_status_rule'. Listings without a material are left out.
     """
-    central = read_catalogue(spark, source)
-    prices = first_price_per_material(spark, source).drop("currency", "record_count")
-    catalogue = Catalogue(
-        central.listings.selectExpr("*", "true AS is_listed"),
-        prices,
-        central.plant_rules,
-        central.status_rules,
-    )
-    options = materialize(_listing_options(catalogue))
+    catalogue = read_catalogue(spark, source).without_null_material().without_descriptions()
+    listings = catalogue.listings.selectExpr("*", "true AS is_listed")
+    options = materialize(_listing_options(replace(catalogue, listings=listings)))
     plans = materialize(_cheapest_plans(options))
     feasible = plans.where("obstacle IS NULL")
-    price_edits = feasible.where("reprices").selectExpr(
-        "material",
-        "'amount' AS field",
-        "'0' AS current_value",
-        "string(hidden_amount) AS proposed_value",
-        "material_edits",
-    )
+    price_edits = _price_edits(feasible.where("reprices"), catalogue.prices)
     obstacles = plans.where("obstacle IS NOT NULL").select("material", "obstacle")
     return union_rows(_listing_edits(options, feasible), price_edits, obstacles)
 
@@ -71,11 +59,13 @@ def _nearest_code(codes: Sequence[int]) -> str:
 
 def _listing_options(catalogue: Catalogue) -> DataFrame:
     """Each audited listing's ``target`` code; at a zero price both with and without repricing."""
+    rows = audit_statuses(catalogue).selectExpr("*", f"{' AND '.join(FULL.flags)} AS passes")
+    # A listing that passes needs an edit only if its material gets a new price.
     listings = aggregate(
-        audit_statuses(catalogue).where("material IS NOT NULL"),
-        ["material", *_LISTING, "amount", "hidden_amount", "is_listed", "is_plant_correct"],
+        rows.where("NOT passes OR amount = 0"),
+        ["material", *_LISTING, "amount", "is_listed", "is_plant_correct"],
         allowed_plant="min(get(allowed_plants, 0)) FILTER (WHERE is_listed)",
-        passes=f"bool_and({' AND '.join(FULL.flags)})",
+        passes="bool_and(passes)",
     )
     at_zero = _nearest_code(FULL.zero_price_codes)
     otherwise = _nearest_code(_self_allowing_codes(catalogue.status_rules))
@@ -92,7 +82,7 @@ def _cheapest_plans(options: DataFrame) -> DataFrame:
     """Per failing material: whether it ``reprices``, which listing is ``moved``, or the obstacle."""
     plans = aggregate(
         options,
-        ["material", "hidden_amount", "is_listed", "is_plant_correct", "reprices"],
+        ["material", "is_listed", "is_plant_correct", "reprices"],
         passes="bool_and(passes)",
         in_place="sum(target.edits)",
         move="min(struct(target.edits, listing)) FILTER (WHERE allowed_plant IS NOT NULL)",
@@ -105,12 +95,12 @@ def _cheapest_plans(options: DataFrame) -> DataFrame:
                 WHEN move IS NULL THEN 'no_plant_rule'
                 WHEN in_place IS NULL THEN 'no_status_rule' END AS obstacle""",
     )
-    cheapest = "min(struct(obstacle, material_edits, reprices, moved, hidden_amount))"
+    cheapest = "min(struct(obstacle, material_edits, reprices, moved))"
     return aggregate(costed, ["material"], plan=cheapest).select("material", "plan.*")
 
 
 def _listing_edits(options: DataFrame, plans: DataFrame) -> DataFrame:
-    chosen = join_on(options, plans.drop("hidden_amount"), ["material", "reprices"])
+    chosen = join_on(options, plans, ["material", "reprices"])
     fields = [f"'{code}', string({code}), string(target.code)" for code in FULL.codes]
     fields.append("'plant', plant, if(is_plant_correct, plant, allowed_plant)")
     return (
@@ -123,3 +113,14 @@ def _listing_edits(options: DataFrame, plans: DataFrame) -> DataFrame:
         )
         .where("NOT current_value <=> proposed_value")
     )
+
+
+def _price_edits(plans: DataFrame, prices: DataFrame) -> DataFrame:
+    on_file = aggregate(prices.where("amount > 0"), ["material"], amount="min_by(amount, row_id)")
+    return plans.join(on_file, "material", "left").selectExpr(
+        "material",
+        "'amount' AS field",
+        "'0' AS current_value",
+        "string(amount) AS proposed_value",
+        "material_edits",
+    )

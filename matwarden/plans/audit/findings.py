@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from matwarden.functions.conditions import all_of, first_match
 from matwarden.operators.columns import lists_as_text
 from matwarden.operators.keyed import aggregate, distinct_keys, join_on
-from matwarden.plans.audit.status import RULE_LISTS, check_listings, read_audit, read_catalogue
+from matwarden.plans.audit.status import (
+    HAS_RULES,
+    RULE_LISTS,
+    audit_statuses,
+    check_listings,
+    read_audit,
+    read_audit_flags,
+    read_catalogue,
+)
 from matwarden.policy import BASIC, FULL
 from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, publish
 from matwarden.sources.tables import Source
 
-_NO_RULES = "size(allowed_statuses) + size(allowed_plants) = 0"
-
 
 def audit_violations(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Publish a worklist with a line per failed check, and a folder per kind of check."""
@@ -31,7 +37,7 @@ def audit_violations(spark: SparkSession, source: Source, output: Output = None)
         f"{flag}, '{flag}', string({found}), string({expected})"
         for flag, (found, expected) in found_and_expected.items()
     )
-    failing = lists_as_text(read_audit(spark, source).where(~all_of(FULL.flags)))
+    failing = lists_as_text(read_audit_flags(spark, source).where(~all_of(FULL.flags)))
     worklist = failing.selectExpr(
         "material",
         "plant",
@@ -49,11 +55,11 @@ def audit_dropped_rows(spark: SparkSession, source: Source) -> DataFrame:
         {
             "has_correct_plant": "has_correct_plant",
             "no_price": "amount IS NULL",
-            "zero_price_no_rules": f"amount = 0 AND {_NO_RULES}",
+            "zero_price_no_rules": f"amount = 0 AND NOT {HAS_RULES}",
         }
     )
     return (
-        check_listings(read_catalogue(spark, source))
+        check_listings(read_catalogue(spark, source).without_descriptions())
         .where("NOT is_plant_correct")
         .select(*FULL.listing_columns, "amount", *RULE_LISTS, reason.alias("drop_reason"))
         .where("drop_reason IS NOT NULL")
@@ -82,12 +88,12 @@ def profile_differences(spark: SparkSession, source: Source) -> DataFrame:
 
     The profiles differ only at a price of zero, so one audit is enough to compare them.
     """
-    accepted_full = F.when(~F.expr(_NO_RULES), F.col("chain_status").isin(*FULL.zero_price_codes))
+    accepted_full = F.when(F.expr(HAS_RULES), F.col("chain_status").isin(*FULL.zero_price_codes))
     difference = first_match(
         {"only_basic": "accepted_full IS NULL", "flag_differs": "accepted_full <> accepted_basic"}
     )
     return (
-        read_audit(spark, source, BASIC)
+        read_audit_flags(spark, source, BASIC)
         .where("amount = 0")
         .select(
             *BASIC.listing_columns,
@@ -107,7 +113,8 @@ def audit_review_sample(
     Materials are ranked by a seeded hash, so each has the same chance and the draw repeats in any
     stored order. Every task passes on only its own best ``size`` per line.
     """
-    failing = read_audit(spark, source).where(~all_of(FULL.flags)).where("material IS NOT NULL")
+    catalogue = read_catalogue(spark, source).without_null_material().without_descriptions()
+    failing = audit_statuses(catalogue).where(~all_of(FULL.flags))
     members = materialize(distinct_keys(failing, ["product_line", "material"]))
     ticket = F.xxhash64(F.lit(seed), "product_line", "material")
     by_ticket = Window.partitionBy("product_line").orderBy(ticket, "material")

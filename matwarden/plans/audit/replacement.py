@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from matwarden.functions.conditions import first_match
 from matwarden.operators.checks import classify_first_match
-from matwarden.operators.fanout import SaltedLookup
+from matwarden.operators.fanout import join_fanning_out
 from matwarden.operators.keyed import aggregate
-from matwarden.plans.audit.status import read_audit
+from matwarden.plans.audit.materials import count_audit_rows
+from matwarden.plans.audit.status import read_audit, read_catalogue
 from matwarden.plans.inputs import RULE, at_both_ends
 from matwarden.policy import (
     APPROVE,
@@ -34,9 +35,12 @@ _ACTION_COUNTS = {
 }
 
 
-def material_lookup(audit: DataFrame, scope: Sequence[str] = ()) -> SaltedLookup:
-    """What the replacement report shows of each status audit row, ready to join by material."""
-    return SaltedLookup(audit.select(*scope, "material", *_SHOWN), "material", scope)
+def join_materials(
+    rules: DataFrame, audit: DataFrame, ends: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Pair each rule with the status audit's rows for its ``ends``: "old_", "new_" or both."""
+    shown = audit.selectExpr(*scope, "material", *_SHOWN)
+    return join_fanning_out(rules, shown, "material", ends, scope)
 
 
 def audit_replacements(
@@ -49,8 +53,7 @@ def audit_replacements(
 
     A material that the status audit left out counts as absent, which cancels the rule.
     """
-    lookup = material_lookup(audit, scope)
-    rows = lookup.attach(lookup.attach(rules, "old_"), "new_")
+    rows = join_materials(rules, audit, ["old_", "new_"], scope)
     old, new = F.col("old_chain_status"), F.col("new_chain_status")
     actions = {
         CANCEL: old.isNull() | new.isNull(),
@@ -85,14 +88,12 @@ def replacement_decisions(
     status = F.col("chain_status")
     doubtful_as_new = status.isin(*policy.review_new)
     materials = materialize(
-        aggregate(
-            read_audit(spark, source),
-            ["material"],
-            total="count(*)",
-            doubtful_as_old=F.count_if(status.isin(*policy.review_old)),
-            doubtful_as_new=F.count_if(doubtful_as_new),
-            approved=F.count_if(status.isin(*policy.approve_new) & ~doubtful_as_new),
-        )
+        count_audit_rows(
+            read_catalogue(spark, source).without_descriptions(),
+            doubtful_as_old=status.isin(*policy.review_old),
+            doubtful_as_new=doubtful_as_new,
+            approved=status.isin(*policy.approve_new) & ~doubtful_as_new,
+        ).withColumnRenamed("audit_rows", "total")
     )
     rules = at_both_ends(rules, materials)
     undecided = "rule_rows * (old_total - old_doubtful_as_old)"

@@ -5,14 +5,14 @@ comes from one aggregation, which is joined back to the listings. That takes the
 outer join and a window, neither of which can spread a crowded material over several tasks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.operators import checks
 from matwarden.operators.columns import default_empty_list, fill_missing_codes, lists_as_text
-from matwarden.operators.keyed import aggregate, join_on, top_values, union_rows
+from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.operators.selection import keep_any_populated
 from matwarden.plans.inputs import read_plant_rules, read_status_rules
 from matwarden.policy import BASIC, FULL, AuditProfile
@@ -21,6 +21,8 @@ from matwarden.sources.tables import Source, read_table
 
 RULE_LISTS = ["allowed_statuses", "allowed_plants"]
 PRICE_COLUMNS = ["material", "row_id", "description", "amount"]
+HAS_RULES = "(size(allowed_statuses) + size(allowed_plants) > 0)"
+FIRST_PRICE = "min_by(price, place)"
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,40 @@ class Catalogue:
         others = {*self.material_key, *self.price_order}
         return [name for name in self.prices.columns if name not in others]
 
+    def only(self, materials: DataFrame) -> "Catalogue":
+        """The part of the catalogue that is about ``materials``."""
+        listings, prices = (
+            join_on(table, materials, self.material_key, "left_semi")
+            for table in (self.listings, self.prices)
+        )
+        return replace(self, listings=listings, prices=prices)
+
+    def without_null_material(self) -> "Catalogue":
+        """The catalogue without the listings and prices that name no material."""
+        named = "material IS NOT NULL"
+        return replace(self, listings=self.listings.where(named), prices=self.prices.where(named))
+
+    def without_descriptions(self) -> "Catalogue":
+        """The catalogue with null descriptions, for jobs that would shuffle them for nothing."""
+        return replace(self, prices=self.prices.withColumn("description", F.expr("string(NULL)")))
+
+    def ranked_prices(self) -> DataFrame:
+        """Each price record as a struct ``price``, with its ``place`` among the material's."""
+        return self.prices.selectExpr(
+            *self.material_key,
+            f"struct({', '.join(self.price_values)}) AS price",
+            f"({', '.join(self.price_order)}) AS place",
+        )
+
+    def with_rules(self, rows: DataFrame, profile: AuditProfile) -> DataFrame:
+        """Fill the codes of ``rows``, and add the lists of the rules that then apply."""
+        return (
+            fill_missing_codes(rows, profile.codes)
+            .transform(checks.join_status_rules, self.status_rules, self.scope)
+            .transform(checks.join_plant_rules, self.plant_rules, self.scope)
+            .transform(default_empty_list, RULE_LISTS)
+        )
+
 
 def read_catalogue(spark: SparkSession, source: Source, profile: AuditProfile = FULL) -> Catalogue:
     """The central tables, checked for the columns that ``profile`` needs."""
@@ -73,16 +109,12 @@ def join_prices(catalogue: Catalogue) -> DataFrame:
     """
     key = catalogue.material_key
     plants = checks.join_plant_rules(catalogue.listings, catalogue.plant_rules, catalogue.scope)
-    evidence = union_rows(
-        catalogue.prices.selectExpr(
-            *key,
-            f"struct({', '.join(catalogue.price_values)}) AS price",
-            f"({', '.join(catalogue.price_order)}) AS place",
-        ),
-        checks.check_plant_allowed(plants).select(*key, "is_plant_correct"),
-    )
+    verdicts = checks.check_plant_allowed(plants).selectExpr(*key, "is_plant_correct")
     materials = aggregate(
-        evidence, key, price="min_by(price, place)", has_correct_plant="bool_or(is_plant_correct)"
+        union_rows(catalogue.ranked_prices(), verdicts),
+        key,
+        price=FIRST_PRICE,
+        has_correct_plant="bool_or(is_plant_correct)",
     )
     listed = join_on(catalogue.listings, materials.where("has_correct_plant IS NOT NULL"), key)
     unlisted = materials.where("has_correct_plant IS NULL").withColumn(
@@ -91,20 +123,9 @@ def join_prices(catalogue: Catalogue) -> DataFrame:
     return union_rows(listed, unlisted).selectExpr("*", "price.*").drop("price")
 
 
-def join_rules(catalogue: Catalogue, profile: AuditProfile = FULL) -> DataFrame:
-    """The rows of `join_prices` with their codes filled and the lists of the rules that apply."""
-    return (
-        join_prices(catalogue)
-        .transform(fill_missing_codes, profile.codes)
-        .transform(checks.join_status_rules, catalogue.status_rules, catalogue.scope)
-        .transform(checks.join_plant_rules, catalogue.plant_rules, catalogue.scope)
-        .transform(default_empty_list, RULE_LISTS)
-    )
-
-
 def check_listings(catalogue: Catalogue, profile: AuditProfile = FULL) -> DataFrame:
-    """The rows of `join_rules` with the profile's flags, before any is left out."""
-    rows = join_rules(catalogue, profile)
+    """The rows of `join_prices` with their rules and the profile's flags; none is left out yet."""
+    rows = catalogue.with_rules(join_prices(catalogue), profile)
     if profile.checks_plant_status:
         rows = checks.check_local_status(rows)
     return (
@@ -137,6 +158,11 @@ def read_audit(spark: SparkSession, source: Source, profile: AuditProfile = FULL
     return audit_statuses(read_catalogue(spark, source, profile), profile)
 
 
+def read_audit_flags(spark: SparkSession, source: Source, profile: AuditProfile = FULL) -> DataFrame:
+    """Like `read_audit`, but with null descriptions, which makes it much cheaper."""
+    return audit_statuses(read_catalogue(spark, source, profile).without_descriptions(), profile)
+
+
 def status_audit(
     spark: SparkSession, source: Source, output: Output = None, profile: AuditProfile = FULL
 ) -> DataFrame:
@@ -147,8 +173,3 @@ def status_audit(
 def status_audit_basic(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Audit a catalogue that has no plant statuses, and publish the report as ``Total``."""
     return status_audit(spark, source, output, BASIC)
-
-
-def top_audit_materials(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
-    """Rank the materials with the most rows in the basic audit, which exposes repeated listings."""
-    return top_values(read_audit(spark, source, BASIC), "material", k, "audit_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matwarden.functions.conditions import all_of
 from matwarden.operators.grains import by_line_and_plant
 from matwarden.operators.keyed import aggregate
-from matwarden.plans.audit.status import read_audit
+from matwarden.plans.audit.status import read_audit_flags
 from matwarden.policy import FULL
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source
@@ -19,7 +19,7 @@ _PATTERN_COLUMNS = ["product_line", "plant", "cross_status", "chain_status"]
 def audit_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Count audit rows, materials and failures by product line, by plant, by both and overall."""
     return by_line_and_plant(
-        read_audit(spark, source),
+        read_audit_flags(spark, source),
         audit_rows=F.count("*"),
         materials=F.count_distinct("material"),
         local_failures=F.expr("count_if(NOT is_local_status_equal)"),
@@ -41,7 +41,7 @@ def violation_patterns(
     """
     cells = materialize(
         aggregate(
-            read_audit(spark, source),
+            read_audit_flags(spark, source),
             _PATTERN_COLUMNS,
             total="count(*)",
             failing="count_if(NOT is_status_accepted)",

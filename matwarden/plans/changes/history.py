@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matwarden.operators.columns import fill_missing_codes
 from matwarden.operators.keyed import aggregate
 from matwarden.operators.ordered import KeyedOrder
-from matwarden.operators.periods import join_period
+from matwarden.operators.periods import flatten_periods, join_period
 from matwarden.plans.changes.log import (
     CHANGE,
     CHANGE_ORDER,
@@ -18,7 +18,7 @@ from matwarden.plans.changes.log import (
     flag_violations,
 )
 from matwarden.plans.inputs import read_allowed_statuses
-from matwarden.plans.prices.validity import effective_price_timeline
+from matwarden.plans.prices.validity import TIMELINE_INPUT
 from matwarden.policy import BLOCKED
 from matwarden.sources.store import Output, publish
 from matwarden.sources.tables import Source, read_table
@@ -107,7 +107,9 @@ def price_at_status_change(spark: SparkSession, source: Source) -> DataFrame:
         "day", F.expr("date(changed_at)")
     )
     edits = fill_missing_codes(changes.where(f"NOT {IS_DELETE}"), ["chain_status"]).drop("op")
-    timeline = effective_price_timeline(spark, source)
+    first_day, last_day = (changes.selectExpr(f"{end}(day)").scalar() for end in ("min", "max"))
+    relevant = (F.col("valid_from") <= last_day) & (F.coalesce("valid_to", last_day) >= first_day)
+    timeline = flatten_periods(read_table(spark, source, "prices", TIMELINE_INPUT).where(relevant))
     priced = join_period(edits.distinct(), timeline, "day", "change_id", like=changes)
     is_unblocked = ~F.col("chain_status").isin(*BLOCKED)
     return priced.selectExpr(

@@ -25,9 +25,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, LISTING, CHANGE_ORDER)
 
 
-def apply_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The listings after the changes: an edited one has exactly one row, a deleted one none."""
-    latest = latest_changes(changes)
+def apply_changes(listings: DataFrame, latest: DataFrame) -> DataFrame:
+    """The listings after `latest_changes`: an edited one has exactly one row, a deleted one none."""
     edited = latest.where(f"NOT {IS_DELETE}").select(listings.columns)
     return union_rows(join_on(listings, latest, LISTING, "left_anti"), edited)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matwarden.functions.text import word_set
 from matwarden.operators.similarity import most_similar, near_duplicates
-from matwarden.plans.audit.availability import read_availability
+from matwarden.plans.audit.materials import read_availability
 from matwarden.plans.inputs import read_complete_rules, read_first_prices, read_majority_lines
 from matwarden.plans.replacements.review import stranded_materials
 from matwarden.sources.scratch import materialize

@@ -15,6 +15,7 @@ from matwarden.plans.audit.status import PRICE_COLUMNS, audit_statuses, read_cat
 from matwarden.sources.tables import Source, read_table
 
 _DATED_RECORD = ["row_id", "material", "valid_from", "valid_to"]
+TIMELINE_INPUT = [*_DATED_RECORD, "amount", "currency"]
 _IS_PERIOD = "(valid_from <= coalesce(valid_to, valid_from))"
 
 
@@ -64,5 +65,4 @@ def effective_price_timeline(spark: SparkSession, source: Source) -> DataFrame:
 
     The record that started last wins, and an older one takes over again when that has ended.
     """
-    records = read_table(spark, source, "prices", [*_DATED_RECORD, "amount", "currency"])
-    return flatten_periods(records)
+    return flatten_periods(read_table(spark, source, "prices", TIMELINE_INPUT))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matwarden.operators import graphs
 from matwarden.operators.chains import Forest
 from matwarden.operators.keyed import aggregate, distinct_keys, join_on
-from matwarden.plans.audit.availability import read_availability
+from matwarden.plans.audit.materials import read_availability
 from matwarden.plans.inputs import read_complete_rules
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_table

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matwarden.functions.conditions import first_match
 from matwarden.operators import graphs
 from matwarden.operators.keyed import aggregate, first_per_key, join_on, union_rows
-from matwarden.plans.audit.availability import read_availability
+from matwarden.plans.audit.materials import read_availability
 from matwarden.plans.inputs import RULE, at_both_ends
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_table

@@ -7,7 +7,7 @@ from matwarden.functions.conditions import any_of, first_match
 from matwarden.functions.numbers import is_real_price
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.operators.typos import one_edit_neighbours
-from matwarden.plans.audit.availability import read_availability
+from matwarden.plans.audit.materials import read_availability
 from matwarden.plans.inputs import RULE, at_both_ends, read_complete_rules, read_first_prices
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_table

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matwarden.operators.columns import with_prefix
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.operators.matrices import allowed_plant_pairs, matrix_plants, plant_rules
-from matwarden.plans.audit.status import read_audit
-from matwarden.plans.inputs import read_first_prices
+from matwarden.plans.inputs import at_both_ends, read_allowed_plants, read_first_prices
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_matrix, read_table
 
@@ -44,22 +42,14 @@ def plant_closure_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Count per plant the materials and replacement rules that have no other allowed source."""
     rules = read_table(spark, source, "replacements").distinct()
     plants = matrix_plants(read_matrix(spark, source, "plant_matrix"))
-    served = read_audit(spark, source).where("is_plant_correct AND material IS NOT NULL")
-    # A material's allowed plants are columns of the matrix, so the set is small.
-    sources = materialize(
-        aggregate(
-            served, ["material"], plants="collect_set(plant)", is_unpriced="max(amount) IS NULL"
-        )
-    )
+    sources = materialize(_allowed_sources(spark, source))
     stranded = sources.where("size(plants) = 1").selectExpr("material", "plants[0] AS plant")
-    for end in ("old_", "new_"):
-        rules = join_on(rules, with_prefix(stranded, end), [f"{end}material"], "left")
     effects = union_rows(
         spark.range(1).select(F.explode(F.lit(plants).cast("array<string>")).alias("plant")),
         sources.selectExpr(
             "explode(plants) AS plant", "size(plants) = 1 AS is_stranded", "is_unpriced"
         ),
-        rules.selectExpr(
+        at_both_ends(rules, stranded).selectExpr(
             "explode(array_distinct(array(old_plant, new_plant))) AS plant", "true AS is_rule"
         ),
     )
@@ -71,3 +61,14 @@ def plant_closure_impact(spark: SparkSession, source: Source) -> DataFrame:
         stranded_unpriced="count_if(is_stranded AND is_unpriced)",
         rules_affected="count(is_rule)",
     )
+
+
+def _allowed_sources(spark: SparkSession, source: Source) -> DataFrame:
+    """The allowed ``plants`` at which each material is listed; the audit keeps all such rows."""
+    allowed = read_allowed_plants(spark, source)
+    listings = read_table(spark, source, "statuses", ["material", *allowed.columns])
+    served = join_on(listings.where("material IS NOT NULL"), allowed, allowed.columns, "left_semi")
+    # These plants are columns of the matrix, so the set is small.
+    sources = aggregate(served, ["material"], plants="collect_set(plant)")
+    priced = sources.join(read_first_prices(spark, source, "amount"), "material", "left")
+    return priced.selectExpr("material", "plants", "amount IS NULL AS is_unpriced")

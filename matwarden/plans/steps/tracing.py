@@ -68,7 +68,7 @@ def step_join_plant_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 def step_default_empty_list(spark: SparkSession, source: Source) -> DataFrame:
     """The filled rows with both lists, which are empty where no rule matches."""
-    return lists_as_text(status.join_rules(read_catalogue(spark, source))).drop("has_correct_plant")
+    return lists_as_text(_ruled(spark, source)).drop("has_correct_plant")
 
 
 def step_check_local_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,7 +85,7 @@ def step_check_cross_status(spark: SparkSession, source: Source) -> DataFrame:
 
 def step_check_status_allowed(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the status matrix accepts each row's chain status, whatever the price."""
-    rows = checks.check_status_allowed(status.join_rules(read_catalogue(spark, source)))
+    rows = checks.check_status_allowed(_ruled(spark, source))
     return rows.select(*_LISTING, "cross_status", "chain_status", "amount", "is_status_accepted")
 
 
@@ -96,7 +96,7 @@ def step_override_zero_price(spark: SparkSession, source: Source) -> DataFrame:
 
 def step_check_plant_allowed(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the plant matrix allows each row's plant."""
-    rows = checks.check_plant_allowed(status.join_rules(read_catalogue(spark, source)))
+    rows = checks.check_plant_allowed(_ruled(spark, source))
     return rows.select(*_LISTING, "product_line", "amount", "is_plant_correct")
 
 
@@ -145,16 +145,21 @@ def step_value_counts(spark: SparkSession, source: Source) -> DataFrame:
     return keyed.value_counts(read_audit(spark, source, BASIC), "material", "audit_rows")
 
 
+def step_top_values(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
+    """The highest of those numbers, taken from the audit's own rows."""
+    return keyed.top_values(read_audit(spark, source, BASIC), "material", k, "audit_rows")
+
+
 def step_join_old_material(spark: SparkSession, source: Source) -> DataFrame:
     """Each replacement rule with the audit rows of its old material."""
     rules = read_table(spark, source, "replacements")
-    return replacement.material_lookup(read_audit(spark, source)).attach(rules, "old_")
+    return replacement.join_materials(rules, read_audit(spark, source), ["old_"])
 
 
 def step_join_new_material(spark: SparkSession, source: Source) -> DataFrame:
     """Each replacement rule with the audit rows of its new material."""
     rules = read_table(spark, source, "replacements")
-    return replacement.material_lookup(read_audit(spark, source)).attach(rules, "new_")
+    return replacement.join_materials(rules, read_audit(spark, source), ["new_"])
 
 
 def step_classify_first_match(spark: SparkSession, source: Source) -> DataFrame:
@@ -164,6 +169,11 @@ def step_classify_first_match(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*RULE, "old_chain_status", "new_chain_status", "action")
 
 
+def _ruled(spark: SparkSession, source: Source) -> DataFrame:
+    catalogue = read_catalogue(spark, source)
+    return catalogue.with_rules(status.join_prices(catalogue), FULL)
+
+
 def _by_plant(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     return selection.split_by_flag(step_check_plant_allowed(spark, source), "is_plant_correct")
 

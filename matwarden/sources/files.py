@@ -1,10 +1,16 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly ``path``; Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on a file system that the cluster can reach; it need not exist yet."""
 

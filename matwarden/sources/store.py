@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from matwarden.operators.keyed import join_on
 from matwarden.sources import csv_files
-from matwarden.sources.files import Folder
+from matwarden.sources.files import Folder, escape_glob
 from matwarden.sources.scratch import shared_folder
 
 # Where a job keeps its tables; None stands for a new folder below spark.checkpoint.dir.
@@ -183,7 +183,8 @@ class Store:
         if table["key"]:
             schema.add("_removed", "boolean").add("_write", "long")
         options = csv_files.read_options() if table["format"] == "csv" else {}
-        rows = self.spark.read.load(self._paths(name, parts), table["format"], schema, **options)
+        paths = [escape_glob(path) for path in self._paths(name, parts)]
+        rows = self.spark.read.load(paths, table["format"], schema, **options)
         return rows.select(schema.names) if table["partition_by"] else rows
 
     def _paths(self, name: str, parts: list[dict]) -> list[str]:

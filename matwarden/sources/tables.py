@@ -1,7 +1,6 @@
 """The input tables: their declared columns, and reading them as batches or as streams."""
 
 import os
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matwarden.functions.numbers import nan_to_null
 from matwarden.operators.columns import InputError, cast_codes, require_columns, select_columns
+from matwarden.sources.files import escape_glob
 
 # A folder with one ``<table>.parquet`` per table, or the tables themselves by name.
 Source = str | os.PathLike | Mapping[str, DataFrame]
@@ -102,18 +102,13 @@ def batch_bytes(spark: SparkSession) -> str:
     return spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
 
 
-def escape_glob(path: str) -> str:
-    """A pattern that matches exactly ``path``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         if name not in source:
             raise InputError(f"table {name} is missing")
         return source[name]
     try:
-        return spark.read.parquet(f"{os.fspath(source)}/{name}.parquet")
+        return spark.read.parquet(f"{escape_glob(os.fspath(source))}/{name}.parquet")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise InputError(f"table {name} is missing from {source}") from error

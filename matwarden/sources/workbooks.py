@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matwarden.operators.columns import InputError
-from matwarden.operators.keyed import union_rows
 from matwarden.sources import xlsx
-from matwarden.sources.files import Folder
-from matwarden.sources.tables import Source, batch_bytes, escape_glob, read_table, stream_table
+from matwarden.sources.files import Folder, escape_glob
+from matwarden.sources.tables import Source, batch_bytes, read_table, stream_table
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xXmM]"}
 
@@ -32,10 +32,12 @@ def read_workbooks(spark: SparkSession, source: Source) -> DataFrame:
     scan = spark.read.load(escape_glob(folder.path), "binaryFile", **_FILE_OPTIONS)
     files = _relative_to(folder, scan)
     # Spark lists files of zero bytes but never scans them, and those must be reported too.
+    # Only their names are known, so they count as older than all others.
     skip = len(folder.absolute_path) + 1
     names = [(unquote(urlsplit(uri).path)[skip:],) for uri in scan.inputFiles()]
     empty = spark.createDataFrame(names, "path string").join(files, "path", "left_anti")
-    return _with_sender(union_rows(files, empty.withColumn("content", F.lit(b""))))
+    blanks = empty.selectExpr("path", f"{_EPOCH} AS received_at", "X'' AS content")
+    return _with_sender(files.union(blanks))
 
 
 def stream_workbooks(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,8 +77,7 @@ def _has_table(spark: SparkSession, source: Source) -> bool:
 def _relative_to(folder: Folder, scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         f"substring(path, {len(folder.qualified_path) + 2}) AS path",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-        " AS received_at",
+        f"{_EPOCH} + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS received_at",
         "content",
     )
 

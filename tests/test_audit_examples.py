@@ -4,9 +4,10 @@ import pytest
 
 from matwarden.operators.columns import InputError
 from matwarden.plans.audit.findings import audit_violations
+from matwarden.plans.audit.materials import top_audit_materials
 from matwarden.plans.audit.publishing import publish_audit_reports
 from matwarden.plans.audit.replacement import replacement_audit, replacement_decisions
-from matwarden.plans.audit.status import status_audit, status_audit_basic, top_audit_materials
+from matwarden.plans.audit.status import status_audit, status_audit_basic
 from matwarden.policy import ReplacementPolicy
 from matwarden.sources.store import Store
 from tests.support import assert_same_rows, rows_of, source_of
