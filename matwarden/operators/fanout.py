@@ -25,17 +25,17 @@ def join_fanning_out(
 ) -> DataFrame:
     """Left-join ``right`` once per prefix, on ``scope`` and the left column ``prefix + key``.
 
-    The columns of ``right`` get the prefix too. Null keys match each other.
+    The columns of ``right`` get the prefix too. Null keys match each other. Both sides are scanned
+    several times and should be stored tables.
     """
-    right = _numbered(right, "row")
     grids = materialize(_plan_grids(left, right, key, prefixes, scope))
     if grids.isEmpty():
         for prefix in prefixes:
-            left = _attach(left, right.drop("row"), key, prefix, scope)
+            left = _attach(left, right, key, prefix, scope)
         return left
 
     dealt = (
-        _with_grid(right, grids, key, "", scope)
+        _numbered(_with_grid(right, grids, key, "", scope), "row")
         .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
         .withColumn("salt", F.expr("copy * shares + pmod(hash(row), shares)"))
         .drop("shares", "copies", "copy")

@@ -100,13 +100,30 @@ class KeyedOrder:
         self.keys, self.order = list(keys), list(order)
         self._cuts = self._find_cuts(like)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key is crowded enough to be cut."""
+        return self._cuts is not None
+
+    def with_slices(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``: the number of cuts up to the row, or null if its key has no cuts."""
+        # A binary search, since a key may have thousands of cuts.
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length())))
+        passed = f"get(_cuts, _at + _step - 1) <= struct({', '.join(self.order)})"
+        search = f"aggregate(array({steps}), 0, (_at, _step) -> if({passed}, _at + _step, _at))"
+        return (
+            join_on(df, F.broadcast(self._cuts), self.keys, "left")
+            .withColumn("_slice", F.expr(f"if(_cuts IS NULL, NULL, {search})"))
+            .drop("_cuts")
+        )
+
     def annotate(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add the named measures. A helper column ``_slice`` may be left for further calls."""
-        if self._cuts is None:
+        if not self.is_sliced:
             rows = Window.partitionBy(self.keys).orderBy(self.order)
             return df.withColumns({name: m.over(m.value, rows) for name, m in measures.items()})
 
-        df = df if "_slice" in df.columns else self._slice(df)
+        df = df if "_slice" in df.columns else self.with_slices(df)
         slice_key = [*self.keys, "_slice"]
         rows = Window.partitionBy(slice_key).orderBy(self.order)
         slices = Window.partitionBy(self.keys).orderBy("_slice")
@@ -162,17 +179,6 @@ class KeyedOrder:
         cuts = materialize(aggregate(points, self.keys, _cuts=listed))
         return None if cuts.isEmpty() else cuts
 
-    def _slice(self, df: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before the row, by binary search."""
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length())))
-        passed = f"get(_cuts, _at + _step - 1) <= struct({', '.join(self.order)})"
-        search = f"aggregate(array({steps}), 0, (_at, _step) -> if({passed}, _at + _step, _at))"
-        return (
-            join_on(df, F.broadcast(self._cuts), self.keys, "left")
-            .withColumn("_slice", F.expr(f"if(_cuts IS NULL, NULL, {search})"))
-            .drop("_cuts")
-        )
-
 
 def lower_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Each key's exact median of ``column``: the lower middle value if the count is even."""

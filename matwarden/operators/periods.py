@@ -1,5 +1,6 @@
 """Price records with validity periods, flattened so that each day has one price."""
 
+import functools
 import sys
 from collections.abc import Iterator
 
@@ -27,26 +28,25 @@ def flatten_periods(records: DataFrame) -> DataFrame:
     no end). A day goes to the record covering it that starts last, then has the lowest ``row_id``.
     The result has ``period_start`` and ``period_end`` in place of the validity dates.
 
-    Only one record per material and pair of dates can win. The others are dropped before the
-    shuffle, so what a task sees of a material depends on the calendar, not on its row count.
+    A crowded material is first flattened slice by slice. What remains of it is distinct runs of
+    days, whose number depends on the calendar and not on the material's row count.
     """
-    dated = records.where(
-        "material IS NOT NULL AND valid_from <= coalesce(valid_to, valid_from)"
-    )
-    period = ["material", "valid_from", "valid_to"]
-    values = [name for name in records.columns if name not in period]
-    contenders = (
-        first_per_key(dated, period, ["row_id"])
-        .selectExpr(
-            "material",
-            "bigint(unix_date(valid_from)) AS start",
-            f"coalesce(unix_date(valid_to) + 1L, {ENDLESS}L) AS stop",
-            *values,
+    values = [name for name in records.columns if name not in ("material", "valid_from", "valid_to")]
+    spans = records.selectExpr(
+        "* EXCEPT (valid_to)",
+        "bigint(unix_date(valid_from)) AS start",
+        f"coalesce(unix_date(valid_to) + 1L, {ENDLESS}L) AS stop",
+    ).where("material IS NOT NULL AND start < stop")
+    order = KeyedOrder(records, ["material"], ["valid_from", "row_id"])
+    if order.is_sliced:
+        sliced = order.with_slices(spans)
+        crowded = sliced.where("_slice IS NOT NULL").withColumn(
+            "_slice", F.concat_ws(" ", "_slice", "material")
         )
-        .repartition("material")
-        .sortWithinPartitions("material", "start", F.desc("row_id"))
-    )
-    return contenders.mapInArrow(_flatten_batches, contenders.schema).selectExpr(
+        runs = _flatten(crowded, "_slice").withColumn("age", -F.unix_date("valid_from"))
+        contenders = first_per_key(runs, ["material", "start", "stop"], ["age", "row_id"])
+        spans = union_rows(sliced.where("_slice IS NULL"), contenders).select(spans.columns)
+    return _flatten(spans, "material").selectExpr(
         "material",
         "date_from_unix_date(int(start)) AS period_start",
         f"date_from_unix_date(int(nullif(stop, {ENDLESS}L) - 1)) AS period_end",
@@ -74,24 +74,30 @@ def join_period(
     )
 
 
-def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Flatten sorted records, holding back a material until all of its records have been read."""
+def _flatten(spans: DataFrame, group: str) -> DataFrame:
+    """Cut each span from ``start`` to before ``stop`` down to the parts it wins in its ``group``."""
+    ordered = spans.repartition(group).sortWithinPartitions(group, "valid_from", F.desc("row_id"))
+    return ordered.mapInArrow(functools.partial(_flatten_batches, group=group), spans.schema)
+
+
+def _flatten_batches(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
+    """Flatten sorted spans, holding back a group until all of its spans have been read."""
     pending: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        materials = batch["material"]
-        last_begins = pc.index(materials, materials[-1]).as_py()
-        if last_begins or (pending and pending[-1]["material"][-1] != materials[-1]):
-            yield _winning_runs(pa.concat_batches([*pending, batch[:last_begins]]))
+        last = batch[group][-1]
+        last_begins = pc.index(batch[group], last).as_py()
+        if last_begins or (pending and pending[-1][group][-1] != last):
+            yield _winning_runs(pa.concat_batches([*pending, batch[:last_begins]]), group)
             pending = []
         pending.append(batch[last_begins:])
     if pending:
-        yield _winning_runs(pa.concat_batches(pending))
+        yield _winning_runs(pa.concat_batches(pending), group)
 
 
-def _winning_runs(records: pa.RecordBatch) -> pa.RecordBatch:
-    """Flatten whole materials, each sorted so that a later record beats an earlier one."""
-    # All materials share one axis, on which each has a stretch of its own.
-    offsets = records["material"].dictionary_encode().indices.to_numpy().astype(np.int64) << 34
+def _winning_runs(records: pa.RecordBatch, group: str) -> pa.RecordBatch:
+    """Flatten whole groups, each sorted so that a later record beats an earlier one."""
+    # All groups share one axis, on which each has a stretch of its own.
+    offsets = records[group].dictionary_encode().indices.to_numpy().astype(np.int64) << 34
     starts, stops = (offsets + records[name].to_numpy() for name in ("start", "stop"))
     points, places = np.unique(np.concatenate([starts, stops]), return_inverse=True)
     winners = _last_covering(*np.split(places, 2), len(points))

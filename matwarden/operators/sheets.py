@@ -1,7 +1,8 @@
 """From grids of cells to tables. A grid has ``path``, ``sheet``, ``row_no`` and ``cells``.
 
-Every file has headers of its own. They are normalised once per sheet and joined to its rows, so
-files with different layouts are read in one plan and no header is collected.
+Every file has headers of its own. Once each row carries its sheet's normalised ``headers``, all
+else is an expression on that row, so files of different layouts are read in one plan. Decoded
+workbooks come with that column; other grids get it from `with_headers`.
 """
 
 from collections.abc import Mapping
@@ -9,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matwarden.functions.conditions import any_of, first_match
+from matwarden.functions.conditions import all_of, any_of, first_match
 from matwarden.functions.numbers import is_bad_number, parse_amount, parse_code, parse_whole_number
-from matwarden.functions.text import normalize_header, text_array
+from matwarden.functions.text import normalize_header, text_literal
 from matwarden.layout import SheetLayout
 from matwarden.operators.columns import fill_missing_codes
 
@@ -23,48 +24,46 @@ def header_cells(grid: DataFrame, header_rows: Mapping[str, int] | None = None)
     return grid.where(F.col("row_no") == _header_row(header_rows))
 
 
-def sheet_headers(grid: DataFrame, header_rows: Mapping[str, int] | None = None) -> DataFrame:
-    """``path``, ``sheet`` and the list of its normalised ``headers``."""
-    headers = F.transform("cells", normalize_header)
-    return header_cells(grid, header_rows).select(*SHEET, headers.alias("headers"))
+def with_headers(
+    grid: DataFrame, header_rows: Mapping[str, int] | None = None, **facts: Column
+) -> DataFrame:
+    """The rows below each sheet's header row, with its ``headers``; null if that row is absent.
+
+    ``row_no`` then counts from the header row. ``facts`` are further columns, computed from the
+    headers once per sheet.
+    """
+    headers = header_cells(grid, header_rows).select(
+        *SHEET, F.transform("cells", normalize_header).alias("headers")
+    )
+    body = grid.withColumn("row_no", F.col("row_no") - _header_row(header_rows)).where("row_no > 0")
+    return body.join(headers.withColumns(facts), SHEET, "left")
+
+
+def header_count(header: str) -> str:
+    """SQL for how often the SQL expression ``header`` occurs among the ``headers``."""
+    return f"(size(headers) - size(array_remove(headers, {header})))"
 
 
-def named_cells(grid: DataFrame, header_rows: Mapping[str, int] | None = None) -> DataFrame:
+def cell_under(header: str) -> Column:
+    """The row's cell in the first column with this header."""
+    return F.expr(f"get(cells, int(array_position(headers, {text_literal(header)})) - 1)")
+
+
+def named_cells(rows: DataFrame) -> DataFrame:
     """One row per filled cell below a filled header, with data rows counted from 0."""
-    body = grid.withColumn("row_position", F.col("row_no") - _header_row(header_rows) - 1)
-    rows = body.where("row_position >= 0").join(sheet_headers(grid, header_rows), SHEET)
     return (
-        rows.selectExpr("*", "posexplode(cells) AS (column_no, cell_value)")
+        rows.where("row_no > 0")
+        .selectExpr("*", "posexplode(cells) AS (column_no, cell_value)")
         .withColumn("column_name", F.expr("get(headers, column_no)"))
         .where("cell_value IS NOT NULL AND column_name IS NOT NULL")
-        .select(*SHEET, "row_position", "column_no", "column_name", "cell_value")
+        .selectExpr(*SHEET, "row_no - 1 AS row_position", "column_no", "column_name", "cell_value")
     )
 
 
-def required_cells(grid: DataFrame, layout: SheetLayout) -> DataFrame:
-    """The data rows of one kind of sheet, with the text of each required column under its name.
-
-    A column whose header is absent or repeated is null, and ``has_headers`` is then false.
-    """
-    rows = grid.where(F.col("sheet") == layout.name)
-    position = (
-        "if(size(filter(headers, header -> header = wanted)) = 1,"
-        " int(array_position(headers, wanted)) - 1, -1)"
-    )
-    positions = sheet_headers(rows).selectExpr(
-        "path", f"transform({text_array(layout.headers.values())}, wanted -> {position}) AS at"
-    )
-    return (
-        rows.where("row_no > 0")
-        .join(positions, "path", "left")
-        .selectExpr(
-            "path",
-            "row_no",
-            *(f"get(cells, at[{i}]) AS {column}" for i, column in enumerate(layout.headers)),
-            "coalesce(array_min(at) >= 0, false) AS has_headers",
-            "cells",
-        )
-    )
+def required_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The data rows of one kind of sheet, with the text of each required column under its name."""
+    texts = {column: cell_under(header) for column, header in layout.headers.items()}
+    return _data_rows(rows, layout.name).withColumns(texts)
 
 
 def typed_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
@@ -74,25 +73,26 @@ def typed_cells(rows: DataFrame, layout: SheetLayout) -> DataFrame:
     return fill_missing_codes(rows.withColumns(codes | amounts), layout.codes)
 
 
-def reject_reason(layout: SheetLayout) -> Column:
-    """Why a row of `required_cells` can't be typed, or null if it can."""
-    return first_match(
+def judge_rows(grid: DataFrame, layout: SheetLayout) -> DataFrame:
+    """`required_cells` of a grid, with a ``reject_reason`` on the rows that can't be typed."""
+    once_each = all_of(f"{header_count(text_literal(h))} = 1" for h in layout.headers.values())
+    rows = with_headers(grid.where(F.col("sheet") == layout.name), has_headers=once_each)
+    reason = first_match(
         {
-            "bad_header": "NOT has_headers",
+            "bad_header": "has_headers IS NOT TRUE",
             "bad_code": any_of(is_bad_number(F.col(column)) for column in layout.codes),
             "bad_amount": any_of(is_bad_number(F.col(column)) for column in layout.amounts),
         }
     )
+    return required_cells(rows, layout).withColumn("reject_reason", reason)
 
 
 def parse_sheet(grid: DataFrame, layout: SheetLayout) -> DataFrame:
-    """The typed data rows of one kind of sheet.
+    """The typed data rows of one kind of sheet in a grid.
 
     A row that can't be typed has a ``reject_reason`` and its raw ``cells`` in place of values.
     """
-    judged = required_cells(grid, layout).withColumn("reject_reason", reject_reason(layout))
-    rows = typed_cells(judged, layout)
-    return rows.selectExpr(
+    return typed_cells(judge_rows(grid, layout), layout).selectExpr(
         "path",
         "row_no",
         *(f"if(reject_reason IS NULL, {column}, NULL) AS {column}" for column in layout.headers),
@@ -101,32 +101,35 @@ def parse_sheet(grid: DataFrame, layout: SheetLayout) -> DataFrame:
     )
 
 
-def marked_headers(matrices: DataFrame) -> DataFrame:
-    """For each data row of matrix sheets its first cell, ``rule_key``, and the list ``marked``.
+def marked_headers(rows: DataFrame) -> DataFrame:
+    """For data rows of a matrix: the first cell, ``rule_key``, and the list ``marked``.
 
     That list has the headers of the row's other filled cells, in column order.
     """
     marks = "transform(cells, (cell, i) -> if(i > 0 AND cell IS NOT NULL, get(headers, i), NULL))"
-    rows = matrices.where("row_no > 0").join(sheet_headers(matrices), SHEET, "left")
     return rows.selectExpr(
         *SHEET, "row_no", "get(cells, 0) AS rule_key", f"array_compact({marks}) AS marked"
     )
 
 
-def sheet_plant_rules(grid: DataFrame, sheet: str) -> DataFrame:
+def sheet_plant_rules(rows: DataFrame, sheet: str) -> DataFrame:
     """Each file's plant rules: ``path``, ``product_line`` and ``allowed_plants``."""
-    rows = marked_headers(grid.where(F.col("sheet") == sheet)).where("size(marked) > 0")
-    return rows.selectExpr("path", "rule_key AS product_line", "marked AS allowed_plants")
+    marked = marked_headers(_data_rows(rows, sheet)).where("size(marked) > 0")
+    return marked.selectExpr("path", "rule_key AS product_line", "marked AS allowed_plants")
 
 
-def sheet_status_rules(grid: DataFrame, sheet: str) -> DataFrame:
+def sheet_status_rules(rows: DataFrame, sheet: str) -> DataFrame:
     """Each file's status rules. Keys and headers that aren't whole numbers are remarks."""
-    rows = marked_headers(grid.where(F.col("sheet") == sheet))
-    return rows.select(
+    rules = marked_headers(_data_rows(rows, sheet)).select(
         "path",
         parse_whole_number(F.col("rule_key")).alias("cross_status"),
         F.array_compact(F.transform("marked", parse_whole_number)).alias("allowed_statuses"),
-    ).where("cross_status IS NOT NULL")
+    )
+    return rules.where("cross_status IS NOT NULL")
+
+
+def _data_rows(rows: DataFrame, sheet: str) -> DataFrame:
+    return rows.where(f"sheet = {text_literal(sheet)} AND row_no > 0")
 
 
 def _header_row(header_rows: Mapping[str, int] | None) -> Column:

@@ -25,12 +25,13 @@ def publish_audit_reports(
     audit = read_audit(spark, source)
     store = Store(spark, output)
     with store.commit(), scratch_scope(spark):
-        store.replace(FULL.report, audit, file_format=file_format)
-        replacements = audit_replacements(rules, store.read(FULL.report))
-        store.replace(REPLACEMENT_REPORT, replacements, file_format=file_format)
+        audit = store.replace(FULL.report, audit, file_format=file_format)
+        replacements = store.replace(
+            REPLACEMENT_REPORT, audit_replacements(rules, audit), file_format=file_format
+        )
     outcomes = union_rows(
-        _outcomes(store, FULL.report, F.when(all_of(FULL.flags), "pass").otherwise("fail")),
-        _outcomes(store, REPLACEMENT_REPORT, F.expr("coalesce(action, 'none')")),
+        _outcomes(audit, FULL.report, F.when(all_of(FULL.flags), "pass").otherwise("fail")),
+        _outcomes(replacements, REPLACEMENT_REPORT, F.expr("coalesce(action, 'none')")),
     )
     return aggregate(outcomes, ["report", "outcome"], row_count="count(*)")
 
@@ -40,5 +41,5 @@ def export_audit_csv(spark: SparkSession, source: Source, output: Output = None)
     return publish(read_audit(spark, source), f"{FULL.report}Csv", output, file_format="csv")
 
 
-def _outcomes(store: Store, report: str, outcome: Column) -> DataFrame:
-    return store.read(report).select(F.lit(report).alias("report"), outcome.alias("outcome"))
+def _outcomes(rows: DataFrame, report: str, outcome: Column) -> DataFrame:
+    return rows.select(F.lit(report).alias("report"), outcome.alias("outcome"))

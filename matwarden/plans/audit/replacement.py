@@ -35,6 +35,11 @@ _ACTION_COUNTS = {
 }
 
 
+def read_audited_materials(spark: SparkSession, source: Source) -> DataFrame:
+    """The status audit, stored with only the columns that the replacement audit shows."""
+    return materialize(read_audit(spark, source).selectExpr("material", *_SHOWN))
+
+
 def join_materials(
     rules: DataFrame, audit: DataFrame, ends: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -51,7 +56,8 @@ def audit_replacements(
 ) -> DataFrame:
     """One row per rule, audit row of its old material and audit row of its new one.
 
-    A material that the status audit left out counts as absent, which cancels the rule.
+    A material that the status audit left out counts as absent, which cancels the rule. ``audit``
+    is scanned several times and should be a stored table.
     """
     rows = join_materials(rules, audit, ["old_", "new_"], scope)
     old, new = F.col("old_chain_status"), F.col("new_chain_status")
@@ -72,7 +78,7 @@ def replacement_audit(
 ) -> DataFrame:
     """Keep, review or cancel each replacement rule, and publish that as ``Autoreplacement``."""
     rules = read_table(spark, source, "replacements")
-    report = audit_replacements(rules, read_audit(spark, source), policy)
+    report = audit_replacements(rules, read_audited_materials(spark, source), policy)
     return publish(report, REPLACEMENT_REPORT, output)
 
 

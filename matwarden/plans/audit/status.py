@@ -57,14 +57,6 @@ class Catalogue:
         others = {*self.material_key, *self.price_order}
         return [name for name in self.prices.columns if name not in others]
 
-    def only(self, materials: DataFrame) -> "Catalogue":
-        """The part of the catalogue that is about ``materials``."""
-        listings, prices = (
-            join_on(table, materials, self.material_key, "left_semi")
-            for table in (self.listings, self.prices)
-        )
-        return replace(self, listings=listings, prices=prices)
-
     def without_null_material(self) -> "Catalogue":
         """The catalogue without the listings and prices that name no material."""
         named = "material IS NOT NULL"

@@ -107,9 +107,10 @@ def price_at_status_change(spark: SparkSession, source: Source) -> DataFrame:
         "day", F.expr("date(changed_at)")
     )
     edits = fill_missing_codes(changes.where(f"NOT {IS_DELETE}"), ["chain_status"]).drop("op")
-    first_day, last_day = (changes.selectExpr(f"{end}(day)").scalar() for end in ("min", "max"))
+    first_day, last_day = map(F.lit, changes.selectExpr("min(day)", "max(day)").first())
     relevant = (F.col("valid_from") <= last_day) & (F.coalesce("valid_to", last_day) >= first_day)
-    timeline = flatten_periods(read_table(spark, source, "prices", TIMELINE_INPUT).where(relevant))
+    prices = read_table(spark, source, "prices", TIMELINE_INPUT)
+    timeline = flatten_periods(prices.where(relevant))
     priced = join_period(edits.distinct(), timeline, "day", "change_id", like=changes)
     is_unblocked = ~F.col("chain_status").isin(*BLOCKED)
     return priced.selectExpr(

@@ -9,7 +9,7 @@ from matwarden.functions.conditions import all_of, first_match
 from matwarden.operators.batching import arrival_batches
 from matwarden.operators.columns import lists_as_text
 from matwarden.operators.keyed import aggregate, distinct_keys, first_per_key, join_on, union_rows
-from matwarden.plans.audit.status import audit_statuses, read_catalogue
+from matwarden.plans.audit.status import Catalogue, audit_statuses, read_catalogue
 from matwarden.plans.changes.log import (
     CHANGE_ORDER,
     FULL_CHANGE,
@@ -91,7 +91,7 @@ def refresh_status_audit(
             merge_into_listings(store, batch.drop("received_at"))
             touched = materialize(distinct_keys(batch, ["material"]))
             current = dataclasses.replace(catalogue, listings=live_listings(store).drop("change_id"))
-            audit = audit_statuses(current.only(touched))
+            audit = audit_statuses(_extract(current, touched))
             store.upsert(FULL.report, audit, ["material"], clear=touched)
     return lists_as_text(store.read(FULL.report))
 
@@ -104,9 +104,7 @@ def audit_delta(spark: SparkSession, source: Source) -> DataFrame:
     changes = read_table(spark, source, "status_changes", FULL_CHANGE)
     changes = materialize(latest_changes(changes))
     touched = distinct_keys(changes, ["material"])
-    before = read_catalogue(spark, source).without_descriptions().only(touched)
-    first_prices = materialize(first_per_key(before.prices, ["material"], before.price_order))
-    before = dataclasses.replace(before, listings=materialize(before.listings), prices=first_prices)
+    before = _extract(read_catalogue(spark, source).without_descriptions(), touched)
     after = dataclasses.replace(before, listings=apply_changes(before.listings, changes))
     fails = ~all_of(FULL.flags)
     materials = aggregate(
@@ -123,5 +121,15 @@ def audit_delta(spark: SparkSession, source: Source) -> DataFrame:
     return materials.where("state_before <> state_after")
 
 
+def _extract(catalogue: Catalogue, materials: DataFrame) -> Catalogue:
+    """The listings and first prices of ``materials``, copied out in one scan of each table."""
+    listings, prices = (
+        join_on(table, materials, ["material"], "left_semi")
+        for table in (catalogue.listings, catalogue.prices)
+    )
+    prices = first_per_key(prices, ["material"], catalogue.price_order)
+    return dataclasses.replace(catalogue, listings=materialize(listings), prices=materialize(prices))
+
+
 def _state(fails: str) -> Column:
     return first_match({"absent": f"count({fails}) = 0", "fail": f"bool_or({fails})"}, "pass")

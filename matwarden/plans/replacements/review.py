@@ -1,7 +1,6 @@
 """Checks of single replacement rules and of the materials that they name."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matwarden.functions.conditions import any_of, first_match
 from matwarden.functions.numbers import is_real_price

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matwarden.functions.text import normalize_header
 from matwarden.layout import HEADER_ROWS
 from matwarden.operators.keyed import aggregate
-from matwarden.operators.sheets import header_cells, named_cells
+from matwarden.operators.sheets import header_cells, named_cells, with_headers
 from matwarden.sources.tables import Source, read_table
 
 
@@ -16,7 +16,7 @@ def promote_header(
     spark: SparkSession, source: Source, header_rows: Mapping[str, int] = HEADER_ROWS
 ) -> DataFrame:
     """Name every cell after its column's header, and drop the title rows above the header."""
-    return named_cells(read_table(spark, source, "sheet_rows"), header_rows)
+    return named_cells(with_headers(read_table(spark, source, "sheet_rows"), header_rows))
 
 
 def normalize_headers(
@@ -27,9 +27,11 @@ def normalize_headers(
     headers = header_cells(read_table(spark, source, "sheet_rows"), header_rows).selectExpr(
         "sheet", "explode(array_distinct(array_compact(cells))) AS raw_header"
     )
-    return aggregate(headers, ["sheet", "raw_header"], files="count(*)").select(
+    spellings = aggregate(headers, ["sheet", "raw_header"], files="count(*)")
+    return spellings.withColumn("column_name", normalize_header(F.col("raw_header"))).selectExpr(
         "sheet",
         "raw_header",
-        normalize_header(F.col("raw_header")).alias("column_name"),
+        "column_name",
         "files",
-    ).selectExpr("*", "count(*) OVER (PARTITION BY sheet, column_name) AS spellings")
+        "count(*) OVER (PARTITION BY sheet, column_name) AS spellings",
+    )

@@ -55,8 +55,7 @@ def pooled_sheet_audit(
             status_rules=status_rules,
             price_order=("path", "row_no"),
         )
-        store.replace(FULL.report, audit_statuses(catalogue))
-    return lists_as_text(store.read(FULL.report))
+        return lists_as_text(store.replace(FULL.report, audit_statuses(catalogue)))
 
 
 def _accept(grid: DataFrame, sheet: SheetLayout, name: str, store: Store) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matwarden.layout import DEFAULT_LAYOUT, WorkbookLayout
 from matwarden.operators.columns import default_empty_list
 from matwarden.operators.keyed import aggregate, join_on
-from matwarden.operators.sheets import SHEET, marked_headers
+from matwarden.operators.sheets import SHEET, marked_headers, with_headers
 from matwarden.plans.inputs import read_allowed_plants
 from matwarden.sources.tables import Source, read_table
 
@@ -16,10 +16,11 @@ def matrix_to_lists(
 ) -> DataFrame:
     """Turn each row of each file's two matrices into the list of plants or statuses it allows."""
     grid = read_table(spark, source, "sheet_rows")
+    matrices = grid.where(F.col("sheet").isin(layout.plant_matrix, layout.status_matrix))
     is_status_rule = F.col("sheet") == layout.status_matrix
     codes = F.filter("marked", lambda header: header.rlike(r"\A[0-9]+\z"))
     return (
-        marked_headers(grid.where(F.col("sheet").isin(layout.plant_matrix, layout.status_matrix)))
+        marked_headers(with_headers(matrices))
         .withColumn("marked", F.when(is_status_rule, codes).otherwise(F.col("marked")))
         .selectExpr(
             *SHEET,
@@ -40,7 +41,7 @@ def plant_rule_drift(
         read_allowed_plants(spark, source), ["product_line"], central="collect_list(plant)"
     )
     sheets = read_table(spark, source, "sheet_rows").where(F.col("sheet") == layout.plant_matrix)
-    rules = marked_headers(sheets).withColumnRenamed("rule_key", "product_line")
+    rules = marked_headers(with_headers(sheets)).withColumnRenamed("rule_key", "product_line")
     compared = join_on(rules.where("product_line IS NOT NULL"), central, ["product_line"], "left")
     mentions = default_empty_list(compared, ["central"]).selectExpr(
         "*", "explode(array_union(marked, central)) AS plant"

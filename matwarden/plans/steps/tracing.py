@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from matwarden.layout import DEFAULT_LAYOUT
 from matwarden.operators import checks, columns, keyed, selection, sheets
 from matwarden.operators.columns import lists_as_text
-from matwarden.plans.audit import replacement, status
+from matwarden.plans.audit import status
+from matwarden.plans.audit.replacement import (
+    audit_replacements,
+    join_materials,
+    read_audited_materials,
+)
 from matwarden.plans.audit.status import PRICE_COLUMNS, RULE_LISTS, read_audit, read_catalogue
 from matwarden.plans.inputs import RULE
 from matwarden.policy import BASIC, FULL
@@ -25,8 +30,8 @@ def step_select_columns(spark: SparkSession, source: Source) -> DataFrame:
 def step_cast_codes(spark: SparkSession, source: Source) -> DataFrame:
     """The status cells of the listing sheets beside the integers that they become."""
     grid = read_table(spark, source, "sheet_rows")
-    rows = sheets.required_cells(grid, DEFAULT_LAYOUT.listings)
-    cells = rows.where(sheets.reject_reason(DEFAULT_LAYOUT.listings).isNull()).selectExpr(
+    rows = sheets.judge_rows(grid, DEFAULT_LAYOUT.listings)
+    cells = rows.where("reject_reason IS NULL").selectExpr(
         "path", "row_no", *(f"{code} AS {code}_cell" for code in FULL.codes), *FULL.codes
     )
     return columns.cast_codes(cells, FULL.codes)
@@ -34,8 +39,8 @@ def step_cast_codes(spark: SparkSession, source: Source) -> DataFrame:
 
 def step_drop_unmarked_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of the files' plant matrices that allow any plant, and so count as rules."""
-    grid = read_table(spark, source, "sheet_rows")
-    return lists_as_text(sheets.sheet_plant_rules(grid, DEFAULT_LAYOUT.plant_matrix))
+    rows = sheets.with_headers(read_table(spark, source, "sheet_rows"))
+    return lists_as_text(sheets.sheet_plant_rules(rows, DEFAULT_LAYOUT.plant_matrix))
 
 
 def step_first_per_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -153,19 +158,19 @@ def step_top_values(spark: SparkSession, source: Source, k: int = 20) -> DataFra
 def step_join_old_material(spark: SparkSession, source: Source) -> DataFrame:
     """Each replacement rule with the audit rows of its old material."""
     rules = read_table(spark, source, "replacements")
-    return replacement.join_materials(rules, read_audit(spark, source), ["old_"])
+    return join_materials(rules, read_audited_materials(spark, source), ["old_"])
 
 
 def step_join_new_material(spark: SparkSession, source: Source) -> DataFrame:
     """Each replacement rule with the audit rows of its new material."""
     rules = read_table(spark, source, "replacements")
-    return replacement.join_materials(rules, read_audit(spark, source), ["new_"])
+    return join_materials(rules, read_audited_materials(spark, source), ["new_"])
 
 
 def step_classify_first_match(spark: SparkSession, source: Source) -> DataFrame:
     """Each pairing of old and new chain status under a rule, with the action that it leads to."""
     rules = read_table(spark, source, "replacements")
-    rows = replacement.audit_replacements(rules, read_audit(spark, source))
+    rows = audit_replacements(rules, read_audited_materials(spark, source))
     return rows.select(*RULE, "old_chain_status", "new_chain_status", "action")
 
 

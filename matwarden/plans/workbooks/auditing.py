@@ -48,8 +48,7 @@ def workbook_replacement_audit(
         report = audit_replacements(
             intake.replacement_rules(), store.read(FULL.report), scope=["path"]
         )
-        store.replace(REPLACEMENT_REPORT, report)
-    return store.read(REPLACEMENT_REPORT)
+        return store.replace(REPLACEMENT_REPORT, report)
 
 
 def workbook_basic_audit(
@@ -73,8 +72,7 @@ def workbook_basic_audit(
 def _audit(
     workbooks: DataFrame, layout: WorkbookLayout, profile: AuditProfile, store: Store
 ) -> Intake:
-    intake = Intake(workbooks, layout)
-    store.replace(REJECTED, intake.problems)
+    intake = Intake(workbooks, layout, lambda problems: store.replace(REJECTED, problems))
     store.replace(profile.report, audit_statuses(intake.catalogue(), profile))
     return intake
 

@@ -1,14 +1,15 @@
 """Decoding and validating workbooks, so that only sound ones reach an audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matwarden.functions.conditions import any_of, first_match
+from matwarden.functions.conditions import first_match
 from matwarden.functions.numbers import is_bad_number
 from matwarden.functions.text import text_array, text_literal
 from matwarden.layout import DEFAULT_LAYOUT, SheetLayout, WorkbookLayout
 from matwarden.operators import sheets
-from matwarden.operators.keyed import aggregate, union_rows
 from matwarden.plans.audit.status import Catalogue
 from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, publish
@@ -16,20 +17,24 @@ from matwarden.sources.tables import Source
 from matwarden.sources.workbooks import decode_workbooks, read_workbooks
 
 REJECTED = "Rejected"
-_PROBLEM = ["path", "sheet", "column_name", "problem"]
 
 
 class Intake:
-    """A set of workbooks, decoded once and validated.
+    """A set of workbooks, decoded once and validated. ``record`` writes and returns the problems.
 
     Attributes:
         problems: the rows of `find_problems`. Everything else here is about the other workbooks.
     """
 
-    def __init__(self, workbooks: DataFrame, layout: WorkbookLayout = DEFAULT_LAYOUT):
+    def __init__(
+        self,
+        workbooks: DataFrame,
+        layout: WorkbookLayout = DEFAULT_LAYOUT,
+        record: Callable[[DataFrame], DataFrame] = materialize,
+    ):
         self._layout = layout
         self._grid = materialize(decode_workbooks(workbooks, layout.sheet_names))
-        self.problems = materialize(find_problems(self._grid, layout))
+        self.problems = record(find_problems(self._grid, layout))
 
     def sound(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose ``path`` has no problem."""
@@ -43,7 +48,7 @@ class Intake:
     def table(self, sheet: SheetLayout) -> DataFrame:
         """``path``, ``row_no`` and the typed columns of one sheet of every sound workbook."""
         rows = sheets.typed_cells(sheets.required_cells(self._grid, sheet), sheet)
-        return self.sound(rows.select("path", "row_no", *sheet.headers))
+        return self.sound(rows.selectExpr("path", "row_no", *sheet.headers))
 
     def catalogue(self, paths: DataFrame | None = None) -> Catalogue:
         """The sound workbooks, or only those among ``paths``, as one catalogue per ``path``."""
@@ -65,18 +70,36 @@ class Intake:
 
 
 def find_problems(grid: DataFrame, layout: WorkbookLayout) -> DataFrame:
-    """Every reason why a decoded workbook can't be audited.
+    """Every reason why a decoded workbook can't be audited, from one pass over its rows.
 
     ``detail`` has the error of an unreadable file, or the tabs found where a sheet is missing.
     """
-    unreadable = grid.where("error IS NOT NULL").selectExpr(
-        "path", "'unreadable' AS problem", "error AS detail"
+    problem = first_match(
+        {
+            "unreadable": "error IS NOT NULL",
+            "missing_sheet": "sheet IS NULL",
+            "empty_sheet": "row_no IS NULL",
+            "missing_column": "occurrences = 0",
+            "duplicate_column": "occurrences > 1",
+        },
+        otherwise="not_numeric",
     )
-    bad_cells = union_rows(*(_bad_cells(grid, sheet) for sheet in layout.tables if sheet.numbers))
-    problems = union_rows(
-        aggregate(bad_cells, _PROBLEM, bad_cells="count(*)"), _layout_problems(grid, layout), unreadable
+    findings = (
+        grid.withColumn("name", F.explode(_names_at_fault(layout)))
+        .withColumn("occurrences", F.expr(sheets.header_count("name")))
+        .withColumn("problem", problem)
+        .selectExpr(
+            "path",
+            "coalesce(sheet, name) AS sheet",
+            "if(sheet IS NULL, '', name) AS column_name",
+            "problem",
+            "coalesce(error, to_json(tabs)) AS detail",
+        )
+    )
+    counted = findings.groupBy(findings.columns).count()
+    return counted.selectExpr(
+        "* EXCEPT (count, detail)", "if(problem = 'not_numeric', count, 0) AS bad_cells", "detail"
     )
-    return problems.fillna({"sheet": "", "column_name": "", "bad_cells": 0})
 
 
 def workbook_validation(
@@ -86,52 +109,23 @@ def workbook_validation(
     layout: WorkbookLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """List every reason why a workbook can't be audited; table ``Rejected`` adds the details."""
-    grid = materialize(decode_workbooks(read_workbooks(spark, source), layout.sheet_names))
+    grid = decode_workbooks(read_workbooks(spark, source), layout.sheet_names)
     return publish(find_problems(grid, layout), REJECTED, output).drop("detail")
 
 
-def _layout_problems(grid: DataFrame, layout: WorkbookLayout) -> DataFrame:
-    """Required sheets that are absent or empty, and required headers that are absent or repeated."""
-    expected = grid.where("sheet IS NULL AND error IS NULL").selectExpr(
-        "path", "tabs", f"explode({text_array(layout.sheet_names)}) AS sheet"
-    )
-    required = " ".join(
-        f"WHEN {text_literal(sheet.name)} THEN {text_array(sheet.headers.values())}"
-        for sheet in layout.tables
-    )
-    # Only a sheet without any filled cell has no row 0.
-    problem = first_match(
-        {
-            "missing_sheet": "NOT array_contains(tabs, sheet)",
-            "empty_sheet": "headers IS NULL",
-            "missing_column": "array_position(headers, column_name) = 0",
-            "duplicate_column": "size(headers) - size(array_remove(headers, column_name)) > 1"
-            " AND column_name IS NOT NULL",
-        }
-    )
-    return (
-        expected.join(sheets.sheet_headers(grid), sheets.SHEET, "left")
-        .selectExpr(
-            "*",
-            f"explode_outer(if(headers IS NULL, NULL, CASE sheet {required} END)) AS column_name",
-        )
-        .withColumn("problem", problem)
-        .where("problem IS NOT NULL")
-        .selectExpr(*_PROBLEM, "if(problem = 'missing_sheet', to_json(tabs), NULL) AS detail")
-    )
-
+def _names_at_fault(layout: WorkbookLayout) -> Column:
+    """The sheets that a cover row lacks, or the headers under which another row is at fault.
 
-def _bad_cells(grid: DataFrame, sheet: SheetLayout) -> DataFrame:
-    """One row for each cell of the sheet that should be a number and isn't."""
-    tests = {sheet.headers[column]: is_bad_number(F.col(column)) for column in sheet.numbers}
-    headers = F.array_compact(F.array([F.when(test, header) for header, test in tests.items()]))
-    return (
-        sheets.required_cells(grid, sheet)
-        .where(any_of(tests.values()))
-        .select(
-            "path",
-            F.lit(sheet.name).alias("sheet"),
-            F.explode(headers).alias("column_name"),
-            F.lit("not_numeric").alias("problem"),
-        )
-    )
+    An empty name stands for the whole file or sheet.
+    """
+    names = F.when(
+        F.expr("error IS NOT NULL OR (sheet IS NOT NULL AND row_no IS NULL)"), F.expr("array('')")
+    ).when(F.expr("sheet IS NULL"), F.expr(f"array_except({text_array(layout.sheet_names)}, tabs)"))
+    for sheet in layout.tables:
+        required = text_array(sheet.headers.values())
+        not_once = F.expr(f"filter({required}, header -> {sheets.header_count('header')} <> 1)")
+        names = names.when(F.expr(f"sheet = {text_literal(sheet.name)} AND row_no = 0"), not_once)
+        if headers := [sheet.headers[column] for column in sheet.numbers]:
+            bad = [F.when(is_bad_number(sheets.cell_under(header)), header) for header in headers]
+            names = names.when(F.col("sheet") == sheet.name, F.array_compact(F.array(bad)))
+    return names

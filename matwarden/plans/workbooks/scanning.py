@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.operators.keyed import aggregate
 from matwarden.operators.sheets import named_cells
-from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, Store
 from matwarden.sources.tables import Source
 from matwarden.sources.workbooks import decode_workbooks, read_workbooks
@@ -24,8 +23,7 @@ def workbook_scan(
     decoded = decode_workbooks(read_workbooks(spark, source), list(sheets) or ALL_SHEETS)
     store = Store(spark, output)
     with store.commit():
-        store.replace("Decoded", decoded)
-        grid = store.read("Decoded")
+        grid = store.replace("Decoded", decoded.drop("headers"))
         store.replace("Unreadable", grid.where("error IS NOT NULL").select("path", "error"))
     return grid.selectExpr(
         "path", "sheet_index", "sheet", "row_no", "posexplode(cells) AS (column_no, cell_value)"
@@ -34,20 +32,14 @@ def workbook_scan(
 
 def workbook_sheets(spark: SparkSession, source: Source) -> DataFrame:
     """List every workbook's sheets in tab order, with the extent of their filled cells."""
-    # The cover row stands in for every tab, so that empty sheets are listed too.
-    tabs = "transform(tabs, (tab, position) -> struct(position AS sheet_index, tab AS sheet))"
-    rows = decode_workbooks(read_workbooks(spark, source)).selectExpr(
-        "path",
-        f"inline(if(sheet IS NULL, {tabs}, array(struct(sheet_index, sheet))))",
-        "coalesce(row_no + 1, 0) AS height",
-        "coalesce(array_size(cells), 0) AS width",
-    )
     return aggregate(
-        rows, ["path", "sheet_index", "sheet"], row_count="max(height)", column_count="max(width)"
+        decode_workbooks(read_workbooks(spark, source)).where("sheet IS NOT NULL"),
+        ["path", "sheet_index", "sheet"],
+        row_count="count(row_no)",
+        column_count="max(size(cells))",
     )
 
 
 def workbook_last_sheet(spark: SparkSession, source: Source) -> DataFrame:
     """Read each workbook's last sheet as a table of named cells, with row 0 as its header."""
-    grid = decode_workbooks(read_workbooks(spark, source), LAST_SHEET)
-    return named_cells(materialize(grid.select("path", "sheet", "row_no", "cells")))
+    return named_cells(decode_workbooks(read_workbooks(spark, source), LAST_SHEET))

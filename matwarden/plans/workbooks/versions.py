@@ -79,7 +79,7 @@ def workbook_version_diff(
 
 def _take_in(workbooks: DataFrame, layout: WorkbookLayout, store: Store) -> None:
     with store.commit(), scratch_scope(store.spark):
-        intake = Intake(workbooks, layout)
+        intake = Intake(workbooks, layout, lambda problems: store.append(REJECTED, problems))
         files = workbooks.drop("content")
         newest = last_per_key(intake.sound(files), ["sender"], _VERSION_ORDER)
         if CURRENT in store:
@@ -91,5 +91,4 @@ def _take_in(workbooks: DataFrame, layout: WorkbookLayout, store: Store) -> None
         rows = audit.select("sender", "path", *FULL.report_columns)
         store.upsert(FULL.report, rows, ["sender"], clear=newest)
         store.upsert(CURRENT, newest, ["sender"])
-        store.append(REJECTED, intake.problems)
         store.append(PROCESSED, intake.with_outcome(files))

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no session artifacts, and isolating those slows down every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs and micro-batches run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -68,8 +68,11 @@ class Store:
         key: Sequence[str] = (),
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-    ) -> None:
-        """Make ``rows`` the table's whole content. Give it a ``key`` if upserts are to follow."""
+    ) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as stored.
+
+        The table needs a ``key`` if upserts are to follow.
+        """
         if file_format == "csv":
             rows = csv_files.lists_as_json(rows)
         self._tables[name] = {
@@ -81,13 +84,13 @@ class Store:
             "parts": [],
         }
         self._add(name, rows.withColumn("_removed", F.lit(False)) if key else rows)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as stored."""
-        if name in self:
-            self._add(name, rows)
-        else:
-            self.replace(name, rows)
+        if name not in self:
+            return self.replace(name, rows)
+        self._add(name, rows)
         return self._scan(name, self._tables[name]["parts"][-1:])
 
     def upsert(
@@ -195,5 +198,4 @@ def publish(rows: DataFrame, name: str, output: Output, **layout) -> DataFrame:
     """Replace one table in ``output`` and return it as stored; ``layout`` as in `Store.replace`."""
     store = Store(rows.sparkSession, output)
     with store.commit():
-        store.replace(name, rows, **layout)
-    return store.read(name)
+        return store.replace(name, rows, **layout)

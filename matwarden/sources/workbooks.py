@@ -53,8 +53,9 @@ def stream_workbooks(spark: SparkSession, source: Source) -> DataFrame:
 def decode_workbooks(workbooks: DataFrame, sheets: xlsx.SheetChoice = xlsx.ALL_SHEETS) -> DataFrame:
     """Decode the files on the executors into one row per sheet row, as in table ``sheet_rows``.
 
-    Each file also gives one cover row, whose ``sheet`` is null. It has the names of all ``tabs``,
-    or an ``error`` if the file isn't intact; such a file gives no other row.
+    Each row also has its sheet's normalised ``headers`` from row 0, and an empty sheet has one
+    row with a null ``row_no``. Each file adds a cover row, whose ``sheet`` is null, with the names
+    of all its ``tabs``; a file that isn't intact has only that row, with an ``error`` instead.
     """
     files = workbooks.select("path", "content")
     # Decoding costs far more than moving the bytes, so a few large splits are spread out first.

@@ -1,8 +1,10 @@
 """Cell values out of XLSX bytes. This is the only step of a workbook job that runs in Python."""
 
+import functools
 import io
 import lzma
 import posixpath
+import re
 import struct
 import sys
 import zipfile
@@ -33,6 +35,7 @@ GRID_SCHEMA = pa.schema(
         "sheet": pa.string(),
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
+        "headers": pa.list_(pa.string()),
         "tabs": pa.list_(pa.string()),
         "error": pa.string(),
     }
@@ -47,6 +50,8 @@ LAST_SHEET = slice(-1, None)
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 BUFFERED_ROWS = 100_000
 _BATCH_ROWS = 10_000
+# Python counts four separator controls as white space that Unicode does not.
+_WORD = re.compile(r"[\S\x1c-\x1f]+")
 _DAMAGE = (
     *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError),
     *(EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError),
@@ -76,7 +81,7 @@ def decode_file(path: str, content: bytes, sheets: SheetChoice = ALL_SHEETS) ->
         buffered = list(islice(rows, BUFFERED_ROWS))
         has_more = bool(deque(rows, maxlen=1))
     except _DAMAGE as error:
-        return [(path, None, None, None, None, None, f"{type(error).__name__}: {error}")]
+        return [(path, *[None] * 6, f"{type(error).__name__}: {error}")]
     return _file_rows(path, content, sheets) if has_more else buffered
 
 
@@ -91,14 +96,18 @@ def _file_rows(path: str, content: bytes, sheets: SheetChoice) -> Iterator[tuple
     items = _children(archive, parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
     strings = [_rich_text(item, namespace) for item in items]
 
-    yield path, None, None, None, None, names, None
+    yield path, *[None] * 5, names, None
     for index, (name, tab) in enumerate(zip(names, tabs)):
         (part,) = (parts[value] for key, value in tab.items() if key.endswith("}id"))
         rows = _children(archive, part, f"*/{namespace}sheetData")
         if name not in wanted:
             deque(rows, maxlen=0)
-        for row_no, cells in _sheet_rows(rows, strings, namespace):
-            yield path, index, name, row_no, cells, None, None
+            continue
+        rows = _sheet_rows(rows, strings, namespace)
+        first = next(rows, (None, []))
+        headers = [text and "_".join(_WORD.findall(text)) for text in first[1]]
+        for row_no, cells in chain([first], rows):
+            yield path, index, name, row_no, cells, headers, None, None
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -131,6 +140,7 @@ def _sheet_rows(
     rows: Iterable[ElementTree.Element], strings: list[str], namespace: str
 ) -> Iterator[tuple[int, list[str | None]]]:
     """Every row down to the last filled one, without its trailing blanks."""
+    column_no = functools.cache(_column_no)
     row_no, next_row_no = -1, 0
     for row in rows:
         previous, row_no = row_no, int(row.get("r", row_no + 2)) - 1
@@ -139,7 +149,7 @@ def _sheet_rows(
         filled, column = {}, -1
         for cell in row:
             address = cell.get("r")
-            column = _column_no(address.rstrip("0123456789")) if address else column + 1
+            column = column_no(address.rstrip("0123456789")) if address else column + 1
             if (text := _cell_text(cell, strings, namespace)) not in MISSING_TEXTS:
                 filled[column] = text
         if filled:

@@ -30,8 +30,7 @@ def stream_workbook_audit(
     store = Store(spark, output)
 
     def absorb(workbooks: DataFrame) -> None:
-        intake = Intake(workbooks, layout)
-        store.append(REJECTED, intake.problems)
+        intake = Intake(workbooks, layout, lambda problems: store.append(REJECTED, problems))
         statuses = store.append(FULL.report, audit_statuses(intake.catalogue()))
         replacements = store.append(
             REPLACEMENT_REPORT,
