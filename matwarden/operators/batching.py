@@ -19,7 +19,8 @@ def arrival_batches(
         raise ValueError("batches must be at least 1")
     shares = [step / batches for step in range(1, batches + 1)]
     backlog = _received_after(rows, after)
-    cuts, last = backlog.agg(F.percentile_approx("received_at", shares), F.max("received_at")).first()
+    quantiles = F.percentile_approx("received_at", shares)
+    cuts, last = backlog.agg(quantiles, F.max("received_at")).first()
     ends = {*cuts[:-1], last} if last else ()
     for until in map(datetime.isoformat, sorted(ends)):
         yield _received_after(rows, after).where(f"received_at <= TIMESTAMP_NTZ '{until}'"), until

@@ -10,7 +10,7 @@ from matwarden.sources.scratch import materialize
 
 
 class Forest:
-    """Where each node ends up when it follows ``pointers``: rows of ``node`` and its one ``parent``.
+    """Where each node ends up by following ``pointers``: rows of ``node`` and its one ``parent``.
 
     Every pass doubles the distance that the unfinished walks have covered. A walk whose lowest
     node is the same in its first and second half has gone through a cycle, and stops at that node.
@@ -80,7 +80,8 @@ class Forest:
         itself = values.selectExpr("node", "node AS ancestor")
         for jumps in self._jumps():
             above = values.withColumnRenamed("node", "ancestor")
-            values = aggregate(join_on(jumps.union(itself), above, ["ancestor"]), ["node"], **combine)
+            offers = join_on(jumps.union(itself), above, ["ancestor"])
+            values = aggregate(offers, ["node"], **combine)
         return values
 
     def _jumps(self) -> list[DataFrame]:

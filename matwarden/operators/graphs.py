@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        first = f"least((xxhash64(node, {seed}), node AS id), (xxhash64(other, {seed}), other AS id))"
-        leaders = aggregate(ends, ["node"], component=f"min({first}).id")
+        own, other = (f"(xxhash64({end}, {seed}), {end} AS id)" for end in ends.columns)
+        leaders = aggregate(ends, ["node"], component=f"min(least({own}, {other})).id")
         merges.append(leaders)
         merged = _label_ends(edges, leaders, "component").where(
             "source_component <> target_component"
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def cyclic_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle, with a ``component`` label shared by nodes that reach each other."""
+    """Each ``node`` on a cycle; nodes that reach each other share their ``component`` label."""
     forest = Forest(_sole_successors(edges))
     branches = materialize(_branches(edges, forest))
     core = _without_loose_ends(branches.selectExpr("source", "root AS target").distinct())
@@ -115,7 +115,9 @@ def upstream_sizes(edges: DataFrame) -> DataFrame:
     )
     entries = materialize(_tree_entries(materialize(_branches(edges, forest))))
     reached = forest.gather(entries, ["origin"], hops_to_root="min(hops_to_root)")
-    trees = subtrees.where("depth = 0").selectExpr("node AS origin", "size AS mass", "deepest AS height")
+    trees = subtrees.where("depth = 0").selectExpr(
+        "node AS origin", "size AS mass", "deepest AS height"
+    )
     places = subtrees.select("node", "root")
     inflow = aggregate(
         join_on(join_on(reached, trees, ["origin"]), places, ["node"]),
@@ -164,9 +166,10 @@ def _label_ends(
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """The edges between different nodes that have an edge before and an edge after them."""
     edges = edges.where("source <> target")
-    entered = join_on(edges, edges.selectExpr("target AS source").distinct(), ["source"], "left_semi")
-    left = join_on(entered, edges.selectExpr("source AS target").distinct(), ["target"], "left_semi")
-    return materialize(left)
+    entered = edges.selectExpr("target AS source").distinct()
+    left = edges.selectExpr("source AS target").distinct()
+    edges = join_on(edges, entered, ["source"], "left_semi")
+    return materialize(join_on(edges, left, ["target"], "left_semi"))
 
 
 def _flood(
@@ -221,7 +224,7 @@ def _colour_components(edges: DataFrame) -> DataFrame:
         colours = aggregate(
             firsts.selectExpr("node.id AS node", "node.forward", "origin"),
             ["node"],
-            colour="array(min(origin) FILTER (WHERE forward), min(origin) FILTER (WHERE NOT forward))",
+            colour="array(min(if(forward, origin, NULL)), min(if(forward, NULL, origin)))",
         )
         settled = colours.where("colour[0] = colour[1]")
         components.append(settled.selectExpr("node", "colour[0] AS component"))

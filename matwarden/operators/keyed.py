@@ -77,7 +77,7 @@ def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
 
 
 def top_rows(df: DataFrame, column: str, measure: str, k: int) -> DataFrame:
-    """The ``k`` values with the highest ``measure``, ranked in ``place``; ties go to the smaller."""
+    """The ``k`` values with the highest ``measure``, by ``place``; ties go to the smaller."""
     order = [F.desc(measure), F.asc(column)]
     top = df.orderBy(order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(order)).alias("place"), column, measure)

@@ -1,4 +1,4 @@
-"""Rule matrices: wide tables in which a filled cell allows its column's header for its row's key."""
+"""Rule matrices: wide tables in which a filled cell allows its header for its row's key."""
 
 import re
 from collections.abc import Mapping
@@ -15,9 +15,8 @@ _STATUS_HEADER = re.compile(r"s?([0-9]{1,18})")
 
 
 def drop_unmarked_rows(matrix: DataFrame, key: str) -> DataFrame:
-    """Drop the rows in which every cell but the key is null."""
-    marks = [f"{quoted(name)} IS NOT NULL" for name in matrix.columns if name != key]
-    return matrix.where(" OR ".join(marks) or "false")
+    """Drop the rows in which every cell but the key is blank."""
+    return matrix.dropna("all", subset=[quoted(name) for name in matrix.columns if name != key])
 
 
 def matrix_to_lists(
@@ -25,14 +24,20 @@ def matrix_to_lists(
 ) -> DataFrame:
     """One row per matrix row: its key, and the list ``name`` of what it marks, in column order.
 
-    ``values`` says which value each column stands for. Any non-null cell is a mark, whatever it
-    holds. Rows with the same key are not merged.
+    ``values`` says which value each column stands for. Any cell that isn't null or NaN is a mark,
+    whatever it holds. Rows with the same key are not merged.
     """
-    marks = ", ".join(
-        f"if({quoted(column)} IS NULL, NULL, {_literal(value)})" for column, value in values.items()
-    )
-    allowed = f"array_compact(CAST(array({marks}) AS array<{value_type}>))"
-    return matrix.selectExpr(quoted(key), f"{allowed} AS {name}")
+    # Headers are data and may hold any text, so the SQL refers to the columns by position.
+    cells = {column: f"cell{position}" for position, column in enumerate(matrix.columns)}
+    floating = {column for column, kind in matrix.dtypes if kind in ("float", "double")}
+
+    def mark(column: str) -> str:
+        cell = f"nanvl({cells[column]}, NULL)" if column in floating else cells[column]
+        return f"if({cell} IS NULL, NULL, {_literal(values[column])})"
+
+    marks = f"CAST(array({', '.join(map(mark, values))}) AS array<{value_type}>)"
+    lists = matrix.toDF(*cells.values()).selectExpr(cells[key], f"array_compact({marks})")
+    return lists.toDF(key, name)
 
 
 def matrix_plants(plant_matrix: DataFrame) -> list[str]:
@@ -42,17 +47,17 @@ def matrix_plants(plant_matrix: DataFrame) -> list[str]:
 
 def plant_rules(plant_matrix: DataFrame) -> DataFrame:
     """``product_line`` and ``allowed_plants`` for each row of the plant matrix that has a mark."""
-    marked = drop_unmarked_rows(_without_nan(plant_matrix), "product_line")
+    marked = drop_unmarked_rows(plant_matrix, "product_line")
     plants = {plant: plant for plant in matrix_plants(plant_matrix)}
     rules = matrix_to_lists(marked, "product_line", plants, "allowed_plants", "string")
     return rules.withColumn("product_line", F.expr("string(product_line)"))
 
 
 def status_rules(status_matrix: DataFrame) -> DataFrame:
-    """``cross_status`` and ``allowed_statuses`` for each row of the status matrix that has a key."""
+    """``cross_status`` and ``allowed_statuses`` for each status matrix row that has a key."""
     headers = {name: _STATUS_HEADER.fullmatch(name) for name in status_matrix.columns}
     codes = {name: int(match[1]) for name, match in headers.items() if match}
-    keyed = cast_codes(_without_nan(status_matrix), ["cross_status"])
+    keyed = cast_codes(status_matrix, ["cross_status"])
     rules = matrix_to_lists(keyed, "cross_status", codes, "allowed_statuses", "bigint")
     return rules.where("cross_status IS NOT NULL")
 
@@ -73,12 +78,5 @@ def flag_allowed(df: DataFrame, allowed: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
-def _without_nan(matrix: DataFrame) -> DataFrame:
-    """Blank out the NaN that data-frame tools put in the empty cells of a numeric column."""
-    floating = [name for name, kind in matrix.dtypes if kind in ("float", "double")]
-    blanks = {name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating}
-    return matrix.withColumns(blanks) if blanks else matrix
-
-
 def _literal(value: str | int) -> str:
     return f"{value}L" if isinstance(value, int) else text_literal(value)

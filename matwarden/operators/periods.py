@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matwarden.operators.keyed import first_per_key, union_rows
@@ -21,6 +21,12 @@ ENDLESS = 2**31
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def overlapping(records: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """The records that can win any day from ``first_day`` to ``last_day``."""
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return records.where((start <= last_day) & (end.isNull() | (end >= first_day)))
+
+
 def flatten_periods(records: DataFrame) -> DataFrame:
     """Turn overlapping records into each material's longest runs of days with one winning record.
 
@@ -31,7 +37,7 @@ def flatten_periods(records: DataFrame) -> DataFrame:
     A crowded material is first flattened slice by slice. What remains of it is distinct runs of
     days, whose number depends on the calendar and not on the material's row count.
     """
-    values = [name for name in records.columns if name not in ("material", "valid_from", "valid_to")]
+    values = records.drop("material", "valid_from", "valid_to").columns
     spans = records.selectExpr(
         "* EXCEPT (valid_to)",
         "bigint(unix_date(valid_from)) AS start",
@@ -75,7 +81,7 @@ def join_period(
 
 
 def _flatten(spans: DataFrame, group: str) -> DataFrame:
-    """Cut each span from ``start`` to before ``stop`` down to the parts it wins in its ``group``."""
+    """Cut each span (``start`` to before ``stop``) down to the parts it wins in its ``group``."""
     ordered = spans.repartition(group).sortWithinPartitions(group, "valid_from", F.desc("row_id"))
     return ordered.mapInArrow(functools.partial(_flatten_batches, group=group), spans.schema)
 

@@ -30,7 +30,7 @@ _OFFER = f"(shared / (size + shiftright(best, {_TAG_BITS}) - shared))"
 
 
 def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
-    """One ``match`` with its ``similarity`` for every ``id`` that has one at or above ``threshold``."""
+    """One ``match`` and its ``similarity`` for each ``id`` with any at ``threshold`` or above."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(items)
@@ -84,8 +84,9 @@ def _pairs_by_large_subsets(sets: DataFrame, threshold: float) -> DataFrame:
     # A subset lacks the words at i and j, where position 0 stands for "none".
     last_i = f"if((size - 1) / size >= {threshold}D, size, 0)"
     last_j = f"if((size - 2) / size >= {threshold}D, greatest(i - 1, 0), 0)"
+    hashes = "array_prepend(transform(words, word -> xxhash64(word)), 0L)"
     subsets = (
-        sets.selectExpr("*", "array_prepend(transform(words, word -> xxhash64(word)), 0L) AS hashes")
+        sets.selectExpr("*", f"{hashes} AS hashes")
         .selectExpr("*", "aggregate(hashes, 0L, (total, hash) -> total ^ hash) AS total")
         .selectExpr("*", f"explode(sequence(0, {last_i})) AS i")
         .selectExpr("*", f"explode(sequence(0, {last_j})) AS j")

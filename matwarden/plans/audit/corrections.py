@@ -43,9 +43,8 @@ def propose_status_corrections(spark: SparkSession, source: Source) -> DataFrame
 
 def _self_allowing_codes(status_rules: DataFrame) -> list[int]:
     """The codes that all their own matrix rows allow; the matrix has a column for each of them."""
-    keys = aggregate(
-        status_rules, ["cross_status"], fits="bool_and(array_contains(allowed_statuses, cross_status))"
-    )
+    allows_itself = "bool_and(array_contains(allowed_statuses, cross_status))"
+    keys = aggregate(status_rules, ["cross_status"], fits=allows_itself)
     return sorted(row.cross_status for row in keys.where("fits").collect())
 
 
@@ -79,7 +78,7 @@ def _listing_options(catalogue: Catalogue) -> DataFrame:
 
 
 def _cheapest_plans(options: DataFrame) -> DataFrame:
-    """Per failing material: whether it ``reprices``, which listing is ``moved``, or the obstacle."""
+    """Per failing material: whether it ``reprices``, the listing ``moved``, or the obstacle."""
     plans = aggregate(
         options,
         ["material", "is_listed", "is_plant_correct", "reprices"],

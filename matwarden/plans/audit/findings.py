@@ -68,7 +68,7 @@ def audit_dropped_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_status_quadrants(spark: SparkSession, source: Source) -> DataFrame:
-    """Sort the basic audit's listings at allowed plants by having a price and an accepted status."""
+    """Split the basic audit's rows at allowed plants four ways, by price and accepted status."""
     activity = "if(amount <> 0, 'active', 'inactive')"
     verdict = "if(is_status_accepted, 'ok', 'wrong')"
     return (

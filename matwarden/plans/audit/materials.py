@@ -4,6 +4,8 @@ The audit shows one of three sets of a material's rows, depending on its plants
 Counting all three side by side and choosing afterwards takes one shuffle, of one row per material.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from matwarden.plans.audit.status import FIRST_PRICE, HAS_RULES, Catalogue, read
 from matwarden.policy import BASIC, BLOCKED, FULL, ON_SALE, AuditProfile
 from matwarden.sources.tables import Source
 
+_ROW_SETS = {"correct": "is_plant_correct", "ruled": HAS_RULES, "every": "true"}
+
 
 def count_audit_rows(
     catalogue: Catalogue, profile: AuditProfile = FULL, **conditions: Column
@@ -23,32 +27,25 @@ def count_audit_rows(
     catalogue must have no scope.
     """
     conditions = {"audit_rows": F.lit(True), **conditions}
+    tally = _tally(conditions)
 
-    def evidence(listings: DataFrame) -> DataFrame:
+    def marks(listings: DataFrame) -> DataFrame:
         rows = check_plant_allowed(catalogue.with_rules(listings, profile)).withColumns(conditions)
-        return rows.selectExpr("material", "is_plant_correct", f"{HAS_RULES} AS ruled", *conditions)
+        row_sets = [f"{test} AS {name}" for name, test in _ROW_SETS.items()]
+        return rows.selectExpr("material", *row_sets, *conditions)
 
-    def counts(among: str) -> str:
-        return f"struct({', '.join(f'count_if({c} AND {among}) AS {c}' for c in conditions)})"
+    evidence = union_rows(catalogue.ranked_prices(), marks(catalogue.listings))
+    materials = aggregate(evidence, ["material"], price=FIRST_PRICE, tally=tally)
 
-    tally = f"({counts('is_plant_correct')} correct, {counts('ruled')} ruled, {counts('true')} every)"
-    materials = aggregate(
-        union_rows(catalogue.ranked_prices(), evidence(catalogue.listings)),
-        ["material"],
-        price=FIRST_PRICE,
-        tally=tally,
-    )
     # A material that is only priced is audited as if it had one blank listing.
-    blank = catalogue.listings.sparkSession.range(1, numPartitions=1).selectExpr(
-        [f"CAST(NULL AS {kind}) AS {name}" for name, kind in catalogue.listings.dtypes]
-    )
-    own_tally = F.when(F.expr("tally.every.audit_rows > 0"), F.col("tally"))
+    if_unlisted = marks(_blank_row(catalogue.listings)).agg(tally).scalar()
+    tally = F.when(F.expr("tally.every.audit_rows = 0"), if_unlisted).otherwise(F.col("tally"))
     at_zero = "ruled" if profile.drops_unruled_zero_prices else "every"
     shown = f"""CASE WHEN tally.correct.audit_rows > 0 THEN tally.correct
                      WHEN price.amount = 0 THEN tally.{at_zero}
                      WHEN price.amount IS NOT NULL THEN tally.every END"""
     return (
-        materials.withColumn("tally", own_tally.otherwise(evidence(blank).selectExpr(tally).scalar()))
+        materials.withColumn("tally", tally)
         .selectExpr("material", "price.*", f"inline(array({shown}))")
         .where("audit_rows > 0")
     )
@@ -63,7 +60,9 @@ def read_availability(spark: SparkSession, source: Source) -> DataFrame:
         blocked=status.isin(*BLOCKED),
     )
     return materials.selectExpr(
-        "* EXCEPT (on_sale, blocked)", "on_sale > 0 AS is_on_sale", "blocked = audit_rows AS is_blocked"
+        "* EXCEPT (on_sale, blocked)",
+        "on_sale > 0 AS is_on_sale",
+        "blocked = audit_rows AS is_blocked",
     )
 
 
@@ -72,3 +71,18 @@ def top_audit_materials(spark: SparkSession, source: Source, k: int = 20) -> Dat
     catalogue = read_catalogue(spark, source, BASIC).without_null_material()
     counts = count_audit_rows(catalogue.without_descriptions(), BASIC)
     return top_rows(counts, "material", "audit_rows", k)
+
+
+def _tally(conditions: Collection[str]) -> Column:
+    """An aggregate with a field per row set, which has a count per condition."""
+
+    def counts(row_set: str) -> Column:
+        fields = [F.expr(f"count_if({row_set} AND {name}) AS {name}") for name in conditions]
+        return F.struct(fields).alias(row_set)
+
+    return F.struct([counts(row_set) for row_set in _ROW_SETS])
+
+
+def _blank_row(like: DataFrame) -> DataFrame:
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in like.dtypes]
+    return like.sparkSession.range(1, numPartitions=1).selectExpr(nulls)

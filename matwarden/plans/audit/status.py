@@ -150,7 +150,9 @@ def read_audit(spark: SparkSession, source: Source, profile: AuditProfile = FULL
     return audit_statuses(read_catalogue(spark, source, profile), profile)
 
 
-def read_audit_flags(spark: SparkSession, source: Source, profile: AuditProfile = FULL) -> DataFrame:
+def read_audit_flags(
+    spark: SparkSession, source: Source, profile: AuditProfile = FULL
+) -> DataFrame:
     """Like `read_audit`, but with null descriptions, which makes it much cheaper."""
     return audit_statuses(read_catalogue(spark, source, profile).without_descriptions(), profile)
 

@@ -48,7 +48,9 @@ def violation_patterns(
         )
     )
     shapes = [list(shape) for size in (1, 2, 3) for shape in combinations(_PATTERN_COLUMNS, size)]
-    fixes_no_null = all_of(f"grouping({name}) = 1 OR {name} IS NOT NULL" for name in _PATTERN_COLUMNS)
+    fixes_no_null = all_of(
+        f"grouping({name}) = 1 OR {name} IS NOT NULL" for name in _PATTERN_COLUMNS
+    )
     patterns = cells.groupingSets(shapes, *_PATTERN_COLUMNS).agg(
         F.sum("total").alias("audit_rows"),
         F.sum("failing").alias("failing_rows"),

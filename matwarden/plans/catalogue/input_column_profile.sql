@@ -6,7 +6,7 @@ WITH profiled AS (
     UNION ALL SELECT 'replacements', unnest(['old_material', 'new_material'])
 ), records AS (
     SELECT 'statuses' AS table_name, to_json(s) AS cells FROM statuses s
-    UNION ALL SELECT 'prices', to_json({'material': material, 'description': description}) FROM prices
+    UNION ALL SELECT 'prices', to_json(p) FROM (SELECT material, description FROM prices) p
     UNION ALL SELECT 'replacements', to_json(r) FROM replacements r
 ), frequencies AS (
     SELECT table_name, column_name, cells ->> column_name AS value, count(cells) AS n

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matwarden.operators.columns import fill_missing_codes
 from matwarden.operators.keyed import aggregate
 from matwarden.operators.ordered import KeyedOrder
-from matwarden.operators.periods import flatten_periods, join_period
+from matwarden.operators.periods import flatten_periods, join_period, overlapping
 from matwarden.plans.changes.log import (
     CHANGE,
     CHANGE_ORDER,
@@ -62,7 +62,9 @@ def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
         ["from_status", "to_status"],
         transitions="count(*)",
         mean_days=f"double(sum(seconds)) / count(*) / {_SECONDS_PER_DAY}",
-    ).selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY from_status) AS from_share")
+    ).withColumn(
+        "from_share", F.expr("transitions / sum(transitions) OVER (PARTITION BY from_status)")
+    )
 
 
 def violation_episodes(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,9 +110,8 @@ def price_at_status_change(spark: SparkSession, source: Source) -> DataFrame:
     )
     edits = fill_missing_codes(changes.where(f"NOT {IS_DELETE}"), ["chain_status"]).drop("op")
     first_day, last_day = map(F.lit, changes.selectExpr("min(day)", "max(day)").first())
-    relevant = (F.col("valid_from") <= last_day) & (F.coalesce("valid_to", last_day) >= first_day)
     prices = read_table(spark, source, "prices", TIMELINE_INPUT)
-    timeline = flatten_periods(prices.where(relevant))
+    timeline = flatten_periods(overlapping(prices, first_day, last_day))
     priced = join_period(edits.distinct(), timeline, "day", "change_id", like=changes)
     is_unblocked = ~F.col("chain_status").isin(*BLOCKED)
     return priced.selectExpr(

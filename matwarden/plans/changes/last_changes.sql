@@ -1,2 +1,3 @@
 SELECT * FROM status_changes
-QUALIFY row_number() OVER (PARTITION BY material, plant ORDER BY changed_at DESC, change_id DESC) = 1
+WINDOW newest_first AS (PARTITION BY material, plant ORDER BY changed_at DESC, change_id DESC)
+QUALIFY row_number() OVER newest_first = 1

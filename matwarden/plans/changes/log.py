@@ -26,7 +26,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(listings: DataFrame, latest: DataFrame) -> DataFrame:
-    """The listings after `latest_changes`: an edited one has exactly one row, a deleted one none."""
+    """The listings after `latest_changes`: an edited one has one row, a deleted one none."""
     edited = latest.where(f"NOT {IS_DELETE}").select(listings.columns)
     return union_rows(join_on(listings, latest, LISTING, "left_anti"), edited)
 

@@ -45,7 +45,8 @@ def merge_into_listings(store: Store, changes: DataFrame) -> None:
     order = F.struct(CHANGE_ORDER)
     applied = store.read(LISTINGS).where("change_id IS NOT NULL")
     applied = applied.select(*LISTING, order.alias("applied"))
-    news = join_on(latest_changes(changes), applied, LISTING, "left_anti", F.col("applied") >= order)
+    is_stale = F.col("applied") >= order
+    news = join_on(latest_changes(changes), applied, LISTING, "left_anti", is_stale)
     store.upsert(LISTINGS, news, LISTING)
 
 
@@ -90,7 +91,8 @@ def refresh_status_audit(
         with store.commit(received_until=until), scratch_scope(spark):
             merge_into_listings(store, batch.drop("received_at"))
             touched = materialize(distinct_keys(batch, ["material"]))
-            current = dataclasses.replace(catalogue, listings=live_listings(store).drop("change_id"))
+            listings = live_listings(store).drop("change_id")
+            current = dataclasses.replace(catalogue, listings=listings)
             audit = audit_statuses(_extract(current, touched))
             store.upsert(FULL.report, audit, ["material"], clear=touched)
     return lists_as_text(store.read(FULL.report))
@@ -127,8 +129,8 @@ def _extract(catalogue: Catalogue, materials: DataFrame) -> Catalogue:
         join_on(table, materials, ["material"], "left_semi")
         for table in (catalogue.listings, catalogue.prices)
     )
-    prices = first_per_key(prices, ["material"], catalogue.price_order)
-    return dataclasses.replace(catalogue, listings=materialize(listings), prices=materialize(prices))
+    prices = materialize(first_per_key(prices, ["material"], catalogue.price_order))
+    return dataclasses.replace(catalogue, listings=materialize(listings), prices=prices)
 
 
 def _state(fails: str) -> Column:

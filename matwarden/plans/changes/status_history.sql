@@ -9,6 +9,7 @@ WITH turns AS (
 )
 SELECT change_id, material, plant, product_line, cross_status, plant_status, chain_status,
        changed_at AS valid_from,
-       lead(changed_at) OVER (PARTITION BY material, plant ORDER BY changed_at, change_id) AS valid_to
+       lead(changed_at) OVER edits AS valid_to
 FROM turns
+WINDOW edits AS (PARTITION BY material, plant ORDER BY changed_at, change_id)
 QUALIFY op <> 'D'

@@ -4,7 +4,12 @@ Materials whose number ends in 0 or 5 are held out, so every run also shows how
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexerModel
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    IndexToString,
+    StringIndexerModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession

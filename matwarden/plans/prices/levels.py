@@ -39,4 +39,4 @@ def approx_price_quantiles(spark: SparkSession, source: Source, accuracy: int =
         records="count(*)",
         band=F.percentile_approx("amount", [0.05, 0.5, 0.95], accuracy),
     )
-    return bands.selectExpr(*_PEERS, "records", "band[0] AS p05", "band[1] AS p50", "band[2] AS p95")
+    return bands.selectExpr("* EXCEPT (band)", "band[0] AS p05", "band[1] AS p50", "band[2] AS p95")

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.functions.conditions import first_match
+from matwarden.functions.numbers import is_real_price
 from matwarden.operators.columns import lists_as_text
-from matwarden.operators.keyed import union_rows
+from matwarden.operators.keyed import aggregate, union_rows
 from matwarden.operators.ordered import KeyedOrder, max_before
-from matwarden.operators.periods import ENDLESS, flatten_periods
+from matwarden.operators.periods import ENDLESS, flatten_periods, overlapping
+from matwarden.plans.audit.materials import read_availability
 from matwarden.plans.audit.status import PRICE_COLUMNS, audit_statuses, read_catalogue
 from matwarden.sources.tables import Source, read_table
 
+DEFAULT_KEY_DATE = datetime.date(2025, 1, 1)
 _DATED_RECORD = ["row_id", "material", "valid_from", "valid_to"]
 TIMELINE_INPUT = [*_DATED_RECORD, "amount", "currency"]
 _IS_PERIOD = "(valid_from <= coalesce(valid_to, valid_from))"
 
 
 def status_audit_as_of(
-    spark: SparkSession, source: Source, key_date: datetime.date = datetime.date(2025, 1, 1)
+    spark: SparkSession, source: Source, key_date: datetime.date = DEFAULT_KEY_DATE
 ) -> DataFrame:
     """Run the status audit with the prices valid on ``key_date`` instead of the first ones.
 
@@ -66,3 +69,25 @@ def effective_price_timeline(spark: SparkSession, source: Source) -> DataFrame:
     The record that started last wins, and an older one takes over again when that has ended.
     """
     return flatten_periods(read_table(spark, source, "prices", TIMELINE_INPUT))
+
+
+def upcoming_price_gaps(
+    spark: SparkSession, source: Source, key_date: datetime.date = DEFAULT_KEY_DATE, days: int = 90
+) -> DataFrame:
+    """Find materials on sale that lack a positive price on some of the ``days`` from ``key_date``.
+
+    The status audit sees only the first price record, and so misses prices that run out.
+    """
+    first_day, last_day = F.lit(key_date), F.lit(key_date + datetime.timedelta(days - 1))
+    prices = read_table(spark, source, "prices", [*_DATED_RECORD, "amount"])
+    periods = flatten_periods(overlapping(prices, first_day, last_day))
+    length = F.datediff(F.least("period_end", last_day), F.greatest("period_start", first_day)) + 1
+    priced = aggregate(
+        periods.where(is_real_price("amount") & (length > 0)), ["material"], days=F.sum(length)
+    )
+    on_sale = read_availability(spark, source).where("is_on_sale")
+    return (
+        on_sale.join(priced, "material", "left")
+        .select("material", "description", (days - F.zeroifnull("days")).alias("unpriced_days"))
+        .where("unpriced_days > 0")
+    )

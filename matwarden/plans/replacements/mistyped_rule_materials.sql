@@ -9,7 +9,7 @@ WITH known AS (
     GROUP BY material
 ), cuts AS (
     -- Each text without its i-th character; i = 0 leaves it whole.
-    SELECT material, is_known, i, if(i = 0, material, left(material, i - 1) || material[i + 1:]) AS cut
+    SELECT *, if(i = 0, material, left(material, i - 1) || material[i + 1:]) AS cut
     FROM (SELECT *, unnest(range(length(material) + 1)) AS i
           FROM (SELECT material, true AS is_known FROM known
                 UNION ALL

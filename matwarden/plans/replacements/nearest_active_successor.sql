@@ -5,4 +5,5 @@ WITH nearest AS (
       AND new_material IN (SELECT material FROM status_audit WHERE chain_status = 51)
     QUALIFY row_number() OVER (PARTITION BY old_material ORDER BY hops, new_material) = 1
 )
-SELECT * FROM (SELECT DISTINCT old_material FROM complete_rules) LEFT JOIN nearest USING (old_material)
+SELECT *
+FROM (SELECT DISTINCT old_material FROM complete_rules) LEFT JOIN nearest USING (old_material)

@@ -36,7 +36,7 @@ def replacement_cycles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def replacement_families(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the materials that rules link, in either direction, into families to review together."""
+    """Group the materials that rules link, in either direction, into families for joint review."""
     edges = read_edges(spark, source)
     replaced = edges.where("source <> target").selectExpr("source AS node", "true AS is_replaced")
     members = graphs.connected_components(edges).join(replaced.distinct(), "node", "left")

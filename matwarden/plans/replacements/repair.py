@@ -20,9 +20,9 @@ def repair_replacement_rules(spark: SparkSession, source: Source) -> DataFrame:
       the status audit lacks one of its materials, so the replacement audit would cancel it;
     * 'competing_target' if its old material keeps another rule. Targets on sale are preferred and
       blocked ones avoided; after that the rule entered most often wins, then the smallest target;
-    * 'breaks_cycle' if its old material must stay without a rule. That befalls exactly one material,
-      on sale if possible, in each group of materials whose rules all stay within the group, so no
-      list without competing rules or cycles keeps more useful rules.
+    * 'breaks_cycle' if its old material must stay without a rule. That happens to exactly one
+      material, on sale if possible, in each cycle that no rule leads out of. No list without
+      competing rules or cycles can therefore keep more useful rules.
     """
     rules = aggregate(read_table(spark, source, "replacements"), RULE, rule_rows="count(*)")
     standing = materialize(

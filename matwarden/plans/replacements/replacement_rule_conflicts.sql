@@ -8,7 +8,8 @@ WITH pairs AS (
            coalesce(old_material = new_material, false) AS is_self,
            copies > 1 AS is_repeated,
            NOT (is_incomplete OR is_self)
-               AND EXISTS (FROM proper WHERE a = old_material AND b <> new_material) AS is_ambiguous,
+               AND EXISTS (FROM proper WHERE a = old_material AND b <> new_material)
+               AS is_ambiguous,
            NOT (is_incomplete OR is_self)
                AND EXISTS (FROM proper WHERE a = new_material) AS is_chained,
            EXISTS (FROM proper WHERE a = new_material AND b = old_material) AS is_reversed

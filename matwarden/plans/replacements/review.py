@@ -1,13 +1,22 @@
 """Checks of single replacement rules and of the materials that they name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matwarden.functions.conditions import any_of, first_match
 from matwarden.functions.numbers import is_real_price
 from matwarden.operators.keyed import aggregate, join_on, union_rows
+from matwarden.operators.matrices import flag_allowed
 from matwarden.operators.typos import one_edit_neighbours
 from matwarden.plans.audit.materials import read_availability
-from matwarden.plans.inputs import RULE, at_both_ends, read_complete_rules, read_first_prices
+from matwarden.plans.inputs import (
+    RULE,
+    at_both_ends,
+    read_allowed_plants,
+    read_complete_rules,
+    read_first_prices,
+)
+from matwarden.policy import ON_SALE
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_table
 
@@ -42,8 +51,9 @@ def replacement_rule_conflicts(spark: SparkSession, source: Source) -> DataFrame
 def stranded_materials(availability: DataFrame, rules: DataFrame) -> DataFrame:
     """The blocked materials for which none of the distinct ``rules`` leads to one on sale."""
     on_sale = availability.where("is_on_sale").selectExpr("material AS new_material", "is_on_sale")
+    targets = join_on(rules, on_sale, ["new_material"], "left")
     ways_out = aggregate(
-        join_on(rules, on_sale, ["new_material"], "left").withColumnRenamed("old_material", "material"),
+        targets.withColumnRenamed("old_material", "material"),
         ["material"],
         targets="count(*)",
         targets_on_sale="count(is_on_sale)",
@@ -77,9 +87,33 @@ def replacement_price_impact(spark: SparkSession, source: Source) -> DataFrame:
         },
         otherwise="same",
     )
-    return rules.withColumn("verdict", verdict).selectExpr(
-        "*",
-        "if(verdict IN ('unpriced', 'other_currency'), NULL, new_amount / old_amount) AS price_ratio",
+    ratio = F.expr("if(verdict IN ('unpriced', 'other_currency'), NULL, new_amount / old_amount)")
+    return rules.withColumn("verdict", verdict).withColumn("price_ratio", ratio)
+
+
+def replacement_plant_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """List the allowed plants that carry a rule's old material but can't supply the new one.
+
+    The replacement audit looks at materials regardless of plant, so it passes such rules. ``gap``
+    is 'not_listed' if the plant doesn't list the new material, or else 'not_on_sale'.
+    """
+    rules = read_complete_rules(spark, source).where("old_material <> new_material")
+    allowed = read_allowed_plants(spark, source)
+    listings = read_table(spark, source, "statuses", ["material", "chain_status", *allowed.columns])
+    stock = aggregate(
+        flag_allowed(listings.dropna(subset=["material", "plant"]), allowed, "is_allowed"),
+        ["material", "plant"],
+        is_allowed="bool_or(is_allowed)",
+        is_on_sale=F.bool_or(F.col("chain_status").isin(*ON_SALE)).eqNullSafe(True),
+    )
+    # A material has no more allowed plants than the matrix has columns.
+    carriers = stock.where("is_allowed").selectExpr("material AS old_material", "plant")
+    suppliers = stock.selectExpr("material AS new_material", "plant", "is_on_sale")
+    demand = join_on(rules, carriers, ["old_material"])
+    return (
+        join_on(demand, suppliers, ["new_material", "plant"], "left")
+        .where("is_on_sale IS NOT TRUE")
+        .selectExpr(*RULE, "plant", "if(is_on_sale IS NULL, 'not_listed', 'not_on_sale') AS gap")
     )
 
 

@@ -5,9 +5,11 @@ WITH served AS (
 ), stranded AS (
     SELECT * FROM served QUALIFY count(*) OVER (PARTITION BY material) = 1
 ), affected AS (
-    SELECT plant, old_material, new_material FROM replacements JOIN stranded ON material = old_material
+    SELECT plant, old_material, new_material
+    FROM replacements JOIN stranded ON material = old_material
     UNION
-    SELECT plant, old_material, new_material FROM replacements JOIN stranded ON material = new_material
+    SELECT plant, old_material, new_material
+    FROM replacements JOIN stranded ON material = new_material
 )
 SELECT column_name AS plant,
        (SELECT count(*) FROM served WHERE served.plant = column_name) AS materials_served,

@@ -1,7 +1,8 @@
 -- uses: promote_header, grid_headers
 WITH sound AS (
     SELECT path FROM grid_headers
-    WHERE sheet = 'ZP02' AND column_name IN ('Material_Number', 'Text_Material', 'Amount_(Currency)')
+    WHERE sheet = 'ZP02'
+      AND column_name IN ('Material_Number', 'Text_Material', 'Amount_(Currency)')
     GROUP BY path HAVING count(*) = 3 AND count(DISTINCT column_name) = 3
 ), fields AS (
     SELECT path, row_position + 1 AS row_no,

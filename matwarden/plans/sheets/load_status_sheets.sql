@@ -12,8 +12,8 @@ WITH sound AS (
     GROUP BY ALL
 ), judged AS (
     SELECT path, row_no, f,
-           [coalesce(f[header], '0')
-            FOR header IN ['X-distr.chain_status', 'Plant-Sp.Matl_Status', 'Chain_Status']] AS texts,
+           [coalesce(f[header], '0') FOR header IN
+            ['X-distr.chain_status', 'Plant-Sp.Matl_Status', 'Chain_Status']] AS texts,
            [split_part(trim(text), '.', 1)::BIGINT FOR text IN texts
             IF regexp_full_match(text, ' *-?[0-9]{1,15}(\.[0-9]+)? *')] AS codes,
            CASE WHEN path NOT IN (FROM sound) THEN 'bad_header'

@@ -20,7 +20,7 @@ def load_status_sheets(
     output: Output = None,
     layout: WorkbookLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Load all listing sheets into ``LoadedListings``, and bad rows into ``QuarantinedListings``."""
+    """Load all listing sheets into ``LoadedListings``, bad rows into ``QuarantinedListings``."""
     return _load(read_table(spark, source, "sheet_rows"), layout.listings, "Listings", output)
 
 

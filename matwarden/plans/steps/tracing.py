@@ -96,7 +96,8 @@ def step_check_status_allowed(spark: SparkSession, source: Source) -> DataFrame:
 
 def step_override_zero_price(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each row's chain status is accepted once a price of zero is taken into account."""
-    return checks.override_zero_price(step_check_status_allowed(spark, source), FULL.zero_price_codes)
+    rows = step_check_status_allowed(spark, source)
+    return checks.override_zero_price(rows, FULL.zero_price_codes)
 
 
 def step_check_plant_allowed(spark: SparkSession, source: Source) -> DataFrame:

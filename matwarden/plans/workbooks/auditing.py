@@ -80,7 +80,6 @@ def _audit(
 def _top_materials(audit: DataFrame, k: int) -> DataFrame:
     known = audit.where("material IS NOT NULL")
     counts = aggregate(known, ["path", "material"], audit_rows="count(*)")
-    place = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("audit_rows"), "material"))
-    return counts.select("path", place.alias("place"), "material", "audit_rows").where(
-        F.col("place") <= k
-    )
+    by_count = Window.partitionBy("path").orderBy(F.desc("audit_rows"), "material")
+    ranked = counts.withColumn("place", F.row_number().over(by_count))
+    return ranked.where(F.col("place") <= k).select("path", "place", "material", "audit_rows")

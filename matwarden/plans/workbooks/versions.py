@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matwarden.functions.conditions import first_match
+from matwarden.functions.conditions import all_of, first_match
 from matwarden.layout import DEFAULT_LAYOUT, WorkbookLayout
 from matwarden.operators.batching import arrival_batches
 from matwarden.operators.columns import lists_as_text
@@ -77,6 +77,31 @@ def workbook_version_diff(
     return lists_as_text(changed).withColumn("difference", difference)
 
 
+def sender_scorecard(
+    spark: SparkSession, source: Source, layout: WorkbookLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Show per sender how many workbooks were rejected, and how many audit rows of the rest pass.
+
+    That tells an office that needs help with the export from one that needs help with its data.
+    """
+    workbooks = read_workbooks(spark, source)
+    intake = Intake(workbooks, layout)
+    audited = aggregate(
+        audit_statuses(intake.catalogue().without_descriptions()),
+        ["path"],
+        audit_rows="count(*)",
+        passing_rows=F.count_if(all_of(FULL.flags)),
+    )
+    return aggregate(
+        intake.with_outcome(workbooks.select("path", "sender")).join(audited, "path", "left"),
+        ["sender"],
+        workbooks="count(*)",
+        rejected="count_if(outcome = 'rejected')",
+        audit_rows="coalesce(sum(audit_rows), 0)",
+        pass_rate="sum(passing_rows) / sum(audit_rows)",
+    )
+
+
 def _take_in(workbooks: DataFrame, layout: WorkbookLayout, store: Store) -> None:
     with store.commit(), scratch_scope(store.spark):
         intake = Intake(workbooks, layout, lambda problems: store.append(REJECTED, problems))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
+# For reading files that a spreadsheet saved: any line ending, and an empty field is null.
+EXPORT_OPTIONS = {**_DIALECT, "multiLine": "true"}
 WRITE_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
+    **_DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

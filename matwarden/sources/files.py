@@ -20,6 +20,14 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @staticmethod
+    def around(spark: SparkSession, path: str) -> "Folder":
+        """The folder at ``path`` or, if that is a file, the folder that holds it."""
+        folder = Folder(spark, path)
+        if folder.is_directory():
+            return folder
+        return Folder(spark, folder.qualified_path.rpartition("/")[0] + "/.")
+
     @property
     def qualified_path(self) -> str:
         """The folder's full path, with its scheme."""
@@ -34,6 +42,10 @@ class Folder:
         """Whether the entry ``name``, by default the folder itself, exists."""
         return self._fs.exists(self._child(name))
 
+    def is_directory(self) -> bool:
+        """Whether the path exists and is not a file."""
+        return self._fs.isDirectory(self._root)
+
     def names(self, name: str = ".") -> list[str]:
         """The entries of the subfolder ``name``, sorted."""
         if not self.exists(name):

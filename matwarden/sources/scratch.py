@@ -31,9 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch table, and read that in its own session or in ``spark``."""
+    """Compute ``df`` once into a scratch table, and read that in its own session or ``spark``."""
     spark = spark or df.sparkSession
-    folder = _scoped_folder.get() or _session_folder(spark)
+    folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
     path = f"{folder.path}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -55,5 +55,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @functools.lru_cache(maxsize=1)
-def _session_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder(spark))
+def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

@@ -61,6 +61,12 @@ class Store:
             self._restore()
             raise
 
+    def pin(self, **settings) -> None:
+        """Note settings on which stored rows depend, and refuse to go on with other values."""
+        for name, value in settings.items():
+            if self.progress.setdefault(name, value) != value:
+                raise ValueError(f"{self.path} was built with {name}={self.progress[name]}")
+
     def replace(
         self,
         name: str,
@@ -90,6 +96,7 @@ class Store:
         """Add ``rows`` to a table without a key, and return them as stored."""
         if name not in self:
             return self.replace(name, rows)
+        self._require_key(name, [])
         self._add(name, rows)
         return self._scan(name, self._tables[name]["parts"][-1:])
 
@@ -104,6 +111,7 @@ class Store:
         if name not in self:
             self.replace(name, rows, key)
             return
+        self._require_key(name, key)
         part = rows.withColumn("_removed", F.lit(False))
         if clear is not None:
             removals = clear.select(*key, F.lit(True).alias("_removed"))
@@ -131,6 +139,10 @@ class Store:
         }
         return sorted(stored.difference(*self.locations().values()))
 
+    def _require_key(self, name: str, key: Sequence[str]) -> None:
+        if self._tables[name]["key"] != list(key):
+            raise ValueError(f"table {name} in {self.path} was written by a different kind of job")
+
     def _restore(self) -> None:
         manifests = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
         self._version, self.progress, self._tables = 0, {}, {}

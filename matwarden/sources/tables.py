@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.functions.numbers import nan_to_null
-from matwarden.operators.columns import InputError, cast_codes, require_columns, select_columns
-from matwarden.sources.files import escape_glob
-
-# A folder with one ``<table>.parquet`` per table, or the tables themselves by name.
+from matwarden.layout import DEFAULT_LAYOUT
+from matwarden.operators.columns import (
+    InputError,
+    cast_codes,
+    normalize_column_names,
+    require_columns,
+    select_columns,
+)
+from matwarden.sources import csv_files
+from matwarden.sources.files import Folder, escape_glob
+
+# A folder with a ``<table>.parquet`` or ``<table>.csv`` per table, or the tables by name.
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
 CODE_COLUMNS = ("cross_status", "plant_status", "chain_status")
@@ -55,6 +63,11 @@ SCHEMAS = {
     },
 }
 MATRIX_KEYS = {"plant_matrix": "product_line", "status_matrix": "cross_status"}
+_SHEETS = {
+    "statuses": DEFAULT_LAYOUT.listings,
+    "prices": DEFAULT_LAYOUT.prices,
+    "replacements": DEFAULT_LAYOUT.replacements,
+}
 
 BATCH_BYTES_SETTING = "spark.matwarden.bytesPerBatch"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -65,7 +78,8 @@ def read_table(
 ) -> DataFrame:
     """Read ``columns`` of a table, by default all declared ones, with their declared types.
 
-    Other columns are ignored and NaN becomes null.
+    A column may also go by its header in the standard export. Other columns are ignored, and NaN
+    becomes null.
 
     Raises:
         InputError: the table or one of the columns is missing.
@@ -83,23 +97,42 @@ def read_matrix(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Like `read_table`, but as a stream of the files that arrive in the table's folder.
+    """Like `read_table`, but as a stream of the Parquet files arriving in the table's folder.
 
     A mapping must hold a streaming DataFrame under ``name``, which may come from any source.
     """
     if isinstance(source, Mapping):
         return read_table(spark, source, name, columns)
+    _check_arrived_files(spark, source, name, columns)
     declared = SCHEMAS[name]
     schema = ", ".join(f"{column} {declared[column]}" for column in columns or declared)
     # A file stream rejects the plain path of a single file, but takes a pattern that matches it.
     pattern = f"{escape_glob(os.fspath(source))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = spark.readStream.schema(schema).options(**stream_options(spark))
     return _conform(reader.parquet(pattern), name, columns)
 
 
-def batch_bytes(spark: SparkSession) -> str:
-    """How much input a stream takes per micro-batch when it has a backlog."""
-    return spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for a stream of files."""
+    return {
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+        # Spark would otherwise skip a file that was last modified a week before the newest one.
+        "maxFileAge": "36500d",
+    }
+
+
+def _check_arrived_files(
+    spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None
+) -> None:
+    """A declared schema would hide a missing column behind nulls, so look at what is there."""
+    if not Folder(spark, os.fspath(source)).exists(f"{name}.parquet"):
+        raise InputError(f"{name}.parquet is missing from {source}")
+    try:
+        read_table(spark, source, name, columns)
+    except AnalysisException as error:
+        is_still_empty = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not is_still_empty:
+            raise
 
 
 def _load(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -107,24 +140,32 @@ def _load(spark: SparkSession, source: Source, name: str) -> DataFrame:
         if name not in source:
             raise InputError(f"table {name} is missing")
         return source[name]
-    try:
-        return spark.read.parquet(f"{escape_glob(os.fspath(source))}/{name}.parquet")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(f"table {name} is missing from {source}") from error
-        raise
+    folder = Folder(spark, os.fspath(source))
+    stem = f"{escape_glob(folder.path)}/{name}"
+    if folder.exists(f"{name}.parquet"):
+        return spark.read.parquet(f"{stem}.parquet")
+    if folder.exists(f"{name}.csv"):
+        return spark.read.csv(f"{stem}.csv", **csv_files.EXPORT_OPTIONS)
+    raise InputError(f"table {name} is missing from {source}")
 
 
 def _conform(df: DataFrame, name: str, columns: Sequence[str] | None) -> DataFrame:
     declared = SCHEMAS[name]
-    columns = columns or list(declared)
-    df = select_columns(df, dict(zip(columns, columns)), name)
-    df = cast_codes(df, [column for column in columns if column in CODE_COLUMNS])
-    found = dict(df.dtypes)
-    return df.select([_typed(column, found[column], declared[column]) for column in columns])
-
-
-def _typed(column: str, found: str, declared: str) -> Column | str:
-    if declared == "double":
-        return nan_to_null(F.col(column).cast(declared)).alias(column)
-    return column if found == declared else F.col(column).cast(declared).alias(column)
+    names = {column: column for column in columns or declared}
+    if name in _SHEETS and not set(names) <= set(df.columns):
+        df = normalize_column_names(df)
+        headers = {c: header for c, header in _SHEETS[name].headers.items() if header in df.columns}
+        names = {headers.get(column, column): column for column in names}
+    df = select_columns(df, names, name)
+    df = cast_codes(df, [column for column in df.columns if column in CODE_COLUMNS])
+    casts = {
+        column: _typed(column, declared[column])
+        for column, found in df.dtypes
+        if found != declared[column] or found == "double"
+    }
+    return df.withColumns(casts) if casts else df
+
+
+def _typed(column: str, kind: str) -> Column:
+    value = F.col(column).cast(kind)
+    return nan_to_null(value) if kind == "double" else value

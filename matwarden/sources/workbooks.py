@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from matwarden.operators.columns import InputError
 from matwarden.sources import xlsx
 from matwarden.sources.files import Folder, escape_glob
-from matwarden.sources.tables import Source, batch_bytes, read_table, stream_table
+from matwarden.sources.tables import Source, read_table, stream_options, stream_table
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -23,13 +23,14 @@ def read_workbooks(spark: SparkSession, source: Source) -> DataFrame:
     """``path``, ``sender``, ``received_at`` and ``content`` of each workbook.
 
     They come from the source's table ``workbooks`` or, if it is a folder without that table, from
-    the XLSX files in and below it. A file's path is then relative to the folder, its sender is the
-    folder that it lies in, and it counts as received when it was last modified (in UTC).
+    the XLSX files in and below it; the source may also be a single such file. A file's path is
+    relative to the folder, its sender is the subfolder that it lies in, and it counts as received
+    when it was last modified (in UTC).
     """
     if _has_table(spark, source):
         return read_table(spark, source, "workbooks")
-    folder = Folder(spark, os.fspath(source))
-    scan = spark.read.load(escape_glob(folder.path), "binaryFile", **_FILE_OPTIONS)
+    scan = spark.read.load(escape_glob(os.fspath(source)), "binaryFile", **_FILE_OPTIONS)
+    folder = Folder.around(spark, os.fspath(source))
     files = _relative_to(folder, scan)
     # Spark lists files of zero bytes but never scans them, and those must be reported too.
     # Only their names are known, so they count as older than all others.
@@ -45,7 +46,7 @@ def stream_workbooks(spark: SparkSession, source: Source) -> DataFrame:
     if _has_table(spark, source):
         return stream_table(spark, source, "workbooks")
     folder = Folder(spark, os.fspath(source))
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), **_FILE_OPTIONS)
+    reader = spark.readStream.options(**stream_options(spark), **_FILE_OPTIONS)
     scan = reader.load(escape_glob(folder.path), "binaryFile", _FILE_SCHEMA)
     return _with_sender(_relative_to(folder, scan))
 
@@ -58,9 +59,9 @@ def decode_workbooks(workbooks: DataFrame, sheets: xlsx.SheetChoice = xlsx.ALL_S
     of all its ``tabs``; a file that isn't intact has only that row, with an ``error`` instead.
     """
     files = workbooks.select("path", "content")
-    # Decoding costs far more than moving the bytes, so a few large splits are spread out first.
+    # Decoding costs far more than moving the bytes, so a table of few files is spread out first.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    if len(files.inputFiles()) < cores:
         files = files.repartition(cores, "path")
     decode = functools.partial(xlsx.decode_batches, sheets=sheets)
     return files.mapInArrow(decode, from_arrow_schema(xlsx.GRID_SCHEMA))
@@ -71,8 +72,8 @@ def _has_table(spark: SparkSession, source: Source) -> bool:
         return True
     folder = Folder(spark, os.fspath(source))
     if not folder.exists():
-        raise InputError(f"folder {source} does not exist")
-    return folder.exists("workbooks.parquet")
+        raise InputError(f"{source} does not exist")
+    return folder.is_directory() and folder.exists("workbooks.parquet")
 
 
 def _relative_to(folder: Folder, scan: DataFrame) -> DataFrame:

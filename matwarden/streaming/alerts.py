@@ -26,7 +26,7 @@ from matwarden.streaming.runner import absorb_stream
 def stream_change_alerts(
     spark: SparkSession, source: Source, output: Output = None, every: str | None = None
 ) -> DataFrame:
-    """Put each edit through the audit's four checks, and add the failing ones to ``ChangeAlerts``."""
+    """Put each edit through the audit's four checks, and add failing ones to ``ChangeAlerts``."""
     allowed_plants = read_allowed_plants(spark, source)
     allowed_statuses = read_allowed_statuses(spark, source)
     # Of the whole price list only the zero prices matter; they are found once, not per batch.

@@ -34,13 +34,17 @@ def stream_edit_sessions(
     allowed = read_allowed_statuses(spark, source)
     pause = minutes(pause_minutes)
     store = Store(spark, output)
+    store.pin(pause_minutes=pause_minutes)
 
     def absorb(changes: DataFrame) -> None:
         changes = changes.withColumn("slot", time_slot("changed_at", pause))
         edits = flag_violations(changes, allowed)
         store.append("Edits", edits.select("changed_by", "slot", "material", "violates"))
         spans = aggregate(
-            changes, ["changed_by", "slot"], started_at="min(changed_at)", ended_at="max(changed_at)"
+            changes,
+            ["changed_by", "slot"],
+            started_at="min(changed_at)",
+            ended_at="max(changed_at)",
         )
         if "EditSessions" in store:
             editors = distinct_keys(changes, ["changed_by"])
@@ -57,7 +61,7 @@ def stream_edit_sessions(
 
 
 def _chain_spans(spans: DataFrame, pause: str) -> DataFrame:
-    """Number each editor's chains of spans, and keep the chains with a new span: one with a slot."""
+    """Number each editor's chains of spans, and keep those with a new span: one with a slot."""
     in_order = "PARTITION BY changed_by ORDER BY started_at, ended_at"
     reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (

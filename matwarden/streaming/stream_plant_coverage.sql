@@ -4,7 +4,8 @@ WITH correct AS (
     FROM (SELECT material, plant, product_line, false AS is_now FROM statuses
           UNION ALL
           SELECT material, plant, product_line, true FROM merge_status_changes) l
-    JOIN allowed_plants a ON a.plant = l.plant AND a.product_line IS NOT DISTINCT FROM l.product_line
+    JOIN allowed_plants a
+      ON a.plant = l.plant AND a.product_line IS NOT DISTINCT FROM l.product_line
 )
 SELECT material, count(DISTINCT plant) FILTER (NOT is_now) AS plants_before,
        count(DISTINCT plant) FILTER (is_now) AS plants_now,

@@ -51,7 +51,7 @@ def stream_price_list(
 def stream_plant_coverage(
     spark: SparkSession, source: Source, output: Output = None, every: str | None = None
 ) -> DataFrame:
-    """Keep in ``PlantCoverage`` whether each edited material is still listed at an allowed plant."""
+    """Keep in ``PlantCoverage`` whether each edited material still has an allowed plant."""
     snapshot = read_table(spark, source, "statuses", [*LISTING, "product_line"])
     changes = stream_table(spark, source, "status_changes", [*CHANGE, "product_line"])
     allowed = read_allowed_plants(spark, source)

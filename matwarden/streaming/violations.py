@@ -36,6 +36,7 @@ def stream_daily_violations(
     allowed = read_allowed_statuses(spark, source)
     is_late = F.expr(f"received_at - changed_at > {minutes(60 * late_hours)}")
     store = Store(spark, output)
+    store.pin(late_hours=late_hours)
 
     def absorb(changes: DataFrame) -> None:
         flagged = flag_violations(changes, allowed).withColumns(
@@ -69,6 +70,7 @@ def stream_overdue_violations(
     allowed = read_allowed_statuses(spark, source)
     grace = minutes(60 * grace_hours)
     store = Store(spark, output)
+    store.pin(grace_hours=grace_hours)
 
     def absorb(changes: DataFrame) -> None:
         now = _advance_clock(store, changes)
@@ -96,7 +98,9 @@ def stream_overdue_violations(
 def _advance_clock(store: Store, changes: DataFrame) -> str:
     """Note the newest ``changed_at`` seen so far, and return it as SQL."""
     (newest,) = changes.selectExpr("max(changed_at)").first()
-    now = max(store.progress.get("changed_until", "0001-01-01"), newest.isoformat() if newest else "")
+    now = store.progress.get("changed_until", "0001-01-01")
+    if newest:
+        now = max(now, newest.isoformat())
     store.progress["changed_until"] = now
     return f"TIMESTAMP_NTZ '{now}'"
 

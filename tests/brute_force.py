@@ -56,12 +56,14 @@ class Workbook:
         found = []
         for sheet, required in REQUIRED.items():
             if not self.tabs.get(sheet):
-                found.append((sheet, "", "empty_sheet" if sheet in self.tabs else "missing_sheet", 0))
+                problem = "empty_sheet" if sheet in self.tabs else "missing_sheet"
+                found.append((sheet, "", problem, 0))
                 continue
             for header in required:
                 count = list(self.headers(sheet).values()).count(header)
                 if count != 1:
-                    found.append((sheet, header, "duplicate_column" if count else "missing_column", 0))
+                    problem = "duplicate_column" if count else "missing_column"
+                    found.append((sheet, header, problem, 0))
                 elif header in [*STATUS_HEADERS, "Amount_(Currency)"]:
                     texts = filter(None, self.column(sheet, header))
                     if bad := sum(not NUMBER.fullmatch(text) for text in texts):
@@ -69,9 +71,8 @@ class Workbook:
         return found
 
     def listings(self):
-        return [
-            (*row[:3], *(int(Decimal(code or 0)) for code in row[3:])) for row in self.table("Report")
-        ]
+        rows = self.table("Report")
+        return [(*row[:3], *(int(Decimal(code or 0)) for code in row[3:])) for row in rows]
 
     def audit(self, basic=False):
         first = {}
@@ -102,7 +103,8 @@ class Workbook:
             if basic:
                 report.append((material, plant, line, cross, chain, *shown, *flags))
             elif amount != 0 or codes or plants:
-                report.append((material, plant, line, cross, local, chain, *shown, local == chain, *flags))
+                flags = (local == chain, *flags)
+                report.append((material, plant, line, cross, local, chain, *shown, *flags))
         return report
 
     def replacement_audit(self):
@@ -132,7 +134,7 @@ def workbook_scan(books):
 
 def workbook_sheets(books):
     return [
-        (book.path, index, sheet, *(max((at[axis] + 1 for at in cells), default=0) for axis in (0, 1)))
+        (book.path, index, sheet, *(max(axis) + 1 for axis in zip((-1, -1), *cells)))
         for book in books
         for index, (sheet, cells) in enumerate((book.tabs or {}).items())
     ]
@@ -165,7 +167,7 @@ def workbook_basic_audit(books):
     return [
         (book.path, *row)
         for book in books
-        if all(s == "Autoreplacement" or c == "Plant-Sp.Matl_Status" for s, c, *_ in book.problems())
+        if all({"Autoreplacement", "Plant-Sp.Matl_Status"} & set(p) for p in book.problems())
         for row in book.audit(basic=True)
     ]
 
@@ -183,7 +185,8 @@ def workbook_version_diff(books):
             for pair in before.keys() | after.keys():
                 old, new = before.get(pair), after.get(pair)
                 kind = "changed" if old and new else "added" if new else "removed"
-                rows += [(book.sender, book.path, earlier.path, *pair, old, new, kind)] * (old != new)
+                if old != new:
+                    rows.append((book.sender, book.path, earlier.path, *pair, old, new, kind))
     return rows
 
 
@@ -198,6 +201,16 @@ def stream_workbook_audit(books):
     return rows
 
 
+def sender_scorecard(books):
+    rows = []
+    for sender in {book.sender for book in books}:
+        sent = [book for book in books if book.sender == sender]
+        passes = [all(row[-4:]) for row in workbook_status_audit(sent)]
+        rate = sum(passes) / len(passes) if passes else None
+        rows.append((sender, len(sent), len(sent) - len(_sound(sent)), len(passes), rate))
+    return rows
+
+
 def _sound(books):
     return [book for book in books if not book.problems()]
 

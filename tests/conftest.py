@@ -14,7 +14,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.log.level": "ERROR",

@@ -170,7 +170,8 @@ def _sheets(rng):
     """The tabs of one file, each with a small chance of every kind of fault."""
 
     def number(choices):
-        return rng.choice(["Z1", "1e3", "5\n", "1" * 16, "+5", "٥"] if rng.random() < 0.007 else choices)
+        impostors = ["Z1", "1e3", "5\n", "1" * 16, "+5", "٥"]
+        return rng.choice(impostors if rng.random() < 0.007 else choices)
 
     def marks(count):
         return rng.choices(["x", 0, " ", None, None, "N/A"], k=count)
@@ -212,7 +213,8 @@ def _sheets(rng):
         ["Status", 57, " 51", "75.0", 78.5, None, "Notes", "-1"],
         *([rng.choice([*codes, "draft", 0]), *marks(7)] for _ in range(6)),
     ]
-    sheets["Stat_definitions"] = [["Title"], [], ["Status", " Short  text"], [51, "on sale"], [], [57]]
+    definitions = [["Status", " Short  text"], [51, "on sale"], [], [57]]
+    sheets["Stat_definitions"] = [["Title"], [], *definitions]
     for name, rows in list(sheets.items()):
         if rng.random() < 0.3:
             rows.insert(rng.choices([0, 1, len(rows)], [1, 20, 5])[0], [])

@@ -50,7 +50,10 @@ def spec_rows(folder, name):
 
 def source_of(spark, **tables):
     """In-memory input tables, from their rows."""
-    return {name: spark.createDataFrame(table_of(name, rows), _schema(name)) for name, rows in tables.items()}
+    return {
+        name: spark.createDataFrame(table_of(name, rows), _schema(name))
+        for name, rows in tables.items()
+    }
 
 
 @contextmanager
@@ -102,7 +105,8 @@ def assert_is_right(df, folder, name):
     if name in sql_spec_files():
         assert_meets_spec(df, folder, name)
     else:
-        assert_same_rows(rows_of(df), getattr(brute_force, name)(brute_force.load_workbooks(folder)))
+        expected = getattr(brute_force, name)(brute_force.load_workbooks(folder))
+        assert_same_rows(rows_of(df), expected)
 
 
 def _schema(name):
@@ -119,6 +123,6 @@ def _sort_key(row):
 
 def _close(left, right):
     return all(
-        math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-12) if type(a) is type(b) is float else a == b
         for a, b in zip(left, right, strict=True)
     )

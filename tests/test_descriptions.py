@@ -10,7 +10,10 @@ import pytest
 
 from matwarden.operators.similarity import most_similar, near_duplicates
 from matwarden.plans.descriptions.learning import estimate_missing_prices, predict_product_line
-from matwarden.plans.descriptions.matching import duplicate_material_candidates, suggest_replacements
+from matwarden.plans.descriptions.matching import (
+    duplicate_material_candidates,
+    suggest_replacements,
+)
 from tests.support import assert_same_rows, rows_of, source_of, spec_rows
 
 
@@ -19,10 +22,8 @@ def jaccard(a, b):
 
 
 def material_words(folder):
-    words = {
-        row["material"]: set(re.findall(rb"[^ \t\r\n]+", (row["description"] or "").encode().lower()))
-        for row in spec_rows(folder, "first_prices")
-    }
+    texts = {row["material"]: row["description"] or "" for row in spec_rows(folder, "first_prices")}
+    words = {key: set(re.findall(rb"[^ \t\r\n]+", texts[key].encode().lower())) for key in texts}
     return {material: found for material, found in words.items() if material is not None and found}
 
 
@@ -42,13 +43,19 @@ def word_families(seed):
     return {f"i{number}": words for number, words in enumerate(variants)}
 
 
+def line_of(key):
+    return int(key[1:]) % 3
+
+
 def items(spark, sets):
-    rows = [(key, sorted(words), int(key[1:]) % 3) for key, words in sets.items()]
+    rows = [(key, sorted(words), line_of(key)) for key, words in sets.items()]
     return spark.createDataFrame(rows, "id string, words array<string>, line int").coalesce(2)
 
 
 def assert_all_duplicates_found(rows, sets, threshold):
-    expected = [a for a in sets if any(a != b and jaccard(sets[a], sets[b]) >= threshold for b in sets)]
+    expected = [
+        a for a in sets if any(a != b and jaccard(sets[a], sets[b]) >= threshold for b in sets)
+    ]
     assert expected and sorted(row[0] for row in rows) == sorted(expected)
     for key, match, similarity in rows:
         assert key != match and threshold <= similarity == jaccard(sets[key], sets[match])
@@ -57,7 +64,8 @@ def assert_all_duplicates_found(rows, sets, threshold):
 @pytest.mark.parametrize("threshold", [0.6, 0.8])
 def test_near_duplicates_misses_nothing_at_any_length(spark, threshold):
     sets = word_families(seed=1)
-    assert_all_duplicates_found(rows_of(near_duplicates(items(spark, sets), threshold)), sets, threshold)
+    rows = rows_of(near_duplicates(items(spark, sets), threshold))
+    assert_all_duplicates_found(rows, sets, threshold)
 
 
 @pytest.mark.parametrize("quality", [0.75, 1.0])
@@ -66,13 +74,13 @@ def test_most_similar_keeps_its_promise_at_any_length(spark, quality):
     queries = dict(random.Random(0).sample(sorted(sets.items()), 350))
     candidates = {key: words for key, words in sets.items() if key not in queries}
     best = {
-        key: max(jaccard(words, sets[c]) for c in candidates if (int(c[1:]) - int(key[1:])) % 3 == 0)
+        key: max(jaccard(words, sets[c]) for c in candidates if line_of(c) == line_of(key))
         for key, words in queries.items()
     }
     rows = rows_of(most_similar(items(spark, queries), items(spark, candidates), "line", quality))
     assert sorted(row[0] for row in rows) == sorted(key for key in best if best[key])
     for key, match, similarity in rows:
-        assert match in candidates and (int(match[1:]) - int(key[1:])) % 3 == 0
+        assert match in candidates and line_of(match) == line_of(key)
         assert jaccard(sets[key], sets[match]) == similarity >= quality * best[key]
 
 
@@ -97,7 +105,8 @@ def test_suggested_replacements(spark, request, data):
     blocked = [row["material"] for row in spec_rows(folder, "blocked_without_replacement")]
     assert_same_rows([row[:2] for row in rows], [(key, lines[key]) for key in blocked])
     for material, line, suggestion, similarity in rows:
-        scores = {other: jaccard(words.get(material, set()), words[other]) for other in on_sale[line]}
+        own = words.get(material, set())
+        scores = {other: jaccard(own, words[other]) for other in on_sale[line]}
         if best := max(scores.values(), default=0):
             assert scores[suggestion] == similarity >= 0.75 * best
         else:

@@ -76,7 +76,8 @@ def test_review_sample_has_exact_sizes_and_no_bias(spark, folder):
 
 def test_review_sample_depends_on_the_seed_and_not_on_stored_order(spark, small):
     names = ["statuses", "prices", "plant_matrix", "status_matrix"]
-    shuffled = {name: spark.read.parquet(f"{small}/{name}.parquet").repartition(5) for name in names}
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in names}
+    shuffled = {name: table.repartition(5) for name, table in tables.items()}
     drawn = set(rows_of(audit_review_sample(spark, small, size=2)))
     assert drawn == set(rows_of(audit_review_sample(spark, shuffled, size=2)))
     assert drawn != set(rows_of(audit_review_sample(spark, small, size=2, seed=1)))

@@ -76,7 +76,7 @@ def check_nearest_goals(df, edges):
     expected = [
         (source, goal, hops)
         for source, found in reach.items()
-        for hops, goal in sorted((found[node], node) for node in found.keys() & goals - {source})[:1]
+        for hops, goal in sorted((found[n], n) for n in found.keys() & goals - {source})[:1]
     ]
     stored = materialize(df.sparkSession.createDataFrame(list(zip(goals)), "node string"))
     assert_same_rows(rows_of(graphs.nearest_goals(df, stored)), expected)
@@ -101,7 +101,12 @@ def outcomes(request, spark):
         yield futures
 
 
-CHECKS = [check_cyclic_components, check_upstream_sizes, check_nearest_goals, check_connected_components]
+CHECKS = [
+    check_cyclic_components,
+    check_upstream_sizes,
+    check_nearest_goals,
+    check_connected_components,
+]
 
 
 @pytest.mark.parametrize(("check", "graph"), list(itertools.product(CHECKS, GRAPHS)))

@@ -107,7 +107,8 @@ def check_side_tables(name, store, folder):
         assert store.read("Statuses").count() == len(brute_force.workbook_status_audit(books))
         assert_is_right(store.read("Autoreplacement"), folder, "workbook_replacement_audit")
     if name == "stream_daily_violations":
-        late = "SELECT DISTINCT * FROM status_changes WHERE received_at - changed_at > INTERVAL 7 DAY"
+        late = """SELECT DISTINCT * FROM status_changes
+                  WHERE received_at - changed_at > INTERVAL 7 DAY"""
         assert_same_rows(rows_of(store.read("LateChanges")), query(folder, late))
 
 

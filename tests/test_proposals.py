@@ -42,14 +42,16 @@ def apply_edits(folder, edits, target):
         "statuses": [row | new_values[listing_of(row)] for row in tables["statuses"].to_pylist()],
         "prices": [row | new_prices[row["material"]] for row in tables["prices"].to_pylist()],
     }
-    rebuilt = {name: pa.Table.from_pylist(rows, tables[name].schema) for name, rows in edited.items()}
-    return write_tables(target, tables | rebuilt)
+    for name, rows in edited.items():
+        tables[name] = pa.Table.from_pylist(rows, tables[name].schema)
+    return write_tables(target, tables)
 
 
 def fewest_edits(rows, status_rules):
     """Try every code on every listing of one material, with its price and with a new one."""
     keys = {rule["cross_status"] for rule in status_rules}
-    accepted = keys - {r["cross_status"] for r in status_rules if r["cross_status"] not in r["codes"]}
+    refusing = [rule for rule in status_rules if rule["cross_status"] not in rule["codes"]]
+    accepted = keys - {rule["cross_status"] for rule in refusing}
     scenarios = [(0, BLOCKED), (1, accepted)] if rows[0]["amount"] == 0 else [(0, accepted)]
     listings = {listing_of(row) for row in rows if row["allowed_plants"]}
     totals = []
@@ -94,7 +96,7 @@ def assert_best_repair(rows, useful):
 
 def test_repair_accounts_for_every_rule(spark, awkward):
     rows = rows_of(repair_replacement_rules(spark, awkward))
-    rules = query(awkward, "SELECT old_material, new_material, count(*) FROM replacements GROUP BY ALL")
+    rules = query(awkward, "SELECT *, count(*) FROM replacements GROUP BY ALL")
     assert_same_rows([row[:3] for row in rows], rules)
     audited = {row["material"] for row in spec_rows(awkward, "status_audit")} - {None}
     assert_best_repair(rows, {(a, b) for a, b, _ in rules if a != b and {a, b} <= audited})

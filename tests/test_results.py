@@ -23,6 +23,7 @@ OPEN_ENDED = {
     "suggest_replacements",
 }
 ORDERED = [
+    "effective_price_timeline",
     "price_at_status_change",
     "price_outliers",
     "price_validity_faults",

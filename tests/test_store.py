@@ -3,6 +3,8 @@
 import csv
 import itertools
 import random
+import sys
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -30,8 +32,9 @@ def test_upserts_act_like_a_dictionary_through_compactions(spark, tmp_path, monk
     for step in range(1, 7):
         update = {key: [step] * rng.randrange(3) for key in rng.sample(keys, 4)}
         clear = spark.createDataFrame([(key,) for key in update], "key string").coalesce(1)
+        new_rows = spark.createDataFrame(rows(update), PAIRS).coalesce(1)
         with store.commit():
-            store.upsert("t", spark.createDataFrame(rows(update), PAIRS).coalesce(1), ["key"], clear)
+            store.upsert("t", new_rows, ["key"], clear)
         expected |= update
         assert_same_rows(rows_of(Store(spark, tmp_path).read("t")), rows(expected))
         assert len(store.locations()["t"]) <= 3
@@ -68,13 +71,24 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert rows_of(second.read("t")) == [(0,)]
 
 
+def test_a_store_refuses_other_settings_and_other_kinds_of_write(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.pin(pause=30)
+    with store.commit():
+        store.replace("t", spark.range(1))
+    with pytest.raises(ValueError, match="built with pause=30"):
+        Store(spark, tmp_path).pin(pause=10)
+    with pytest.raises(ValueError, match="different kind of job"):
+        store.upsert("t", spark.range(1), ["id"])
+
+
 def test_csv_loses_nothing(spark, tmp_path):
     pieces = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "0", "null", "é𝟘", "\ufeff", "\0"]
     texts = [None, "x" * 100_000, *map("".join, itertools.product(pieces, repeat=3))]
-    amounts = itertools.cycle([None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, float("-inf"), 2e23])
+    amounts = itertools.cycle([None, 0.1 + 0.2, 5e-324, sys.float_info.max, float("-inf"), 2e23])
     rows = [(text, amount, text) for text, amount in zip(texts, amounts)]
     df = spark.createDataFrame(rows, "first string, amount double, last string")
-    assert sorted(rows_of(publish(df, "t", tmp_path, file_format="csv")), key=repr) == sorted(rows, key=repr)
+    assert Counter(rows_of(publish(df, "t", tmp_path, file_format="csv"))) == Counter(rows)
 
     read_by_others = []
     for path in tmp_path.glob("t/*/*.csv"):

@@ -36,7 +36,8 @@ def inbox(awkward, tmp_path_factory):
 
 
 def test_a_folder_reads_like_the_table(spark, inbox, awkward):
-    same = "SELECT path, sender, if(content = '', '1970-01-01', received_at), content FROM workbooks"
+    same = """SELECT path, sender, if(content = '', '1970-01-01', received_at), content
+              FROM workbooks"""
     assert_same_rows(rows_of(read_workbooks(spark, inbox)), query(awkward, same))
 
 

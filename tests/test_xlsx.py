@@ -68,14 +68,17 @@ def test_blank_rows_count_only_above_the_last_filled_one():
 
 
 def test_addresses_may_be_far_out_or_left_out():
-    rows = Raw('<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>')
+    rows = Raw(
+        '<row><c><v>1</v></c><c r="AB1"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>'
+    )
     strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
     expected = [("s", 0, ["1", *[None] * 26, "2", "3"]), ("s", 1, ["4"])]
     assert cells(build_workbook({"s": rows}, namespace=strict)) == expected
 
 
 def test_sheets_are_chosen_by_name_or_position():
-    assert cells(SOUND, ["second", "absent"]) == cells(SOUND, xlsx.LAST_SHEET) == [("second", 0, ["c"])]
+    assert cells(SOUND, ["second", "absent"]) == [("second", 0, ["c"])]
+    assert cells(SOUND, xlsx.LAST_SHEET) == [("second", 0, ["c"])]
 
 
 def test_a_long_file_is_streamed_whole(monkeypatch):

@@ -20,7 +20,8 @@ def build_workbook(sheets, shared=True, namespace=MAIN):
     numbers = range(len(sheets), 0, -1)
     parts = {
         f"xl/worksheets/sheet{number}.xml": (
-            f'<worksheet xmlns="{namespace}"><sheetData>{_rows(rows, strings)}</sheetData></worksheet>'
+            f'<worksheet xmlns="{namespace}">'
+            f"<sheetData>{_rows(rows, strings)}</sheetData></worksheet>"
         )
         for number, rows in zip(numbers, sheets.values())
     }
