@@ -34,8 +34,10 @@ def join_fanning_out(
             left = _attach(left, right, key, prefix, scope)
         return left
 
+    right = _with_grid(right, grids, key, "", scope)
     dealt = (
-        _numbered(_with_grid(right, grids, key, "", scope), "row")
+        _numbered(right.where("shares > 1"), "row")
+        .union(right.where("shares = 1").selectExpr("*", "0L AS row"))
         .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
         .withColumn("salt", F.expr("copy * shares + pmod(hash(row), shares)"))
         .drop("shares", "copies", "copy")

@@ -75,16 +75,17 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     # A shortest path never passes through a goal, so chains and searches stop there.
     forest = Forest(_sole_successors(edges).join(goals, "node", "left_anti"))
     links = forest.locate(edges, "target").selectExpr("source", "root", "depth + 1 AS length")
-    flags = goals.selectExpr("node", "true AS goal")
-    links = materialize(_label_ends(links, flags, "goal", ("source", "root"), "left"))
-    direct = links.where("root_goal").selectExpr(
-        "source AS node", "root AS origin", "length AS hops", "source_goal"
+    kinds = goals.selectExpr("node", "'goal'").union(forest.pointers.selectExpr("node", "'chain'"))
+    links = materialize(_label_ends(links, kinds, "kind", ("source", "root"), "left"))
+    direct = links.where("root_kind = 'goal'").selectExpr(
+        "source AS node", "root AS origin", "length AS hops", "source_kind"
     )
-    onward = links.where("root_goal IS NULL")
+    onward = links.where("root_kind IS NULL")
+    from_fork = "source_kind IS NULL"
     # Two goals are kept per fork, as one of them may be the source that is asking.
     beyond = _flood(
-        direct.where("source_goal IS NULL").drop("source_goal"),
-        onward.where("source_goal IS NULL").selectExpr("root AS node", "source AS to", "length"),
+        direct.where(from_fork).drop("source_kind"),
+        onward.where(from_fork).selectExpr("root AS node", "source AS to", "length"),
         keep=2,
         rank=["hops", "origin"],
     )

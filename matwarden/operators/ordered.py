@@ -17,6 +17,7 @@ from matwarden.sources.scratch import materialize
 SLICE_ROWS_SETTING = "spark.matwarden.minRowsPerSlice"
 DEFAULT_SLICE_ROWS = 20_000
 MAX_CUTS = 16_383
+_LARGE_SLICE_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 
@@ -99,26 +100,29 @@ class KeyedOrder:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self._cuts = self._find_cuts(like)
+        self._most_cuts = 0
+        if self._cuts is not None:
+            (self._most_cuts,) = self._cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()
 
     @property
     def is_sliced(self) -> bool:
         """Whether any key is crowded enough to be cut."""
-        return self._cuts is not None
+        return self._most_cuts > 0
 
     def with_slices(self, df: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts up to the row, or null if its key has no cuts."""
-        # A binary search, since a key may have thousands of cuts.
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length())))
-        passed = f"get(_cuts, _at + _step - 1) <= struct({', '.join(self.order)})"
-        search = f"aggregate(array({steps}), 0, (_at, _step) -> if({passed}, _at + _step, _at))"
-        return (
-            join_on(df, F.broadcast(self._cuts), self.keys, "left")
-            .withColumn("_slice", F.expr(f"if(_cuts IS NULL, NULL, {search})"))
-            .drop("_cuts")
-        )
+        """Add ``_crowded``, whether the key has cuts, and ``_slice``, the cuts up to the row."""
+        sliced = join_on(df, F.broadcast(self._cuts), self.keys, "left")
+        sliced = sliced.selectExpr("*", "_cuts IS NOT NULL AS _crowded", "0 AS _slice")
+        # The binary search is unrolled, because a higher-order function would leave generated
+        # code and so have the whole list of cuts copied into every row.
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            ahead = f"_slice + {1 << bit}"
+            is_passed = f"get(_cuts, {ahead} - 1) <= struct({', '.join(self.order)})"
+            sliced = sliced.withColumn("_slice", F.expr(f"if({is_passed}, {ahead}, _slice)"))
+        return sliced.drop("_cuts")
 
     def annotate(self, df: DataFrame, **measures: Measure) -> DataFrame:
-        """Add the named measures. A helper column ``_slice`` may be left for further calls."""
+        """Add the named measures. The columns of `with_slices` stay, for further calls."""
         if not self.is_sliced:
             rows = Window.partitionBy(self.keys).orderBy(self.order)
             return df.withColumns({name: m.over(m.value, rows) for name, m in measures.items()})
@@ -129,7 +133,7 @@ class KeyedOrder:
         slices = Window.partitionBy(self.keys).orderBy("_slice")
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         summaries = aggregate(
-            df.where("_slice IS NOT NULL"),
+            df.where("_crowded"),
             slice_key,
             **{name: m.summarize(m.value, F.struct(self.order)) for name, m in carried.items()},
         ).withColumns({name: m.over(F.col(name), slices) for name, m in carried.items()})
@@ -157,18 +161,18 @@ class KeyedOrder:
         return (
             self.annotate(starts, next_run=next_row("state", "_place", *columns))
             .withColumn("run_length", F.expr("coalesce(next_run._place, _rows) - _place"))
-            .drop("_previous", "_place", "_rows", "_slice")
+            .drop("_previous", "_place", "_rows", "_slice", "_crowded")
         )
 
     def _find_cuts(self, like: DataFrame) -> DataFrame | None:
-        """A sorted list of cut points for each crowded key, or None if no key is crowded."""
+        """A sorted list of cut points for each crowded key, or None if the table is small."""
         settings = like.sparkSession.conf
         smallest = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         total = like.count()
         if total <= _SLICES_PER_PARTITION * smallest:
             return None
         slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(smallest, total // min(slices, MAX_CUTS // 2))
+        slice_rows = max(smallest, min(total // slices, _LARGE_SLICE_ROWS), 2 * total // MAX_CUTS)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         columns = [*self.keys, *self.order]
         sample = like.where(F.pmod(F.xxhash64(*columns), slice_rows // stride) == 0)
@@ -176,8 +180,7 @@ class KeyedOrder:
         points = sample.select(columns).distinct().withColumn("_rank", rank)
         points = points.where(f"_rank % {stride} = 0").limit(MAX_CUTS)
         listed = F.sort_array(F.collect_list(F.struct(self.order)))
-        cuts = materialize(aggregate(points, self.keys, _cuts=listed))
-        return None if cuts.isEmpty() else cuts
+        return materialize(aggregate(points, self.keys, _cuts=listed))
 
 
 def lower_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

@@ -46,12 +46,10 @@ def flatten_periods(records: DataFrame) -> DataFrame:
     order = KeyedOrder(records, ["material"], ["valid_from", "row_id"])
     if order.is_sliced:
         sliced = order.with_slices(spans)
-        crowded = sliced.where("_slice IS NOT NULL").withColumn(
-            "_slice", F.concat_ws(" ", "_slice", "material")
-        )
-        runs = _flatten(crowded, "_slice").withColumn("age", -F.unix_date("valid_from"))
+        crowded = sliced.where("_crowded").selectExpr("*", "_slice || ' ' || material AS piece")
+        runs = _flatten(crowded, "piece").withColumn("age", -F.unix_date("valid_from"))
         contenders = first_per_key(runs, ["material", "start", "stop"], ["age", "row_id"])
-        spans = union_rows(sliced.where("_slice IS NULL"), contenders).select(spans.columns)
+        spans = union_rows(sliced.where("NOT _crowded"), contenders).select(spans.columns)
     return _flatten(spans, "material").selectExpr(
         "material",
         "date_from_unix_date(int(start)) AS period_start",

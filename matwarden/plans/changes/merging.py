@@ -43,16 +43,16 @@ def merge_into_listings(store: Store, changes: DataFrame) -> None:
     A delete is stored like any other change, so that a late edit cannot bring the listing back.
     """
     order = F.struct(CHANGE_ORDER)
-    applied = store.read(LISTINGS).where("change_id IS NOT NULL")
+    applied = store.read(LISTINGS, changes.select(LISTING)).where("change_id IS NOT NULL")
     applied = applied.select(*LISTING, order.alias("applied"))
     is_stale = F.col("applied") >= order
     news = join_on(latest_changes(changes), applied, LISTING, "left_anti", is_stale)
     store.upsert(LISTINGS, news, LISTING)
 
 
-def live_listings(store: Store) -> DataFrame:
+def live_listings(store: Store, among: DataFrame | None = None) -> DataFrame:
     """The stored listings that aren't deleted, with the ``change_id`` that last touched them."""
-    rows = store.read(LISTINGS).where(f"{IS_DELETE} IS NOT TRUE")
+    rows = store.read(LISTINGS, among).where(f"{IS_DELETE} IS NOT TRUE")
     return rows.select(*FULL.listing_columns, "change_id")
 
 
@@ -91,9 +91,8 @@ def refresh_status_audit(
         with store.commit(received_until=until), scratch_scope(spark):
             merge_into_listings(store, batch.drop("received_at"))
             touched = materialize(distinct_keys(batch, ["material"]))
-            listings = live_listings(store).drop("change_id")
-            current = dataclasses.replace(catalogue, listings=listings)
-            audit = audit_statuses(_extract(current, touched))
+            listings = live_listings(store, touched).drop("change_id")
+            audit = audit_statuses(_extract(catalogue, touched, listings))
             store.upsert(FULL.report, audit, ["material"], clear=touched)
     return lists_as_text(store.read(FULL.report))
 
@@ -106,7 +105,9 @@ def audit_delta(spark: SparkSession, source: Source) -> DataFrame:
     changes = read_table(spark, source, "status_changes", FULL_CHANGE)
     changes = materialize(latest_changes(changes))
     touched = distinct_keys(changes, ["material"])
-    before = _extract(read_catalogue(spark, source).without_descriptions(), touched)
+    catalogue = read_catalogue(spark, source).without_descriptions()
+    listings = join_on(catalogue.listings, touched, ["material"], "left_semi")
+    before = _extract(catalogue, touched, listings)
     after = dataclasses.replace(before, listings=apply_changes(before.listings, changes))
     fails = ~all_of(FULL.flags)
     materials = aggregate(
@@ -123,12 +124,9 @@ def audit_delta(spark: SparkSession, source: Source) -> DataFrame:
     return materials.where("state_before <> state_after")
 
 
-def _extract(catalogue: Catalogue, materials: DataFrame) -> Catalogue:
-    """The listings and first prices of ``materials``, copied out in one scan of each table."""
-    listings, prices = (
-        join_on(table, materials, ["material"], "left_semi")
-        for table in (catalogue.listings, catalogue.prices)
-    )
+def _extract(catalogue: Catalogue, materials: DataFrame, listings: DataFrame) -> Catalogue:
+    """A small stored catalogue of ``materials``, with their ``listings`` and first prices."""
+    prices = join_on(catalogue.prices, materials, ["material"], "left_semi")
     prices = materialize(first_per_key(prices, ["material"], catalogue.price_order))
     return dataclasses.replace(catalogue, listings=materialize(listings), prices=prices)
 

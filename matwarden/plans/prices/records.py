@@ -34,7 +34,9 @@ def frequent_price_materials(
     Only the suspects are then counted, so nothing is shuffled for all other materials.
     """
     records = read_table(spark, source, "prices", ["material"]).dropna()
-    sketch = records.stat.freqItems(["material"], min_share / 2)
+    # One task merges the sketches, so there should be one per core rather than one per split.
+    per_core = records.coalesce(spark.sparkContext.defaultParallelism)
+    sketch = per_core.stat.freqItems(["material"], min_share / 2)
     suspects = sketch.selectExpr("explode(material_freqItems) AS suspect")
     tagged = records.join(F.broadcast(suspects), F.expr("material = suspect"), "left")
     return (

@@ -17,6 +17,7 @@ from matwarden.plans.audit.replacement import (
 from matwarden.plans.audit.status import PRICE_COLUMNS, RULE_LISTS, read_audit, read_catalogue
 from matwarden.plans.inputs import RULE
 from matwarden.policy import BASIC, FULL
+from matwarden.sources.store import Output, publish_reports
 from matwarden.sources.tables import Source, read_table
 
 _LISTING = ["material", "plant"]
@@ -175,6 +176,16 @@ def step_classify_first_match(spark: SparkSession, source: Source) -> DataFrame:
     return rows.select(*RULE, "old_chain_status", "new_chain_status", "action")
 
 
+def step_publish_reports(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """The reports of both profiles published side by side, and the rows stored for each."""
+    audits = {profile.report: read_audit(spark, source, profile) for profile in (FULL, BASIC)}
+    sizes = [
+        rows.selectExpr(f"'{name}' AS report", "count(*) AS row_count")
+        for name, rows in publish_reports(spark, audits, output).items()
+    ]
+    return keyed.union_rows(*sizes)
+
+
 def _ruled(spark: SparkSession, source: Source) -> DataFrame:
     catalogue = read_catalogue(spark, source)
     return catalogue.with_rules(status.join_prices(catalogue), FULL)

@@ -109,7 +109,8 @@ def _take_in(workbooks: DataFrame, layout: WorkbookLayout, store: Store) -> None
         newest = last_per_key(intake.sound(files), ["sender"], _VERSION_ORDER)
         if CURRENT in store:
             version = F.struct(_VERSION_ORDER)
-            held = store.read(CURRENT).select("sender", version.alias("held"))
+            held = store.read(CURRENT, files.select("sender"))
+            held = held.select("sender", version.alias("held"))
             newest = join_on(newest, held, ["sender"], "left_anti", F.col("held") > version)
         newest = materialize(newest)
         audit = audit_statuses(intake.catalogue(newest)).join(newest, "path")

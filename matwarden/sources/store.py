@@ -8,14 +8,14 @@ can simply be run again. An upsert writes only its own rows; the newest part win
 import json
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matwarden.operators.keyed import join_on
+from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources import csv_files
 from matwarden.sources.files import Folder, escape_glob
 from matwarden.sources.scratch import shared_folder
@@ -118,12 +118,16 @@ class Store:
             part = part.unionByName(removals, allowMissingColumns=True)
         self._add(name, part)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those that match a row of ``among``.
+
+        ``among`` has some or all of the key's columns. It is applied while the parts are scanned,
+        so reading a few keys never shuffles the table.
+        """
         if name not in self:
             raise KeyError(f"{self.path} holds no table {name}")
         table = self._tables[name]
-        rows = self._resolve(name, table["parts"])
+        rows = self._resolve(name, table["parts"], among)
         return rows.where("NOT _removed").drop("_removed", "_write") if table["key"] else rows
 
     def locations(self) -> dict[str, list[str]]:
@@ -183,14 +187,20 @@ class Store:
         )
         return {"folder": folder, "bytes": self._folder.size(f"{name}/{folder}")}
 
-    def _resolve(self, name: str, parts: list[dict]) -> DataFrame:
+    def _resolve(self, name: str, parts: list[dict], among: DataFrame | None = None) -> DataFrame:
         """The rows of ``parts`` whose key no later one of these parts has written again."""
+
+        def scan(some_parts: list[dict]) -> DataFrame:
+            rows = self._scan(name, some_parts)
+            if among is None:
+                return rows
+            return join_on(rows, among.distinct(), among.columns, "left_semi")
+
         key = self._tables[name]["key"]
-        rows = self._scan(name, parts)
         if not key or len(parts) == 1:
-            return rows
-        latest = self._scan(name, parts[1:]).groupBy(key).agg(F.max("_write").alias("_latest"))
-        return join_on(rows, latest, key, "left_anti", F.expr("_write < _latest"))
+            return scan(parts)
+        latest = aggregate(scan(parts[1:]), key, _latest="max(_write)")
+        return join_on(scan(parts), latest, key, "left_anti", F.expr("_write < _latest"))
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
         table = self._tables[name]
@@ -206,8 +216,15 @@ class Store:
         return [f"{self.path}/{name}/{part['folder']}" for part in parts]
 
 
-def publish(rows: DataFrame, name: str, output: Output, **layout) -> DataFrame:
-    """Replace one table in ``output`` and return it as stored; ``layout`` as in `Store.replace`."""
-    store = Store(rows.sparkSession, output)
+def publish_reports(
+    spark: SparkSession, reports: Mapping[str, DataFrame], output: Output, **layout
+) -> dict[str, DataFrame]:
+    """Replace tables in one commit and return them as stored; ``layout`` as in `Store.replace`."""
+    store = Store(spark, output)
     with store.commit():
-        return store.replace(name, rows, **layout)
+        return {name: store.replace(name, rows, **layout) for name, rows in reports.items()}
+
+
+def publish(rows: DataFrame, name: str, output: Output, **layout) -> DataFrame:
+    """`publish_reports` for a single table."""
+    return publish_reports(rows.sparkSession, {name: rows}, output, **layout)[name]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.functions.times import minutes, time_slot
-from matwarden.operators.keyed import aggregate, distinct_keys, join_on, union_rows
+from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.plans.changes.log import STATUS_PAIR, flag_violations
 from matwarden.plans.inputs import read_allowed_statuses
 from matwarden.sources.scratch import materialize
@@ -47,8 +47,7 @@ def stream_edit_sessions(
             ended_at="max(changed_at)",
         )
         if "EditSessions" in store:
-            editors = distinct_keys(changes, ["changed_by"])
-            known = store.read("EditSessions").join(editors, "changed_by", "left_semi")
+            known = store.read("EditSessions", changes.select("changed_by"))
             spans = union_rows(spans, known.select(*_SESSION, "ended_at"))
         members = materialize(_chain_spans(spans, pause))
         sessions = _count_edits(members, store.read("Edits"), pause)

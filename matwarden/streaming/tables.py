@@ -76,9 +76,9 @@ def stream_plant_coverage(
 
 
 def _coverage(store: Store, materials: DataFrame) -> DataFrame:
-    stored = union_rows(store.read("InitialCoverage"), store.read("CorrectListings"))
+    stored = [store.read(table, materials) for table in ("InitialCoverage", "CorrectListings")]
     counts = aggregate(
-        union_rows(materials, stored.join(materials, "material", "left_semi")),
+        union_rows(materials, *stored),
         ["material"],
         plants_before="coalesce(max(before), 0)",
         plants_now="count(plant)",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.functions.times import minutes, time_slot
-from matwarden.operators.keyed import aggregate, distinct_keys, join_on, union_rows
+from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.plans.changes.log import CHANGE, LISTING, STATUS_PAIR, flag_violations
 from matwarden.plans.inputs import read_allowed_statuses
 from matwarden.sources.scratch import materialize
@@ -19,6 +19,8 @@ _DAILY_COUNTS = {
     "late_changes": "count_if(is_late)",
 }
 _VIOLATION = ["change_id", *LISTING, *STATUS_PAIR, "changed_at", "due_at"]
+# The tables of unresolved violations, and how their due times relate to the present.
+_WHEN_DUE = {"Escalations": "<", "PendingViolations": ">="}
 
 
 def stream_daily_violations(
@@ -44,7 +46,7 @@ def stream_daily_violations(
         )
         counts = aggregate(flagged, _DAY, **_DAILY_COUNTS)
         if "DailyViolations" in store:
-            earlier = join_on(store.read("DailyViolations"), counts, _DAY, "left_semi")
+            earlier = store.read("DailyViolations", counts.select(_DAY))
             totals = {name: f"sum({name})" for name in _DAILY_COUNTS}
             counts = aggregate(union_rows(counts, earlier), _DAY, **totals)
         store.upsert("DailyViolations", counts, _DAY)
@@ -80,16 +82,14 @@ def stream_overdue_violations(
 
         doubtful = flagged.where("violates").withColumn("due_at", F.expr(f"changed_at + {grace}"))
         if "Escalations" in store:
-            pending = store.read("PendingViolations")
-            unresolved = union_rows(pending, store.read("Escalations"))
-            corrected = unresolved.join(distinct_keys(corrections, LISTING), LISTING, "left_semi")
-            doubtful = union_rows(doubtful, corrected, pending.where(f"due_at < {now}"))
-        judged = materialize(
-            _judge(doubtful.select(_VIOLATION).distinct(), store.read("Corrections"), grace)
-        )
+            corrected = [store.read(table, corrections.select(LISTING)) for table in _WHEN_DUE]
+            fallen_due = store.read("PendingViolations").where(f"due_at < {now}")
+            doubtful = union_rows(doubtful, *corrected, fallen_due)
+        judged = materialize(_judge(doubtful.select(_VIOLATION).distinct(), store, grace))
         still_open = judged.where("NOT is_resolved").select(_VIOLATION)
-        for table, test in (("Escalations", "<"), ("PendingViolations", ">=")):
-            store.upsert(table, still_open.where(f"due_at {test} {now}"), ["change_id"], judged)
+        for table, relation in _WHEN_DUE.items():
+            rows = still_open.where(f"due_at {relation} {now}")
+            store.upsert(table, rows, [*LISTING, "change_id"], clear=judged)
 
     changes = stream_table(spark, source, "status_changes", [*CHANGE, *STATUS_PAIR])
     return absorb_stream(changes, store, "Escalations", absorb, every)
@@ -122,11 +122,11 @@ def _per_slot(corrections: DataFrame) -> DataFrame:
     return aggregate(corrections, [*LISTING, "slot"], last="max(last)", next_at="min(next_at)")
 
 
-def _judge(violations: DataFrame, corrections: DataFrame, grace: str) -> DataFrame:
+def _judge(violations: DataFrame, store: Store, grace: str) -> DataFrame:
     """Add ``is_resolved``: a correction follows the violation no later than it is due."""
     key = [*LISTING, "slot"]
     slotted = materialize(violations.withColumn("slot", time_slot("changed_at", grace)))
-    relevant = _per_slot(corrections.join(distinct_keys(slotted, key), key, "left_semi"))
+    relevant = _per_slot(store.read("Corrections", slotted.select(key)))
     return join_on(slotted, relevant, key, "left").selectExpr(
         *_VIOLATION,
         "(last > struct(changed_at, change_id) OR next_at <= due_at) IS TRUE AS is_resolved",

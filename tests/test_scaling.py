@@ -115,7 +115,18 @@ def test_only_crowded_keys_are_sliced_even_if_their_rows_tie(spark):
     sliced = KeyedOrder(rows, ["key"], ["at", "id"]).with_slices(rows)
     sizes = rows_of(sliced.groupBy("key", "_slice").count())
     assert max(count for *_, count in sizes) < 6000
-    assert {key for key, number, _ in sizes if number is not None} == {None}
+    assert {key for key, number, _ in sizes if number} == {None}
+
+
+def test_runs_are_stitched_across_thousands_of_slices(spark):
+    session = session_with(spark, {SLICE_ROWS_SETTING: "4", "spark.sql.shuffle.partitions": "2000"})
+    rows = session.range(30_000).selectExpr("'one' AS key", "id")
+    order = KeyedOrder(rows, ["key"], ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    assert order.with_slices(rows).agg(F.max("_slice")).first()[0] > 4096
+    runs = order.runs(rows, F.expr("id div 1000"), "id")
+    expected = [(n, 1000, n + 1000 if n < 29_000 else None) for n in range(0, 30_000, 1000)]
+    assert_same_rows(rows_of(runs, "id", "run_length", "next_run.id"), expected)
 
 
 def test_the_median_of_a_sliced_key_is_exact(spark):
