@@ -119,7 +119,8 @@ class KeyedOrder:
             ahead = f"_slice + {1 << bit}"
             is_passed = f"get(_cuts, {ahead} - 1) <= struct({', '.join(self.order)})"
             sliced = sliced.withColumn("_slice", F.expr(f"if({is_passed}, {ahead}, _slice)"))
-        return sliced.drop("_cuts")
+        # A generator keeps the optimizer from inlining the steps into one another.
+        return sliced.withColumn("_slice", F.expr("explode(array(_slice))")).drop("_cuts")
 
     def annotate(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """Add the named measures. The columns of `with_slices` stay, for further calls."""

@@ -70,7 +70,7 @@ _SHEETS = {
 }
 
 BATCH_BYTES_SETTING = "spark.matwarden.bytesPerBatch"
-DEFAULT_BATCH_BYTES = 64 * 1024**3
+DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 
 def read_table(

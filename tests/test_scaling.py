@@ -119,10 +119,14 @@ def test_only_crowded_keys_are_sliced_even_if_their_rows_tie(spark):
 
 
 def test_runs_are_stitched_across_thousands_of_slices(spark):
-    session = session_with(spark, {SLICE_ROWS_SETTING: "4", "spark.sql.shuffle.partitions": "2000"})
+    settings = {
+        SLICE_ROWS_SETTING: "4",
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+    }
+    session = session_with(spark, settings)
     rows = session.range(30_000).selectExpr("'one' AS key", "id")
     order = KeyedOrder(rows, ["key"], ["id"])
-    session.conf.set("spark.sql.shuffle.partitions", "8")
     assert order.with_slices(rows).agg(F.max("_slice")).first()[0] > 4096
     runs = order.runs(rows, F.expr("id div 1000"), "id")
     expected = [(n, 1000, n + 1000 if n < 29_000 else None) for n in range(0, 30_000, 1000)]
