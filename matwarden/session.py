@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a crowded join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare a join its sorts when every partition of one side has been measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Listings compress so well that a megabyte of shuffle is too much to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no session artifacts, and isolating those slows down every code generation.

@@ -70,15 +70,15 @@ class Workbook:
                         found.append((sheet, header, "not_numeric", bad))
         return found
 
-    def listings(self):
-        rows = self.table("Report")
+    def listings(self, basic=False):
+        rows = [(*row[:4], None if basic else row[4], row[5]) for row in self.table("Report")]
         return [(*row[:3], *(int(Decimal(code or 0)) for code in row[3:])) for row in rows]
 
     def audit(self, basic=False):
         first = {}
         for material, description, amount in self.table("ZP02"):
             first.setdefault(material, (description, amount and float(amount)))
-        listings = self.listings()
+        listings = self.listings(basic)
         listed = {row[0] for row in listings}
         listings += [(material, None, None, 0, 0, 0) for material in first.keys() - listed]
         plant_rules, status_rules = defaultdict(list), defaultdict(list)
