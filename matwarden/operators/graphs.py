@@ -7,7 +7,7 @@ The edges are scanned repeatedly and should be a stored table.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matwarden.operators.chains import Forest
@@ -173,14 +173,12 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     return materialize(join_on(edges, left, ["target"], "left_semi"))
 
 
-def _flood(
-    labels: DataFrame, links: DataFrame, keep: int | None = None, rank: list | None = None
-) -> DataFrame:
+def _flood(labels: DataFrame, links: DataFrame, keep: int, rank: list[Column | str]) -> DataFrame:
     """Pass labels along links until no node learns anything new.
 
     A label is a ``node``, an ``origin`` and the ``hops`` between them. A link leads from ``node``
-    ``to`` another and adds its ``length``. Each node ends up with the fewest hops for every origin,
-    or for only the first ``keep`` origins by ``rank``.
+    ``to`` another and adds its ``length``. Each node ends up with its first ``keep`` origins by
+    ``rank``, and the fewest hops for each.
     """
     offers = labels.withColumn("is_new", F.lit(True))
     while True:
@@ -190,9 +188,8 @@ def _flood(
             hops="min(hops)",
             is_new="NOT min(hops) <=> min(hops) FILTER (WHERE NOT is_new)",
         )
-        if keep:
-            place = F.row_number().over(Window.partitionBy("node").orderBy(rank))
-            known = known.withColumn("place", place).where(f"place <= {keep}").drop("place")
+        place = F.row_number().over(Window.partitionBy("node").orderBy(rank))
+        known = known.withColumn("place", place).where(f"place <= {keep}").drop("place")
         known = materialize(known)
         news = known.where("is_new")
         if news.isEmpty():
@@ -242,12 +239,35 @@ def _tree_entries(branches: DataFrame) -> DataFrame:
     forks = branches.selectExpr("source AS node").distinct()
     links = branches.selectExpr("source AS node", "root AS to", "depth + 1 AS length")
     between_forks = materialize(join_on(links, forks.toDF("to"), ["to"], "left_semi"))
-    distances = _flood(forks.selectExpr("node", "node AS origin", "0L AS hops"), between_forks)
+    distances = _shortest_paths(forks, between_forks)
     return distances.join(branches, F.expr("node = source")).selectExpr(
         "target AS node", "root", "origin", "hops + 1 + depth AS hops_to_root"
     )
 
 
+def _shortest_paths(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from each ``origin`` among ``nodes`` to every ``node`` that it reaches.
+
+    All shortest paths of up to ``radius`` links are known. While few are that long, as in a chain,
+    they are extended by whole known paths, which doubles the radius. Around a hub that would
+    multiply the work, so there they grow by one link at a time.
+    """
+    few = 2 * links.count()
+    paths = nodes.selectExpr("node AS origin", "node", "0L AS hops", "0L AS steps")
+    radius = 0
+    while rim_size := (rim := paths.where(f"steps = {radius}")).count():
+        if radius and rim_size <= few:
+            onward, radius = paths.toDF("node", "to", "length", "stride"), 2 * radius
+        else:
+            onward, radius = links.selectExpr("*", "1 AS stride"), radius + 1
+        longer = rim.join(onward, "node").selectExpr(
+            "origin", "to", "hops + length", "steps + stride"
+        )
+        best = aggregate(paths.union(longer), ["origin", "node"], path="min(struct(hops, steps))")
+        paths = materialize(best.select("origin", "node", "path.*"))
+    return paths
+
+
 def _deepest_outside(subtrees: DataFrame, forest: Forest) -> DataFrame:
     """For each non-root ``node``, the greatest depth in its tree ``outside`` its own subtree."""
     children = materialize(subtrees.join(forest.pointers, "node"))

@@ -20,7 +20,7 @@ from matwarden.policy import DEFAULT_POLICY, FULL, REVIEW_NEW, REVIEW_OLD, Repla
 from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, Store
 from matwarden.sources.tables import Source, stream_table
-from matwarden.streaming.runner import absorb_stream
+from matwarden.streaming.runner import absorb_changes, add_to_totals
 
 
 def stream_change_alerts(
@@ -47,9 +47,9 @@ def stream_change_alerts(
         )
         store.append("ChangeAlerts", alerts)
 
-    changes = stream_table(spark, source, "status_changes", FULL_CHANGE)
-    edits = changes.where(f"NOT {IS_DELETE}").dropDuplicates(["change_id"])
-    return absorb_stream(edits, store, "ChangeAlerts", absorb, every)
+    changes = stream_table(spark, source, "status_changes", [*FULL_CHANGE, "received_at"])
+    edits = changes.where(f"NOT {IS_DELETE}")
+    return absorb_changes(edits, store, "ChangeAlerts", absorb, every)
 
 
 def stream_replacement_alerts(
@@ -71,29 +71,31 @@ def stream_replacement_alerts(
             " AS (material, action)",
         )
     )
-    store = Store(spark, output)
-
-    def absorb(triggers: DataFrame) -> None:
-        alerts = join_on(watched, triggers, ["material", "action"]).drop("material")
-        store.upsert("ReplacementAlerts", alerts, [*RULE, "action"])
-
     status = F.col("chain_status")
     actions = F.array(
         F.when(status.isin(*policy.review_old), REVIEW_OLD),
         F.when(status.isin(*policy.review_new), REVIEW_NEW),
     )
-    columns = ["change_id", "changed_at", "op", "material", "chain_status"]
-    critical = (
-        stream_table(spark, source, "status_changes", columns)
-        .where(~F.expr(IS_DELETE) & status.isin(*policy.review_old, *policy.review_new))
-        .dropDuplicates(["change_id"])
-        .withColumn("action", F.explode(F.array_compact(actions)))
-    )
-    triggers = aggregate(
-        critical,
-        ["material", "action"],
-        trigger_count="count(*)",
-        first_at="min(changed_at)",
-        last_at="max(changed_at)",
-    )
-    return absorb_stream(triggers, store, "ReplacementAlerts", absorb, every)
+    store = Store(spark, output)
+
+    def absorb(edits: DataFrame) -> None:
+        triggers = aggregate(
+            edits.withColumn("action", F.explode(F.array_compact(actions))),
+            ["material", "action"],
+            trigger_count="count(*)",
+            first_at="min(changed_at)",
+            last_at="max(changed_at)",
+        )
+        add_to_totals(
+            store,
+            "ReplacementAlerts",
+            join_on(watched, triggers, ["material", "action"]).drop("material"),
+            trigger_count="sum",
+            first_at="min",
+            last_at="max",
+        )
+
+    columns = ["change_id", "changed_at", "received_at", "op", "material", "chain_status"]
+    edits = stream_table(spark, source, "status_changes", columns).where(f"NOT {IS_DELETE}")
+    critical = edits.where(status.isin(*policy.review_old, *policy.review_new))
+    return absorb_changes(critical, store, "ReplacementAlerts", absorb, every)

@@ -10,7 +10,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matwarden.operators.keyed import aggregate
 from matwarden.sources.scratch import materialize, scratch_scope
 from matwarden.sources.store import Store
 
@@ -44,6 +46,45 @@ def absorb_stream(
     return _run(stream, store, table, lambda batch: absorb(materialize(batch, store.spark)), every)
 
 
+def absorb_changes(
+    changes: DataFrame,
+    store: Store,
+    table: str,
+    absorb: Callable[[DataFrame], None],
+    every: str | None,
+) -> DataFrame:
+    """Like `absorb_stream` for the change log, but every change reaches ``absorb`` only once.
+
+    Without a watermark, ``dropDuplicates`` would keep every id in state for ever, and it sends all
+    copies of a change to one task. The ids go to a table instead. A copy repeats its original's
+    ``received_at``, so a batch reads only the part of that table which its own times span.
+    """
+    ledger = f"{table}Seen"
+
+    def absorb_new(batch: DataFrame) -> None:
+        batch = materialize(batch.distinct(), store.spark)
+        if ledger in store:
+            span = (batch.selectExpr(f"{end}(received_at)").scalar() for end in ("min", "max"))
+            seen = store.read(ledger, batch.select("change_id"))
+            repeats = seen.where(F.col("received_at").between(*span))
+            batch = materialize(batch.join(repeats, "change_id", "left_anti"))
+        store.append(ledger, batch.select("change_id", "received_at"))
+        absorb(batch)
+
+    return _run(changes, store, table, absorb_new, every)
+
+
+def add_to_totals(store: Store, table: str, totals: DataFrame, **combine: str) -> None:
+    """Merge a batch's ``totals`` into ``table``; ``combine`` names each measure's aggregate."""
+    key = [column for column in totals.columns if column not in combine]
+    if table in store:
+        totals = materialize(totals)
+        measures = {column: f"{function}({column})" for column, function in combine.items()}
+        earlier = store.read(table, totals.select(key))
+        totals = aggregate(totals.unionByName(earlier), key, **measures)
+    store.upsert(table, totals, key)
+
+
 def _run(
     stream: DataFrame,
     store: Store,

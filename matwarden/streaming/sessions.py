@@ -15,7 +15,7 @@ from matwarden.plans.inputs import read_allowed_statuses
 from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, Store
 from matwarden.sources.tables import Source, stream_table
-from matwarden.streaming.runner import absorb_stream
+from matwarden.streaming.runner import absorb_changes
 
 _SESSION = ["changed_by", "started_at"]
 
@@ -53,10 +53,10 @@ def stream_edit_sessions(
         sessions = _count_edits(members, store.read("Edits"), pause)
         store.upsert("EditSessions", sessions, _SESSION, clear=members.where("slot IS NULL"))
 
-    columns = ["change_id", "changed_at", "changed_by", "op", "material", *STATUS_PAIR]
-    changes = stream_table(spark, source, "status_changes", columns)
-    edits = changes.where("changed_by IS NOT NULL").dropDuplicates(["change_id"])
-    return absorb_stream(edits, store, "EditSessions", absorb, every)
+    columns = ["change_id", "changed_at", "received_at", "changed_by", "op", "material"]
+    changes = stream_table(spark, source, "status_changes", [*columns, *STATUS_PAIR])
+    edits = changes.where("changed_by IS NOT NULL")
+    return absorb_changes(edits, store, "EditSessions", absorb, every)
 
 
 def _chain_spans(spans: DataFrame, pause: str) -> DataFrame:

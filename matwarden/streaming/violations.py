@@ -10,7 +10,7 @@ from matwarden.plans.inputs import read_allowed_statuses
 from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, Store
 from matwarden.sources.tables import Source, stream_table
-from matwarden.streaming.runner import absorb_stream
+from matwarden.streaming.runner import absorb_changes, absorb_stream, add_to_totals
 
 _DAY = ["change_date", "product_line"]
 _DAILY_COUNTS = {
@@ -45,15 +45,11 @@ def stream_daily_violations(
             {"change_date": F.expr("date(changed_at)"), "is_late": is_late}
         )
         counts = aggregate(flagged, _DAY, **_DAILY_COUNTS)
-        if "DailyViolations" in store:
-            earlier = store.read("DailyViolations", counts.select(_DAY))
-            totals = {name: f"sum({name})" for name in _DAILY_COUNTS}
-            counts = aggregate(union_rows(counts, earlier), _DAY, **totals)
-        store.upsert("DailyViolations", counts, _DAY)
+        add_to_totals(store, "DailyViolations", counts, **dict.fromkeys(_DAILY_COUNTS, "sum"))
         store.append("LateChanges", changes.where(is_late))
 
-    changes = stream_table(spark, source, "status_changes").dropDuplicates(["change_id"])
-    return absorb_stream(changes, store, "DailyViolations", absorb, every)
+    changes = stream_table(spark, source, "status_changes")
+    return absorb_changes(changes, store, "DailyViolations", absorb, every)
 
 
 def stream_overdue_violations(

@@ -35,7 +35,20 @@ def long_shapes():
     }
 
 
-GRAPHS = {"sparse": random_graphs(1, 1.2) | long_shapes(), "dense": random_graphs(2, 2.5)}
+def forked_chain():
+    """Every third node has a side branch, and some have a shortcut."""
+    return {
+        *((f"c{n}", f"c{n + 1}") for n in range(40)),
+        *((f"c{n}", f"side{n}") for n in range(0, 40, 3)),
+        *((f"c{n}", f"c{n + 5}") for n in range(1, 35, 11)),
+    }
+
+
+GRAPHS = {
+    "sparse": random_graphs(1, 1.2) | long_shapes(),
+    "dense": random_graphs(2, 2.5),
+    "forked": forked_chain(),
+}
 
 
 def distances(edges):
