@@ -24,21 +24,12 @@ class Forest:
 
     def __init__(self, pointers: DataFrame):
         self.pointers = pointers
-        onward = pointers.selectExpr("node AS parent", "true AS goes_on")
-        first_step = join_on(pointers, onward, ["parent"], "left").selectExpr(
-            "node",
-            "parent AS root",
-            "1L AS depth",
-            "parent AS lowest",
-            "false AS is_cyclic",
-            "goes_on IS NOT NULL AS is_open",
-        )
-        passes = [materialize(first_step)]
+        passes = [materialize(_first_step(pointers))]
         finished = passes[0].where("NOT is_open")
         while not (unfinished := passes[-1].where("is_open")).isEmpty():
             passes.append(materialize(_double(unfinished, finished.union(unfinished))))
             finished = finished.union(passes[-1].where("NOT is_open"))
-        self.walks = finished.drop("lowest", "is_open")
+        self.walks = finished.select("node", "root", "depth", "is_cyclic")
         self._passes = passes
 
     @classmethod
@@ -94,12 +85,29 @@ class Forest:
         ]
 
 
+def _first_step(pointers: DataFrame) -> DataFrame:
+    with_parent = pointers.selectExpr("node AS parent", "true AS goes_on")
+    with_child = pointers.selectExpr("parent AS node", "true AS has_child").distinct()
+    steps = join_on(pointers.join(with_child, "node", "left"), with_parent, ["parent"], "left")
+    return steps.selectExpr(
+        "node",
+        "has_child",
+        "parent AS root",
+        "1L AS depth",
+        "parent AS lowest",
+        "false AS is_cyclic",
+        "goes_on IS NOT NULL AS is_open",
+    )
+
+
 def _double(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the walk of the node that it has reached."""
-    ahead = walks.selectExpr("node AS root", "struct(*) AS ahead")
+    # Most nodes have no child, so no walk can reach them and they needn't be shuffled again.
+    ahead = walks.where("has_child").selectExpr("node AS root", "struct(*) AS ahead")
     has_looped = "(ahead.is_open AND lowest = ahead.lowest)"
     return unfinished.join(ahead, "root").selectExpr(
         "node",
+        "has_child",
         f"if({has_looped}, lowest, ahead.root) AS root",
         "depth + ahead.depth AS depth",
         "least(lowest, ahead.lowest) AS lowest",

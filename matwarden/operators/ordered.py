@@ -129,7 +129,8 @@ class KeyedOrder:
             return df.withColumns({name: m.over(m.value, rows) for name, m in measures.items()})
 
         df = df if "_slice" in df.columns else self.with_slices(df)
-        slice_key = [*self.keys, "_slice"]
+        # With _crowded in the key, a later call's filter on it can pass through this window.
+        slice_key = [*self.keys, "_crowded", "_slice"]
         rows = Window.partitionBy(slice_key).orderBy(self.order)
         slices = Window.partitionBy(self.keys).orderBy("_slice")
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}

@@ -51,11 +51,12 @@ def count_audit_rows(
     )
 
 
-def read_availability(spark: SparkSession, source: Source) -> DataFrame:
+def read_availability(spark: SparkSession, source: Source, described: bool = True) -> DataFrame:
     """Each audited non-null material: it is on sale if any of its rows is, blocked if all are."""
+    catalogue = read_catalogue(spark, source).without_null_material()
     status = F.col("chain_status")
     materials = count_audit_rows(
-        read_catalogue(spark, source).without_null_material(),
+        catalogue if described else catalogue.without_descriptions(),
         on_sale=status.isin(*ON_SALE),
         blocked=status.isin(*BLOCKED),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matwarden.functions.conditions import first_match
 from matwarden.functions.text import clean_material_key
 from matwarden.operators.keyed import aggregate, join_on, union_rows
+from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_table
 
 
@@ -31,11 +32,9 @@ def catalogue_price_reconciliation(spark: SparkSession, source: Source) -> DataF
 
 def key_format_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find listed materials that miss their price only through case, blanks or leading zeros."""
-    spellings = (
-        _both_sides(spark, source)
-        .withColumn("clean_key", clean_material_key(F.col("material")))
-        .where("material IS NOT NULL")
-    )
+    materials = _both_sides(spark, source).where("material IS NOT NULL").drop("first_amount")
+    clean_key = clean_material_key(F.col("material"))
+    spellings = materialize(materials.withColumn("clean_key", clean_key))
     priced = aggregate(
         spellings.where("price_records > 0"),
         ["clean_key"],

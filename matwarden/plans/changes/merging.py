@@ -78,7 +78,8 @@ def refresh_status_audit(
     """Keep the published ``Statuses`` current, re-auditing only the materials that changes touch.
 
     The first run publishes a full audit. Changes received after the last finished batch are then
-    taken in as ``batches`` batches, each committed together with the time it reaches up to.
+    taken in as ``batches`` batches, each committed together with the time it reaches up to. The
+    log must therefore be complete up to its latest ``received_at`` when a run starts.
     """
     catalogue = read_catalogue(spark, source)
     changes = read_table(spark, source, "status_changes", [*FULL_CHANGE, "received_at"])

@@ -1,10 +1,13 @@
 """Views of the input tables that many jobs start from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.operators import matrices
 from matwarden.operators.columns import with_prefix
 from matwarden.operators.keyed import first_per_key, join_on, most_frequent
+from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source, read_matrix, read_table
 
 RULE = ["old_material", "new_material"]
@@ -25,12 +28,12 @@ def read_majority_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_plant_rules(spark: SparkSession, source: Source) -> DataFrame:
     """The central plant matrix as lists of allowed plants."""
-    return matrices.plant_rules(read_matrix(spark, source, "plant_matrix"))
+    return _with_size(matrices.plant_rules(read_matrix(spark, source, "plant_matrix")), source)
 
 
 def read_status_rules(spark: SparkSession, source: Source) -> DataFrame:
     """The central status matrix as lists of allowed chain statuses."""
-    return matrices.status_rules(read_matrix(spark, source, "status_matrix"))
+    return _with_size(matrices.status_rules(read_matrix(spark, source, "status_matrix")), source)
 
 
 def read_allowed_plants(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,3 +56,8 @@ def at_both_ends(rules: DataFrame, facts: DataFrame) -> DataFrame:
     for end in ("old_", "new_"):
         rules = join_on(rules, with_prefix(facts, end), [f"{end}material"], "left")
     return rules
+
+
+def _with_size(rules: DataFrame, source: Source) -> DataFrame:
+    """Spark broadcasts rules only if it knows them to be small, as it does for files."""
+    return materialize(rules) if isinstance(source, Mapping) else rules

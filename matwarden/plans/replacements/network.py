@@ -50,9 +50,9 @@ def replacement_families(spark: SparkSession, source: Source) -> DataFrame:
 
 def nearest_active_successor(spark: SparkSession, source: Source) -> DataFrame:
     """Find each replaced material's closest successor on sale, past blocked or unknown ones."""
-    on_sale = read_availability(spark, source).where("is_on_sale").selectExpr("material AS node")
+    on_sale = read_availability(spark, source, described=False).where("is_on_sale")
     edges = read_edges(spark, source)
-    nearest = graphs.nearest_goals(edges, materialize(on_sale))
+    nearest = graphs.nearest_goals(edges, materialize(on_sale.selectExpr("material AS node")))
     return (
         distinct_keys(edges, ["source"])
         .join(nearest, "source", "left")

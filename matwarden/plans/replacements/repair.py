@@ -26,7 +26,7 @@ def repair_replacement_rules(spark: SparkSession, source: Source) -> DataFrame:
     """
     rules = aggregate(read_table(spark, source, "replacements"), RULE, rule_rows="count(*)")
     standing = materialize(
-        read_availability(spark, source).selectExpr(
+        read_availability(spark, source, described=False).selectExpr(
             "material", "int(is_blocked) - int(is_on_sale) AS rank"
         )
     )

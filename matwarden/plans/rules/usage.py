@@ -17,10 +17,8 @@ def status_rule_usage(spark: SparkSession, source: Source) -> DataFrame:
     listings = fill_missing_codes(read_table(spark, source, "statuses", ["material", *pair]), pair)
     rules = read_status_rules(spark, source)
     usage = _usage(listings, allowed_status_pairs(rules), distinct_keys(rules, ["cross_status"]))
-    totals = aggregate(listings, ["cross_status"], total="count(*)")
-    return join_on(usage, totals, ["cross_status"], "left").selectExpr(
-        *pair, "listings", "materials", "verdict", "listings / total AS listing_share"
-    )
+    share = "try_divide(listings, sum(listings) OVER (PARTITION BY cross_status))"
+    return usage.selectExpr(*pair, "listings", "materials", "verdict", f"{share} AS listing_share")
 
 
 def plant_rule_usage(spark: SparkSession, source: Source) -> DataFrame:

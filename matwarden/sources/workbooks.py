@@ -32,13 +32,10 @@ def read_workbooks(spark: SparkSession, source: Source) -> DataFrame:
     scan = spark.read.load(escape_glob(os.fspath(source)), "binaryFile", **_FILE_OPTIONS)
     folder = Folder.around(spark, os.fspath(source))
     files = _relative_to(folder, scan)
-    # Spark lists files of zero bytes but never scans them, and those must be reported too.
-    # Only their names are known, so they count as older than all others.
-    skip = len(folder.absolute_path) + 1
-    names = [(unquote(urlsplit(uri).path)[skip:],) for uri in scan.inputFiles()]
-    empty = spark.createDataFrame(names, "path string").join(files, "path", "left_anti")
-    blanks = empty.selectExpr("path", f"{_EPOCH} AS received_at", "X'' AS content")
-    return _with_sender(files.union(blanks))
+    listed = scan.inputFiles()
+    if scan.count() < len(listed):
+        files = files.union(_empty_files(folder, listed, files))
+    return _with_sender(files)
 
 
 def stream_workbooks(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,6 +81,17 @@ def _relative_to(folder: Folder, scan: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(folder: Folder, listed: list[str], scanned: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but never scans; they count as very old."""
+    skip = len(folder.absolute_path) + 1
+    paths = [(unquote(urlsplit(uri).path)[skip:],) for uri in listed]
+    return (
+        scanned.sparkSession.createDataFrame(paths, "path string")
+        .join(scanned, "path", "left_anti")
+        .selectExpr("path", f"{_EPOCH} AS received_at", "X'' AS content")
+    )
+
+
 def _with_sender(files: DataFrame) -> DataFrame:
     sender = F.regexp_extract("path", "([^/]*)/[^/]*$", 1)
     return files.select("path", sender.alias("sender"), "received_at", "content")

@@ -22,12 +22,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Texts that stand for "no value" in a cell.
-MISSING_TEXTS = frozenset(
-    [
-        *("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
-        *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
-    ]
-)
+MISSING_TEXTS = {
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+}
 GRID_SCHEMA = pa.schema(
     {
         "path": pa.string(),
@@ -52,9 +50,10 @@ BUFFERED_ROWS = 100_000
 _BATCH_ROWS = 10_000
 # Python counts four separator controls as white space that Unicode does not.
 _WORD = re.compile(r"[\S\x1c-\x1f]+")
+# What a damaged archive or damaged XML can raise. Running out of memory is not the file's fault.
 _DAMAGE = (
-    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError),
-    *(EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError),
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError,
+    EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
 )
 
 
