@@ -1,4 +1,13 @@
+"""Shared fixtures, and the marker ``side_by_side``.
+
+One small Spark job leaves most cores idle, so the marked tests of a module are started together in
+threads and reported one by one. They may take parameters, ``tmp_path``, and fixtures of module or
+session scope.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +15,38 @@ import pytest
 from matwarden.session import build_session
 from tests.made_up_data import awkward_tables, write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: runs together with others of its module")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="module", autouse=True)
+def _start_side_by_side(request, tmp_path_factory):
+    def argument(item, name):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("case")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    for item in request.session.items:
+        if item.module is request.module and item.get_closest_marker("side_by_side"):
+            names = inspect.signature(item.function).parameters
+            item.stash[_OUTCOME] = pool.submit(item.function, *(argument(item, n) for n in names))
+    yield
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,28 +68,25 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def small(data_root):
-    return data_root / "sf0.001"
-
-
-@pytest.fixture(scope="session")
-def medium(data_root):
-    return data_root / "sf0.01"
+def folders(tmp_path_factory):
+    """Sets of input tables: three sizes of sample data, made-up awkward rows, and no rows."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    tables = awkward_tables(seed=1)
+    no_rows = {name: table.slice(0, 0) for name, table in tables.items()}
+    return {
+        "small": samples / "sf0.001",
+        "medium": samples / "sf0.01",
+        "large": samples / "sf0.1",
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), tables),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), no_rows),
+    }
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
-    """Small tables full of nulls, repeats, ties and boundary values."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def small(folders):
+    return folders["small"]
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
-    """All tables with their columns and no rows."""
-    tables = {name: table.slice(0, 0) for name, table in awkward_tables(seed=1).items()}
-    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+def awkward(folders):
+    return folders["awkward"]

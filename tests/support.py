@@ -2,8 +2,6 @@
 
 import math
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -48,6 +46,14 @@ def spec_rows(folder, name):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def session_with(spark, settings):
+    """A session of its own, so that other tests don't see the settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def source_of(spark, **tables):
     """In-memory input tables, from their rows."""
     return {
@@ -56,24 +62,6 @@ def source_of(spark, **tables):
     }
 
 
-@contextmanager
-def side_by_side(request, test, check):
-    """Start ``check`` for all selected cases of ``test``, and yield its futures by parameters.
-
-    One small Spark job leaves most cores idle, so the cases run in threads.
-    """
-    cases = [
-        tuple(item.callspec.params.values())
-        for item in request.session.items
-        if getattr(item, "function", None) is test
-    ]
-    pool = ThreadPoolExecutor(6)
-    try:
-        yield {case: pool.submit(check, *case) for case in cases}
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
 def rows_of(df, *columns):
     table = (df.select(*columns) if columns else df).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))

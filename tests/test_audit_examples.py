@@ -12,6 +12,8 @@ from matwarden.policy import ReplacementPolicy
 from matwarden.sources.store import Store
 from tests.support import assert_same_rows, rows_of, source_of
 
+pytestmark = pytest.mark.side_by_side
+
 LISTINGS = [
     ("sound", "p1", "L1", 51, 51, 51),
     ("sound", "p.3", "L1", 51, 51, 51),

@@ -16,6 +16,8 @@ from matwarden.plans.descriptions.matching import (
 )
 from tests.support import assert_same_rows, rows_of, source_of, spec_rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 def jaccard(a, b):
     return len(a & b) / len(a | b)
@@ -85,15 +87,15 @@ def test_most_similar_keeps_its_promise_at_any_length(spark, quality):
 
 
 @pytest.mark.parametrize("data", ["awkward", "small"])
-def test_duplicate_materials(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_duplicate_materials(spark, folders, data):
+    folder = folders[data]
     rows = rows_of(duplicate_material_candidates(spark, folder))
     assert_all_duplicates_found(rows, material_words(folder), 0.8)
 
 
 @pytest.mark.parametrize("data", ["awkward", "medium"])
-def test_suggested_replacements(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_suggested_replacements(spark, folders, data):
+    folder = folders[data]
     words, lines = material_words(folder), majority_lines(folder)
     on_sale = defaultdict(set)
     for row in spec_rows(folder, "status_audit"):
@@ -123,8 +125,8 @@ def described(folder, *columns):
 
 
 @pytest.mark.parametrize("data", ["awkward", "medium"])
-def test_product_lines(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_product_lines(spark, folders, data):
+    folder = folders[data]
     rows, lines = rows_of(predict_product_line(spark, folder)), majority_lines(folder)
     texts = {row["material"]: row["description"] for row in described(folder)}
     expected = [(key, split_of(key, lines.get(key)), lines.get(key)) for key in texts]
@@ -138,8 +140,8 @@ def test_product_lines(spark, request, data):
 
 
 @pytest.mark.parametrize("data", ["awkward", "medium"])
-def test_price_estimates(spark, request, data):
-    folder = request.getfixturevalue(data)
+def test_price_estimates(spark, folders, data):
+    folder = folders[data]
     rows = rows_of(estimate_missing_prices(spark, folder))
     expected = [
         (row["material"], row["currency"], split_of(row["material"], known), known)

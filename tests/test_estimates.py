@@ -13,13 +13,12 @@ from matwarden.plans.prices.records import frequent_price_materials
 from matwarden.policy import FULL
 from tests.support import assert_meets_spec, assert_same_rows, query, rows_of, spec_rows
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture(params=["awkward", "large"])
-def folder(request, awkward, data_root):
-    return awkward if request.param == "awkward" else data_root / "sf0.1"
 
-
-def test_distinct_materials(spark, folder):
+@pytest.mark.parametrize("data", ["awkward", "large"])
+def test_distinct_materials(spark, folders, data):
+    folder = folders[data]
     exact = query(
         folder,
         """SELECT ['line_plant', 'line', 'plant', 'total'][grouping(product_line, plant) + 1],
@@ -32,7 +31,9 @@ def test_distinct_materials(spark, folder):
     assert all(abs(row[4] - truth[row[:4]]) <= max(2, 0.05 * truth[row[:4]]) for row in rows)
 
 
-def test_price_quantiles(spark, folder):
+@pytest.mark.parametrize("data", ["awkward", "large"])
+def test_price_quantiles(spark, folders, data):
+    folder = folders[data]
     exact = query(
         folder,
         """SELECT product_line, currency, count(*), list(amount ORDER BY amount)
@@ -51,12 +52,14 @@ def test_price_quantiles(spark, folder):
             assert first <= last and first - slack <= share * len(amounts) <= last + slack
 
 
-def test_frequent_materials_among_many_rare_ones(spark, data_root):
-    folder = data_root / "sf0.1"
+def test_frequent_materials_among_many_rare_ones(spark, folders):
+    folder = folders["large"]
     assert_meets_spec(frequent_price_materials(spark, folder), folder, "frequent_price_materials")
 
 
-def test_review_sample_has_exact_sizes_and_no_bias(spark, folder):
+@pytest.mark.parametrize("data", ["awkward", "large"])
+def test_review_sample_has_exact_sizes_and_no_bias(spark, folders, data):
+    folder = folders[data]
     populations = defaultdict(set)
     for row in spec_rows(folder, "status_audit"):
         if row["material"] is not None and not all(row[flag] for flag in FULL.flags):

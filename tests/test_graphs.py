@@ -1,6 +1,5 @@
 """Graph operators against breadth-first search, on many small graphs laid side by side."""
 
-import itertools
 import math
 import random
 from collections import defaultdict
@@ -9,60 +8,18 @@ import pytest
 
 from matwarden.operators import chains, graphs
 from matwarden.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_of, side_by_side
-
-
-def random_graphs(seed, density):
-    rng = random.Random(seed)
-    return {
-        (f"{graph}.{rng.randrange(size)}", f"{graph}.{rng.randrange(size)}")
-        for graph, size in enumerate(rng.choices(range(2, 14), k=80))
-        for _ in range(int(size * density))
-    }
-
-
-def long_shapes():
-    names = iter(random.Random(0).sample(range(1000), 1000))
-    path, tail, hub = ([f"n{next(names)}" for _ in range(size)] for size in (70, 20, 60))
-    rings = [[f"n{next(names)}" for _ in range(size)] for size in (1, 2, 4, 7, 16, 33)]
-    return {
-        *itertools.pairwise(path),
-        (path[50], path[10]),
-        *itertools.pairwise([*tail, rings[4][3]]),
-        *((spoke, hub[0]) for spoke in hub[1:30]),
-        *((hub[0], spoke) for spoke in hub[25:]),
-        *(edge for ring in rings for edge in itertools.pairwise([*ring, ring[0]])),
-    }
-
-
-def forked_chain():
-    """Every third node has a side branch, and some have a shortcut."""
-    return {
-        *((f"c{n}", f"c{n + 1}") for n in range(40)),
-        *((f"c{n}", f"side{n}") for n in range(0, 40, 3)),
-        *((f"c{n}", f"c{n + 5}") for n in range(1, 35, 11)),
-    }
-
-
-GRAPHS = {
-    "sparse": random_graphs(1, 1.2) | long_shapes(),
-    "dense": random_graphs(2, 2.5),
-    "forked": forked_chain(),
-}
-
-
-def distances(edges):
-    """For each node, the fewest hops (one or more) to every node that it reaches."""
-    successors = defaultdict(set)
-    for source, target in edges:
-        successors[source].add(target)
-    found = {node: {} for edge in edges for node in edge}
-    for start, reached in found.items():
-        frontier, hops = {start}, 1
-        while frontier := set().union(*(successors[node] for node in frontier)) - reached.keys():
-            reached.update(dict.fromkeys(frontier, hops))
-            hops += 1
-    return found
+from tests.made_up_graphs import GRAPHS, distances
+from tests.support import assert_same_rows, rows_of
+
+on_every_graph = pytest.mark.parametrize(
+    "edges",
+    [pytest.param(GRAPHS[name], id=name, marks=pytest.mark.side_by_side) for name in GRAPHS],
+)
+
+
+def stored(spark, edges):
+    df = spark.createDataFrame(list(edges), "source string, target string")
+    return materialize(df.coalesce(2))
 
 
 def groups(labelled):
@@ -72,18 +29,24 @@ def groups(labelled):
     return {tuple(sorted(nodes)) for nodes in members.values()}
 
 
-def check_connected_components(df, edges):
+@on_every_graph
+def test_connected_components(spark, edges):
+    df = stored(spark, edges)
     linked = distances(edges | {edge[::-1] for edge in edges})
     assert groups(graphs.connected_components(df)) == {tuple(sorted(n)) for n in linked.values()}
 
 
-def check_cyclic_components(df, edges):
+@on_every_graph
+def test_cyclic_components(spark, edges):
+    df = stored(spark, edges)
     reach = distances(edges)
     expected = {tuple(sorted(b for b in reach[a] if a in reach[b])) for a in reach if a in reach[a]}
     assert groups(graphs.cyclic_components(df)) == expected
 
 
-def check_nearest_goals(df, edges):
+@on_every_graph
+def test_nearest_goals(spark, edges):
+    df = stored(spark, edges)
     reach = distances(edges)
     goals = set(random.Random(3).sample(sorted(reach), len(reach) // 7))
     expected = [
@@ -91,11 +54,13 @@ def check_nearest_goals(df, edges):
         for source, found in reach.items()
         for hops, goal in sorted((found[n], n) for n in found.keys() & goals - {source})[:1]
     ]
-    stored = materialize(df.sparkSession.createDataFrame(list(zip(goals)), "node string"))
-    assert_same_rows(rows_of(graphs.nearest_goals(df, stored)), expected)
+    goal_table = materialize(spark.createDataFrame(list(zip(goals)), "node string"))
+    assert_same_rows(rows_of(graphs.nearest_goals(df, goal_table)), expected)
 
 
-def check_upstream_sizes(df, edges):
+@on_every_graph
+def test_upstream_sizes(spark, edges):
+    df = stored(spark, edges)
     expected = [
         (node, len(hops), max(hops, default=0))
         for node, found in distances({edge[::-1] for edge in edges}).items()
@@ -104,29 +69,6 @@ def check_upstream_sizes(df, edges):
     assert_same_rows(rows_of(graphs.upstream_sizes(df)), expected)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    def run(check, graph):
-        edges = spark.createDataFrame(list(GRAPHS[graph]), "source string, target string")
-        check(materialize(edges.coalesce(2)), GRAPHS[graph])
-
-    with side_by_side(request, test_against_search, run) as futures:
-        yield futures
-
-
-CHECKS = [
-    check_cyclic_components,
-    check_upstream_sizes,
-    check_nearest_goals,
-    check_connected_components,
-]
-
-
-@pytest.mark.parametrize(("check", "graph"), list(itertools.product(CHECKS, GRAPHS)))
-def test_against_search(outcomes, check, graph):
-    outcomes[check, graph].result()
-
-
 def test_a_chain_takes_logarithmically_many_passes(spark, monkeypatch):
     passes = []
     monkeypatch.setattr(chains, "materialize", lambda df: passes.append(1) or materialize(df))

@@ -12,7 +12,9 @@ from matwarden.sources.store import Store
 from matwarden.sources.tables import BATCH_BYTES_SETTING
 from tests import brute_force
 from tests.made_up_data import awkward_tables, write_tables
-from tests.support import assert_is_right, assert_same_rows, query, rows_of, side_by_side
+from tests.support import assert_is_right, assert_same_rows, query, rows_of, session_with
+
+pytestmark = pytest.mark.side_by_side
 
 JOBS = all_jobs()
 ARRIVING = {
@@ -65,36 +67,6 @@ def deliveries(name, table):
     return [table.filter([part == wanted for part in parts]) for wanted in range(3)]
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, stops, tmp_path_factory):
-    root = tmp_path_factory.mktemp("incremental")
-    tables = awkward_tables(seed=2)
-    whole = write_tables(root / "whole", tables)
-
-    def check(name):
-        static = {table: rows for table, rows in tables.items() if table != ARRIVING[name]}
-        source, output = write_tables(root / name, static), root / f"{name}-output"
-        inbox = source / f"{ARRIVING[name]}.parquet"
-        inbox.mkdir()
-        first, second, third = deliveries(name, tables[ARRIVING[name]])
-
-        pq.write_table(first, inbox / "1.parquet")
-        earlier = rows_of(result := JOBS[name](spark, source, output))
-        published = Store(spark, output).locations()
-        pq.write_table(second, inbox / "2.parquet")
-        stops.interrupt("before", JOBS[name], spark, source, output)
-        assert Store(spark, output).locations() == published
-        assert_same_rows(rows_of(result), earlier)
-        stops.interrupt("after", JOBS[name], spark, source, output)
-        pq.write_table(third, inbox / "3.parquet")
-        assert_is_right(JOBS[name](spark, source, output), whole, name)
-        assert_is_right(JOBS[name](spark, source, output), whole, name)
-        check_side_tables(name, Store(spark, output), whole)
-
-    with side_by_side(request, test_resumes_without_losing_or_repeating, check) as futures:
-        yield futures
-
-
 def check_side_tables(name, store, folder):
     books = brute_force.load_workbooks(folder)
     if ARRIVING[name] == "workbooks":
@@ -113,8 +85,27 @@ def check_side_tables(name, store, folder):
 
 
 @pytest.mark.parametrize("name", ARRIVING)
-def test_resumes_without_losing_or_repeating(outcomes, name):
-    outcomes[name,].result()
+def test_resumes_without_losing_or_repeating(spark, stops, tmp_path, name):
+    tables = awkward_tables(seed=2)
+    whole = write_tables(tmp_path / "whole", tables)
+    static = {table: rows for table, rows in tables.items() if table != ARRIVING[name]}
+    source, output = write_tables(tmp_path / "source", static), tmp_path / "output"
+    inbox = source / f"{ARRIVING[name]}.parquet"
+    inbox.mkdir()
+    first, second, third = deliveries(name, tables[ARRIVING[name]])
+
+    pq.write_table(first, inbox / "1.parquet")
+    earlier = rows_of(result := JOBS[name](spark, source, output))
+    published = Store(spark, output).locations()
+    pq.write_table(second, inbox / "2.parquet")
+    stops.interrupt("before", JOBS[name], spark, source, output)
+    assert Store(spark, output).locations() == published
+    assert_same_rows(rows_of(result), earlier)
+    stops.interrupt("after", JOBS[name], spark, source, output)
+    pq.write_table(third, inbox / "3.parquet")
+    assert_is_right(JOBS[name](spark, source, output), whole, name)
+    assert_is_right(JOBS[name](spark, source, output), whole, name)
+    check_side_tables(name, Store(spark, output), whole)
 
 
 def test_reports_are_replaced_as_a_pair(spark, stops, awkward, small, tmp_path):
@@ -127,8 +118,7 @@ def test_reports_are_replaced_as_a_pair(spark, stops, awkward, small, tmp_path):
 
 
 def test_a_backlog_is_taken_in_several_batches(spark, awkward, tmp_path):
-    session = spark.newSession()
-    session.conf.set(BATCH_BYTES_SETTING, "1")
+    session = session_with(spark, {BATCH_BYTES_SETTING: "1"})
     inbox = tmp_path / "prices.parquet"
     inbox.mkdir()
     job, output = JOBS["stream_price_list"], tmp_path / "output"

@@ -10,13 +10,10 @@ from matwarden.plans.audit.corrections import propose_status_corrections
 from matwarden.plans.replacements.repair import repair_replacement_rules
 from matwarden.policy import BLOCKED, FULL
 from tests.made_up_data import write_tables
+from tests.made_up_graphs import GRAPHS, distances
 from tests.support import assert_same_rows, query, rows_of, source_of, spec_rows
-from tests.test_graphs import GRAPHS, distances
 
-
-@pytest.fixture(params=["awkward", "small"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.side_by_side
 
 
 def failing_materials(folder):
@@ -64,7 +61,9 @@ def fewest_edits(rows, status_rules):
     return min(totals, default=None)
 
 
-def test_status_corrections(spark, folder, tmp_path):
+@pytest.mark.parametrize("data", ["awkward", "small"])
+def test_status_corrections(spark, folders, data, tmp_path):
+    folder = folders[data]
     proposal = propose_status_corrections(spark, folder).toArrow().to_pylist()
     edits = [row for row in proposal if not row["obstacle"]]
     hopeless = {row["material"] for row in proposal if row["obstacle"]}

@@ -6,7 +6,7 @@ from matwarden.jobs import all_jobs
 from matwarden.operators.ordered import SLICE_ROWS_SETTING
 from matwarden.sql_specs import sql_spec_files
 from tests import brute_force
-from tests.support import assert_is_right, side_by_side
+from tests.support import assert_is_right, session_with
 
 JOBS = all_jobs()
 EXACT = [name for name in JOBS if name in sql_spec_files() or hasattr(brute_force, name)]
@@ -32,34 +32,34 @@ ORDERED = [
     "violation_episodes",
     "workbook_version_diff",
 ]
-CASES = [
-    *((name, "awkward", False) for name in EXACT),
-    *((name, "awkward", True) for name in ORDERED),
-    *((name, "small", False) for name in EXACT if not name.startswith("step_")),
-    *((name, "empty", False) for name in JOBS if not name.startswith("step_")),
-]
+WHOLE_JOBS = [name for name in JOBS if not name.startswith("step_")]
+
+pytestmark = pytest.mark.side_by_side
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_awkward_rows(spark, awkward, name):
+    assert_is_right(JOBS[name](spark, awkward), awkward, name)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, awkward, small, empty):
-    folders = {"awkward": awkward, "small": small, "empty": empty}
-    slicing = spark.newSession()
-    slicing.conf.set(SLICE_ROWS_SETTING, "4")
+@pytest.mark.parametrize("name", ORDERED)
+def test_awkward_rows_in_tiny_slices(spark, awkward, name):
+    slicing = session_with(spark, {SLICE_ROWS_SETTING: "4"})
+    assert_is_right(JOBS[name](slicing, awkward), awkward, name)
 
-    def check(name, data, is_sliced):
-        result = JOBS[name](slicing if is_sliced else spark, folders[data])
-        if name in OPEN_ENDED:
-            assert result.isEmpty()
-        else:
-            assert_is_right(result, folders[data], name)
 
-    with side_by_side(request, test_result, check) as futures:
-        yield futures
+@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in EXACT])
+def test_sample_data(spark, small, name):
+    assert_is_right(JOBS[name](spark, small), small, name)
 
 
-@pytest.mark.parametrize(("name", "data", "is_sliced"), CASES)
-def test_result(outcomes, name, data, is_sliced):
-    outcomes[name, data, is_sliced].result()
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_no_rows(spark, folders, name):
+    result = JOBS[name](spark, folders["empty"])
+    if name in OPEN_ENDED:
+        assert result.isEmpty()
+    else:
+        assert_is_right(result, folders["empty"], name)
 
 
 def test_no_job_goes_untested():

@@ -8,7 +8,7 @@ from matwarden.operators.ordered import SLICE_ROWS_SETTING, KeyedOrder, lower_me
 from matwarden.plans.audit.status import read_audit, read_audit_flags
 from matwarden.plans.prices.validity import effective_price_timeline
 from matwarden.sources.scratch import materialize
-from tests.support import assert_meets_spec, assert_same_rows, rows_of
+from tests.support import assert_meets_spec, assert_same_rows, rows_of, session_with
 
 # Thresholds at which thousands of rows are planned the way billions would be.
 AS_IF_LARGE = {
@@ -21,13 +21,6 @@ AS_IF_LARGE = {
 }
 
 
-def session_with(spark, settings):
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
 def final_plan(df, capsys):
     df.collect()
     df.explain()
@@ -55,6 +48,7 @@ def test_summaries_do_not_read_descriptions(spark, small, capsys):
     assert not any("description" in line for line in plan.splitlines() if "FileScan" in line)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("crowded", ["NULL", "'M0'"])
 def test_status_audit_splits_a_crowded_material(spark, small, crowded):
     session = session_with(spark, AS_IF_LARGE)
@@ -109,6 +103,7 @@ def test_a_large_join_output_is_whole_and_spread(spark, crowded_rules):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.side_by_side
 def test_only_crowded_keys_are_sliced_even_if_their_rows_tie(spark):
     session = session_with(spark, {SLICE_ROWS_SETTING: "100"})
     rows = session.range(90_000).selectExpr("if(id % 3 = 0, NULL, id div 50) key", "0 at", "id")
@@ -118,6 +113,7 @@ def test_only_crowded_keys_are_sliced_even_if_their_rows_tie(spark):
     assert {key for key, number, _ in sizes if number} == {None}
 
 
+@pytest.mark.side_by_side
 def test_runs_are_stitched_across_thousands_of_slices(spark):
     settings = {
         SLICE_ROWS_SETTING: "4",
@@ -133,6 +129,7 @@ def test_runs_are_stitched_across_thousands_of_slices(spark):
     assert_same_rows(rows_of(runs, "id", "run_length", "next_run.id"), expected)
 
 
+@pytest.mark.side_by_side
 def test_the_median_of_a_sliced_key_is_exact(spark):
     session = session_with(spark, {SLICE_ROWS_SETTING: "100"})
     rows = session.range(10_002).selectExpr("id < 10000 AS key", "id div 2 + id div 10001 AS value")
@@ -140,6 +137,7 @@ def test_the_median_of_a_sliced_key_is_exact(spark):
     assert sorted(rows_of(medians)) == [(False, 5000), (True, 2499)]
 
 
+@pytest.mark.side_by_side
 def test_a_price_timeline_may_span_arrow_batches(spark, awkward):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     timeline = effective_price_timeline(session, awkward)

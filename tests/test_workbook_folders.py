@@ -17,6 +17,8 @@ from matwarden.streaming.inbox import stream_workbook_audit
 from tests import brute_force
 from tests.support import assert_is_right, assert_same_rows, query, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def books(awkward):
