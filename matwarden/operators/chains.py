@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matwarden.operators.keyed import aggregate, join_on
-from matwarden.sources.scratch import materialize
+from matwarden.sources.scratch import materialize_pass
 
 
 class Forest:
@@ -24,13 +24,15 @@ class Forest:
 
     def __init__(self, pointers: DataFrame):
         self.pointers = pointers
-        passes = [materialize(_first_step(pointers))]
-        finished = passes[0].where("NOT is_open")
-        while not (unfinished := passes[-1].where("is_open")).isEmpty():
-            passes.append(materialize(_double(unfinished, finished.union(unfinished))))
-            finished = finished.union(passes[-1].where("NOT is_open"))
-        self.walks = finished.select("node", "root", "depth", "is_cyclic")
-        self._passes = passes
+        self._passes = [materialize_pass(_first_step(pointers))]
+        # Most walks end after one step and lie on no other walk. Later passes leave those out.
+        is_involved = "is_open OR has_child IS NOT NULL"
+        walks = self._passes[0].where(is_involved)
+        while not walks.where("is_open").isEmpty():
+            walks = materialize_pass(_double(walks))
+            self._passes.append(walks)
+        walks = walks.union(self._passes[0].where(f"NOT ({is_involved})"))
+        self.walks = walks.select("node", "root", "depth", "is_cyclic")
 
     @classmethod
     def without_cycles(cls, pointers: DataFrame) -> "Forest":
@@ -100,17 +102,21 @@ def _first_step(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _double(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each unfinished walk by the walk of the node that it has reached."""
-    # Most nodes have no child, so no walk can reach them and they needn't be shuffled again.
+def _double(walks: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk of the node that it has reached."""
     ahead = walks.where("has_child").selectExpr("node AS root", "struct(*) AS ahead")
     has_looped = "(ahead.is_open AND lowest = ahead.lowest)"
-    return unfinished.join(ahead, "root").selectExpr(
-        "node",
-        "has_child",
-        f"if({has_looped}, lowest, ahead.root) AS root",
-        "depth + ahead.depth AS depth",
-        "least(lowest, ahead.lowest) AS lowest",
-        f"{has_looped} OR ahead.is_cyclic AS is_cyclic",
-        f"ahead.is_open AND NOT {has_looped} AS is_open",
+    extended = (
+        walks.where("is_open")
+        .join(ahead, "root")
+        .selectExpr(
+            "node",
+            "has_child",
+            f"if({has_looped}, lowest, ahead.root) AS root",
+            "depth + ahead.depth AS depth",
+            "least(lowest, ahead.lowest) AS lowest",
+            f"{has_looped} OR ahead.is_cyclic AS is_cyclic",
+            f"ahead.is_open AND NOT {has_looped} AS is_open",
+        )
     )
+    return extended.union(walks.where("NOT is_open"))

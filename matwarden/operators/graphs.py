@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matwarden.operators.chains import Forest
 from matwarden.operators.keyed import aggregate, join_on, union_rows
-from matwarden.sources.scratch import materialize
+from matwarden.sources.scratch import materialize, materialize_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _label_ends(edges, leaders, "component").where(
             "source_component <> target_component"
         )
-        edges = materialize(
+        edges = materialize_pass(
             merged.selectExpr(
                 "least(source_component, target_component) AS source",
                 "greatest(source_component, target_component) AS target",
@@ -170,7 +170,7 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     entered = edges.selectExpr("target AS source").distinct()
     left = edges.selectExpr("source AS target").distinct()
     edges = join_on(edges, entered, ["source"], "left_semi")
-    return materialize(join_on(edges, left, ["target"], "left_semi"))
+    return materialize_pass(join_on(edges, left, ["target"], "left_semi"))
 
 
 def _flood(labels: DataFrame, links: DataFrame, keep: int, rank: list[Column | str]) -> DataFrame:
@@ -190,7 +190,7 @@ def _flood(labels: DataFrame, links: DataFrame, keep: int, rank: list[Column | s
         )
         place = F.row_number().over(Window.partitionBy("node").orderBy(rank))
         known = known.withColumn("place", place).where(f"place <= {keep}").drop("place")
-        known = materialize(known)
+        known = materialize_pass(known)
         news = known.where("is_new")
         if news.isEmpty():
             return known.drop("is_new")

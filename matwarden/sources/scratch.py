@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.sources.files import TemporaryFolder
 
+_MIN_TASK_BYTES = 512 * 1024
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -33,10 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table, and read that in its own session or ``spark``."""
     spark = spark or df.sparkSession
-    folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
-    path = f"{folder.path}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder, name = _write(df, spark)
+    return spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
+
+
+def materialize_pass(df: DataFrame) -> DataFrame:
+    """`materialize` for one pass of a loop, read back by no more tasks than its size calls for.
+
+    Spark gives even the tiniest file a task, so each pass would write more files than the last.
+    """
+    folder, name = _write(df, df.sparkSession)
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/{name}")
+    return table.coalesce(1 + folder.size(name) // _MIN_TASK_BYTES)
 
 
 @contextmanager
@@ -54,6 +63,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def _write(df: DataFrame, spark: SparkSession) -> tuple[TemporaryFolder, str]:
+    folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
+    name = uuid.uuid4().hex
+    df.write.parquet(f"{folder.path}/{name}")
+    return folder, name
+
+
 @functools.lru_cache(maxsize=1)
 def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

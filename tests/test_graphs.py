@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from matwarden.operators import chains, graphs
-from matwarden.sources.scratch import materialize
+from matwarden.sources.scratch import materialize, materialize_pass
 from tests.made_up_graphs import GRAPHS, distances
 from tests.support import assert_same_rows, rows_of
 
@@ -71,7 +71,12 @@ def test_upstream_sizes(spark, edges):
 
 def test_a_chain_takes_logarithmically_many_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(chains, "materialize", lambda df: passes.append(1) or materialize(df))
+
+    def counted(df):
+        passes.append(df)
+        return materialize_pass(df)
+
+    monkeypatch.setattr(chains, "materialize_pass", counted)
     forest = chains.Forest(spark.range(1000).selectExpr("id AS node", "id + 1 AS parent"))
     assert sorted(rows_of(forest.walks)) == [(n, 1000, 1000 - n, False) for n in range(1000)]
     assert len(passes) <= math.log2(1000) + 2
