@@ -96,7 +96,7 @@ class Store:
         """Add ``rows`` to a table without a key, and return them as stored."""
         if name not in self:
             return self.replace(name, rows)
-        self._require_key(name, [])
+        self._require_shape(name, rows, [])
         self._add(name, rows)
         return self._scan(name, self._tables[name]["parts"][-1:])
 
@@ -111,7 +111,7 @@ class Store:
         if name not in self:
             self.replace(name, rows, key)
             return
-        self._require_key(name, key)
+        self._require_shape(name, rows, key)
         part = rows.withColumn("_removed", F.lit(False))
         if clear is not None:
             removals = clear.select(*key, F.lit(True).alias("_removed"))
@@ -143,8 +143,8 @@ class Store:
         }
         return sorted(stored.difference(*self.locations().values()))
 
-    def _require_key(self, name: str, key: Sequence[str]) -> None:
-        if self._tables[name]["key"] != list(key):
+    def _require_shape(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        if self._tables[name]["key"] != list(key) or {*self._schema(name).names} != {*rows.columns}:
             raise ValueError(f"table {name} in {self.path} was written by a different kind of job")
 
     def _restore(self) -> None:
@@ -204,7 +204,7 @@ class Store:
 
     def _scan(self, name: str, parts: list[dict]) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromJson(json.loads(table["schema"]))
+        schema = self._schema(name)
         if table["key"]:
             schema.add("_removed", "boolean").add("_write", "long")
         options = csv_files.read_options() if table["format"] == "csv" else {}
@@ -212,6 +212,9 @@ class Store:
         rows = self.spark.read.load(paths, table["format"], schema, **options)
         return rows.select(schema.names) if table["partition_by"] else rows
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(json.loads(self._tables[name]["schema"]))
+
     def _paths(self, name: str, parts: list[dict]) -> list[str]:
         return [f"{self.path}/{name}/{part['folder']}" for part in parts]
 

@@ -80,6 +80,8 @@ def test_a_store_refuses_other_settings_and_other_kinds_of_write(spark, tmp_path
         Store(spark, tmp_path).pin(pause=10)
     with pytest.raises(ValueError, match="different kind of job"):
         store.upsert("t", spark.range(1), ["id"])
+    with pytest.raises(ValueError, match="different kind of job"):
+        store.append("t", spark.range(1).toDF("other"))
 
 
 def test_csv_loses_nothing(spark, tmp_path):
