@@ -7,15 +7,16 @@ the planner a true size to decide on when it considers a broadcast.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.sources.files import TemporaryFolder
 
 _MIN_TASK_BYTES = 512 * 1024
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -63,13 +64,42 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step from a DataFrame store its result, and discard its other scratch tables."""
+
+    @functools.wraps(step)
+    def run(df: DataFrame, *args, **settings) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(df.sparkSession):
+            return outside.run(materialize, step(df, *args, **settings))
+
+    return run
+
+
 def _write(df: DataFrame, spark: SparkSession) -> tuple[TemporaryFolder, str]:
     folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
     name = uuid.uuid4().hex
-    df.write.parquet(f"{folder.path}/{name}")
+    with _releasing_shuffles(df.sparkSession):
+        df.write.parquet(f"{folder.path}/{name}")
     return folder, name
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, unless the session says otherwise.
+
+    Nothing reads them once the table exists, but they would stay until a garbage collection.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 @functools.lru_cache(maxsize=1)
 def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

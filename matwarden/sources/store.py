@@ -55,7 +55,7 @@ class Store:
             yield
             self.progress.update(progress)
             manifest = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
-            self._folder.create_text(f"{_COMMITS}/{self._version + 1:010}.json", manifest)
+            self._folder.create(f"{_COMMITS}/{self._version + 1:010}.json", manifest.encode())
             self._version += 1
         except BaseException:
             self._restore()

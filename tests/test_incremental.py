@@ -30,8 +30,8 @@ ARRIVING = {
 class Stops:
     """Makes the next commit in an output folder fail just before or just after it takes effect."""
 
-    def __init__(self, create_text):
-        self._create_text, self._planned, self._lock = create_text, {}, threading.Lock()
+    def __init__(self, create):
+        self._create, self._planned, self._lock = create, {}, threading.Lock()
 
     def interrupt(self, moment, job, spark, source, output):
         with self._lock:
@@ -39,20 +39,20 @@ class Stops:
         with pytest.raises(Exception, match="stopped on purpose"):
             job(spark, source, output)
 
-    def create_text(self, folder, name, text):
+    def create(self, folder, name, text):
         with self._lock:
             moment = self._planned.pop(folder.path, None)
         if moment != "before":
-            self._create_text(folder, name, text)
+            self._create(folder, name, text)
         if moment:
             raise RuntimeError("stopped on purpose")
 
 
 @pytest.fixture(scope="module")
 def stops():
-    planner = Stops(Folder.create_text)
+    planner = Stops(Folder.create)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "create_text", lambda *arguments: planner.create_text(*arguments))
+        patch.setattr(Folder, "create", lambda *arguments: planner.create(*arguments))
         yield planner
 
 
