@@ -1,103 +1,224 @@
-"""Byte-pair encoding of one word as a deterministic automaton that counts tokens.
+"""Byte-pair encoding as a deterministic transducer whose transitions emit numbers of tokens.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are the encoding
-of theirs (Berglund and van der Merwe, "Formalizing BPE tokenization"). So each prefix of a word has
-one last token that ends there and may follow the last token of the prefix before it.
+of theirs (Berglund and van der Merwe, "Formalizing BPE tokenization"). So of the tokens that end at
+some place in a word, just one may follow the token that ends where it begins.
 
 A state holds a *thread* for each place where the token being read may have begun: the bytes read
 since, the token that ends at that place, and the tokens up to there that haven't been emitted. A
 transition emits the tokens on whose number all threads agree. No thread outlives the longest token,
-so the states are finitely many.
+so the states are finitely many. Still, most are never visited, and so a transition is compiled when
+it is first taken, as regular expression engines do.
 """
 
-import math
 from collections.abc import Mapping
 
-# A node of the trie of tokens, the token before it, and the tokens still to be emitted.
-Thread = tuple[int, int | None, int]
-Threads = tuple[Thread, ...]
+import numpy as np
+
+from matwarden.llm.batches import ranges
+from matwarden.llm.numbering import ABSENT, Numbering
+
+# A state by its content, which means the same in every process: one packed number per thread.
+Threads = tuple[int, ...]
 
 # Added to the last byte of a word, which is a symbol of its own.
 WORD_END = 256
-_ROOT = 0
-WORD_START: Threads = ((_ROOT, None, 0),)
+# At the root of the trie, after no token, owing none.
+WORD_START: Threads = (0,)
+# Beyond this many transitions, some 100 MB, the table is started afresh.
+MAX_TRANSITIONS = 1_500_000
 
 _SYMBOLS = 2 * WORD_END
 # The bytes that stand for themselves in a byte-level vocabulary; the others follow from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_LANE_SYMBOLS, _PASS_SYMBOLS = 48, 1 << 18
 
 
-class MergeAutomaton:
-    """Compiled from the ``model`` section of a tokenizer file.
+class MergeRules:
+    """The ``model`` section of a tokenizer file, as a trie of tokens and a test of neighbours.
 
     Tokens are numbered in the order in which merges make them, after the symbols, so that a token's
-    number is also its merge's priority.
+    number is also its merge's priority. The root of the trie is node 0.
+
+    Attributes:
+        size: the number of tokens.
+        token_at: for each node, the token that it spells, or `ABSENT`.
+        is_inner: for each node, whether a longer token begins with it.
     """
 
     def __init__(self, model: Mapping):
-        hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
-        numbers = {chr(byte): byte for byte in _PRINTABLE}
-        numbers |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
-        suffix = model["end_of_word_suffix"]
-        numbers |= {text + suffix: byte + WORD_END for text, byte in numbers.items()}
-        if not numbers.keys() <= model["vocab"].keys():
-            raise ValueError("the vocabulary lacks tokens for single bytes")
-
-        self._parts: list[tuple[int, int] | None] = [None] * _SYMBOLS
-        for merge in model["merges"]:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if left not in numbers or right not in numbers or left + right in numbers:
-                raise ValueError("each merge must make a new token out of earlier ones")
-            numbers[left + right] = len(self._parts)
-            self._parts.append((numbers[left], numbers[right]))
-        self._merged = {parts: token for token, parts in enumerate(self._parts) if parts}
-        self._children: dict[int, int] = {}
-        self._token_at: dict[int, int] = {}
-        self._build_trie()
-
-    def step(self, threads: Threads, symbol: int) -> tuple[Threads, int]:
-        """The state after one more byte, and the number of tokens emitted on the way."""
-        alive = []
-        for node, before, owed in threads:
-            if (child := self._children.get(node * _SYMBOLS + symbol)) is not None:
-                alive.append((child, before, owed))
-        for node, before, owed in alive:
-            token = self._token_at.get(node)
-            if token is not None and (before is None or self._stay_apart(before, token)):
-                break
-        if symbol >= WORD_END:
-            return WORD_START, owed + 1
-        alive.append((_ROOT, token, owed + 1))
-        certain = min([thread[2] for thread in alive])
-        if certain:
-            alive = [(node, before, owed - certain) for node, before, owed in alive]
-        return tuple(alive), certain
-
-    def _build_trie(self) -> None:
-        """Enter the tokens that are the encoding of their own bytes; no word yields the others."""
-        spellings: dict[int, tuple[int, ...]] = {}
-        for token, parts in enumerate(self._parts):
-            if parts is None:
-                spellings[token] = (token,)
-            elif spellings.keys() >= set(parts) and self._stay_apart(*parts, until=token):
-                spellings[token] = spellings[parts[0]] + spellings[parts[1]]
-        for token, symbols in spellings.items():
-            node = _ROOT
+        merges = _numbered_merges(model)
+        self.size = _SYMBOLS + len(merges)
+        self._lefts, self._rights = np.array([(0, 0)] * _SYMBOLS + merges).T
+        self._merges = Numbering((self._lefts * self.size + self._rights)[_SYMBOLS:])
+
+        # A token that isn't the encoding of its own bytes never occurs, and stays out of the trie.
+        is_made = self.stay_apart(self._lefts, self._rights, until=np.arange(self.size)).tolist()
+        spellings = {symbol: (symbol,) for symbol in range(_SYMBOLS)}
+        for token, (left, right) in enumerate(merges, _SYMBOLS):
+            if is_made[token] and left in spellings and right in spellings:
+                spellings[token] = spellings[left] + spellings[right]
+        edges, ends = {}, []
+        for symbols in spellings.values():
+            node = 0
             for symbol in symbols:
-                node = self._children.setdefault(node * _SYMBOLS + symbol, len(self._children) + 1)
-            self._token_at[node] = token
+                node = edges.setdefault(node * _SYMBOLS + symbol, len(edges) + 1)
+            ends.append(node)
+        self._edges = Numbering(list(edges))
+        self.token_at = np.full(len(edges) + 1, ABSENT)
+        self.token_at[ends] = list(spellings)
+        self.is_inner = np.isin(np.arange(len(edges) + 1), np.array(list(edges)) // _SYMBOLS)
+
+    def children(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The node that each symbol leads to, or 0 if no token goes on with it."""
+        return self._edges.find(nodes * _SYMBOLS + symbols) + 1
 
-    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
-        """Whether no merge before ``until`` would join across the border between two tokens.
+    def stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int) -> np.ndarray:
+        """For pairs of tokens, whether no merge before ``until`` would join across their border.
 
         Their own merges are undone from the last to the first, which shows every pair that ever
         met at the border, and until when. Of equal merges, the one further left comes first.
         """
-        while self._merged.get((left, right), math.inf) >= until:
-            if left < _SYMBOLS and right < _SYMBOLS:
-                return True
-            if left > right:
-                until, left = left, self._parts[left][1]
-            else:
-                until, right = right + 1, self._parts[right][0]
-        return False
+        is_apart, pairs = np.ones(len(left), bool), np.arange(len(left))
+        while len(pairs):
+            merge = self._merges.find(left * self.size + right)
+            joins = (merge != ABSENT) & (merge + _SYMBOLS < until)
+            is_apart[pairs[joins]] = False
+            remaining = np.flatnonzero(~joins & (np.maximum(left, right) >= _SYMBOLS))
+            pairs, left, right = pairs[remaining], left[remaining], right[remaining]
+            is_left_later = left > right
+            until = np.where(is_left_later, left, right + 1)
+            left = np.where(is_left_later, self._rights[left], left)
+            right = np.where(is_left_later, right, self._lefts[right])
+        return is_apart
+
+
+class MergeAutomaton:
+    """The table of transitions, which is walked and extended for many words side by side.
+
+    A state is stored as a linked list, its oldest thread first, so equal states get equal numbers.
+    """
+
+    def __init__(self, rules: MergeRules, max_transitions: int = MAX_TRANSITIONS):
+        self._rules, self._max_transitions = rules, max_transitions
+        self._forget()
+
+    def run(self, state: Threads, symbols: np.ndarray) -> tuple[Threads, np.ndarray]:
+        """The state after ``symbols``, and the number of tokens emitted at each of them."""
+        emitted = np.empty(len(symbols), np.int32)
+        for start in range(0, len(symbols), _PASS_SYMBOLS):
+            if max(len(self._transitions), len(self._states)) > self._max_transitions:
+                self._forget()
+            part = slice(start, start + _PASS_SYMBOLS)
+            state = self._content(self._run_lanes(self._number(state), symbols[part], emitted[part]))
+        return state, emitted
+
+    def _forget(self) -> None:
+        self._threads, self._states, self._transitions = Numbering(), Numbering(), Numbering()
+        self._targets, self._emissions = np.empty((2, 0), np.int32)
+
+    def _run_lanes(self, entry: int, symbols: np.ndarray, emitted: np.ndarray) -> int:
+        """Give each word a lane, and a long one several, which at first guess their entry state.
+
+        A lane is walked again if the one before it ends elsewhere. The automaton soon forgets how
+        it was entered, so that seldom happens twice.
+        """
+        words = np.append(0, np.flatnonzero(symbols[:-1] >= WORD_END) + 1)
+        lanes = -(-np.diff(words, append=len(symbols)) // _LANE_SYMBOLS)
+        starts = np.repeat(words, lanes) + ranges(np.zeros_like(lanes), lanes) * _LANE_SYMBOLS
+        ends = np.append(starts[1:], len(symbols))
+        entries = np.append(entry, np.full(len(starts) - 1, self._number(WORD_START)))
+        exits, walking = np.empty_like(entries), np.arange(len(starts))
+        while len(walking):
+            states, places = entries[walking], starts[walking]
+            while len(walking):
+                exits[walking], emitted[places] = self._step(states, symbols[places])
+                goes_on = places + 1 < ends[walking]
+                walking, places = walking[goes_on], places[goes_on] + 1
+                states = exits[walking]
+            walking = np.flatnonzero(entries[1:] != exits[:-1]) + 1
+            entries[walking] = exits[walking - 1]
+        return exits[-1]
+
+    def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        compiled = len(self._transitions)
+        taken = self._transitions.number(states * _SYMBOLS + symbols)
+        if len(self._transitions) > compiled:
+            keys, new = self._transitions.keys, slice(compiled, len(self._transitions))
+            if len(self._targets) < len(keys):
+                self._targets = np.resize(self._targets, len(keys))
+                self._emissions = np.resize(self._emissions, len(keys))
+            self._targets[new], self._emissions[new] = self._compile(*np.divmod(keys[new], _SYMBOLS))
+        return self._targets[taken], self._emissions[taken]
+
+    def _compile(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state that each symbol leads to from its state, and the tokens emitted on the way."""
+        rules, survivors = self._rules, []
+        last_token, total = np.full((2, len(states)), ABSENT)
+        certain, owners = np.full(len(states), np.iinfo(np.int32).max), np.arange(len(states))
+        while len(owners):
+            threads, rest = self._unlink(states)
+            nodes, before, owed = self._unpack(threads)
+            nodes = rules.children(nodes, symbols[owners])
+            tokens = rules.token_at[nodes]
+            whole = np.flatnonzero((tokens != ABSENT) & (last_token[owners] == ABSENT))
+            may_follow = rules.stay_apart(before[whole].clip(0), tokens[whole], until=rules.size)
+            fitting = whole[may_follow | (before[whole] == ABSENT)]
+            last_token[owners[fitting]], total[owners[fitting]] = tokens[fitting], owed[fitting] + 1
+            alive = np.flatnonzero((nodes != 0) & rules.is_inner[nodes])
+            survivors.append((owners[alive], nodes[alive], before[alive], owed[alive]))
+            np.minimum.at(certain, owners[alive], owed[alive])
+            owners, states = owners[rest != ABSENT], rest[rest != ABSENT]
+
+        certain = np.minimum(certain, total)
+        last_token[symbols >= WORD_END] = ABSENT
+        targets = self._link(self._pack(0, last_token, total - certain), ABSENT)
+        for owners, nodes, before, owed in reversed(survivors):
+            threads = self._pack(nodes, before, owed - certain[owners])
+            targets[owners] = self._link(threads, targets[owners])
+        return targets, certain
+
+    def _pack(self, nodes: np.ndarray | int, before: np.ndarray, owed: np.ndarray) -> np.ndarray:
+        return (owed * (self._rules.size + 1) + before + 1) * len(self._rules.token_at) + nodes
+
+    def _unpack(self, threads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rest, nodes = np.divmod(threads, len(self._rules.token_at))
+        owed, before = np.divmod(rest, self._rules.size + 1)
+        return nodes, before - 1, owed
+
+    def _link(self, threads: np.ndarray, rest: np.ndarray | int) -> np.ndarray:
+        return self._states.number(rest << 32 | self._threads.number(threads))
+
+    def _unlink(self, states: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        links = self._states.keys[states]
+        return self._threads.keys[links & 0xFFFFFFFF], links >> 32
+
+    def _number(self, threads: Threads) -> int:
+        state = ABSENT
+        for thread in reversed(threads):
+            (state,) = self._link(np.array([thread]), state)
+        return state
+
+    def _content(self, state: int) -> Threads:
+        threads = []
+        while state != ABSENT:
+            thread, state = self._unlink(state)
+            threads.append(int(thread))
+        return tuple(threads)
+
+
+def _numbered_merges(model: Mapping) -> list[tuple[int, int]]:
+    hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
+    numbers = {chr(byte): byte for byte in _PRINTABLE}
+    numbers |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+    numbers |= {text + model["end_of_word_suffix"]: n + WORD_END for text, n in numbers.items()}
+    if not numbers.keys() <= model["vocab"].keys():
+        raise ValueError("the vocabulary lacks tokens for single bytes")
+    merges = []
+    for merge in model["merges"]:
+        left, right = merge.split(" ") if isinstance(merge, str) else merge
+        if left not in numbers or right not in numbers or left + right in numbers:
+            raise ValueError("each merge must make a new token out of earlier ones")
+        merges.append((numbers[left], numbers[right]))
+        numbers[left + right] = len(numbers)
+    return merges

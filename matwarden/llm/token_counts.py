@@ -55,10 +55,10 @@ class StateMap(NamedTuple):
         """The map of this stretch followed by another."""
         if self.exit is None:
             return later._replace(head=self.head + later.head)
-        state, emitted = transducer.feed(State.parse(self.exit), later.head)
         if later.exit is None:
+            state, emitted = transducer.feed(State.parse(self.exit), later.head)
             return StateMap(self.head, self.tokens + emitted, state.dump())
-        emitted += transducer.finish(state)
+        emitted = transducer.finish(State.parse(self.exit), later.head)
         return StateMap(self.head, self.tokens + emitted + later.tokens, later.exit)
 
 
@@ -174,8 +174,7 @@ def _count_words(texts: list[bytes], transducer: CountingTransducer) -> np.ndarr
     """Each text's tokens. Every word leads from the start state back to it, so it is run once."""
     words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
     encoded = pc.dictionary_encode(words.flatten())
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    counts = np.fromiter(map(transducer.count, distinct), np.int64, len(distinct))
+    counts = transducer.count(encoded.dictionary.to_numpy(zero_copy_only=False))
     return np.diff(offsets_of(counts[encoded.indices.to_numpy()])[words.offsets.to_numpy()])
 
 

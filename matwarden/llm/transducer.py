@@ -1,65 +1,55 @@
-"""A word-end BPE tokenizer compiled into a deterministic transducer from text to token counts.
+"""A word-end BPE tokenizer as a cascade of two transducers, from raw bytes to token counts.
 
-It is the product of two automata: the split pattern, which finds the ends of words, and the
-`MergeAutomaton` within a word. Each transition reads a normalised character and is annotated with
-the number of tokens that it emits. The whole product would be huge and mostly unvisited, so a
-transition is compiled when it is first taken, as regular expression engines do.
-
-An input stage before it takes raw bytes, cut anywhere. It holds back only what the next bytes could
-still change: part of a character, a character that an accent may follow, or part of a special token.
+The first normalises the text and marks the ends of words, which takes only a short window. Its
+state is the input that it holds back because the next bytes could still change it: part of a
+character, of a contraction or of a special token, or a character that an accent may follow. The
+second is the `MergeAutomaton`. Input may therefore be cut at any byte.
 """
 
 import codecs
 import functools
 import json
 import re
+import sys
 import unicodedata
-from enum import IntEnum
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from matwarden.llm.merge_automaton import WORD_END, WORD_START, MergeAutomaton, Threads
+import numpy as np
+
+from matwarden.llm.batches import code_points, offsets_of
+from matwarden.llm.merge_automaton import (
+    MAX_TRANSITIONS,
+    WORD_END,
+    WORD_START,
+    MergeAutomaton,
+    MergeRules,
+    Threads,
+)
 from matwarden.llm.vocabulary import TokenizerFile
 
-# Beyond this many transitions, some 150 MB, the table is started afresh.
-MAX_TRANSITIONS = 400_000
-
-# The words of the split pattern that begin with an apostrophe, and their proper prefixes.
-_CONTRACTIONS = frozenset({"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"})
-_UNDECIDED = frozenset(word[:end] for word in _CONTRACTIONS for end in range(1, len(word)))
-_CODE_POINT_BITS = 21
-
-
-class _Kind(IntEnum):
-    SPACE = 0
-    LETTER = 1
-    DIGIT = 2
-    OTHER = 3
-
-
-class _Core(NamedTuple):
-    """The current word's ``kind``, and its ``last`` byte, which waits to learn if it is the end."""
-
-    undecided: str = ""
-    kind: int = _Kind.SPACE
-    last: int | None = None
-    threads: Threads = WORD_START
+# The kinds of character that the split pattern tells apart.
+_UNKNOWN, _SPACE, _LETTER, _DIGIT, _OTHER = range(5)
+_CONTRACTION = re.compile("'s|'t|'re|'ve|'m|'ll|'d")
+_LONGEST_CONTRACTION = 3
+_HANGUL_PARTS = range(0x1100, 0x1200)
 
 
 class State(NamedTuple):
-    """A state by its content, which means the same in every process. The default is the start."""
+    """The state of both transducers, which means the same in every process; by default the start."""
 
     held: bytes = b""
-    core: _Core = _Core()
+    threads: Threads = WORD_START
 
     def dump(self) -> str:
         """The state as text, for a DataFrame column."""
-        return json.dumps([self.held.hex(), *self.core])
+        return json.dumps([self.held.hex(), *self.threads])
 
     @classmethod
     def parse(cls, text: str) -> "State":
         """The inverse of `dump`."""
-        held, *word, threads = json.loads(text)
-        return cls(bytes.fromhex(held), _Core(*word, tuple(map(tuple, threads))))
+        held, *threads = json.loads(text)
+        return cls(bytes.fromhex(held), tuple(threads))
 
 
 class CountingTransducer:
@@ -67,111 +57,71 @@ class CountingTransducer:
 
     def __init__(self, file: TokenizerFile, max_transitions: int = MAX_TRANSITIONS):
         spec = json.loads(file.content)
-        self._merges = MergeAutomaton(spec["model"])
+        self._merges = MergeAutomaton(MergeRules(spec["model"]), max_transitions)
         # Unicode tables differ between versions, so the library's own are consulted.
         bare = {**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         library = TokenizerFile(json.dumps(bare)).load()
         self._normalize = library.normalizer.normalize_str
         self._split = library.pre_tokenizer.pre_tokenize_str
-        self._kind_of = functools.cache(self._probe_kind)
+        self._kinds = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        self._longest_special = max(map(len, specials), default=1)
-        self._max_transitions = max_transitions
-        self._table: dict[int, tuple[int, int]] = {}
-        self._forget()
+        self._lookahead = max(map(len, specials), default=1)
 
     def feed(self, state: State, data: bytes) -> tuple[State, int]:
         """The state after ``data``, a piece of valid UTF-8, and the number of tokens emitted."""
         data = state.held + data
         text, _ = codecs.utf_8_decode(data, "strict", False)
-        settled = text[: self._settled_length(text)]
-        number, tokens = self._run(self._number_of(state.core), settled)
-        return State(data[len(settled.encode()) :], self._cores[number]), tokens
-
-    def finish(self, state: State) -> int:
-        """The number of tokens emitted if the text ends in ``state``."""
-        return self._run(self._number_of(state.core), state.held.decode(errors="ignore") + " ")[1]
-
-    def count(self, text: str) -> int:
-        """The number of tokens in a whole text."""
-        return self._run(0, text + " ")[1]
-
-    def _run(self, number: int, text: str) -> tuple[int, int]:
-        first, *others = self._special.split(text)
-        text = " ".join([first, *others])
-        tokens, table = len(others), self._table
-        for character in text.lower() if text.isascii() else self._normalize(text):
-            key = number << _CODE_POINT_BITS | ord(character)
-            number, emitted = table.get(key) or self._compile(number, character)
-            tokens += emitted
-        return number, tokens
-
-    def _compile(self, number: int, character: str) -> tuple[int, int]:
-        core = self._cores[number]
-        if len(self._table) >= self._max_transitions:
-            self._forget()
-            number = self._number_of(core)
-        target, emitted = self._step(core, character)
-        transition = self._number_of(target), emitted
-        self._table[number << _CODE_POINT_BITS | ord(character)] = transition
-        return transition
-
-    def _forget(self) -> None:
-        self._table.clear()
-        self._cores, self._numbers = [_Core()], {_Core(): 0}
-
-    def _number_of(self, core: _Core) -> int:
-        number = self._numbers.setdefault(core, len(self._cores))
-        if number == len(self._cores):
-            self._cores.append(core)
-        return number
-
-    def _step(self, core: _Core, character: str) -> tuple[_Core, int]:
-        """The split pattern's transition, with the tokens of the bytes that it passes on."""
-        if not core.undecided and (character != "'" or core.kind == _Kind.OTHER):
-            return self._append(core, character, self._kind_of(character))
-        candidate = core.undecided + character
-        if candidate in _UNDECIDED:
-            return _Core(undecided=candidate), self._end_word(core)
-        if candidate in _CONTRACTIONS:
-            core, tokens = self._append(_Core(), candidate, _Kind.OTHER)
-            return _Core(), tokens + self._end_word(core)
-        core, tokens = self._append(_Core(), "'", _Kind.OTHER)
-        for replayed in candidate[1:]:
-            core, emitted = self._step(core, replayed)
-            tokens += emitted
-        return core, tokens
-
-    def _append(self, core: _Core, text: str, kind: _Kind) -> tuple[_Core, int]:
-        """Add to the current word if it is of the same kind, but begin a word for every digit."""
-        last, threads, tokens = core.last, core.threads, 0
-        if kind != core.kind or kind == _Kind.DIGIT:
-            last, threads, tokens = None, WORD_START, self._end_word(core)
-        for byte in b"" if kind == _Kind.SPACE else text.encode():
-            if last is not None:
-                threads, emitted = self._merges.step(threads, last)
-                tokens += emitted
-            last = byte
-        return _Core("", kind, last, threads), tokens
-
-    def _end_word(self, core: _Core) -> int:
-        return 0 if core.last is None else self._merges.step(core.threads, core.last + WORD_END)[1]
-
-    def _probe_kind(self, character: str) -> _Kind:
+        if not (settled := text[: self._settled_length(text)]):
+            return State(data, state.threads), 0
+        symbols, bounds = self._symbols([text, settled])
+        threads, emitted = self._merges.run(state.threads, symbols[: bounds[2] - bounds[1]])
+        return State(data[len(settled.encode()) :], threads), int(emitted.sum())
+
+    def finish(self, state: State, data: bytes = b"") -> int:
+        """The number of tokens emitted from ``state`` on, if the text ends after ``data``."""
+        symbols, _ = self._symbols([(state.held + data).decode()])
+        return int(self._merges.run(state.threads, symbols)[1].sum())
+
+    def count(self, texts: Iterable[str]) -> np.ndarray:
+        """The number of tokens in each of many whole texts."""
+        symbols, bounds = self._symbols(texts)
+        return np.diff(offsets_of(self._merges.run(WORD_START, symbols)[1])[bounds])
+
+    def _symbols(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the texts' words with their ends marked, and the bounds of each text's."""
+        # A special token counts as one and stands apart from its neighbours, just as a digit does.
+        texts = (self._special.sub(" 0 ", text) for text in texts)
+        texts = [(text.lower() if text.isascii() else self._normalize(text)) + " " for text in texts]
+        joined, (characters, lengths) = "".join(texts), code_points(texts)
+        kinds = self._kinds_of(characters)
+        ends_word = (kinds != np.roll(kinds, -1)) | (kinds == _DIGIT)
+        for start, end in (match.span() for match in _CONTRACTION.finditer(joined)):
+            if kinds[start - 1] != _OTHER:
+                ends_word[start], ends_word[end - 1] = False, True
+
+        symbols = np.frombuffer(joined.encode(), np.uint8).astype(np.int16)
+        starts = np.append(np.flatnonzero(symbols & 0xC0 != 0x80), len(symbols))
+        symbols[starts[1:][ends_word] - 1] += WORD_END
+        kept = np.flatnonzero(np.repeat(kinds != _SPACE, np.diff(starts)))
+        return symbols[kept], np.searchsorted(kept, starts[offsets_of(lengths)])
+
+    def _kinds_of(self, characters: np.ndarray) -> np.ndarray:
         """Twice in a row, white space makes no word, a digit two, and anything else one."""
-        words = len(self._split(character * 2))
-        if words != 1:
-            return _Kind.DIGIT if words else _Kind.SPACE
-        return _Kind.LETTER if len(self._split("a" + character)) == 1 else _Kind.OTHER
+        for code in np.unique(characters[self._kinds[characters] == _UNKNOWN]).tolist():
+            single = _LETTER if len(self._split("a" + chr(code))) == 1 else _OTHER
+            self._kinds[code] = (_SPACE, single, _DIGIT)[len(self._split(chr(code) * 2))]
+        return self._kinds[characters]
 
     def _settled_length(self, text: str) -> int:
-        """How much of the text is normalised and split the same way, whatever follows."""
-        end = max(0, len(text) - self._longest_special)
-        specials = [match.span() for match in self._special.finditer(text)]
-        while end and not _begins_afresh(text[end]):
-            end -= 1
-        return next((start for start, stop in specials if start < end < stop), end)
+        """How much of the text can be passed on, whatever follows, without affecting the rest."""
+        specials = [range(m.start() + 1, m.end()) for m in self._special.finditer(text)]
+        inside_special = {place for span in specials for place in span}
+        for end in range(len(text) - self._lookahead, 0, -1):
+            is_near_apostrophe = "'" in text[max(0, end - _LONGEST_CONTRACTION) : end + 1]
+            if _begins_afresh(text[end]) and not is_near_apostrophe and end not in inside_special:
+                return end
+        return 0
 
 
 @functools.lru_cache(maxsize=1)
@@ -182,5 +132,5 @@ def compile_transducer(file: TokenizerFile) -> CountingTransducer:
 
 def _begins_afresh(character: str) -> bool:
     """Whether composition can't join the character to, or move it past, the one before."""
-    is_hangul_part = "ᄀ" <= character <= "ᇿ"
-    return not (is_hangul_part or unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn"))
+    is_mark = unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn")
+    return not is_mark and ord(character) not in _HANGUL_PARTS
