@@ -48,15 +48,19 @@ def count_links(
 ) -> DataFrame:
     """Each linked ``id`` with its ``component``, and as ``links`` the copies of its partners.
 
-    Counting takes time in proportion to the square of the largest group of near copies, spread
-    evenly over tiles. `find_components` avoids that.
+    Here every single link matters, so texts are grouped by the anchor of their anchor. A cluster
+    then mostly forms one group, in which even two members that share no bucket meet. Counting takes
+    time in proportion to the square of the largest cluster, spread evenly over tiles.
+    `find_components` avoids that.
 
     Args:
         members: the buckets.
         texts: a stored table of the distinct ``id``, ``key``, ``anchor``, ``text`` and ``copies``
             of all texts that have an anchor.
     """
-    grouped = texts.withColumns({"group": F.col("anchor"), "is_settled": F.lit(False)})
+    groups = texts.selectExpr("key AS anchor", "anchor AS group").distinct()
+    grouped = materialize_pass(join_on(texts, groups, ["anchor"]))
+    grouped = grouped.withColumn("is_settled", F.lit(False))
     return linked_components(_compare_groups(members, grouped, shingler, threshold, block_rows))
 
 
