@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matwarden.sources.tables import MATRIX_KEYS, SCHEMAS
 from matwarden.sql_specs import sql_spec, sql_spec_files
 from tests import brute_force
 from tests.made_up_data import table_of
@@ -26,11 +25,9 @@ DUCKDB_TYPES = {
 def connect(folder):
     """An in-process DuckDB with a view for each input table in ``folder``."""
     connection = duckdb.connect()
-    for name in [*SCHEMAS, *MATRIX_KEYS]:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
