@@ -1,14 +1,16 @@
-"""Searching sets of words by Jaccard similarity, without comparing all pairs.
+"""Searching sets of words by Jaccard similarity, with a bounded number of comparisons per item.
 
 Items have a unique ``id`` and ``words``, a sorted, non-empty list without repeats. Catalogue texts
-are short and drawn from a small vocabulary, so any one word is shared by a fixed share of all
-items, and joining on words would be quadratic. Short items are therefore filed under hashes of
-their subsets. Of all items that contain a given subset, the one with the fewest words is the best
-partner that this subset can offer, so each subset is reduced to that item before it is looked up.
-Items too long for their subsets to be listed go through `_search_by_rare_words`.
+are drawn from a small vocabulary, so any one word is shared by a fixed share of all items, and
+joining on words would be quadratic. Items are therefore filed under MinHash samples: their first
+few words in each of many pseudo-random orders. Two items have the same first k words with a chance
+of about their similarity to the power of k, whatever their length.
+
+Of all items filed under a subset, the one with the fewest words is the best partner that this
+subset can promise. Each subset is reduced to that item before it is looked up, so even the most
+crowded one costs each of its members a single exact comparison.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,21 +18,27 @@ from pyspark.sql import DataFrame
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.sources.scratch import materialize
 
-# The most words for which all subsets, or all subsets short of up to two words, are listed.
-ALL_SUBSETS_UP_TO = 10
-LARGE_SUBSETS_UP_TO = 16
+_ORDERS = 48
+_SUBSET_SIZES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32)
+# Subsets needn't be smaller than those that a pair at the threshold shares in this part of orders.
+_AMPLE_CHANCE = 0.3
 
-# Aggregations know a candidate by a hash of its id, which shares one integer with its rank and so
+# A subset is known by the XOR of its words' hashes, with its size in the bits above.
+_HASH_BITS = 48
+_HASH_MASK = f"{(1 << _HASH_BITS) - 1}L"
+# Aggregations know a candidate by a hash of its id, which shares one integer with its size and so
 # spares them a sort. Equal tags only bring an additional pair to be scored.
 _TAG_BITS = 40
 _TAG = f"shiftrightunsigned(xxhash64(id), {64 - _TAG_BITS}) AS tag"
 _SMALLEST = f"min(shiftleft(bigint(size), {_TAG_BITS}) | tag)"
 _BEST_TAG = f"(best & {(1 << _TAG_BITS) - 1}L)"
-_OFFER = f"(shared / (size + shiftright(best, {_TAG_BITS}) - shared))"
 
 
 def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
-    """One ``match`` and its ``similarity`` for each ``id`` with any at ``threshold`` or above."""
+    """One ``match`` and its ``similarity`` for each ``id`` with any at ``threshold`` or above.
+
+    Items with equal words are always found, and the others all but certainly.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(items)
@@ -40,120 +48,96 @@ def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
         items, sets.where("id <> last_id").withColumnRenamed("id", "first_id"), ["words"]
     ).selectExpr("id", "if(id = first_id, last_id, first_id) AS match", "1D AS similarity")
 
-    short = max(n for n in range(1, LARGE_SUBSETS_UP_TO + 1) if (n - 3) / n < threshold)
-    pairs = _pairs_by_large_subsets(sets.where(f"size <= {short}"), threshold)
-    longer = sets.where(f"size >= {math.floor(threshold * (short + 1))}").selectExpr(
-        "*", f"size > {short} AS is_long", f"{threshold}D AS at_least"
-    )
-    found = union_rows(
-        _score(pairs, sets, sets, []),
-        _search_by_rare_words(longer.where("id = last_id"), longer, [], "similarity >= at_least"),
+    ample = max((size for size in _SUBSET_SIZES if threshold**size >= _AMPLE_CHANCE), default=1)
+    hashed = sets.selectExpr("tag", "size", "transform(words, word -> xxhash64(word)) AS hashes")
+    sample = _sampled_subsets(smallest=f"least({ample}, floor({0.75 * threshold}D * size))")
+    subsets = materialize(hashed.selectExpr("tag", "size", f"explode({sample}) AS subset"))
+    shelves = aggregate(subsets, ["subset"], best=_SMALLEST, members="count(*)")
+    offers = (
+        subsets.join(materialize(shelves.where("members > 1")), "subset")
+        .where(f"tag <> {_BEST_TAG} AND shiftright(best, {_TAG_BITS}) / size >= {threshold}D")
+        .selectExpr("tag AS own_tag", f"{_BEST_TAG} AS tag")
     )
-    return _best(union_rows(twins, found.where(f"similarity >= {threshold}D")))
+    pairs = join_on(offers, sets.selectExpr("tag AS own_tag", "id"), ["own_tag"])
+    found = _score(pairs, sets, sets, []).where(f"similarity >= {threshold}D")
+    both_ways = found.selectExpr("stack(2, id, match, match, id) AS (id, match)", "similarity")
+    return _best(union_rows(twins, both_ways))
 
 
 def most_similar(
-    queries: DataFrame, candidates: DataFrame, within: str, quality: float = 1.0
+    queries: DataFrame, candidates: DataFrame, within: str, quality: float = 0.0
 ) -> DataFrame:
     """For each query ``id`` a ``match`` that has the same ``within`` value and shares a word.
 
-    Its ``similarity`` is always at least ``quality`` times that of the best such candidate.
+    Every query that has such a candidate gets one, and nearly always one close to the best. If that
+    must be certain, `_search_by_rare_words` proves that the ``similarity`` is at least ``quality``
+    times the best, but may have to read all candidates for queries whose best is poor.
     """
-    if not 0 < quality <= 1:
-        raise ValueError("quality must be above 0 and at most 1")
+    if not 0 <= quality <= 1:
+        raise ValueError("quality must be from 0 to 1")
     items = union_rows(
         queries.selectExpr("id", within, "words", "true AS is_query"),
         candidates.selectExpr("id", within, "words", "false AS is_query"),
     )
     items = materialize(items.selectExpr("*", "size(words) AS size", _TAG))
-    items = items.selectExpr("*", f"size > {ALL_SUBSETS_UP_TO} AS is_long")
     queries, candidates = items.where("is_query"), items.where("NOT is_query")
-    pairs = _pairs_by_all_subsets(items.where("NOT is_long"), within)
-    among_short = materialize(_best(_score(pairs, queries, candidates, [within])))
-    ambitious = queries.join(among_short, "id", "left").selectExpr(
-        *queries.columns, f"coalesce(similarity, 0) / {quality}D AS at_least"
-    )
-    with_long = _search_by_rare_words(
-        ambitious, candidates, [within], f"similarity >= {quality}D * bound"
-    )
-    return _best(union_rows(among_short, with_long))
-
-
-def _pairs_by_large_subsets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs, in both directions, that include a match for each set that has one among ``sets``."""
-    # A subset lacks the words at i and j, where position 0 stands for "none".
-    last_i = f"if((size - 1) / size >= {threshold}D, size, 0)"
-    last_j = f"if((size - 2) / size >= {threshold}D, greatest(i - 1, 0), 0)"
-    hashes = "array_prepend(transform(words, word -> xxhash64(word)), 0L)"
-    subsets = (
-        sets.selectExpr("*", f"{hashes} AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (total, hash) -> total ^ hash) AS total")
-        .selectExpr("*", f"explode(sequence(0, {last_i})) AS i")
-        .selectExpr("*", f"explode(sequence(0, {last_j})) AS j")
-        .selectExpr(
-            "tag",
-            "size",
-            "size - int(i > 0) - int(j > 0) AS shared",
-            "total ^ hashes[i] ^ hashes[j] AS subset",
-        )
-    )
-    shelves = aggregate(subsets, ["subset"], best=_SMALLEST, members="count(*)")
-    pairs = (
-        subsets.join(materialize(shelves.where("members > 1")), "subset")
-        .where(f"tag <> {_BEST_TAG} AND {_OFFER} >= {threshold}D")
-        .selectExpr(f"stack(2, tag, {_BEST_TAG}, {_BEST_TAG}, tag) AS (own_tag, tag)")
+    found = _best(_score(_pairs_across(items, within), queries, candidates, [within]))
+    if not quality:
+        return found
+    found = materialize(found)
+    ambitious = queries.join(found, "id").selectExpr(
+        *queries.columns, f"similarity / {quality}D AS at_least"
     )
-    return join_on(pairs, sets.selectExpr("tag AS own_tag", "id"), ["own_tag"])
+    return _best(union_rows(found, _search_by_rare_words(ambitious, candidates, [within], quality)))
+
+
+def _sampled_subsets(smallest: str) -> str:
+    """SQL for the distinct subsets of the list ``hashes``, from the size ``smallest`` up."""
+    ranked = f"shiftleft(xxhash64(hash, seed), {_HASH_BITS}) | (hash & {_HASH_MASK})"
+    shuffled = f"sort_array(transform(hashes, hash -> {ranked}))"
+    orders = f"transform(sequence(1, {_ORDERS}), seed -> {shuffled})"
+    sizes = f"filter(array{_SUBSET_SIZES}, n -> n >= {smallest} AND n <= size(hashes))"
+    leading = f"aggregate(slice(ordered, 1, n), 0L, (total, hash) -> total ^ hash) & {_HASH_MASK}"
+    subsets = f"transform({sizes}, n -> shiftleft(bigint(n), {_HASH_BITS}) | ({leading}))"
+    return f"array_distinct(flatten(transform({orders}, ordered -> {subsets})))"
 
 
-def _pairs_by_all_subsets(items: DataFrame, within: str) -> DataFrame:
-    """Each query with its most similar candidate."""
+def _pairs_across(items: DataFrame, within: str) -> DataFrame:
+    """Each query's ``id`` with the ``tag`` that each of its words and subsets offers."""
     item = ["id", "tag", "size", "is_query"]
     postings = items.selectExpr("*", "explode(words) AS word").selectExpr(
         *item, f"xxhash64({within}, word) AS hash"
     )
-    # Every word that only one side uses, such as a type code, would double the subsets in vain.
+    # A word that only one side uses, such as a type code, would spoil every sample that has it.
     words = aggregate(postings, ["hash"], is_common="min(is_query) <> max(is_query)")
     common = postings.join(materialize(words.where("is_common")), "hash", "left_semi")
-    picked = " ^ ".join(
-        f"if(bit_get(mask, {bit}) = 1, get(hashes, {bit}), 0L)" for bit in range(ALL_SUBSETS_UP_TO)
-    )
-    subsets = (
-        aggregate(common, item, hashes="collect_list(hash)")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(hashes)) - 1)) AS mask")
-        .selectExpr(*item, "bit_count(mask) AS shared", f"{picked} AS subset")
-    )
+    hashed = materialize(aggregate(common, item, hashes="collect_list(hash)"))
+    subsets = hashed.selectExpr(*item, f"explode(hashes || {_sampled_subsets('2')}) AS subset")
     shelves = materialize(aggregate(subsets.where("NOT is_query"), ["subset"], best=_SMALLEST))
     # The planner sizes the subsets like the items they come from, and might broadcast them.
     offers = subsets.where("is_query").join(shelves.hint("merge"), "subset")
-    rank = f"bigint({_OFFER} * {1 << (62 - _TAG_BITS)})"
-    chosen = aggregate(offers, ["id"], best=f"max(shiftleft({rank}, {_TAG_BITS}) | {_BEST_TAG})")
-    return chosen.selectExpr("id", f"{_BEST_TAG} AS tag")
+    return offers.selectExpr("id", f"{_BEST_TAG} AS tag")
 
 
 def _search_by_rare_words(
-    queries: DataFrame, candidates: DataFrame, within: Sequence[str], is_enough: str
+    queries: DataFrame, candidates: DataFrame, within: Sequence[str], quality: float
 ) -> DataFrame:
-    """Scored pairs in which one side ``is_long``, and that can reach the query's ``at_least``.
+    """Scored pairs that can reach the query's ``at_least``.
 
     Candidates are grouped into lists by word and size. A candidate whose rarest word in common
     with the query is the query's k-th most frequent shares at most k words, which gives each list
     a ``bound`` on the similarity that it alone can offer. One candidate from each promising list is
-    tried first. A list is then read in full unless the best ``similarity`` so far ``is_enough``, so
+    tried first. A list is then read in full unless the best so far is ``quality`` of its bound, so
     a crowd of near copies is settled by the first try and never compared pair by pair.
     """
     word_list = [*within, "word", "match_size"]
-    postings = candidates.selectExpr(
-        *within, "explode(words) AS word", "size AS match_size", "tag", "is_long AS has_long"
-    )
-    lists = aggregate(
-        postings, [*word_list, "has_long"], length="count(*)", first="min(tag)", last="max(tag)"
-    )
+    postings = candidates.selectExpr(*within, "explode(words) AS word", "size AS match_size", "tag")
+    lists = aggregate(postings, word_list, length="count(*)", first="min(tag)", last="max(tag)")
     asked = queries.selectExpr("* EXCEPT (words)", "explode(words) AS word")
     rank = "row_number() OVER (PARTITION BY id, match_size ORDER BY length DESC, word)"
     promising = materialize(
         join_on(asked, lists, [*within, "word"])
-        .where("(is_long OR has_long) AND (first <> tag OR last <> tag)")
+        .where("first <> tag OR last <> tag")
         .where("least(size, match_size) / greatest(size, match_size) >= at_least")
         .selectExpr("*", f"least({rank}, match_size) AS shared")
         .selectExpr("*", "shared / (size + match_size - shared) AS bound")
@@ -161,8 +145,8 @@ def _search_by_rare_words(
     )
     first_tries = promising.selectExpr("id", "if(first = tag, last, first) AS tag")
     so_far = materialize(_best(_score(first_tries, queries, candidates, within)))
-    unsettled = promising.join(so_far, "id").where(f"NOT ({is_enough})").select("id", *word_list)
-    others = materialize(unsettled).join(postings, word_list)
+    unsettled = promising.join(so_far, "id").where(f"similarity < {quality}D * bound")
+    others = materialize(unsettled.select("id", *word_list)).join(postings, word_list)
     return union_rows(so_far, _score(others, queries, candidates, within))
 
 

@@ -1,16 +1,10 @@
 """Models that propose a missing product line or price from a material's description.
 
-Materials whose number ends in 0 or 5 are held out, so every run also shows how good it is.
+Materials whose number ends in 0 or 5 are held out, so every run also shows how good it is. Both
+models learn from all other labelled rows and from all their words.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizer,
-    CountVectorizerModel,
-    IndexToString,
-    StringIndexerModel,
-)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +12,15 @@ from pyspark.sql import functions as F
 from matwarden.functions.conditions import first_match
 from matwarden.functions.numbers import is_real_price
 from matwarden.functions.text import word_set
-from matwarden.operators.keyed import top_values
+from matwarden.operators.naive_bayes import classify_terms
 from matwarden.plans.inputs import read_first_prices, read_majority_lines
 from matwarden.sources.scratch import materialize
 from matwarden.sources.tables import Source
 
-# Every task gets a copy of the model, so its size is fixed whatever the size of the data.
-_MAX_TERMS = 1 << 16
-_MAX_LINES = 1 << 12
-_MAX_WEIGHTS = 1 << 22
-_MIN_TERM_COUNT = 5
-# Up to this many terms, a single pass of the normal equations beats iterating.
-_DIRECT_SOLVER_TERMS = 1024
+# Terms are hashed onto this many weights, so the model has one size whatever the vocabulary.
+_HASHED_FEATURES = 1 << 18
+# A term's weight is pulled towards 0 as much as by this many rows on which it had no effect.
+_PRIOR_ROWS = 3.0
 
 
 def predict_product_line(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,22 +37,9 @@ def predict_product_line(spark: SparkSession, source: Source) -> DataFrame:
             word_set(F.col("description")).alias("terms"),
         )
     )
-    train = materials.where("split = 'train'")
-    lines = [line for _, line, _ in sorted(top_values(train, "known_line", _MAX_LINES).collect())]
-    if not lines:
-        return materials.selectExpr(
-            "* EXCEPT (terms)", "string(NULL) AS predicted_line", "double(NULL) AS confidence"
-        )
-    vectorizer = _fit_vectorizer(train, min(_MAX_TERMS, _MAX_WEIGHTS // len(lines)))
-    indexer = StringIndexerModel.from_labels(lines, "known_line", "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(indexer.transform(train)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_line", labels=lines)
-    return namer.transform(model.transform(vectorizer.transform(materials))).select(
-        "material",
-        "split",
-        "known_line",
-        "predicted_line",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    train = materials.where("split = 'train'").selectExpr("terms", "known_line AS label")
+    return classify_terms(materials, train).selectExpr(
+        "material", "split", "known_line", "label AS predicted_line", "confidence"
     )
 
 
@@ -87,9 +65,14 @@ def estimate_missing_prices(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     train = materials.where("split = 'train'").selectExpr("terms", "ln(known_amount) AS label")
-    if train.isEmpty():
+    if not (examples := train.count()):
         return materials.selectExpr("* EXCEPT (terms)", "double(NULL) AS predicted_amount")
-    return _predict_logarithm(train, materials).selectExpr(
+    hasher = HashingTF(numFeatures=_HASHED_FEATURES, inputCol="terms", outputCol="features")
+    regression = LinearRegression(
+        regParam=_PRIOR_ROWS / examples, standardization=False, solver="l-bfgs", tol=1e-3
+    )
+    model = regression.fit(hasher.transform(train))
+    return model.transform(hasher.transform(materials)).selectExpr(
         "material",
         "currency",
         "split",
@@ -98,20 +81,6 @@ def estimate_missing_prices(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _predict_logarithm(train: DataFrame, materials: DataFrame) -> DataFrame:
-    vectorizer = _fit_vectorizer(train, _MAX_TERMS)
-    solver = "normal" if len(vectorizer.vocabulary) <= _DIRECT_SOLVER_TERMS else "l-bfgs"
-    regression = LinearRegression(regParam=1e-4, standardization=False, solver=solver, tol=1e-4)
-    return regression.fit(vectorizer.transform(train)).transform(vectorizer.transform(materials))
-
-
-def _fit_vectorizer(train: DataFrame, size: int) -> CountVectorizerModel:
-    """Features for the ``size`` most frequent ``terms``; at least one, as the learners demand."""
-    columns = {"inputCol": "terms", "outputCol": "features"}
-    fitted = CountVectorizer(minDF=_MIN_TERM_COUNT, vocabSize=size, **columns).fit(train)
-    return fitted if fitted.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
-
-
 def _split(label: str) -> Column:
     rules = {"unlabelled": f"{label} IS NULL", "test": "right(material, 1) IN ('0', '5')"}
     return first_match(rules, otherwise="train").alias("split")

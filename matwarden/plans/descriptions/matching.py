@@ -17,16 +17,17 @@ def duplicate_material_candidates(
 ) -> DataFrame:
     """Find materials that were probably created twice, each with one of its look-alikes.
 
-    Every material that has a look-alike at ``threshold`` or above is reported.
+    A look-alike has a similarity of ``threshold`` or more, computed exactly.
     """
     matches = near_duplicates(_items(read_first_prices(spark, source, "description")), threshold)
     return matches.toDF("material", "match_material", "similarity")
 
 
-def suggest_replacements(spark: SparkSession, source: Source, quality: float = 0.75) -> DataFrame:
+def suggest_replacements(spark: SparkSession, source: Source, quality: float = 0.0) -> DataFrame:
     """Suggest a similar material on sale in the same line for each blocked one without a way out.
 
-    A suggestion is at least ``quality`` times as similar as the best possible one.
+    A suggestion is nearly always the best possible one, or close to it. A ``quality`` above 0
+    guarantees that share of the best similarity, which is slow where long texts match poorly.
     """
     rules = read_complete_rules(spark, source)
     lines = read_majority_lines(spark, source)

@@ -8,6 +8,7 @@ from statistics import median
 
 import pytest
 
+from matwarden.operators import similarity as similarity_module
 from matwarden.operators.similarity import most_similar, near_duplicates
 from matwarden.plans.descriptions.learning import estimate_missing_prices, predict_product_line
 from matwarden.plans.descriptions.matching import (
@@ -94,7 +95,8 @@ def test_duplicate_materials(spark, folders, data):
 
 
 @pytest.mark.parametrize("data", ["awkward", "medium"])
-def test_suggested_replacements(spark, folders, data):
+@pytest.mark.parametrize("quality", [0.75, 0.0], ids=["guaranteed", "sampled"])
+def test_suggested_replacements(spark, folders, data, quality):
     folder = folders[data]
     words, lines = material_words(folder), majority_lines(folder)
     on_sale = defaultdict(set)
@@ -103,16 +105,52 @@ def test_suggested_replacements(spark, folders, data):
             on_sale[lines[row["material"]]].add(row["material"])
     on_sale[None] = set()
 
-    rows = rows_of(suggest_replacements(spark, folder))
+    rows, close_to_best = rows_of(suggest_replacements(spark, folder, quality)), []
     blocked = [row["material"] for row in spec_rows(folder, "blocked_without_replacement")]
     assert_same_rows([row[:2] for row in rows], [(key, lines[key]) for key in blocked])
     for material, line, suggestion, similarity in rows:
         own = words.get(material, set())
         scores = {other: jaccard(own, words[other]) for other in on_sale[line]}
         if best := max(scores.values(), default=0):
-            assert scores[suggestion] == similarity >= 0.75 * best
+            assert scores[suggestion] == similarity >= quality * best
+            close_to_best.append(similarity >= 0.75 * best)
         else:
             assert suggestion is None and similarity is None
+    assert sum(close_to_best) >= 0.97 * len(close_to_best)
+
+
+def unrelated_texts(count, seed):
+    rng = random.Random(seed)
+    return {f"i{seed}{n}": {f"w{w}" for w in rng.sample(range(300), 20)} for n in range(count)}
+
+
+def test_weak_best_matches_are_found_with_linear_work(spark):
+    queries, candidates = unrelated_texts(300, seed=1), unrelated_texts(3000, seed=2)
+    rows = rows_of(most_similar(items(spark, queries), items(spark, candidates), "line"))
+    good = [
+        found >= 0.75 * max(jaccard(queries[key], candidates[c]) for c in rivals)
+        for key, _, found in rows
+        for rivals in [[c for c in candidates if line_of(c) == line_of(key)]]
+    ]
+    assert len(good) == 300 and sum(good) >= 270
+
+    def scored_pairs(count):
+        both = items(spark, unrelated_texts(count, seed=3)).selectExpr(
+            "*", "hash(id) > 0 AS is_query", "20 AS size", similarity_module._TAG
+        )
+        return similarity_module._pairs_across(both, "line").distinct().count()
+
+    assert scored_pairs(8000) < 2.5 * scored_pairs(4000)
+
+
+@pytest.mark.parametrize("lines", [3000, 5000])
+def test_thousands_of_product_lines_are_all_learnt(spark, lines):
+    names = [(f"M{line}-{copy}", line) for line in range(lines) for copy in range(3)]
+    prices = [(row, name, f"valve kind{line} part{row}") for row, (name, line) in enumerate(names)]
+    listings = [(name, "p1", f"L{line}") for name, line in names]
+    result = predict_product_line(spark, source_of(spark, prices=prices, statuses=listings))
+    held_out = rows_of(result.where("split = 'test'"), "known_line", "predicted_line")
+    assert len(held_out) == lines and all(known == predicted for known, predicted in held_out)
 
 
 def split_of(material, label):
