@@ -1,19 +1,28 @@
 """Reachability in a directed graph, given as distinct rows of ``source`` and ``target``.
 
 Most nodes of a replacement graph have one successor. `Forest` skips along those in logarithmic
-time, so that step-by-step search is needed only between forks: nodes with several successors.
-The edges are scanned repeatedly and should be a stored table.
+time, so that a search is needed only between forks: nodes with several successors. Those fall into
+families, found in logarithmic time too. A family of up to ``task_links`` edges is searched inside
+one task, however long its paths are; only a larger one takes a Spark pass per fork on a path. The
+edges are scanned repeatedly and should be a stored table.
 """
 
+import functools
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matwarden.operators import searches
 from matwarden.operators.chains import Forest
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.sources.scratch import materialize, materialize_pass
 
+TASK_LINKS = 200_000
+
+_ORIGINS_PER_TASK = 2048
+_FRONTIERS_BEFORE_MERGING = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``component`` label that it shares with all nodes linked to it.
@@ -48,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def cyclic_components(edges: DataFrame) -> DataFrame:
+def cyclic_components(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Each ``node`` on a cycle; nodes that reach each other share their ``component`` label."""
     forest = Forest(_sole_successors(edges))
     branches = materialize(_branches(edges, forest))
@@ -57,8 +66,8 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
         on_cycle = branches.where("source = root").selectExpr("target", "root AS component")
     else:
         # Without their dead ends, most forks have one successor again and can be skipped in turn.
-        solve = cyclic_components if 2 * core_size <= edges.count() else _colour_components
-        forks = materialize(solve(core))
+        solve = cyclic_components if 2 * core_size <= edges.count() else _tangled_components
+        forks = materialize(solve(core, task_links))
         labelled = _label_ends(branches, forks, "component", ("source", "root"), "left")
         on_cycle = labelled.where("source = root OR source_component = root_component").selectExpr(
             "target", "coalesce(root_component, root) AS component"
@@ -67,7 +76,7 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     return forest.gather(entries, component="min(component)")
 
 
-def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
+def nearest_goals(edges: DataFrame, goals: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For each ``source`` the nearest ``goal`` other than itself, and the ``hops`` to it.
 
     ``goals`` has the column ``node``. Ties go to the lowest goal; sources without one are left out.
@@ -82,12 +91,10 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     )
     onward = links.where("root_kind IS NULL")
     from_fork = "source_kind IS NULL"
-    # Two goals are kept per fork, as one of them may be the source that is asking.
-    beyond = _flood(
+    beyond = _two_nearest(
         direct.where(from_fork).drop("source_kind"),
         onward.where(from_fork).selectExpr("root AS node", "source AS to", "length"),
-        keep=2,
-        rank=["hops", "origin"],
+        task_links,
     )
     indirect = join_on(onward, beyond.withColumnRenamed("node", "root"), ["root"]).selectExpr(
         "source AS node", "origin", "length + hops AS hops"
@@ -97,9 +104,76 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     return nearest.selectExpr("node AS source", "best.origin AS goal", "best.hops")
 
 
-def upstream_sizes(edges: DataFrame) -> DataFrame:
+def upstream_sizes(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For each ``node``, how many others reach it (``upstream``) and from how far (``max_hops``).
 
+    Families that are small or dense with forks are counted inside tasks, a share of the origins in
+    each. Long thin ones, and those too large for a task, go through `_upstream_by_trees`.
+    """
+    is_dense = "(links <= 1000 OR 50 * forks >= links)"
+    members = _families(edges).where(f"links <= {task_links} AND {is_dense}")
+    shares = members.selectExpr("node", "family", f"ceil(links / {_ORIGINS_PER_TASK}) AS shares")
+    inside, outside = _split_by_family(edges, "source", shares)
+    dealt = inside.selectExpr("*", "explode(sequence(0, shares - 1)) AS share").selectExpr(
+        "(family, share) AS family", "source", "target", "pmod(xxhash64(source), shares) = share"
+    )
+    columns = f"node {edges.dtypes[0][1]}, upstream long, max_hops long"
+    counts = searches.search_families(dealt, searches.count_arrivals, columns)
+    totals = aggregate(counts, ["node"], upstream="sum(upstream)", max_hops="max(max_hops)")
+    outside = materialize_pass(outside)
+    return totals if outside.isEmpty() else totals.union(_upstream_by_trees(outside))
+
+
+def _families(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``family``, and that family's numbers of ``links`` and ``forks``."""
+    members = materialize_pass(connected_components(edges).toDF("node", "family"))
+    degrees = aggregate(edges.selectExpr("source AS node"), ["node"], successors="count(*)")
+    measures = {"links": "sum(successors)", "forks": "count_if(successors > 1)"}
+    sizes = aggregate(members.join(degrees, "node"), ["family"], **measures)
+    return materialize_pass(join_on(members, sizes, ["family"]))
+
+
+def _split_by_family(rows: DataFrame, node: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``node`` is among ``members``, with the columns of those; and the others."""
+    marked = join_on(rows, members.withColumnRenamed("node", node), [node], "left")
+    return marked.where("family IS NOT NULL"), marked.where("family IS NULL").select(rows.columns)
+
+
+def _two_nearest(labels: DataFrame, links: DataFrame, task_links: int) -> DataFrame:
+    """As `_flood`, the two nearest origins, since one of them may be the source that is asking."""
+    edges = links.selectExpr("node AS source", "to AS target")
+    members = _families(edges).where(f"links <= {task_links}")
+    rows = union_rows(links.withColumnRenamed("length", "hops"), labels)
+    inside, outside = _split_by_family(rows, "node", members)
+    kind = labels.dtypes[0][1]
+    searched = searches.search_families(
+        inside.select("family", "node", "to", "origin", "hops"),
+        functools.partial(searches.nearest_origins, keep=2),
+        f"node {kind}, origin {kind}, hops long",
+    )
+    outside = materialize_pass(outside)
+    links = outside.where("to IS NOT NULL").selectExpr("node", "to", "hops AS length")
+    labels = outside.where("to IS NULL").select(labels.columns)
+    return searched.union(_flood(labels, links, keep=2, rank=["hops", "origin"]))
+
+
+def _tangled_components(edges: DataFrame, task_links: int) -> DataFrame:
+    """Strongly connected components of a graph with many forks; single nodes may be left out."""
+    members = _families(edges).where(f"links <= {task_links}")
+    inside, outside = _split_by_family(edges, "source", members)
+    kind = edges.dtypes[0][1]
+    searched = searches.search_families(
+        inside.select("family", "source", "target"),
+        searches.strong_components,
+        f"node {kind}, component {kind}",
+    )
+    outside = materialize_pass(outside)
+    return searched if outside.isEmpty() else searched.union(_colour_components(outside))
+
+
+def _upstream_by_trees(edges: DataFrame) -> DataFrame:
+    """`upstream_sizes` for families of any size.
+
     The nodes that reach a node are its own subtree of the forest and the whole trees of the forks
     that reach it. Trees enter as a size and a height, so only forks are ever paired with nodes.
     """
@@ -178,28 +252,32 @@ def _flood(labels: DataFrame, links: DataFrame, keep: int, rank: list[Column | s
 
     A label is a ``node``, an ``origin`` and the ``hops`` between them. A link leads from ``node``
     ``to`` another and adds its ``length``. Each node ends up with its first ``keep`` origins by
-    ``rank``, and the fewest hops for each.
+    ``rank``, and the fewest hops for each. A pass writes only the labels that it has changed.
     """
-    offers = labels.withColumn("is_new", F.lit(True))
-    while True:
-        known = aggregate(
-            offers,
+
+    def best(known: list[DataFrame], offers: DataFrame) -> DataFrame:
+        rivals = aggregate(
+            union_rows(offers.withColumn("is_new", F.lit(True)), *known),
             ["node", "origin"],
             hops="min(hops)",
-            is_new="NOT min(hops) <=> min(hops) FILTER (WHERE NOT is_new)",
+            is_new="NOT min(hops) <=> min(hops) FILTER (WHERE is_new IS NULL)",
         )
         place = F.row_number().over(Window.partitionBy("node").orderBy(rank))
-        known = known.withColumn("place", place).where(f"place <= {keep}").drop("place")
-        known = materialize_pass(known)
-        news = known.where("is_new")
-        if news.isEmpty():
-            return known.drop("is_new")
-        passed_on = news.join(links, "node").selectExpr("to", "origin", "hops + length", "true")
-        offers = known.withColumn("is_new", F.lit(False)).union(passed_on)
+        winners = rivals.withColumn("place", place).where(f"place <= {keep} AND is_new")
+        return materialize_pass(winners.select("node", "origin", "hops"))
+
+    frontiers = [best([], labels)]
+    while not frontiers[-1].isEmpty():
+        offers = frontiers[-1].join(links, "node")
+        offers = offers.selectExpr("to AS node", "origin", "hops + length AS hops")
+        if len(frontiers) > _FRONTIERS_BEFORE_MERGING:
+            frontiers = [best([], union_rows(*frontiers))]
+        frontiers.append(best([union_rows(*frontiers).join(offers, "node", "left_semi")], offers))
+    return best([], union_rows(*frontiers))
 
 
 def _colour_components(edges: DataFrame) -> DataFrame:
-    """Strongly connected components of a graph with many forks; single nodes may be left out.
+    """`_tangled_components` for families of any size.
 
     Each node finds the first node, in a random order, that it reaches and the first that reaches
     it. If they are the same, that is its component. No component has nodes with different

@@ -32,10 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch table, and read that in its own session or ``spark``."""
+def materialize(
+    df: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Compute ``df`` once into a scratch table, and read that in its own session or ``spark``.
+
+    A filter on the column ``partition_by``, which moves to the end, then skips all other files.
+    """
     spark = spark or df.sparkSession
-    folder, name = _write(df, spark)
+    folder, name = _write(df, spark, partition_by)
     return spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
 
 
@@ -76,11 +81,13 @@ def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-def _write(df: DataFrame, spark: SparkSession) -> tuple[TemporaryFolder, str]:
+def _write(
+    df: DataFrame, spark: SparkSession, partition_by: str | None = None
+) -> tuple[TemporaryFolder, str]:
     folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
     name = uuid.uuid4().hex
     with _releasing_shuffles(df.sparkSession):
-        df.write.parquet(f"{folder.path}/{name}")
+        df.write.parquet(f"{folder.path}/{name}", partitionBy=partition_by)
     return folder, name
 
 

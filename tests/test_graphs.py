@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from matwarden.operators import chains, graphs
+from matwarden.sources import scratch
 from matwarden.sources.scratch import materialize, materialize_pass
 from tests.made_up_graphs import GRAPHS, distances
 from tests.support import assert_same_rows, rows_of
@@ -16,6 +17,9 @@ on_every_graph = pytest.mark.parametrize(
     [pytest.param(GRAPHS[name], id=name, marks=pytest.mark.side_by_side) for name in GRAPHS],
 )
 
+# Families are searched inside tasks, or by Spark passes as if they were huge, or some each way.
+in_every_way = pytest.mark.parametrize("task_links", [graphs.TASK_LINKS, 0, 9])
+
 
 def stored(spark, edges):
     df = spark.createDataFrame(list(edges), "source string, target string")
@@ -37,15 +41,17 @@ def test_connected_components(spark, edges):
 
 
 @on_every_graph
-def test_cyclic_components(spark, edges):
+@in_every_way
+def test_cyclic_components(spark, edges, task_links):
     df = stored(spark, edges)
     reach = distances(edges)
     expected = {tuple(sorted(b for b in reach[a] if a in reach[b])) for a in reach if a in reach[a]}
-    assert groups(graphs.cyclic_components(df)) == expected
+    assert groups(graphs.cyclic_components(df, task_links)) == expected
 
 
 @on_every_graph
-def test_nearest_goals(spark, edges):
+@in_every_way
+def test_nearest_goals(spark, edges, task_links):
     df = stored(spark, edges)
     reach = distances(edges)
     goals = set(random.Random(3).sample(sorted(reach), len(reach) // 7))
@@ -55,18 +61,19 @@ def test_nearest_goals(spark, edges):
         for hops, goal in sorted((found[n], n) for n in found.keys() & goals - {source})[:1]
     ]
     goal_table = materialize(spark.createDataFrame(list(zip(goals)), "node string"))
-    assert_same_rows(rows_of(graphs.nearest_goals(df, goal_table)), expected)
+    assert_same_rows(rows_of(graphs.nearest_goals(df, goal_table, task_links)), expected)
 
 
 @on_every_graph
-def test_upstream_sizes(spark, edges):
+@in_every_way
+def test_upstream_sizes(spark, edges, task_links):
     df = stored(spark, edges)
     expected = [
         (node, len(hops), max(hops, default=0))
         for node, found in distances({edge[::-1] for edge in edges}).items()
         for hops in [[found[other] for other in found if other != node]]
     ]
-    assert_same_rows(rows_of(graphs.upstream_sizes(df)), expected)
+    assert_same_rows(rows_of(graphs.upstream_sizes(df, task_links)), expected)
 
 
 def test_a_chain_takes_logarithmically_many_passes(spark, monkeypatch):
@@ -80,3 +87,24 @@ def test_a_chain_takes_logarithmically_many_passes(spark, monkeypatch):
     forest = chains.Forest(spark.range(1000).selectExpr("id AS node", "id + 1 AS parent"))
     assert sorted(rows_of(forest.walks)) == [(n, 1000, 1000 - n, False) for n in range(1000)]
     assert len(passes) <= math.log2(1000) + 2
+
+
+def test_thousands_of_forks_in_a_row_take_few_passes_and_store_no_pairs(spark, monkeypatch):
+    size, write, written = 2500, scratch._write, []
+
+    def counted(df, *arguments):
+        folder, name = write(df, *arguments)
+        written.append(spark.read.schema(df.schema).parquet(f"{folder.path}/{name}").count())
+        return folder, name
+
+    ahead = "explode(array(id + 1, id + 2)) AS target"
+    ladder = spark.range(size).selectExpr("id AS source", ahead)
+    ladder, last = materialize(ladder.where(f"target <= {size}")), spark.range(size, size + 1)
+    ring = ladder.union(last.selectExpr("id", "0L"))
+    monkeypatch.setattr(scratch, "_write", counted)
+    nearest = rows_of(graphs.nearest_goals(ladder, last.toDF("node")))
+    assert_same_rows(nearest, [(n, size, math.ceil((size - n) / 2)) for n in range(size)])
+    upstream = rows_of(graphs.upstream_sizes(ladder))
+    assert_same_rows(upstream, [(n, n, math.ceil(n / 2)) for n in range(size + 1)])
+    assert groups(graphs.cyclic_components(ring)) == {tuple(range(size + 1))}
+    assert len(written) < 3 * 20 and max(written) <= 2 * size
