@@ -26,7 +26,9 @@ def propose_status_corrections(spark: SparkSession, source: Source) -> DataFrame
     ``current_value`` and ``proposed_value``, and the material's total ``material_edits``. Identical
     copies of a listing are edited together and count once. An edit of ``amount`` lifts a zero price
     for the whole material; it proposes the first positive price on file, or null if one has yet to
-    be set. Setting a price to zero, or hiding a listing at a wrong plant, is never proposed.
+    be set. In that case the material has a second ``plan`` beside the 'cheapest': 'same_price', the
+    fewest edits that leave the price alone. Setting a price to zero, or hiding a listing at a wrong
+    plant, is never proposed.
 
     A material that no such edits can save has one row with an ``obstacle``: 'not_listed',
     'no_plant_rule' or 'no_status_rule'. Listings without a material are left out.
@@ -34,10 +36,12 @@ def propose_status_corrections(spark: SparkSession, source: Source) -> DataFrame
     catalogue = read_catalogue(spark, source).without_null_material().without_descriptions()
     listings = catalogue.listings.selectExpr("*", "true AS is_listed")
     options = materialize(_listing_options(replace(catalogue, listings=listings)))
-    plans = materialize(_cheapest_plans(options))
+    prices = catalogue.prices.where("amount > 0")
+    on_file = aggregate(prices, ["material"], new_price="min_by(amount, row_id)")
+    plans = materialize(_chosen_plans(options, on_file))
     feasible = plans.where("obstacle IS NULL")
-    price_edits = _price_edits(feasible.where("reprices"), catalogue.prices)
-    obstacles = plans.where("obstacle IS NOT NULL").select("material", "obstacle")
+    price_edits = _price_edits(feasible.where("reprices"))
+    obstacles = plans.where("obstacle IS NOT NULL").select("material", "plan", "obstacle")
     return union_rows(_listing_edits(options, feasible), price_edits, obstacles)
 
 
@@ -77,8 +81,8 @@ def _listing_options(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def _cheapest_plans(options: DataFrame) -> DataFrame:
-    """Per failing material: whether it ``reprices``, the listing ``moved``, or the obstacle."""
+def _chosen_plans(options: DataFrame, on_file: DataFrame) -> DataFrame:
+    """Per material and ``plan``: whether it ``reprices``, what is ``moved``, or the obstacle."""
     plans = aggregate(
         options,
         ["material", "is_listed", "is_plant_correct", "reprices"],
@@ -95,7 +99,13 @@ def _cheapest_plans(options: DataFrame) -> DataFrame:
                 WHEN in_place IS NULL THEN 'no_status_rule' END AS obstacle""",
     )
     cheapest = "min(struct(obstacle, material_edits, reprices, moved))"
-    return aggregate(costed, ["material"], plan=cheapest).select("material", "plan.*")
+    same_price = f"{cheapest} FILTER (WHERE NOT reprices AND obstacle IS NULL)"
+    chosen = aggregate(costed, ["material"], cheapest=cheapest, same_price=same_price)
+    fallback = "if(cheapest.reprices AND new_price IS NULL, same_price, NULL)"
+    both = chosen.join(on_file, "material", "left").selectExpr(
+        "*", f"stack(2, 'cheapest', cheapest, 'same_price', {fallback}) AS (plan, steps)"
+    )
+    return both.where("steps IS NOT NULL").select("material", "plan", "new_price", "steps.*")
 
 
 def _listing_edits(options: DataFrame, plans: DataFrame) -> DataFrame:
@@ -109,17 +119,18 @@ def _listing_edits(options: DataFrame, plans: DataFrame) -> DataFrame:
             *_LISTING,
             f"stack({len(fields)}, {', '.join(fields)}) AS (field, current_value, proposed_value)",
             "material_edits",
+            "plan",
         )
         .where("NOT current_value <=> proposed_value")
     )
 
 
-def _price_edits(plans: DataFrame, prices: DataFrame) -> DataFrame:
-    on_file = aggregate(prices.where("amount > 0"), ["material"], amount="min_by(amount, row_id)")
-    return plans.join(on_file, "material", "left").selectExpr(
+def _price_edits(plans: DataFrame) -> DataFrame:
+    return plans.selectExpr(
         "material",
         "'amount' AS field",
         "'0' AS current_value",
-        "string(amount) AS proposed_value",
+        "string(new_price) AS proposed_value",
         "material_edits",
+        "plan",
     )

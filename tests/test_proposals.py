@@ -65,10 +65,15 @@ def fewest_edits(rows, status_rules):
 def test_status_corrections(spark, folders, data, tmp_path):
     folder = folders[data]
     proposal = propose_status_corrections(spark, folder).toArrow().to_pylist()
-    edits = [row for row in proposal if not row["obstacle"]]
+    edits = [row for row in proposal if row["plan"] == "cheapest" and not row["obstacle"]]
     hopeless = {row["material"] for row in proposal if row["obstacle"]}
     assert {row["material"] for row in proposal} == failing_materials(folder)
     assert failing_materials(apply_edits(folder, edits, tmp_path)) == hopeless
+    unpriced = {edit["material"] for edit in edits if edit["proposed_value"] is None}
+    ready = [edit for edit in edits if edit["material"] not in unpriced]
+    ready += [row for row in proposal if row["plan"] == "same_price"]
+    assert all(edit["proposed_value"] is not None for edit in ready)
+    assert failing_materials(apply_edits(folder, ready, tmp_path / "ready")) == hopeless
 
     audit, rules = defaultdict(list), spec_rows(folder, "status_rules")
     for row in spec_rows(folder, "status_audit"):
