@@ -19,7 +19,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser(jobs).parse_args(argv))
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     if "rename" in options:
-        options["layout"] = DEFAULT_LAYOUT.renamed(dict(options.pop("rename")))
+        layout = DEFAULT_LAYOUT.renamed(dict(options.pop("rename")))
+        options["layout"] = layout.with_header_rows(dict(options.pop("header_row")))
     spark, job = build_session(), jobs[name]
     try:
         if "output" in inspect.signature(job).parameters:
@@ -68,6 +69,14 @@ def _add_settings(command: argparse.ArgumentParser, signature: inspect.Signature
             metavar="STANDARD=YOURS",
             help="a tab or normalised header that your files call differently",
         )
+        command.add_argument(
+            "--header-row",
+            type=_header_row,
+            action="append",
+            default=[],
+            metavar="SHEET=ROW",
+            help="the row, from 0, of a header that has title rows above it",
+        )
     if "sheets" in defaults:
         command.add_argument("--sheets", nargs="+", default=(), help="tabs to read; default: all")
     if "every" in defaults:
@@ -79,6 +88,13 @@ def _add_settings(command: argparse.ArgumentParser, signature: inspect.Signature
             command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
 
+def _header_row(text: str) -> tuple[str, int]:
+    sheet, _, row = text.rpartition("=")
+    if not (sheet and row.isdecimal()):
+        raise argparse.ArgumentTypeError("expected SHEET=ROW")
+    return sheet, int(row)
+
+
 def _renaming(text: str) -> tuple[str, str]:
     standard, _, yours = text.partition("=")
     headers = [header for sheet in DEFAULT_LAYOUT.tables for header in sheet.headers.values()]

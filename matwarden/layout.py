@@ -2,7 +2,7 @@
 
 import dataclasses
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from matwarden.policy import AuditProfile
 
@@ -36,13 +36,17 @@ class SheetLayout:
 
 @dataclass(frozen=True)
 class WorkbookLayout:
-    """The sheets of a workbook. The matrices have only a name, as their headers are data."""
+    """The sheets of a workbook. The matrices have only a name, as their headers are data.
+
+    ``header_rows`` has, for each sheet with title rows above its header, that header's row from 0.
+    """
 
     listings: SheetLayout
     prices: SheetLayout
     replacements: SheetLayout | None
     plant_matrix: str
     status_matrix: str
+    header_rows: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def tables(self) -> list[SheetLayout]:
@@ -62,8 +66,15 @@ class WorkbookLayout:
             replacements=self.replacements and self.replacements.renamed(names),
             plant_matrix=names.get(self.plant_matrix, self.plant_matrix),
             status_matrix=names.get(self.status_matrix, self.status_matrix),
+            header_rows={names.get(sheet, sheet): row for sheet, row in self.header_rows.items()},
         )
 
+    def with_header_rows(self, rows: Mapping[str, int]) -> "WorkbookLayout":
+        """The layout for workbooks in which these sheets have their headers in these rows."""
+        if any(row < 0 for row in rows.values()):
+            raise ValueError("header rows count from 0")
+        return dataclasses.replace(self, header_rows={**self.header_rows, **rows})
+
     def for_status_audit(self, profile: AuditProfile) -> "WorkbookLayout":
         """Only what the status audit needs under ``profile``."""
         headers = {column: self.listings.headers[column] for column in profile.listing_columns}
@@ -71,6 +82,13 @@ class WorkbookLayout:
         return dataclasses.replace(self, listings=listings, replacements=None)
 
 
+# The optional sheet that explains the status codes.
+DEFINITIONS = SheetLayout(
+    "Stat_definitions", {"code": "Status", "short_text": "Short_text", "owner_team": "Owner_team"}
+)
+# Sheets whose header is not in row 0, because title rows stand above it.
+HEADER_ROWS = {DEFINITIONS.name: 2}
+
 # The tab names and headers of the standard export.
 DEFAULT_LAYOUT = WorkbookLayout(
     listings=SheetLayout(
@@ -100,7 +118,5 @@ DEFAULT_LAYOUT = WorkbookLayout(
     ),
     plant_matrix="PL_Plant",
     status_matrix="Stat_cross_ref",
+    header_rows=HEADER_ROWS,
 )
-
-# Sheets whose header is not in row 0, because title rows stand above it.
-HEADER_ROWS = {"Stat_definitions": 2}

@@ -1,31 +1,18 @@
 """Cutting a backlog into batches that can be committed one by one."""
 
 from collections.abc import Iterator
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def arrival_batches(
-    rows: DataFrame, batches: int, after: str | None = None
-) -> Iterator[tuple[DataFrame, str]]:
-    """Cut the rows received later than ``after`` into up to ``batches`` spans of like size.
-
-    Yields each batch with the last instant it covers, in ISO format. Passing that instant as
-    ``after`` resumes behind the batch.
-    """
+def arrival_batches(rows: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut all ``rows`` into up to ``batches`` spans of ``received_at`` of like size, in order."""
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    shares = [step / batches for step in range(1, batches + 1)]
-    backlog = _received_after(rows, after)
-    quantiles = F.percentile_approx("received_at", shares)
-    cuts, last = backlog.agg(quantiles, F.max("received_at")).first()
-    ends = {*cuts[:-1], last} if last else ()
-    for until in map(datetime.isoformat, sorted(ends)):
-        yield _received_after(rows, after).where(f"received_at <= TIMESTAMP_NTZ '{until}'"), until
-        after = until
-
-
-def _received_after(rows: DataFrame, instant: str | None) -> DataFrame:
-    return rows.where(f"received_at > TIMESTAMP_NTZ '{instant}'") if instant else rows
+    quantiles = F.percentile_approx("received_at", [step / batches for step in range(batches)])
+    cuts, last = rows.agg(quantiles, F.max("received_at")).first()
+    for until in sorted({*cuts[1:], last} if last else ()):
+        is_due = f"received_at <= TIMESTAMP_NTZ '{until.isoformat()}'"
+        yield rows.where(is_due)
+        rows = rows.where(f"NOT {is_due}")

@@ -24,6 +24,12 @@ def header_cells(grid: DataFrame, header_rows: Mapping[str, int] | None = None)
     return grid.where(F.col("row_no") == _header_row(header_rows))
 
 
+def without_titles(grid: DataFrame, header_rows: Mapping[str, int] | None) -> DataFrame:
+    """The rows from each sheet's header row on, with ``row_no`` counted from there."""
+    renumbered = grid.withColumn("row_no", F.col("row_no") - _header_row(header_rows))
+    return renumbered.where("row_no >= 0")
+
+
 def with_headers(
     grid: DataFrame, header_rows: Mapping[str, int] | None = None, **facts: Column
 ) -> DataFrame:
@@ -35,7 +41,7 @@ def with_headers(
     headers = header_cells(grid, header_rows).select(
         *SHEET, F.transform("cells", normalize_header).alias("headers")
     )
-    body = grid.withColumn("row_no", F.col("row_no") - _header_row(header_rows)).where("row_no > 0")
+    body = without_titles(grid, header_rows).where("row_no > 0")
     return body.join(headers.withColumns(facts), SHEET, "left")
 
 

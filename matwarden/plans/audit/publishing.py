@@ -18,17 +18,16 @@ def publish_audit_reports(
 ) -> DataFrame:
     """Publish ``Statuses`` and ``Autoreplacement`` together, and count their rows by outcome.
 
-    Both reports rest on the same status audit and replace the earlier pair in one commit, so a
-    reader never sees reports of two different runs, even after a stop.
+    Both reports rest on the same status audit and replace the earlier pair in one commit. If the
+    job is stopped, the next run leaves two complete reports again.
     """
     rules = read_table(spark, source, "replacements")
     audit = read_audit(spark, source)
     store = Store(spark, output)
     with store.commit(), scratch_scope(spark):
         audit = store.replace(FULL.report, audit, file_format=file_format)
-        replacements = store.replace(
-            REPLACEMENT_REPORT, audit_replacements(rules, audit), file_format=file_format
-        )
+        store.replace(REPLACEMENT_REPORT, audit_replacements(rules, audit), file_format=file_format)
+    audit, replacements = store.read(FULL.report), store.read(REPLACEMENT_REPORT)
     outcomes = union_rows(
         _outcomes(audit, FULL.report, F.when(all_of(FULL.flags), "pass").otherwise("fail")),
         _outcomes(replacements, REPLACEMENT_REPORT, F.expr("coalesce(action, 'none')")),

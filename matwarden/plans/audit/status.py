@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from matwarden.operators import checks
 from matwarden.operators.columns import default_empty_list, fill_missing_codes, lists_as_text
-from matwarden.operators.keyed import aggregate, join_on, union_rows
+from matwarden.operators.keyed import aggregate, first_per_key, join_on, union_rows
 from matwarden.operators.selection import keep_any_populated
 from matwarden.plans.inputs import read_plant_rules, read_status_rules
 from matwarden.policy import BASIC, FULL, AuditProfile
+from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, publish
 from matwarden.sources.tables import Source, read_table
 
@@ -66,6 +67,11 @@ class Catalogue:
         """The catalogue with null descriptions, for jobs that would shuffle them for nothing."""
         return replace(self, prices=self.prices.withColumn("description", F.expr("string(NULL)")))
 
+    def with_first_prices_stored(self) -> "Catalogue":
+        """The catalogue with only the prices that count, for jobs that audit it several times."""
+        first = first_per_key(self.prices, self.material_key, self.price_order)
+        return replace(self, prices=materialize(first))
+
     def ranked_prices(self) -> DataFrame:
         """Each price record as a struct ``price``, with its ``place`` among the material's."""
         return self.prices.selectExpr(

@@ -23,7 +23,7 @@ from matwarden.sources.scratch import materialize, scratch_scope
 from matwarden.sources.store import Output, Store
 from matwarden.sources.tables import Source, read_table
 
-LISTINGS = "Listings"
+LISTINGS, FIRST_PRICES, APPLIED = "Listings", "FirstPrices", "AppliedChanges"
 
 
 def seed_listings(store: Store, listings: DataFrame) -> None:
@@ -77,24 +77,33 @@ def refresh_status_audit(
 ) -> DataFrame:
     """Keep the published ``Statuses`` current, re-auditing only the materials that changes touch.
 
-    The first run publishes a full audit. Changes received after the last finished batch are then
-    taken in as ``batches`` batches, each committed together with the time it reaches up to. The
-    log must therefore be complete up to its latest ``received_at`` when a run starts.
+    The first run publishes a full audit, and keeps the listings and first prices that it used. All
+    changes that table ``AppliedChanges`` doesn't name yet are then taken in as ``batches`` batches,
+    each committed together with its ids. So a change may turn up at any time, with any stamp.
     """
     catalogue = read_catalogue(spark, source)
     changes = read_table(spark, source, "status_changes", [*FULL_CHANGE, "received_at"])
-    store = Store(spark, output)
-    if "received_until" not in store.progress:
-        with store.commit(received_until=None):
+    store = Store.resume(spark, output)
+    if FIRST_PRICES not in store:
+        with store.commit():
             seed_listings(store, catalogue.listings)
-            store.replace(FULL.report, audit_statuses(catalogue), ["material"])
-    for batch, until in arrival_batches(changes, batches, after=store.progress["received_until"]):
-        with store.commit(received_until=until), scratch_scope(spark):
+            first = first_per_key(catalogue.prices, ["material"], catalogue.price_order)
+            first = store.replace(FIRST_PRICES, first, lookup="material")
+            audit = audit_statuses(dataclasses.replace(catalogue, prices=first))
+            store.replace(FULL.report, audit, ["material"])
+    if APPLIED in store:
+        changes = materialize(changes.join(store.read(APPLIED), "change_id", "left_anti"))
+    for batch in arrival_batches(changes, batches):
+        with store.commit(), scratch_scope(spark):
             merge_into_listings(store, batch.drop("received_at"))
             touched = materialize(distinct_keys(batch, ["material"]))
-            listings = live_listings(store, touched).drop("change_id")
-            audit = audit_statuses(_extract(catalogue, touched, listings))
-            store.upsert(FULL.report, audit, ["material"], clear=touched)
+            extract = dataclasses.replace(
+                catalogue,
+                listings=materialize(live_listings(store, touched).drop("change_id")),
+                prices=store.read(FIRST_PRICES, touched),
+            )
+            store.upsert(FULL.report, audit_statuses(extract), ["material"], clear=touched)
+            store.append(APPLIED, distinct_keys(batch, ["change_id"]))
     return lists_as_text(store.read(FULL.report))
 
 
@@ -128,8 +137,8 @@ def audit_delta(spark: SparkSession, source: Source) -> DataFrame:
 def _extract(catalogue: Catalogue, materials: DataFrame, listings: DataFrame) -> Catalogue:
     """A small stored catalogue of ``materials``, with their ``listings`` and first prices."""
     prices = join_on(catalogue.prices, materials, ["material"], "left_semi")
-    prices = materialize(first_per_key(prices, ["material"], catalogue.price_order))
-    return dataclasses.replace(catalogue, listings=materialize(listings), prices=prices)
+    extract = dataclasses.replace(catalogue, listings=materialize(listings), prices=prices)
+    return extract.with_first_prices_stored()
 
 
 def _state(fails: str) -> Column:

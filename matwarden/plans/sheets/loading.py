@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matwarden.layout import DEFAULT_LAYOUT, SheetLayout, WorkbookLayout
 from matwarden.operators.columns import lists_as_text
 from matwarden.operators.keyed import union_rows
-from matwarden.operators.sheets import parse_sheet
+from matwarden.operators.sheets import parse_sheet, without_titles
 from matwarden.plans.audit.status import Catalogue, audit_statuses
 from matwarden.plans.inputs import read_plant_rules, read_status_rules
 from matwarden.policy import FULL
@@ -21,7 +21,7 @@ def load_status_sheets(
     layout: WorkbookLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Load all listing sheets into ``LoadedListings``, bad rows into ``QuarantinedListings``."""
-    return _load(read_table(spark, source, "sheet_rows"), layout.listings, "Listings", output)
+    return _load(_read_grid(spark, source, layout), layout.listings, "Listings", output)
 
 
 def load_price_sheets(
@@ -31,7 +31,7 @@ def load_price_sheets(
     layout: WorkbookLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Load all price sheets into ``LoadedPrices``, and bad rows into ``QuarantinedPrices``."""
-    return _load(read_table(spark, source, "sheet_rows"), layout.prices, "Prices", output)
+    return _load(_read_grid(spark, source, layout), layout.prices, "Prices", output)
 
 
 def pooled_sheet_audit(
@@ -44,7 +44,7 @@ def pooled_sheet_audit(
 
     A material's first price is the first in the file with the smallest path.
     """
-    grid = read_table(spark, source, "sheet_rows")
+    grid = _read_grid(spark, source, layout)
     plant_rules, status_rules = read_plant_rules(spark, source), read_status_rules(spark, source)
     store = Store(spark, output)
     with store.commit(), scratch_scope(spark):
@@ -55,7 +55,13 @@ def pooled_sheet_audit(
             status_rules=status_rules,
             price_order=("path", "row_no"),
         )
-        return lists_as_text(store.replace(FULL.report, audit_statuses(catalogue)))
+        store.replace(FULL.report, audit_statuses(catalogue))
+    return lists_as_text(store.read(FULL.report))
+
+
+def _read_grid(spark: SparkSession, source: Source, layout: WorkbookLayout) -> DataFrame:
+    rows = {sheet: row for sheet, row in layout.header_rows.items() if sheet in layout.sheet_names}
+    return without_titles(read_table(spark, source, "sheet_rows"), rows)
 
 
 def _accept(grid: DataFrame, sheet: SheetLayout, name: str, store: Store) -> DataFrame:

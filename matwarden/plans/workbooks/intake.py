@@ -1,6 +1,6 @@
 """Decoding and validating workbooks, so that only sound ones reach an audit."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ REJECTED = "Rejected"
 class Intake:
     """A set of workbooks, decoded once and validated. ``record`` writes and returns the problems.
 
+    The ``optional`` sheets are decoded too, but a workbook is sound without them.
+
     Attributes:
         problems: the rows of `find_problems`. Everything else here is about the other workbooks.
     """
@@ -31,10 +33,13 @@ class Intake:
         workbooks: DataFrame,
         layout: WorkbookLayout = DEFAULT_LAYOUT,
         record: Callable[[DataFrame], DataFrame] = materialize,
+        optional: Sequence[str] = (),
     ):
         self._layout = layout
-        self._grid = materialize(decode_workbooks(workbooks, layout.sheet_names))
-        self.problems = record(find_problems(self._grid, layout))
+        decoded = decode_workbooks(workbooks, [*layout.sheet_names, *optional], layout.header_rows)
+        self._grid = materialize(decoded, partition_by="sheet")
+        is_required = F.col("sheet").isNull() | F.col("sheet").isin(layout.sheet_names)
+        self.problems = record(find_problems(self._grid.where(is_required), layout))
 
     def sound(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` whose ``path`` has no problem."""
@@ -45,11 +50,15 @@ class Intake:
         rejected = self.problems.selectExpr("path", "'rejected' AS outcome").distinct()
         return df.join(rejected, "path", "left").fillna({"outcome": "audited"})
 
-    def table(self, sheet: SheetLayout) -> DataFrame:
-        """``path``, ``row_no`` and the typed columns of one sheet of every sound workbook."""
-        rows = sheets.typed_cells(sheets.required_cells(self._grid, sheet), sheet)
+    def cells(self, sheet: SheetLayout) -> DataFrame:
+        """``path``, ``row_no`` and the columns, as text, of one sheet of every sound workbook."""
+        rows = sheets.required_cells(self._grid, sheet)
         return self.sound(rows.selectExpr("path", "row_no", *sheet.headers))
 
+    def table(self, sheet: SheetLayout) -> DataFrame:
+        """Like `cells`, with codes and amounts as numbers."""
+        return sheets.typed_cells(self.cells(sheet), sheet)
+
     def catalogue(self, paths: DataFrame | None = None) -> Catalogue:
         """The sound workbooks, or only those among ``paths``, as one catalogue per ``path``."""
         listings, prices = self.table(self._layout.listings), self.table(self._layout.prices)
@@ -109,7 +118,7 @@ def workbook_validation(
     layout: WorkbookLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """List every reason why a workbook can't be audited; table ``Rejected`` adds the details."""
-    grid = decode_workbooks(read_workbooks(spark, source), layout.sheet_names)
+    grid = decode_workbooks(read_workbooks(spark, source), layout.sheet_names, layout.header_rows)
     return publish(find_problems(grid, layout), REJECTED, output).drop("detail")
 
 

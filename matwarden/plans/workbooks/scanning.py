@@ -20,20 +20,23 @@ def workbook_scan(
     The decoded rows are kept as table ``Decoded``, and ``Unreadable`` names the files that are
     not intact, with the reason.
     """
-    decoded = decode_workbooks(read_workbooks(spark, source), list(sheets) or ALL_SHEETS)
+    workbooks = read_workbooks(spark, source)
+    decoded = decode_workbooks(workbooks, list(sheets) or ALL_SHEETS, header_rows=None)
     store = Store(spark, output)
     with store.commit():
         grid = store.replace("Decoded", decoded.drop("headers"))
         store.replace("Unreadable", grid.where("error IS NOT NULL").select("path", "error"))
-    return grid.selectExpr(
+    cells = store.read("Decoded").selectExpr(
         "path", "sheet_index", "sheet", "row_no", "posexplode(cells) AS (column_no, cell_value)"
-    ).where("cell_value IS NOT NULL")
+    )
+    return cells.where("cell_value IS NOT NULL")
 
 
 def workbook_sheets(spark: SparkSession, source: Source) -> DataFrame:
     """List every workbook's sheets in tab order, with the extent of their filled cells."""
+    grid = decode_workbooks(read_workbooks(spark, source), header_rows=None)
     return aggregate(
-        decode_workbooks(read_workbooks(spark, source)).where("sheet IS NOT NULL"),
+        grid.where("sheet IS NOT NULL"),
         ["path", "sheet_index", "sheet"],
         row_count="count(row_no)",
         column_count="max(size(cells))",

@@ -34,13 +34,13 @@ def latest_workbook_upsert(
     Workbooks that table ``Processed`` doesn't name yet are taken in as ``batches`` batches, each
     committed on its own. They may arrive in any order.
     """
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
     pending = read_workbooks(spark, source)
     if PROCESSED in store:
         # Comparing the paths first keeps the content of old workbooks out of the shuffle.
         new_paths = pending.select("path").join(store.read(PROCESSED), "path", "left_anti")
         pending = pending.join(materialize(new_paths), "path", "left_semi")
-    for batch, _ in arrival_batches(pending, batches):
+    for batch in arrival_batches(pending, batches):
         _take_in(batch, layout, store)
     if PROCESSED not in store:
         _take_in(pending, layout, store)

@@ -33,11 +33,6 @@ class Folder:
         """The folder's full path, with its scheme."""
         return self._fs.makeQualified(self._root).toString().rstrip("/")
 
-    @property
-    def absolute_path(self) -> str:
-        """The folder's path from the root of its file system."""
-        return self._fs.makeQualified(self._root).toUri().getPath().rstrip("/")
-
     def exists(self, name: str = ".") -> bool:
         """Whether the entry ``name``, by default the folder itself, exists."""
         return self._fs.exists(self._child(name))
@@ -75,6 +70,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def make_folder(self, name: str) -> None:
+        """Create the subfolder ``name``, with any that lead to it."""
+        self._fs.mkdirs(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"{self.path}/{name} could not be moved to {new_name}")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -1,21 +1,28 @@
 """An output folder whose tables change together, or not at all.
 
-Every write goes to a new folder ``<store>/<table>/<part>``. It counts once a manifest in
-``<store>/_commits`` names it, so a job that stops halfway leaves the earlier tables readable and
-can simply be run again. An upsert writes only its own rows; the newest part wins on reading.
+Every write goes to a new folder below ``<store>/_parts``, and counts once a manifest in
+``<store>/_commits`` names it. The commit then moves reports and logs to ``<store>/<table>``, where
+any Parquet or CSV reader finds their current rows and no others. A job that stops halfway leaves
+the earlier tables readable, and the next run finishes any moves. Nothing is ever deleted.
+
+An upsert writes only its own rows, and the newest part wins on reading. Tables with a key therefore
+stay below ``_parts`` and are read through `Store.read`.
 """
 
+import copy
 import json
+import math
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matwarden.operators.keyed import aggregate, join_on
+from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.sources import csv_files
 from matwarden.sources.files import Folder, escape_glob
 from matwarden.sources.scratch import shared_folder
@@ -24,7 +31,11 @@ from matwarden.sources.scratch import shared_folder
 Output = str | os.PathLike | None
 
 MAX_PARTS = 16
-_COMMITS = "_commits"
+# Tables that are looked up by key are partitioned into buckets of about this size.
+BUCKET_BYTES_SETTING, DEFAULT_BUCKET_BYTES = "spark.matwarden.bytesPerBucket", 64 * 1024**2
+MAX_BUCKETS = 1 << 14
+
+_COMMITS, _PARTS = "_commits", "_parts"
 
 
 class Store:
@@ -42,6 +53,13 @@ class Store:
         self.path = self._folder.path
         self._restore()
 
+    @classmethod
+    def resume(cls, spark: SparkSession, output: Output) -> "Store":
+        """Open a store and finish its last commit, for a job that may find nothing new to add."""
+        store = cls(spark, output)
+        store._finish_moves()
+        return store
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -49,17 +67,22 @@ class Store:
     def commit(self, **progress) -> Iterator[None]:
         """Publish the writes of the block, together with ``progress``, when it ends without error.
 
-        Inside the block, `read` already sees what the block has written.
+        Inside the block, `read` already sees what the block has written. Publishing moves files,
+        so a table must be read anew for use after the block.
         """
+        self._finish_moves()
+        earlier = copy.deepcopy(self._tables)
         try:
             yield
             self.progress.update(progress)
-            manifest = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
-            self._folder.create(f"{_COMMITS}/{self._version + 1:010}.json", manifest.encode())
+            self._moves = [m for n in self._tables for m in self._moves_for(n, earlier.get(n))]
+            manifest = {"progress": self.progress, "tables": self._tables, "moves": self._moves}
+            self._folder.create(_manifest(self._version + 1), json.dumps(manifest).encode())
             self._version += 1
         except BaseException:
             self._restore()
             raise
+        self._finish_moves()
 
     def pin(self, **settings) -> None:
         """Note settings on which stored rows depend, and refuse to go on with other values."""
@@ -74,28 +97,34 @@ class Store:
         key: Sequence[str] = (),
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        lookup: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored.
 
-        The table needs a ``key`` if upserts are to follow.
+        The table needs a ``key`` if upserts are to follow. ``lookup``, by default the key's first
+        column, is the one by which `read` can skip most of a large table's files.
         """
         if file_format == "csv":
             rows = csv_files.lists_as_json(rows)
-        self._tables[name] = {
-            "schema": rows.schema.json(),
-            "format": file_format,
-            "key": list(key),
-            "partition_by": list(partition_by),
-            "writes": 0,
-            "parts": [],
-        }
+        lookup = lookup or next(iter(key), None)
+        self._declare(name, "private" if lookup else "report", rows.schema, file_format)
+        self._tables[name].update(key=list(key), partition_by=list(partition_by), lookup=lookup)
         self._add(name, rows.withColumn("_removed", F.lit(False)) if key else rows)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_files(self, name: str) -> str:
+        """Let a new folder for any files take the table's place, and return it to be filled."""
+        self._declare(name, "report", StructType(), "binaryFile")
+        folder = self._new_part()
+        self._tables[name]["parts"].append({"folder": folder})
+        self._folder.make_folder(_staged(name, folder))
+        return f"{self._folder.qualified_path}/{_staged(name, folder)}"
+
+    def append(self, name: str, rows: DataFrame, lookup: str | None = None) -> DataFrame:
         """Add ``rows`` to a table without a key, and return them as stored."""
         if name not in self:
-            return self.replace(name, rows)
+            self._declare(name, "private" if lookup else "log", rows.schema, "parquet")
+            self._tables[name]["lookup"] = lookup
         self._require_shape(name, rows, [])
         self._add(name, rows)
         return self._scan(name, self._tables[name]["parts"][-1:])
@@ -121,8 +150,8 @@ class Store:
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or only those that match a row of ``among``.
 
-        ``among`` has some or all of the key's columns. It is applied while the parts are scanned,
-        so reading a few keys never shuffles the table.
+        ``among`` has some or all of the key's columns, and should be cheap to scan. If the table's
+        lookup column is one of them, only the buckets of its values are read.
         """
         if name not in self:
             raise KeyError(f"{self.path} holds no table {name}")
@@ -137,23 +166,66 @@ class Store:
     def superseded(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention policy may remove."""
         stored = {
-            f"{self.path}/{name}/{part}"
+            f"{self.path}/{_staged(name, folder)}"
             for name in self._tables
-            for part in self._folder.names(name)
+            for folder in self._folder.names(f"{_PARTS}/{name}")
         }
         return sorted(stored.difference(*self.locations().values()))
 
+    def _declare(self, name: str, kind: str, schema: StructType, file_format: str) -> None:
+        is_ours = name in self and self._tables[name]["kind"] != "private"
+        if kind != "private" and not is_ours and self._folder.exists(name):
+            raise FileExistsError(f"{self.path}/{name} exists, and no job has published it")
+        self._tables[name] = {
+            "id": uuid.uuid4().hex[:12],
+            "kind": kind,
+            "schema": schema.json(),
+            "format": file_format,
+            "key": [],
+            "lookup": None,
+            "partition_by": [],
+            "writes": 0,
+            "parts": [],
+        }
+
     def _require_shape(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        if self._tables[name]["key"] != list(key) or {*self._schema(name).names} != {*rows.columns}:
+        table, columns = self._tables[name], {*self._schema(name).names}
+        if table["kind"] == "report" or table["key"] != list(key) or columns != {*rows.columns}:
             raise ValueError(f"table {name} in {self.path} was written by a different kind of job")
 
     def _restore(self) -> None:
-        manifests = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        self._version, self.progress, self._tables = 0, {}, {}
-        if manifests:
-            manifest = json.loads(self._folder.read_text(f"{_COMMITS}/{manifests[-1]}"))
-            self._version = int(manifests[-1].removesuffix(".json"))
+        def is_unused(version: int) -> bool:
+            return not self._folder.exists(_manifest(version))
+
+        # A stream adds a manifest per batch, so the last one is searched for rather than listed.
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        self._version = bisect_left(range(1, beyond), True, key=is_unused)
+        self.progress, self._tables, self._moves = {}, {}, []
+        if self._version:
+            manifest = json.loads(self._folder.read_text(_manifest(self._version)))
             self.progress, self._tables = manifest["progress"], manifest["tables"]
+            self._moves = manifest["moves"]
+
+    def _moves_for(self, name: str, earlier: dict | None) -> list[tuple[str, str]]:
+        """What takes a table's outdated files out of its public folder, and puts new ones there."""
+        table, moves = self._tables[name], []
+        before, after = (_homes(name, version) if version else {} for version in (earlier, table))
+        if before and earlier["id"] != table["id"]:
+            before, moves = {}, [(name, _staged(name, f"replaced-{earlier['id']}"))]
+        moves += [(home, _staged(name, part)) for part, home in before.items() if part not in after]
+        return moves + [(_staged(name, part), after[part]) for part in after if part not in before]
+
+    def _finish_moves(self) -> None:
+        """Make the last commit's moves, unless a mark says that they are done."""
+        mark = _manifest(self._version).replace(".json", ".published")
+        if self._moves and not self._folder.exists(mark):
+            for source, target in self._moves:
+                if not self._folder.exists(target):
+                    self._folder.move(source, target)
+            self._folder.make_folder(mark)
+        self._moves = []
 
     def _add(self, name: str, rows: DataFrame) -> None:
         table = self._tables[name]
@@ -175,48 +247,74 @@ class Store:
             rows = rows.where("NOT _removed")
         parts[start:] = [self._write(name, rows)]
 
-    def _write(self, name: str, rows: DataFrame) -> dict:
-        table = self._tables[name]
-        folder = f"v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, name: str, rows: DataFrame, buckets: int = 1) -> dict:
+        """Write a part; and again in buckets, if it is looked up and turns out to be large."""
+        table, folder = self._tables[name], self._new_part()
         options = csv_files.WRITE_OPTIONS if table["format"] == "csv" else {}
-        rows.write.save(
-            f"{self.path}/{name}/{folder}",
-            table["format"],
-            partitionBy=table["partition_by"] or None,
-            **options,
-        )
-        return {"folder": folder, "bytes": self._folder.size(f"{name}/{folder}")}
+        partition_by = table["partition_by"] or None
+        if buckets > 1:
+            rows = rows.withColumn("_bucket", _bucket(table["lookup"], buckets))
+            rows, partition_by = rows.hint("rebalance", "_bucket"), "_bucket"
+        path = f"{self.path}/{_staged(name, folder)}"
+        rows.write.save(path, table["format"], partitionBy=partition_by, **options)
+        size = self._folder.size(_staged(name, folder))
+        needed = size / int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        part = {"folder": folder, "bytes": size, "buckets": buckets}
+        if table["lookup"] and buckets == 1 < needed:
+            buckets = min(MAX_BUCKETS, 1 << math.ceil(math.log2(needed)))
+            return self._write(name, self._scan(name, [part]), buckets)
+        return part
 
     def _resolve(self, name: str, parts: list[dict], among: DataFrame | None = None) -> DataFrame:
         """The rows of ``parts`` whose key no later one of these parts has written again."""
+        key, lookup = self._tables[name]["key"], self._tables[name]["lookup"]
+        finest, touched = max(part["buckets"] for part in parts), None
+        if among is not None and lookup in among.columns and finest > 1:
+            touched = [row[0] for row in among.select(_bucket(lookup, finest)).distinct().collect()]
 
         def scan(some_parts: list[dict]) -> DataFrame:
-            rows = self._scan(name, some_parts)
+            rows = self._scan(name, some_parts, touched)
             if among is None:
                 return rows
             return join_on(rows, among.distinct(), among.columns, "left_semi")
 
-        key = self._tables[name]["key"]
         if not key or len(parts) == 1:
             return scan(parts)
         latest = aggregate(scan(parts[1:]), key, _latest="max(_write)")
         return join_on(scan(parts), latest, key, "left_anti", F.expr("_write < _latest"))
 
-    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
-        table = self._tables[name]
-        schema = self._schema(name)
+    def _scan(self, name: str, parts: list[dict], touched: list[int] | None = None) -> DataFrame:
+        table, schema = self._tables[name], self._schema(name)
         if table["key"]:
             schema.add("_removed", "boolean").add("_write", "long")
         options = csv_files.read_options() if table["format"] == "csv" else {}
-        paths = [escape_glob(path) for path in self._paths(name, parts)]
-        rows = self.spark.read.load(paths, table["format"], schema, **options)
-        return rows.select(schema.names) if table["partition_by"] else rows
+
+        def load(alike: list[dict]) -> DataFrame:
+            paths = [escape_glob(path) for path in self._paths(name, alike)]
+            rows = self.spark.read.load(paths, table["format"], schema, **options)
+            if touched is not None and (buckets := alike[0]["buckets"]) > 1:
+                wanted = ", ".join(str(bucket % buckets) for bucket in touched)
+                rows = rows.where(f"_bucket IN ({wanted or -1})")
+            return rows if rows.columns == schema.names else rows.select(schema.names)
+
+        plain = [part for part in parts if part["buckets"] == 1]
+        groups = [plain, *([part] for part in parts if part["buckets"] > 1)]
+        return union_rows(*map(load, filter(None, groups)))
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(json.loads(self._tables[name]["schema"]))
 
+    def _new_part(self) -> str:
+        return f"v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+
     def _paths(self, name: str, parts: list[dict]) -> list[str]:
-        return [f"{self.path}/{name}/{part['folder']}" for part in parts]
+        homes = _homes(name, self._tables[name])
+
+        def place(folder: str) -> str:
+            has_moved = folder in homes and not self._folder.exists(_staged(name, folder))
+            return homes[folder] if has_moved else _staged(name, folder)
+
+        return [f"{self.path}/{place(part['folder'])}" for part in parts]
 
 
 def publish_reports(
@@ -225,9 +323,30 @@ def publish_reports(
     """Replace tables in one commit and return them as stored; ``layout`` as in `Store.replace`."""
     store = Store(spark, output)
     with store.commit():
-        return {name: store.replace(name, rows, **layout) for name, rows in reports.items()}
+        for name, rows in reports.items():
+            store.replace(name, rows, **layout)
+    return {name: store.read(name) for name in reports}
 
 
 def publish(rows: DataFrame, name: str, output: Output, **layout) -> DataFrame:
     """`publish_reports` for a single table."""
     return publish_reports(rows.sparkSession, {name: rows}, output, **layout)[name]
+
+
+def _manifest(version: int) -> str:
+    return f"{_COMMITS}/{version:010}.json"
+
+
+def _staged(name: str, folder: str) -> str:
+    return f"{_PARTS}/{name}/{folder}"
+
+
+def _homes(name: str, table: dict) -> dict[str, str]:
+    """Where each part of a table lies once it is published."""
+    folders = [part["folder"] for part in table["parts"] if table["kind"] != "private"]
+    is_log = table["kind"] == "log"
+    return {folder: f"{name}/part={folder}" if is_log else name for folder in folders}
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets))

@@ -62,7 +62,12 @@ SCHEMAS = {
         "cells": "array<string>",
     },
 }
-MATRIX_KEYS = {"plant_matrix": "product_line", "status_matrix": "cross_status"}
+MATRIX_KEYS = {
+    "plant_matrix": "product_line",
+    "status_matrix": "cross_status",
+    "revised_plant_matrix": "product_line",
+    "revised_status_matrix": "cross_status",
+}
 _SHEETS = {
     "statuses": DEFAULT_LAYOUT.listings,
     "prices": DEFAULT_LAYOUT.prices,
@@ -88,9 +93,15 @@ def read_table(
 
 
 def read_matrix(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read a rule matrix whole, since its headers are data. Only its key column is required."""
-    matrix = _load(spark, source, name)
-    require_columns(matrix, [MATRIX_KEYS[name]], name)
+    """Read a rule matrix whole, since its headers are data.
+
+    A table that lacks the key column of `MATRIX_KEYS` is taken for an exported sheet: its key is
+    the first column, whatever that is called, and its other headers are normalised.
+    """
+    matrix, key = _load(spark, source, name), MATRIX_KEYS[name]
+    if matrix.columns and key not in matrix.columns:
+        matrix = normalize_column_names(matrix.toDF(key, *matrix.columns[1:]))
+    require_columns(matrix, [key], name)
     return matrix
 
 
@@ -108,12 +119,11 @@ def stream_table(
     schema = ", ".join(f"{column} {declared[column]}" for column in columns or declared)
     # A file stream rejects the plain path of a single file, but takes a pattern that matches it.
     pattern = f"{escape_glob(os.fspath(source))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).options(**stream_options(spark))
+    reader = spark.readStream.schema(schema).options(**_stream_options(spark))
     return _conform(reader.parquet(pattern), name, columns)
 
 
-def stream_options(spark: SparkSession) -> dict[str, str]:
-    """Options for a stream of files."""
+def _stream_options(spark: SparkSession) -> dict[str, str]:
     return {
         "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
         # Spark would otherwise skip a file that was last modified a week before the newest one.

@@ -1,9 +1,7 @@
 """Workbooks as a table of files, and as a grid of decoded rows."""
 
-import functools
 import os
 from collections.abc import Mapping
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,87 +9,60 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matwarden.operators.columns import InputError
 from matwarden.sources import xlsx
-from matwarden.sources.files import Folder, escape_glob
-from matwarden.sources.tables import Source, read_table, stream_options, stream_table
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xXmM]"}
+from matwarden.sources.files import Folder
+from matwarden.sources.listing import file_content, list_files
+from matwarden.sources.shipping import map_batches
+from matwarden.sources.tables import Source, read_table
 
 
 def read_workbooks(spark: SparkSession, source: Source) -> DataFrame:
     """``path``, ``sender``, ``received_at`` and ``content`` of each workbook.
 
     They come from the source's table ``workbooks`` or, if it is a folder without that table, from
-    the XLSX files in and below it; the source may also be a single such file. A file's path is
-    relative to the folder, its sender is the subfolder that it lies in, and it counts as received
-    when it was last modified (in UTC).
+    all XLSX files in and below it, empty and hidden ones included; the source may also be a single
+    such file. A file's path is relative to the folder, its sender is the subfolder that it lies in,
+    and it counts as received when it was last modified (in UTC).
     """
-    if _has_table(spark, source):
+    if has_workbook_table(spark, source):
         return read_table(spark, source, "workbooks")
-    scan = spark.read.load(escape_glob(os.fspath(source)), "binaryFile", **_FILE_OPTIONS)
-    folder = Folder.around(spark, os.fspath(source))
-    files = _relative_to(folder, scan)
-    listed = scan.inputFiles()
-    if scan.count() < len(listed):
-        files = files.union(_empty_files(folder, listed, files))
-    return _with_sender(files)
-
-
-def stream_workbooks(spark: SparkSession, source: Source) -> DataFrame:
-    """Like `read_workbooks`, but as a stream. Files of zero bytes in a folder go unnoticed."""
-    if _has_table(spark, source):
-        return stream_table(spark, source, "workbooks")
-    folder = Folder(spark, os.fspath(source))
-    reader = spark.readStream.options(**stream_options(spark), **_FILE_OPTIONS)
-    scan = reader.load(escape_glob(folder.path), "binaryFile", _FILE_SCHEMA)
-    return _with_sender(_relative_to(folder, scan))
+    files = list_files(spark, os.fspath(source)).where(F.col("path").rlike(r"(?i)\.xls[xm]\z"))
+    return files.select(
+        "path",
+        F.regexp_extract("path", "([^/]*)/[^/]*$", 1).alias("sender"),
+        F.col("modified").alias("received_at"),
+        file_content(spark, "uri").alias("content"),
+    )
 
 
-def decode_workbooks(workbooks: DataFrame, sheets: xlsx.SheetChoice = xlsx.ALL_SHEETS) -> DataFrame:
+def decode_workbooks(
+    workbooks: DataFrame,
+    sheets: xlsx.SheetChoice = xlsx.ALL_SHEETS,
+    header_rows: Mapping[str, int] | None = xlsx.FIRST_ROWS,
+) -> DataFrame:
     """Decode the files on the executors into one row per sheet row, as in table ``sheet_rows``.
 
-    Each row also has its sheet's normalised ``headers`` from row 0, and an empty sheet has one
-    row with a null ``row_no``. Each file adds a cover row, whose ``sheet`` is null, with the names
-    of all its ``tabs``; a file that isn't intact has only that row, with an ``error`` instead.
+    Each row also has its sheet's normalised ``headers``. They stand in row 0, or in the row that
+    ``header_rows`` names for the sheet; rows above that are left out and ``row_no`` counts from it.
+    With None, no headers are attached. An empty sheet has one row with a null ``row_no``. Each file
+    adds a cover row, whose ``sheet`` is null, with the names of all its ``tabs``; a file that isn't
+    intact has only that row, with an ``error`` instead.
     """
-    files = workbooks.select("path", "content")
-    # Decoding costs far more than moving the bytes, so a table of few files is spread out first.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        files = files.repartition(cores, "path")
-    decode = functools.partial(xlsx.decode_batches, sheets=sheets)
-    return files.mapInArrow(decode, from_arrow_schema(xlsx.GRID_SCHEMA))
+    # Decoding costs far more than moving the bytes, so the files are spread evenly first.
+    files = workbooks.select("path", "content").repartition("path")
+    return map_batches(
+        files,
+        xlsx.decode_batches,
+        from_arrow_schema(xlsx.GRID_SCHEMA),
+        sheets=sheets,
+        header_rows=header_rows,
+    )
 
 
-def _has_table(spark: SparkSession, source: Source) -> bool:
+def has_workbook_table(spark: SparkSession, source: Source) -> bool:
+    """Whether the workbooks come as a table rather than as files."""
     if isinstance(source, Mapping):
         return True
     folder = Folder(spark, os.fspath(source))
     if not folder.exists():
         raise InputError(f"{source} does not exist")
     return folder.is_directory() and folder.exists("workbooks.parquet")
-
-
-def _relative_to(folder: Folder, scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(
-        f"substring(path, {len(folder.qualified_path) + 2}) AS path",
-        f"{_EPOCH} + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS received_at",
-        "content",
-    )
-
-
-def _empty_files(folder: Folder, listed: list[str], scanned: DataFrame) -> DataFrame:
-    """The files of zero bytes, which Spark lists but never scans; they count as very old."""
-    skip = len(folder.absolute_path) + 1
-    paths = [(unquote(urlsplit(uri).path)[skip:],) for uri in listed]
-    return (
-        scanned.sparkSession.createDataFrame(paths, "path string")
-        .join(scanned, "path", "left_anti")
-        .selectExpr("path", f"{_EPOCH} AS received_at", "X'' AS content")
-    )
-
-
-def _with_sender(files: DataFrame) -> DataFrame:
-    sender = F.regexp_extract("path", "([^/]*)/[^/]*$", 1)
-    return files.select("path", sender.alias("sender"), "received_at", "content")

@@ -6,20 +6,15 @@ import lzma
 import posixpath
 import re
 import struct
-import sys
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from decimal import Decimal
 from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive this module as code, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Texts that stand for "no value" in a cell.
 MISSING_TEXTS = {
@@ -43,6 +38,9 @@ GRID_SCHEMA = pa.schema(
 SheetChoice = Collection[str] | slice
 ALL_SHEETS = slice(None)
 LAST_SHEET = slice(-1, None)
+# The header row of each sheet whose header is not in row 0; None if no headers are wanted.
+HeaderRows = Mapping[str, int] | None
+FIRST_ROWS: HeaderRows = {}
 
 # The largest sheet that the format allows.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
@@ -58,11 +56,11 @@ _DAMAGE = (
 
 
 def decode_batches(
-    batches: Iterable[pa.RecordBatch], sheets: SheetChoice = ALL_SHEETS
+    batches: Iterable[pa.RecordBatch], sheets: SheetChoice, header_rows: HeaderRows
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``path`` and ``content`` into batches of `GRID_SCHEMA`."""
     rows = chain.from_iterable(
-        decode_file(path.as_py(), content.as_py(), sheets)
+        decode_file(path.as_py(), content.as_py(), sheets, header_rows)
         for batch in batches
         for path, content in zip(batch["path"], batch["content"])
     )
@@ -70,21 +68,33 @@ def decode_batches(
         yield pa.record_batch(list(zip(*chunk)), schema=GRID_SCHEMA)
 
 
-def decode_file(path: str, content: bytes, sheets: SheetChoice = ALL_SHEETS) -> Iterable[tuple]:
+def decode_file(
+    path: str,
+    content: bytes,
+    sheets: SheetChoice = ALL_SHEETS,
+    header_rows: HeaderRows = FIRST_ROWS,
+) -> Iterable[tuple]:
     """A cover row with the file's tabs, then its sheets' rows; or just a cover row with an error.
 
     Damage may show only at the end of a file, so one that is too long to buffer is read twice.
     """
     try:
-        rows = _file_rows(path, content, sheets)
+        rows = _file_rows(path, content, sheets, header_rows)
         buffered = list(islice(rows, BUFFERED_ROWS))
         has_more = bool(deque(rows, maxlen=1))
     except _DAMAGE as error:
         return [(path, *[None] * 6, f"{type(error).__name__}: {error}")]
-    return _file_rows(path, content, sheets) if has_more else buffered
+    return _file_rows(path, content, sheets, header_rows) if has_more else buffered
+
+
+def normalize_headers(cells: Iterable[str | None]) -> list[str | None]:
+    """Each header without outer white space, and with ``_`` for each inner run of it."""
+    return [text and "_".join(_WORD.findall(text)) for text in cells]
 
 
-def _file_rows(path: str, content: bytes, sheets: SheetChoice) -> Iterator[tuple]:
+def _file_rows(
+    path: str, content: bytes, sheets: SheetChoice, header_rows: HeaderRows
+) -> Iterator[tuple]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     book = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, book)
@@ -103,8 +113,10 @@ def _file_rows(path: str, content: bytes, sheets: SheetChoice) -> Iterator[tuple
             deque(rows, maxlen=0)
             continue
         rows = _sheet_rows(rows, strings, namespace)
+        if titles := (header_rows or {}).get(name):
+            rows = ((row_no - titles, cells) for row_no, cells in islice(rows, titles, None))
         first = next(rows, (None, []))
-        headers = [text and "_".join(_WORD.findall(text)) for text in first[1]]
+        headers = None if header_rows is None else normalize_headers(first[1])
         for row_no, cells in chain([first], rows):
             yield path, index, name, row_no, cells, headers, None, None
 

@@ -1,5 +1,7 @@
 """Alerts raised by single edits."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from matwarden.plans.inputs import (
     read_first_prices,
 )
 from matwarden.policy import DEFAULT_POLICY, FULL, REVIEW_NEW, REVIEW_OLD, ReplacementPolicy
-from matwarden.sources.scratch import materialize
+from matwarden.sources.files import TemporaryFolder
+from matwarden.sources.scratch import shared_folder
 from matwarden.sources.store import Output, Store
 from matwarden.sources.tables import Source, stream_table
 from matwarden.streaming.runner import absorb_changes, add_to_totals
@@ -30,12 +33,12 @@ def stream_change_alerts(
     allowed_plants = read_allowed_plants(spark, source)
     allowed_statuses = read_allowed_statuses(spark, source)
     # Of the whole price list only the zero prices matter; they are found once, not per batch.
-    zero_prices = materialize(read_first_prices(spark, source, "amount").where("amount = 0"))
-    store = Store(spark, output)
+    zero_prices_of = _by_material(read_first_prices(spark, source, "amount").where("amount = 0"))
+    store = Store.resume(spark, output)
 
     def absorb(edits: DataFrame) -> None:
         alerts = (
-            edits.join(zero_prices, "material", "left")
+            edits.join(zero_prices_of(edits), "material", "left")
             .transform(fill_missing_codes, FULL.codes)
             .transform(checks.check_local_status)
             .transform(checks.check_cross_status)
@@ -64,7 +67,7 @@ def stream_replacement_alerts(
     Edits are counted per material before they meet the rules, so a material with many edits and
     many rules costs their sum, not their product.
     """
-    watched = materialize(
+    rules_of = _by_material(
         read_complete_rules(spark, source).selectExpr(
             *RULE,
             f"stack(2, old_material, '{REVIEW_OLD}', new_material, '{REVIEW_NEW}')"
@@ -76,7 +79,7 @@ def stream_replacement_alerts(
         F.when(status.isin(*policy.review_old), REVIEW_OLD),
         F.when(status.isin(*policy.review_new), REVIEW_NEW),
     )
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
 
     def absorb(edits: DataFrame) -> None:
         triggers = aggregate(
@@ -89,7 +92,7 @@ def stream_replacement_alerts(
         add_to_totals(
             store,
             "ReplacementAlerts",
-            join_on(watched, triggers, ["material", "action"]).drop("material"),
+            join_on(rules_of(edits), triggers, ["material", "action"]).drop("material"),
             trigger_count="sum",
             first_at="min",
             last_at="max",
@@ -99,3 +102,11 @@ def stream_replacement_alerts(
     edits = stream_table(spark, source, "status_changes", columns).where(f"NOT {IS_DELETE}")
     critical = edits.where(status.isin(*policy.review_old, *policy.review_new))
     return absorb_changes(critical, store, "ReplacementAlerts", absorb, every)
+
+
+def _by_material(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store ``rows`` for this run, so that a batch of edits reads only those of its materials."""
+    spark = rows.sparkSession
+    index = Store(spark, TemporaryFolder(spark, shared_folder(spark)).path)
+    index.replace("Rows", rows, lookup="material")
+    return lambda edits: index.read("Rows", edits.select("material"))

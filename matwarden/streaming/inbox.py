@@ -10,10 +10,13 @@ from matwarden.plans.audit.replacement import audit_replacements
 from matwarden.plans.audit.status import audit_statuses
 from matwarden.plans.workbooks.intake import REJECTED, Intake
 from matwarden.policy import CANCEL, FULL, REPLACEMENT_REPORT
+from matwarden.sources.scratch import materialize, scratch_scope
 from matwarden.sources.store import Output, Store
-from matwarden.sources.tables import Source
-from matwarden.sources.workbooks import stream_workbooks
-from matwarden.streaming.runner import absorb_stream
+from matwarden.sources.tables import Source, stream_table
+from matwarden.sources.workbooks import has_workbook_table, read_workbooks
+from matwarden.streaming.runner import absorb_stream, poll
+
+LOG = "WorkbookLog"
 
 
 def stream_workbook_audit(
@@ -26,8 +29,10 @@ def stream_workbook_audit(
     """Audit each arriving workbook once, and log its outcome in ``WorkbookLog``.
 
     Its rows are added to ``Statuses`` and ``Autoreplacement``, or its problems to ``Rejected``.
+    A folder of files is listed on each trigger and compared with the log, so a file should appear
+    there under its final name only when it is complete.
     """
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
 
     def absorb(workbooks: DataFrame) -> None:
         intake = Intake(workbooks, layout, lambda problems: store.append(REJECTED, problems))
@@ -38,9 +43,24 @@ def stream_workbook_audit(
         )
         files = intake.with_outcome(workbooks.select("path", "sender"))
         log = files.join(_counts(statuses, replacements), "path", "left").fillna(0)
-        store.append("WorkbookLog", log)
+        store.append(LOG, log)
+
+    def look_for_new_files() -> None:
+        with scratch_scope(spark):
+            files = read_workbooks(spark, source)
+            if LOG in store:
+                unseen = files.select("path").join(store.read(LOG), "path", "left_anti")
+                unseen = materialize(unseen)
+                if unseen.isEmpty():
+                    return
+                files = files.join(unseen, "path", "left_semi")
+            with store.commit():
+                absorb(files)
 
-    return absorb_stream(stream_workbooks(spark, source), store, "WorkbookLog", absorb, every)
+    if has_workbook_table(spark, source):
+        return absorb_stream(stream_table(spark, source, "workbooks"), store, LOG, absorb, every)
+    poll(spark, look_for_new_files, every)
+    return store.read(LOG)
 
 
 def _counts(statuses: DataFrame, replacements: DataFrame) -> DataFrame:

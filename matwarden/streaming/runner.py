@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from matwarden.operators.keyed import aggregate
 from matwarden.sources.scratch import materialize, scratch_scope
@@ -68,12 +69,21 @@ def absorb_changes(
             seen = store.read(ledger, batch.select("change_id"))
             repeats = seen.where(F.col("received_at").between(*span))
             batch = materialize(batch.join(repeats, "change_id", "left_anti"))
-        store.append(ledger, batch.select("change_id", "received_at"))
+        store.append(ledger, batch.select("change_id", "received_at"), lookup="change_id")
         absorb(batch)
 
     return _run(changes, store, table, absorb_new, every)
 
 
+def poll(spark: SparkSession, look: Callable[[], None], every: str | None) -> None:
+    """Call ``look`` once or, on the clock of a stream without data, at the interval ``every``."""
+    if not every:
+        look()
+        return
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    _await(ticks.writeStream.foreachBatch(lambda *_: look()).trigger(processingTime=every).start())
+
+
 def add_to_totals(store: Store, table: str, totals: DataFrame, **combine: str) -> None:
     """Merge a batch's ``totals`` into ``table``; ``combine`` names each measure's aggregate."""
     key = [column for column in totals.columns if column not in combine]
@@ -111,13 +121,17 @@ def _run(
     )
     with _default_settings(store.spark, _STATE_SETTINGS):
         query = writer.start()
+    _await(query)
+    if marker not in store.progress:
+        commit_batch(store.spark.createDataFrame([], stream.schema), -1)
+    return store.read(table)
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if marker not in store.progress:
-        commit_batch(store.spark.createDataFrame([], stream.schema), -1)
-    return store.read(table)
 
 
 @contextmanager

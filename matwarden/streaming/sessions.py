@@ -33,13 +33,14 @@ def stream_edit_sessions(
     """
     allowed = read_allowed_statuses(spark, source)
     pause = minutes(pause_minutes)
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
     store.pin(pause_minutes=pause_minutes)
 
     def absorb(changes: DataFrame) -> None:
         changes = changes.withColumn("slot", time_slot("changed_at", pause))
         edits = flag_violations(changes, allowed)
-        store.append("Edits", edits.select("changed_by", "slot", "material", "violates"))
+        counted = edits.select("changed_by", "slot", "material", "violates")
+        store.append("Edits", counted, lookup="slot")
         spans = aggregate(
             changes,
             ["changed_by", "slot"],
@@ -50,7 +51,7 @@ def stream_edit_sessions(
             known = store.read("EditSessions", changes.select("changed_by"))
             spans = union_rows(spans, known.select(*_SESSION, "ended_at"))
         members = materialize(_chain_spans(spans, pause))
-        sessions = _count_edits(members, store.read("Edits"), pause)
+        sessions = _count_edits(members, store, pause)
         store.upsert("EditSessions", sessions, _SESSION, clear=members.where("slot IS NULL"))
 
     columns = ["change_id", "changed_at", "received_at", "changed_by", "op", "material"]
@@ -71,16 +72,16 @@ def _chain_spans(spans: DataFrame, pause: str) -> DataFrame:
     )
 
 
-def _count_edits(members: DataFrame, edits: DataFrame, pause: str) -> DataFrame:
+def _count_edits(members: DataFrame, store: Store, pause: str) -> DataFrame:
     """One session per chain of ``members``, with the counts of the edits in its slots."""
     sessions = aggregate(
         members, ["changed_by", "chain"], started_at="min(started_at)", ended_at="max(ended_at)"
     )
     first_slot, last_slot = time_slot("started_at", pause), time_slot("ended_at", pause)
     slots = sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-    recent = edits.where(F.col("slot") >= members.agg(F.min(first_slot)).scalar())
+    edits = store.read("Edits", slots.select("slot"))
     return aggregate(
-        join_on(recent, slots, ["changed_by", "slot"]),
+        join_on(edits, slots, ["changed_by", "slot"]),
         [*_SESSION, "ended_at"],
         changes="count(*)",
         materials="count(DISTINCT material)",

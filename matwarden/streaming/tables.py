@@ -31,7 +31,7 @@ def stream_current_listings(
         f"{IS_DELETE} AS is_deleted",
         *(f"if({IS_DELETE}, NULL, {column}) AS {column}" for column in LISTING_VALUES),
     )
-    return upsert_stream(listings, Store(spark, output), "CurrentListings", LISTING, every)
+    return upsert_stream(listings, Store.resume(spark, output), "CurrentListings", LISTING, every)
 
 
 def stream_price_list(
@@ -45,7 +45,7 @@ def stream_price_list(
         record_count="count(*)",
         zero_records="count_if(amount = 0)",
     ).select("material", "record.*", "record_count", "zero_records")
-    return upsert_stream(materials, Store(spark, output), "PriceList", ["material"], every)
+    return upsert_stream(materials, Store.resume(spark, output), "PriceList", ["material"], every)
 
 
 def stream_plant_coverage(
@@ -55,7 +55,7 @@ def stream_plant_coverage(
     snapshot = read_table(spark, source, "statuses", [*LISTING, "product_line"])
     changes = stream_table(spark, source, "status_changes", [*CHANGE, "product_line"])
     allowed = read_allowed_plants(spark, source)
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
 
     def at_allowed_plants(listings: DataFrame) -> DataFrame:
         return join_on(listings, allowed, allowed.columns, "left_semi").select(LISTING)
@@ -71,7 +71,7 @@ def stream_plant_coverage(
             correct = at_allowed_plants(snapshot.where("material IS NOT NULL")).distinct()
             store.replace("CorrectListings", correct, LISTING)
             counts = aggregate(store.read("CorrectListings"), ["material"], before="count(*)")
-            store.replace("InitialCoverage", counts)
+            store.replace("InitialCoverage", counts, lookup="material")
     return absorb_stream(latest_changes(changes), store, "PlantCoverage", absorb, every)
 
 

@@ -37,7 +37,7 @@ def stream_daily_violations(
     """
     allowed = read_allowed_statuses(spark, source)
     is_late = F.expr(f"received_at - changed_at > {minutes(60 * late_hours)}")
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
     store.pin(late_hours=late_hours)
 
     def absorb(changes: DataFrame) -> None:
@@ -67,14 +67,14 @@ def stream_overdue_violations(
     """
     allowed = read_allowed_statuses(spark, source)
     grace = minutes(60 * grace_hours)
-    store = Store(spark, output)
+    store = Store.resume(spark, output)
     store.pin(grace_hours=grace_hours)
 
     def absorb(changes: DataFrame) -> None:
         now = _advance_clock(store, changes)
         flagged = flag_violations(changes, allowed)
         corrections = materialize(_summarize_corrections(flagged.where("NOT violates"), grace))
-        store.append("Corrections", corrections)
+        store.append("Corrections", corrections, lookup="material")
 
         doubtful = flagged.where("violates").withColumn("due_at", F.expr(f"changed_at + {grace}"))
         if "Escalations" in store:

@@ -44,6 +44,11 @@ COLUMNS = {
         "cross_status": _NUMBER,
         **dict.fromkeys(["s57", "s51", "s75", "s78", "s10", "notes"], _TEXT),
     },
+    "revised_plant_matrix": dict.fromkeys(["product_line", "p9", "p1", "p2", "p 4"], _TEXT),
+    "revised_status_matrix": {
+        "cross_status": _NUMBER,
+        **dict.fromkeys(["s51", "s0", "notes", "s57", "s75", "s78"], _TEXT),
+    },
     "replacements": {"old_material": _TEXT, "new_material": _TEXT},
     "status_changes": {
         "change_id": _NUMBER,
@@ -99,9 +104,36 @@ def awkward_tables(seed):
         "workbooks": [_workbook(rng, number) for number in range(40)],
         "sheet_rows": [row for number in range(25) for row in _sheet_rows(rng, f"f{number}")],
     }
+    rows["revised_plant_matrix"] = [("L1", None, "yes"), ("L3", "x", None, None, "0"), (None,)]
+    rows["revised_status_matrix"] = [(51, "1"), (78, None, "x"), (57, None, None, "note", "x")] * 2
     return {name: table_of(name, rng.sample(found, len(found))) for name, found in rows.items()}
 
 
+def sound_sheets():
+    """The five sheets of a small workbook without faults."""
+    statuses = ["X-distr.chain status", "Plant-Sp.Matl Status", "Chain\nStatus"]
+    return {
+        "Report": [
+            ["Material", "Plant", "Product line", *statuses],
+            ["007", "p_1", "L1", 51, 51, 51],
+            ["8", "p2", "L1", 57, None, 75],
+        ],
+        "ZP02": [
+            ["Material Number", "Text Material", "Amount (Currency)"],
+            ["007", ' =1/2" <valve>\r\n& seal ', 0.1],
+            ["8", "N/A", 0],
+            ["007", "later", 3],
+        ],
+        "Autoreplacement": [
+            ["Material Entered", "New Material number"],
+            ["8", "007"],
+            ["007", "8"],
+        ],
+        "PL_Plant": [["Division", "p 1", "p2"], ["L1", "x", None]],
+        "Stat_cross_ref": [["Division", 51, "Notes"], [51, "x", "usual"]],
+    }
+
+
 def _with_repeats(rng, rows):
     return rows + rng.choices(rows, k=len(rows) // 6)
 

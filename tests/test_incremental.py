@@ -57,13 +57,8 @@ def stops():
 
 
 def deliveries(name, table):
-    """Three parts of a table: by time of arrival for the job that relies on it, else at random."""
-    if name == "refresh_status_audit":
-        times = table["received_at"].to_pylist()
-        cuts = sorted(times)[len(times) // 3 :: len(times) // 3][:2]
-        parts = [sum(time > cut for cut in cuts) for time in times]
-    else:
-        parts = random.Random(name).choices(range(3), k=len(table))
+    """Three parts of a table, at random."""
+    parts = random.Random(name).choices(range(3), k=len(table))
     return [table.filter([part == wanted for part in parts]) for wanted in range(3)]
 
 

@@ -8,7 +8,7 @@ from matwarden.functions.text import normalize_header
 from matwarden.operators.columns import InputError, cast_codes, fill_missing_codes
 from matwarden.operators.matrices import plant_rules, status_rules
 from matwarden.sources import xlsx
-from matwarden.sources.tables import read_table, stream_table
+from matwarden.sources.tables import read_matrix, read_table, stream_table
 from tests.made_up_data import table_of, write_tables
 from tests.support import rows_of
 from tests.workbook_files import build_workbook
@@ -64,6 +64,11 @@ def test_a_sheet_saved_as_csv_reads_under_its_own_headers(spark, tmp_path):
     assert rows_of(listings) == [("007", "p1", 'L "1"', 51, None, 57)]
 
 
+def test_an_exported_matrix_has_its_key_first_under_any_header(spark, tmp_path):
+    (tmp_path / "plant_matrix.csv").write_text("Division, p 1,p2\nL1,x,\n")
+    assert rows_of(plant_rules(read_matrix(spark, tmp_path, "plant_matrix"))) == [("L1", ["p_1"])]
+
+
 def test_a_stream_names_a_missing_table_or_column(spark, tmp_path):
     with pytest.raises(InputError, match="prices.parquet is missing"):
         stream_table(spark, tmp_path, "prices")

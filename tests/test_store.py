@@ -9,12 +9,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from matwarden.sources import store as store_module
-from matwarden.sources.scratch import materialize, scratch_scope, shared_folder
-from matwarden.sources.store import Store, publish
-from tests.support import assert_same_rows, rows_of
+from matwarden.sources.files import Folder
+from matwarden.sources.scratch import keeps_only_result, materialize, scratch_scope, shared_folder
+from matwarden.sources.store import BUCKET_BYTES_SETTING, Store, publish, publish_reports
+from tests.support import assert_same_rows, rows_of, session_with
 
 PAIRS = "key string, value int"
 
@@ -47,6 +49,54 @@ def test_appends_survive_compaction(spark, tmp_path, monkeypatch):
         with store.commit():
             assert rows_of(store.append("t", spark.range(step, step + 1, 1, 1))) == [(step,)]
     assert sorted(rows_of(store.read("t"))) == [(0,), (1,), (2,), (3,)]
+    assert sorted(pq.read_table(tmp_path / "t")["id"].to_pylist()) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_reports_folder_holds_only_the_last_run(spark, tmp_path, file_format):
+    publish(spark.range(5), "t", tmp_path, file_format=file_format)
+    publish(spark.range(7, 9), "t", tmp_path, file_format=file_format)
+    plain = spark.read.load(str(tmp_path / "t"), file_format, "id long", header=True)
+    assert sorted(rows_of(plain)) == [(7,), (8,)]
+    (earlier,) = Store(spark, tmp_path).superseded()
+    assert spark.read.load(earlier, file_format, header=True).count() == 5
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_restart_finishes_publishing(spark, tmp_path, monkeypatch, moves):
+    publish_reports(spark, dict.fromkeys("ab", spark.range(1, 2)), tmp_path)
+    move, allowed = Folder.move, iter([True] * moves)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move", lambda *names: move(*names) if next(allowed, 0) else 1 / 0)
+        publish_reports(spark, dict.fromkeys("ab", spark.range(2, 3)), tmp_path)
+    assert [rows_of(Store(spark, tmp_path).read(name)) for name in "ab"] == [[(2,)]] * 2
+    Store.resume(spark, tmp_path)
+    assert [pq.read_table(tmp_path / name)["id"].to_pylist() for name in "ab"] == [[2]] * 2
+
+
+def test_a_folder_of_somebody_else_is_left_alone(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    with pytest.raises(FileExistsError, match="no job has published it"):
+        publish(spark.range(1), "t", tmp_path)
+
+
+def test_one_key_is_read_from_a_small_share_of_the_files(spark, tmp_path):
+    session = session_with(spark, {BUCKET_BYTES_SETTING: "10000"})
+    store = Store(session, tmp_path)
+    with store.commit():
+        for size in (40_000, 5000, 10):
+            store.upsert("t", session.range(size).selectExpr("id", f"{size} AS value"), ["id"])
+    (needed,) = {
+        Path(urlsplit(file).path).parent
+        for (file,) in rows_of(
+            session.read.parquet(store.locations()["t"][0]).where("id = 77"), "_metadata.file_path"
+        )
+    }
+    others = [file for file in needed.parent.glob("*/*.parquet") if file.parent != needed]
+    for file in others:
+        file.write_bytes(b"spoiled for the test: reading this file would fail")
+    assert len(others) >= 15
+    assert rows_of(store.read("t", session.range(77, 78))) == [(77, 5000)]
 
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
@@ -93,7 +143,7 @@ def test_csv_loses_nothing(spark, tmp_path):
     assert Counter(rows_of(publish(df, "t", tmp_path, file_format="csv"))) == Counter(rows)
 
     read_by_others = []
-    for path in tmp_path.glob("t/*/*.csv"):
+    for path in tmp_path.glob("t/*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             read_by_others += [record["last"] for record in csv.DictReader(file)]
     assert sorted(read_by_others) == sorted(text or "" for text in texts)
@@ -111,6 +161,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark,
     assert kept.is_relative_to(urlsplit(shared_folder(spark)).path)
 
 
+def test_a_step_can_keep_its_result_and_nothing_else(spark):
+    inner = []
+
+    @keeps_only_result
+    def doubled(df):
+        inner.append(materialize(df))
+        return inner[0].selectExpr("2 * id AS id")
+
+    assert sorted(rows_of(doubled(spark.range(2)))) == [(0,), (2,)]
+    assert not Path(urlsplit(inner[0].inputFiles()[0]).path).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -7,6 +7,7 @@ from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from matwarden.operators.columns import InputError
 from matwarden.plans.workbooks.auditing import workbook_basic_audit, workbook_replacement_audit
@@ -14,8 +15,11 @@ from matwarden.plans.workbooks.scanning import workbook_scan
 from matwarden.sources.store import Store
 from matwarden.sources.workbooks import read_workbooks
 from matwarden.streaming.inbox import stream_workbook_audit
+from matwarden.streaming.runner import poll
 from tests import brute_force
+from tests.made_up_data import sound_sheets
 from tests.support import assert_is_right, assert_same_rows, query, rows_of
+from tests.workbook_files import build_workbook
 
 pytestmark = pytest.mark.side_by_side
 
@@ -38,9 +42,7 @@ def inbox(awkward, tmp_path_factory):
 
 
 def test_a_folder_reads_like_the_table(spark, inbox, awkward):
-    same = """SELECT path, sender, if(content = '', '1970-01-01', received_at), content
-              FROM workbooks"""
-    assert_same_rows(rows_of(read_workbooks(spark, inbox)), query(awkward, same))
+    assert_same_rows(rows_of(read_workbooks(spark, inbox)), query(awkward, "FROM workbooks"))
 
 
 def test_a_missing_folder_is_named(spark, tmp_path):
@@ -79,6 +81,29 @@ def test_scan_reads_named_sheets_and_reports_unreadable_files(spark, inbox, book
 
 
 def test_a_folder_can_be_watched(spark, inbox, books, tmp_path):
-    with_content = [book for book in books if (inbox / book.path).stat().st_size]
     log = stream_workbook_audit(spark, inbox, tmp_path)
-    assert_same_rows(rows_of(log), brute_force.stream_workbook_audit(with_content))
+    assert_same_rows(rows_of(log), brute_force.stream_workbook_audit(books))
+
+
+def test_hidden_and_empty_files_are_each_taken_in_once(spark, tmp_path):
+    inbox, sound = tmp_path / "inbox", build_workbook(sound_sheets())
+    (inbox / ".office").mkdir(parents=True)
+    arrivals = [{}, {"_b.xlsx": sound, "empty.xlsx": b""}, {".office/a:1.XLSX": sound}, {}]
+    expected = []
+    for files in arrivals:
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+            expected.append((name, "audited" if content else "rejected"))
+        log = stream_workbook_audit(spark, inbox, tmp_path / "live")
+        assert_same_rows(rows_of(log, "path", "outcome"), expected)
+    assert len(pq.read_table(tmp_path / "live" / "WorkbookLog")) == 3
+
+    scanned = rows_of(workbook_scan(spark, inbox, tmp_path / "scan"), "path")
+    assert set(scanned) == {("_b.xlsx",), (".office/a:1.XLSX",)}
+    assert rows_of(Store(spark, tmp_path / "scan").read("Unreadable"), "path") == [("empty.xlsx",)]
+
+
+def test_a_watch_looks_again_and_again(spark):
+    looks = iter(range(2))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        poll(spark, lambda: 1 / (1 - next(looks)), every="10 milliseconds")
