@@ -3,7 +3,7 @@
 Adaptive execution judges a partition by its input, and cannot split the right side of a left join
 at all. So the output is first computed per key from counts. A key with a large output gets a grid
 of salts: its right rows are dealt into ``shares``, and each share exists in several ``copies``. A
-left row meets one copy of every share. All other keys are joined as usual.
+left row meets one copy of every share. Left rows without such a key are joined as usual.
 """
 
 from collections.abc import Sequence
@@ -30,21 +30,42 @@ def join_fanning_out(
     """
     grids = materialize(_plan_grids(left, right, key, prefixes, scope))
     if grids.isEmpty():
-        for prefix in prefixes:
-            left = _attach(left, right, key, prefix, scope)
-        return left
+        return _join_plainly(left, right, key, prefixes, scope)
+    marked = _join_plainly(left, grids, key, prefixes, scope)
+    is_crowded = F.expr(" OR ".join(f"{prefix}shares IS NOT NULL" for prefix in prefixes))
+    ordinary = marked.where(~is_crowded).select(left.columns)
+    crowded = _numbered(marked.where(is_crowded).select(left.columns), "pick")
+    return _join_plainly(ordinary, right, key, prefixes, scope).unionByName(
+        _join_salted(crowded, right, grids, key, prefixes, scope)
+    )
+
+
+def _join_plainly(
+    left: DataFrame, right: DataFrame, key: str, prefixes: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
+    for prefix in prefixes:
+        left = _attach(left, right, key, prefix, scope)
+    return left
 
-    right = _with_grid(right, grids, key, "", scope)
+
+def _join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    grids: DataFrame,
+    key: str,
+    prefixes: Sequence[str],
+    scope: Sequence[str],
+) -> DataFrame:
+    ends = left.select(*scope, F.explode(F.array([prefix + key for prefix in prefixes])).alias(key))
+    right = join_on(right, ends.distinct(), [*scope, key], "left_semi")
     dealt = (
-        _numbered(right.where("shares > 1"), "row")
-        .union(right.where("shares = 1").selectExpr("*", "0L AS row"))
+        _numbered(_with_grid(right, grids, key, "", scope), "row")
         .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
         .withColumn("salt", F.expr("copy * shares + pmod(hash(row), shares)"))
         .drop("shares", "copies", "copy")
         # A broadcast would leave the left rows, and with them the output, where they are.
         .hint("merge")
     )
-    left = _numbered(left, "pick")
     for prefix in prefixes:
         shares, copies, row = (prefix + name for name in ("shares", "copies", "row"))
         salted = (

@@ -14,9 +14,9 @@ from matwarden.operators.keyed import join_on
 _STATUS_HEADER = re.compile(r"s?([0-9]{1,18})")
 
 
-def drop_unmarked_rows(matrix: DataFrame, key: str) -> DataFrame:
+def drop_unmarked_rows(matrix: DataFrame, *key: str) -> DataFrame:
     """Drop the rows in which every cell but the key is blank."""
-    return matrix.dropna("all", subset=[quoted(name) for name in matrix.columns if name != key])
+    return matrix.dropna("all", subset=[quoted(name) for name in matrix.columns if name not in key])
 
 
 def matrix_to_lists(

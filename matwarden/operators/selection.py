@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from matwarden.operators.keyed import distinct_keys, join_on, union_rows
+from matwarden.operators.keyed import aggregate, distinct_keys, join_on
 
 
 def split_by_flag(df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
@@ -34,6 +34,10 @@ def exclude_covered(failing: DataFrame, passing: DataFrame, keys: Sequence[str])
 
 
 def prefer_passing_rows(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Each key's rows with a true ``flag`` or, if it has none, its priced rows."""
-    passing, failing = split_by_flag(df, flag)
-    return union_rows(exclude_covered(keep_priced(failing), passing, keys), passing)
+    """Each key's rows with a true ``flag`` or, if it has none, its priced rows.
+
+    One flag per key is aggregated and joined back, so ``df`` should be cheap to scan twice.
+    """
+    verdicts = aggregate(df, keys, _any_passes=f"bool_or({flag} IS TRUE)")
+    is_shown = f"if(_any_passes, {flag}, amount IS NOT NULL)"
+    return join_on(df, verdicts, keys).where(is_shown).drop("_any_passes")

@@ -4,9 +4,10 @@ Each job runs over the whole tables and stops after the step that it is named fo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matwarden.layout import DEFAULT_LAYOUT
-from matwarden.operators import checks, columns, keyed, selection, sheets
+from matwarden.operators import checks, columns, keyed, matrices, selection, sheets
 from matwarden.operators.columns import lists_as_text
 from matwarden.plans.audit import status
 from matwarden.plans.audit.replacement import (
@@ -17,6 +18,7 @@ from matwarden.plans.audit.replacement import (
 from matwarden.plans.audit.status import PRICE_COLUMNS, RULE_LISTS, read_audit, read_catalogue
 from matwarden.plans.inputs import RULE
 from matwarden.policy import BASIC, FULL
+from matwarden.sources.scratch import materialize
 from matwarden.sources.store import Output, publish_reports
 from matwarden.sources.tables import Source, read_table
 
@@ -29,19 +31,30 @@ def step_select_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def step_cast_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """The status cells of the listing sheets beside the integers that they become."""
-    grid = read_table(spark, source, "sheet_rows")
-    rows = sheets.judge_rows(grid, DEFAULT_LAYOUT.listings)
-    cells = rows.where("reject_reason IS NULL").selectExpr(
-        "path", "row_no", *(f"{code} AS {code}_cell" for code in FULL.codes), *FULL.codes
+    """The status cells of all listing sheets beside the integers that they become.
+
+    A row that can't be typed has a ``reject_reason`` instead.
+    """
+    rows = sheets.judge_rows(read_table(spark, source, "sheet_rows"), DEFAULT_LAYOUT.listings)
+    texts = {code: f"if(reject_reason IS NULL, {code}, NULL)" for code in FULL.codes}
+    cells = rows.selectExpr(
+        "path",
+        "row_no",
+        *(f"{text} AS {code}_cell" for code, text in texts.items()),
+        *(f"{text} AS {code}" for code, text in texts.items()),
+        "reject_reason",
     )
     return columns.cast_codes(cells, FULL.codes)
 
 
 def step_drop_unmarked_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of the files' plant matrices that allow any plant, and so count as rules."""
-    rows = sheets.with_headers(read_table(spark, source, "sheet_rows"))
-    return lists_as_text(sheets.sheet_plant_rules(rows, DEFAULT_LAYOUT.plant_matrix))
+    grid = read_table(spark, source, "sheet_rows")
+    rows = sheets.with_headers(grid.where(F.col("sheet") == DEFAULT_LAYOUT.plant_matrix))
+    matrix = sheets.marked_headers(rows).selectExpr(
+        "path", "rule_key AS product_line", "nullif(marked, array()) AS allowed_plants"
+    )
+    return lists_as_text(matrices.drop_unmarked_rows(matrix, "path", "product_line"))
 
 
 def step_first_per_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -197,4 +210,4 @@ def _by_plant(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame
 
 def _selected(spark: SparkSession, source: Source) -> DataFrame:
     checked = status.check_listings(read_catalogue(spark, source)).select(FULL.report_columns)
-    return selection.prefer_passing_rows(checked, ["material"], "is_plant_correct")
+    return selection.prefer_passing_rows(materialize(checked), ["material"], "is_plant_correct")

@@ -1,13 +1,19 @@
 """Plans stay lean, and a key with a third of all rows is spread over several tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from matwarden.layout import DEFAULT_LAYOUT
 from matwarden.operators import fanout
 from matwarden.operators.ordered import SLICE_ROWS_SETTING, KeyedOrder, lower_medians
+from matwarden.operators.selection import prefer_passing_rows
 from matwarden.plans.audit.status import read_audit, read_audit_flags
 from matwarden.plans.prices.validity import effective_price_timeline
+from matwarden.plans.workbooks.intake import Intake
 from matwarden.sources.scratch import materialize
+from matwarden.sources.workbooks import read_workbooks
 from tests.support import assert_meets_spec, assert_same_rows, rows_of, session_with
 
 # Thresholds at which thousands of rows are planned the way billions would be.
@@ -41,6 +47,18 @@ def test_status_audit_plan(spark, small, capsys):
         assert unused not in plan
     assert "partial_min_by" in plan
     assert plan.count("FileScan parquet [row_id") == 1
+    assert plan.count("FileScan parquet [material") == 2
+
+
+def test_preferring_passing_rows_scans_its_input_twice(spark, capsys):
+    rows = spark.range(99).selectExpr("id div 3 AS key", "id % 7 = 0 AS ok", "1 AS amount")
+    plan = final_plan(prefer_passing_rows(materialize(rows), ["key"], "ok"), capsys)
+    assert plan.count("FileScan") == 2 and "Window" not in plan
+
+
+def test_a_sheet_of_decoded_workbooks_is_read_without_the_others(spark, awkward, capsys):
+    prices = Intake(read_workbooks(spark, awkward)).table(DEFAULT_LAYOUT.prices)
+    assert re.search(r"PartitionFilters: \[[^]]*= ZP02", final_plan(prices, capsys))
 
 
 def test_summaries_do_not_read_descriptions(spark, small, capsys):
