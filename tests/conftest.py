@@ -18,6 +18,14 @@ from tests.made_up_data import awkward_tables, write_tables
 _OUTCOME = pytest.StashKey[Future]()
 
 
+class Folders(dict):
+    """Sets of input tables by name. Only the three sizes of sample data need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, size):
+        scale = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[size]
+        return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 def pytest_configure(config):
     config.addinivalue_line("markers", "side_by_side: runs together with others of its module")
 
@@ -69,17 +77,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Sets of input tables: three sizes of sample data, made-up awkward rows, and no rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
     tables = awkward_tables(seed=1)
     no_rows = {name: table.slice(0, 0) for name, table in tables.items()}
-    return {
-        "small": samples / "sf0.001",
-        "medium": samples / "sf0.01",
-        "large": samples / "sf0.1",
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), tables),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), no_rows),
-    }
+    return Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), tables),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), no_rows),
+    )
 
 
 @pytest.fixture(scope="session")
