@@ -26,14 +26,16 @@ def read_majority_lines(spark: SparkSession, source: Source) -> DataFrame:
     return most_frequent(listings.where("material IS NOT NULL"), ["material"], "product_line")
 
 
-def read_plant_rules(spark: SparkSession, source: Source) -> DataFrame:
+def read_plant_rules(spark: SparkSession, source: Source, table: str = "plant_matrix") -> DataFrame:
     """The central plant matrix as lists of allowed plants."""
-    return _with_size(matrices.plant_rules(read_matrix(spark, source, "plant_matrix")), source)
+    return _with_size(matrices.plant_rules(read_matrix(spark, source, table)), source)
 
 
-def read_status_rules(spark: SparkSession, source: Source) -> DataFrame:
+def read_status_rules(
+    spark: SparkSession, source: Source, table: str = "status_matrix"
+) -> DataFrame:
     """The central status matrix as lists of allowed chain statuses."""
-    return _with_size(matrices.status_rules(read_matrix(spark, source, "status_matrix")), source)
+    return _with_size(matrices.status_rules(read_matrix(spark, source, table)), source)
 
 
 def read_allowed_plants(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ import html
 import io
 import re
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -20,6 +20,14 @@ REQUIRED = {
     "PL_Plant": [],
     "Stat_cross_ref": [],
 }
+REPORT_COLUMNS = {
+    "Statuses": """material plant product_line cross_status plant_status chain_status description
+        amount allowed_statuses allowed_plants is_local_status_equal is_cross_status_equal
+        is_status_accepted is_plant_correct""".split(),
+    "Autoreplacement": """old_material new_material
+        old_product_line old_cross_status old_chain_status old_description
+        new_product_line new_cross_status new_chain_status new_description action""".split(),
+}
 NUMBER = re.compile(r" *-?[0-9]{1,15}(\.[0-9]+)? *")
 
 
@@ -132,6 +140,36 @@ def workbook_scan(books):
     ]
 
 
+def export_report_workbooks(books):
+    cells = Counter(
+        (book.path, sheet, column, REPORT_COLUMNS[sheet][column], _cell_text(value))
+        for book in books
+        if not book.problems()
+        for sheet, rows in zip(REPORT_COLUMNS, (book.audit(), book.replacement_audit()))
+        for row in rows
+        for column, value in enumerate(row)
+    )
+    return [(*cell, count) for cell, count in cells.items() if cell[-1] not in BLANK]
+
+
+def workbook_code_definitions(books):
+    rows = []
+    for book in (book for book in books if not book.problems()):
+        cells, defined = book.tabs.get("Stat_definitions", {}), {}
+        leftmost_last = sorted(cells.items(), reverse=True)
+        columns = {"_".join(text.split()): at for (row, at), text in leftmost_last if row == 2}
+        for row in sorted({row for row, _ in cells if row > 2}):
+            headers = ("Status", "Short_text", "Owner_team")
+            code, *texts = (cells.get((row, columns.get(header))) for header in headers)
+            if NUMBER.fullmatch(code or ""):
+                defined.setdefault(int(Decimal(code)), texts)
+        listings = [{int(Decimal(c)) for c in row[3:] if c} for row in book.table("Report")]
+        for code in set(defined).union(*listings):
+            uses = sum(code in listing for listing in listings)
+            rows.append((book.path, code, code in defined, *defined.get(code, [None] * 2), uses))
+    return rows
+
+
 def workbook_sheets(books):
     return [
         (book.path, index, sheet, *(max(axis) + 1 for axis in zip((-1, -1), *cells)))
@@ -278,5 +316,10 @@ def _cells(xml, strings):
     return cells
 
 
+def _cell_text(value):
+    is_number = isinstance(value, float)
+    return np.format_float_positional(value + 0.0, trim="-") if is_number else str(value)
+
+
 def _joined_text(xml):
     return html.unescape("".join(re.findall(r"<t(?: [^>]*)?>(.*?)</t>", xml, re.DOTALL)))

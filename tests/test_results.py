@@ -8,7 +8,8 @@ from matwarden.sql_specs import sql_spec_files
 from tests import brute_force
 from tests.support import assert_is_right, session_with
 
-JOBS = all_jobs()
+# The audit of CSV exports reads no tables, and is tested with the other ways of handing in sheets.
+JOBS = {name: job for name, job in all_jobs().items() if name != "audit_csv_sheets"}
 EXACT = [name for name in JOBS if name in sql_spec_files() or hasattr(brute_force, name)]
 # These have no single right answer, and are tested by their properties elsewhere.
 OPEN_ENDED = {
