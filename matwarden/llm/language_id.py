@@ -80,9 +80,9 @@ def identify_languages(
     """Replace ``text``, ``declared`` and ``host`` by ``language``, ``confidence`` and ``kept``.
 
     A row is kept if its likeliest language is ``wanted`` (by default, any that the model knows) and
-    has a posterior of at least ``min_confidence``. Ties go to the first code in the alphabet. A text
-    that is null, has no letters or resembles no known language is `UNDETERMINED` and not kept, as is
-    every text under a model without examples. A null or empty tag or host is no evidence.
+    has a posterior of at least ``min_confidence``. Ties go to the first code in the alphabet. A
+    text that is null, has no letters or resembles no known language is `UNDETERMINED` and not kept,
+    as is every text under a model without examples. A null or empty tag or host is no evidence.
 
     Every row comes back, repeats included. Other columns are kept, unless they have the name of an
     added one. An empty table gives an empty result.
@@ -116,7 +116,8 @@ def identify_languages(
     language = F.when(has_letters, F.element_at(F.lit(model.classes), best)).otherwise(UNDETERMINED)
     confidence = F.when(has_letters, F.array_max(_softmax(F.col("joint")))).otherwise(0.0)
     judged = fused.select(*slots, language.alias("language"), confidence.alias("confidence"))
-    is_wanted = F.col("language").isin([c for c in model.languages if wanted is None or c in wanted])
+    accepted = [code for code in model.languages if wanted is None or code in wanted]
+    is_wanted = F.col("language").isin(accepted)
     judged = judged.withColumn("kept", is_wanted & (F.col("confidence") >= min_confidence))
     return judged.toDF(*carried, "language", "confidence", "kept")
 

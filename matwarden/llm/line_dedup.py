@@ -115,7 +115,9 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select(F.inline(picked)).select("line.*", "text").drop("line_no").distinct()
 
 
-def _shared_buckets(lines: DataFrame, count: int, shingler: Shingler, banding: Banding) -> DataFrame:
+def _shared_buckets(
+    lines: DataFrame, count: int, shingler: Shingler, banding: Banding
+) -> DataFrame:
     """``bucket`` and ``key`` for each band in which different lines agree.
 
     Nearly all bands are unique, and a row for each would cost more than the rest of the job. So

@@ -42,10 +42,9 @@ class LshForest:
 
         The latter is the number of shortenings after which the probe would be a candidate.
         """
-        schema = StructType(list(texts.drop("text").schema)).add("paths", "binary")
-        return map_batches(
-            texts, self._sign, schema.add("found_at", "long"), shingler=shingler, threshold=threshold
-        )
+        added = StructType.fromDDL("paths binary, found_at long")
+        schema = StructType([*texts.drop("text").schema, *added])
+        return map_batches(texts, self._sign, schema, shingler=shingler, threshold=threshold)
 
     def choose_depths(self, signed: DataFrame, threshold: float, recall: float) -> np.ndarray:
         """Each tree's longest prefix at which pairs at ``threshold`` are found with ``recall``.

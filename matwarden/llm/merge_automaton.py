@@ -73,7 +73,9 @@ class MergeRules:
         """The node that each symbol leads to, or 0 if no token goes on with it."""
         return self._edges.find(nodes * _SYMBOLS + symbols) + 1
 
-    def stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int) -> np.ndarray:
+    def stay_apart(
+        self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int
+    ) -> np.ndarray:
         """For pairs of tokens, whether no merge before ``until`` would join across their border.
 
         Their own merges are undone from the last to the first, which shows every pair that ever
@@ -110,7 +112,8 @@ class MergeAutomaton:
             if max(len(self._transitions), len(self._states)) > self._max_transitions:
                 self._forget()
             part = slice(start, start + _PASS_SYMBOLS)
-            state = self._content(self._run_lanes(self._number(state), symbols[part], emitted[part]))
+            last = self._run_lanes(self._number(state), symbols[part], emitted[part])
+            state = self._content(last)
         return state, emitted
 
     def _forget(self) -> None:
@@ -148,7 +151,8 @@ class MergeAutomaton:
             if len(self._targets) < len(keys):
                 self._targets = np.resize(self._targets, len(keys))
                 self._emissions = np.resize(self._emissions, len(keys))
-            self._targets[new], self._emissions[new] = self._compile(*np.divmod(keys[new], _SYMBOLS))
+            sources, labels = np.divmod(keys[new], _SYMBOLS)
+            self._targets[new], self._emissions[new] = self._compile(sources, labels)
         return self._targets[taken], self._emissions[taken]
 
     def _compile(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -72,7 +72,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _place(lengths: DataFrame, capacity: int, partition_pieces: int, max_exchanges: int) -> DataFrame:
+def _place(
+    lengths: DataFrame, capacity: int, partition_pieces: int, max_exchanges: int
+) -> DataFrame:
     """Each ``row`` with its place. At first, every piece is a sequence of its own."""
     offered = lengths.selectExpr("*", "row AS sequence_id", "0L AS offset")
     pieces = sequences = offered.count()

@@ -26,9 +26,9 @@ _WORDS_PER_CALL = 2000
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
     """Per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as `ID_TYPE`.
 
-    A document is its text's ids followed by ``end_id``, so a null or empty text is that one id. Only
-    one that is longer than ``capacity`` is cut, into full pieces and a rest. Only ``doc_id`` and
-    ``text`` are read; rows with null or repeated ids each get their own pieces.
+    A document is its text's ids followed by ``end_id``, so a null or empty text is that one id.
+    Only one that is longer than ``capacity`` is cut, into full pieces and a rest. Only ``doc_id``
+    and ``text`` are read; rows with null or repeated ids each get their own pieces.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
@@ -63,7 +63,7 @@ class WordEncoder:
         return ids.flatten().to_numpy(), np.diff(ends).astype(np.int64)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """Each word's ids. The first words met are remembered, and those include the common ones."""
+        """Each word's ids. The first words met are remembered, the common ones among them."""
         matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)

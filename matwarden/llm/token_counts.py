@@ -110,7 +110,7 @@ def token_offsets(
 
 
 def _with_maps(chunks: DataFrame, tokenizer: TokenizerFile, up_to: int) -> DataFrame:
-    """Replace each chunk, given as ``head``, by its map; one over ``up_to`` bytes stays all head."""
+    """Replace each chunk in ``head`` by its map; one over ``up_to`` bytes stays all head."""
     schema = StructType([*chunks.drop("head").schema, *from_arrow_schema(_MAP)])
     return map_batches(chunks, _map_chunks, schema, tokenizer=tokenizer, up_to=up_to)
 

@@ -36,7 +36,7 @@ _HANGUL_PARTS = range(0x1100, 0x1200)
 
 
 class State(NamedTuple):
-    """The state of both transducers, which means the same in every process; by default the start."""
+    """The state of both transducers, valid in any process. The default is the start."""
 
     held: bytes = b""
     threads: Threads = WORD_START
@@ -92,7 +92,7 @@ class CountingTransducer:
         """The bytes of the texts' words with their ends marked, and the bounds of each text's."""
         # A special token counts as one and stands apart from its neighbours, just as a digit does.
         texts = (self._special.sub(" 0 ", text) for text in texts)
-        texts = [(text.lower() if text.isascii() else self._normalize(text)) + " " for text in texts]
+        texts = [f"{text.lower() if text.isascii() else self._normalize(text)} " for text in texts]
         joined, (characters, lengths) = "".join(texts), code_points(texts)
         kinds = self._kinds_of(characters)
         ends_word = (kinds != np.roll(kinds, -1)) | (kinds == _DIGIT)

@@ -21,7 +21,7 @@ GERMAN, FRENCH, EITHER = "schwung krach " * 20, "oiseaux belle " * 20, "tim"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, GERMAN + EITHER, "de"), (2, FRENCH + EITHER, "FR-ca"), (3, "x", None), (4, None, "it")]
+    rows = [(1, GERMAN + EITHER, "de"), (2, FRENCH + EITHER, "FR-ca"), (3, "x"), (4, None, "it")]
     return LanguageModel.fit(with_clashing_columns(documents(spark, rows)))
 
 

@@ -71,7 +71,7 @@ def test_odd_rows_and_repeated_mentions(spark):
 def test_a_reworded_and_wrapped_notice_is_found_wherever_it_stands(spark):
     rng = random.Random(2)
     notice = dict(TEMPLATES)["bsd"].replace("permitted", "allowed").replace(", ", ",\n * ")
-    rows = [(before, f"{prose(rng, before)} {notice} {prose(rng, before % 7)}") for before in range(70)]
+    rows = [(n, f"{prose(rng, n)} {notice} {prose(rng, n % 7)}") for n in range(70)]
     labels = rows_of(scan_licenses(documents(spark, rows)), "notices.label")
     assert [set(found) for (found,) in labels] == [{"bsd"}] * 70
 

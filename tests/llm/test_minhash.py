@@ -27,7 +27,8 @@ short_texts = st.text("abA \n\0😀", max_size=14)
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(short_texts, short_texts), min_size=1), st.integers(1, 5))
 def test_similarities_are_those_of_the_plain_sets(pairs, width):
-    for shingler, split in [(character_shingles, list), (word_shingles, lambda t: t.lower().split())]:
+    splits = {character_shingles: list, word_shingles: lambda text: text.lower().split()}
+    for shingler, split in splits.items():
         sides = [shingler(pa.array(side), width) for side in zip(*pairs)]
         expected = [jaccard(*(shingle_set(split(text), width) for text in pair)) for pair in pairs]
         assert paired_jaccard(*sides).tolist() == expected
@@ -41,16 +42,17 @@ def test_a_tile_may_take_many_slices_of_its_matrix(monkeypatch):
     sets = [shingle_set(text.split(), 5) for text in texts]
     sides = pa.table({"text": texts[:12]}), pa.table({"text": texts[12:]})
     (found,) = similar_texts(*sides, functools.partial(word_shingles, width=5), 0.8)
-    expected = [(i, j) for i in range(12) for j in range(18) if jaccard(sets[i], sets[12 + j]) >= 0.8]
+    expected = [(i, j) for i, j in np.ndindex(12, 18) if jaccard(sets[i], sets[12 + j]) >= 0.8]
     assert list(zip(*found)) == expected
 
 
 @pytest.mark.parametrize("size", [10, 100, 1000])
 def test_bands_find_pairs_at_the_threshold_as_often_as_promised(size):
     pairs, banding = 3000, Banding()
+    length = banding.bands * banding.rows
     elements = np.random.default_rng(size).integers(1 << 64, size=(pairs, size), dtype=np.uint64)
     first, second = (
-        signatures(Shingles(part.ravel(), np.full(pairs, part.shape[1])), banding.bands * banding.rows)
+        signatures(Shingles(part.ravel(), np.full(pairs, part.shape[1])), length)
         for part in (elements[:, : -size // 10], elements[:, size // 10 :])
     )
     agrees = (first == second).reshape(pairs, banding.bands, banding.rows)

@@ -16,7 +16,8 @@ pytestmark = pytest.mark.side_by_side
 
 def corpus_of(spark):
     """A crowded source of short texts, a small one of long texts, a null one, and one unwanted."""
-    source = "CASE WHEN id < 18000 THEN 'web' WHEN id < 19000 THEN 'books' WHEN id < 20000 THEN 'spam' END"
+    source = """CASE WHEN id < 18000 THEN 'web' WHEN id < 19000 THEN 'books'
+                     WHEN id < 20000 THEN 'spam' END"""
     rows = spark.range(24_000, numPartitions=3).selectExpr("id AS doc_id", f"{source} AS source")
     return rows.selectExpr("*", "repeat('x', if(source <=> 'books', 40, 10)) AS text")
 
@@ -33,7 +34,7 @@ def test_steps_are_the_poisson_distribution(mean):
 def test_the_mix_meets_its_weights_with_poisson_counts(spark):
     docs, weights = corpus_of(spark), {"web": 2, "books": 5, None: 3, "absent": 7}
     rates = repetition_rates(docs, weights, epochs=2)
-    expected = [("web", 180_000, 0.2, 0.6), ("books", 40_000, 0.5, 6.75), ("spam", 10_000, 0.0, 0.0)]
+    expected = [("web", 180_000, 0.2, 0.6), ("books", 40_000, 0.5, 6.75), ("spam", 10_000, 0, 0)]
     assert_same_rows(rows_of(rates), [*expected, (None, 40_000, 0.3, 4.05)])
 
     rows = rows_of(mix_sources(docs, rates))

@@ -41,7 +41,8 @@ def test_chunks_and_blocks_of_any_size(spark, tokenizer, encode, chunk_bytes, bl
 
 def test_offsets_follow_the_counts_of_the_prefixes(spark, tokenizer, encode):
     text = prose(random.Random(0), 1000)
-    offsets = token_offsets(documents(spark, [(1, text)]), tokenizer, chunk_bytes=500, block_chunks=3)
+    docs = documents(spark, [(1, text)])
+    offsets = token_offsets(docs, tokenizer, chunk_bytes=500, block_chunks=3)
     rows = sorted(rows_of(offsets, "end_byte", "tokens"))
     assert [end for end, _ in rows] == [*range(499, len(text) + 1, 500), len(text)]
     assert all(len(encode(text[: end - 30])) <= n <= len(encode(text[:end])) for end, n in rows)

@@ -38,7 +38,7 @@ def judged(url, rules):
 def test_worked_examples(spark):
     long_path = "/es/" + "x" * 100_000
     cases = {
-        "https://WWW.Example.ORG/es/a?b#c": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "ftp://WWW.Example.ORG/es/a?b#c": ("www.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
