@@ -5,18 +5,19 @@ import zlib
 import numpy as np
 import pytest
 
+from matwarden.llm import __main__ as command_line
 from matwarden.llm import queries
 from tests.llm.test_packing import count_sound_sequences
 from tests.support import assert_meets_spec, assert_same_rows, query, rows_of
 
-pytestmark = pytest.mark.side_by_side
-
 
 @pytest.mark.parametrize("name", ["exact_copies", "url_verdicts"])
+@pytest.mark.side_by_side
 def test_against_sql(spark, corpus, name):
     assert_meets_spec(getattr(queries, name)(spark, corpus), corpus, name)
 
 
+@pytest.mark.side_by_side
 def test_license_findings(spark, corpus):
     result = queries.license_findings(spark, corpus)
     assert_meets_spec(result.drop("labels", "score"), corpus, "license_mentions")
@@ -24,6 +25,7 @@ def test_license_findings(spark, corpus):
     assert {("", "", 0.0), ("cc-by", "cc-by,cc-by-nc", 1.0)} <= found
 
 
+@pytest.mark.side_by_side
 def test_token_counts(spark, corpus, encode):
     expected = [
         (doc_id, len(text.encode()), tokens, tokens > 2048)
@@ -33,6 +35,7 @@ def test_token_counts(spark, corpus, encode):
     assert_same_rows(rows_of(queries.token_counts(spark, corpus)), expected)
 
 
+@pytest.mark.side_by_side
 def test_packed_sequences(spark, corpus, encode):
     expected = [
         (doc_id, start // 4096, start, len(piece), zlib.crc32(np.array(piece, "<u4")))
@@ -46,8 +49,15 @@ def test_packed_sequences(spark, corpus, encode):
     assert count_sound_sequences(packed, 4096) <= 1.01 * sum(row[3] for row in expected) / 4096
 
 
+@pytest.mark.side_by_side
 def test_pages_get_the_language_of_their_address(spark, corpus):
     expected = dict(query(corpus, "SELECT page_id, split_part(url, '/', 4) FROM pages"))
     found = rows_of(queries.text_languages(spark, corpus), "page_id", "language")
     assert len(found) == len(expected) + len(query(corpus, "SELECT doc_id FROM documents"))
     assert sum(expected.get(page) == language for page, language in found) >= 0.95 * len(expected)
+
+
+def test_the_command_line_writes_a_result(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["exact_copies", corpus, str(tmp_path / "out")])
+    assert_meets_spec(spark.read.parquet(str(tmp_path / "out")), corpus, "exact_copies")
