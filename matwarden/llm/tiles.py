@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +23,9 @@ from matwarden.sources.shipping import map_batches
 Kernel = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 _ROUTING = ("group", "blocks", "partners")
-_TILES_PER_BATCH = 64
 
 
-def compare_in_tiles(rows: DataFrame, kernel: Kernel) -> DataFrame:
+def compare_in_tiles(rows: DataFrame, kernel: Kernel, bundle_bytes: int = 0) -> DataFrame:
     """Rows of ``id``, a ``root`` that it is connected to, and its ``links`` within one tile.
 
     Args:
@@ -35,6 +33,8 @@ def compare_in_tiles(rows: DataFrame, kernel: Kernel) -> DataFrame:
             group's number of ``blocks``, and as ``partners`` the distinct (``group``, ``blocks``)
             that may hold a row linked to it. All other columns are for the kernel.
         kernel: finds the linked pairs in a tile.
+        bundle_bytes: tiles smaller than this share a call of the kernel, which costs more than a
+            tiny tile's work. Pairs between different tiles are then ignored.
     """
     payload = [column for column in rows.columns if column not in _ROUTING]
     own_block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("blocks").cast("long")))
@@ -50,8 +50,8 @@ def compare_in_tiles(rows: DataFrame, kernel: Kernel) -> DataFrame:
     # A fixed number of partitions keeps Spark from merging tiles that are small but costly.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = dealt.repartition(partitions, "low", "high").sortWithinPartitions("low", "high")
-    kind = dict(rows.dtypes)["id"]
-    return map_batches(tiles, _compare, f"id {kind}, root {kind}, links long", kernel=kernel)
+    columns = "id {0}, root {0}, links long".format(dict(rows.dtypes)["id"])
+    return map_batches(tiles, _compare, columns, kernel=kernel, bundle_bytes=bundle_bytes)
 
 
 def linked_components(findings: DataFrame) -> DataFrame:
@@ -61,38 +61,41 @@ def linked_components(findings: DataFrame) -> DataFrame:
     return totals.join(union_find(findings.select("id", "root")), "id")
 
 
-def _compare(batches: Iterable[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
-    pending = []
+def _compare(
+    batches: Iterable[pa.RecordBatch], kernel: Kernel, bundle_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    bundle, size = [], 0
     for tile in sorted_groups(batches, ["low", "high"]):
-        pending.append(_summarize(tile, kernel))
-        if len(pending) == _TILES_PER_BATCH:
-            yield from pa.concat_tables(pending).combine_chunks().to_batches()
-            pending.clear()
-    if pending:
-        yield from pa.concat_tables(pending).combine_chunks().to_batches()
-
-
-def _summarize(tile: pa.Table, kernel: Kernel) -> pa.Table:
-    copies = tile["copies"].to_numpy()
-    links, sets = np.zeros(len(tile), np.int64), DisjointSets(len(tile))
-    for first, second in _pairs(tile, kernel):
+        bundle.append(tile)
+        if (size := size + tile.nbytes) >= bundle_bytes:
+            yield from _summarize(pa.concat_tables(bundle).combine_chunks(), kernel).to_batches()
+            bundle, size = [], 0
+    if bundle:
+        yield from _summarize(pa.concat_tables(bundle).combine_chunks(), kernel).to_batches()
+
+
+def _summarize(tiles: pa.Table, kernel: Kernel) -> pa.Table:
+    copies = tiles["copies"].to_numpy()
+    links, sets = np.zeros(len(tiles), np.int64), DisjointSets(len(tiles))
+    for first, second in _pairs(tiles, kernel):
         np.add.at(links, first, copies[second])
         np.add.at(links, second, copies[first])
         sets.unite(first, second)
-    linked, ids = np.flatnonzero(links), tile["id"]
+    linked, ids = np.flatnonzero(links), tiles["id"]
     return pa.table(
         {"id": ids.take(linked), "root": ids.take(sets.roots[linked]), "links": links[linked]}
     )
 
 
-def _pairs(tile: pa.Table, kernel: Kernel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each linked pair once, as places in the tile."""
-    is_low = tile["is_low"].to_numpy()
-    low, high = np.flatnonzero(is_low), np.flatnonzero(~is_low)
-    if len(low) and len(high):
-        sides = tile.filter(tile["is_low"]), tile.filter(pc.invert(tile["is_low"]))
-        for first, second in kernel(*sides):
-            yield low[first], high[second]
-    elif len(tile) > 1 and tile["low"][0] == tile["high"][0]:
-        for first, second in kernel(tile, tile):
-            yield first[first < second], second[first < second]
+def _pairs(tiles: pa.Table, kernel: Kernel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each linked pair within one of the tiles, once, as row numbers."""
+    low, high, is_low = (tiles[name].to_numpy() for name in ("low", "high", "is_low"))
+    lefts, rights = np.flatnonzero(is_low), np.flatnonzero(~is_low | (low == high))
+    if not (len(lefts) and len(rights)):
+        return
+    sides = (tiles, tiles) if (low == high).all() else (tiles.take(lefts), tiles.take(rights))
+    for first, second in kernel(*sides):
+        first, second = lefts[first], rights[second]
+        is_one_tile = (low[first] == low[second]) & (high[first] == high[second])
+        counts = is_one_tile & ((first < second) | ~is_low[second])
+        yield first[counts], second[counts]

@@ -26,6 +26,7 @@ from matwarden.sources.shipping import map_batches
 
 # The mean size of a block of texts; a tile holds two.
 BLOCK_ROWS, BLOCK_BYTES = 512, 1 << 20
+_BUNDLE_BYTES = 1 << 14
 
 
 def key_of(text_id: Column | str) -> Column:
@@ -35,7 +36,8 @@ def key_of(text_id: Column | str) -> Column:
 
 def find_anchors(members: DataFrame) -> DataFrame:
     """Each ``key`` that shares a bucket with another, and its ``anchor``."""
-    shared = aggregate(members, ["bucket"], anchor="min(key)", last="max(key)").where("anchor < last")
+    buckets = aggregate(members, ["bucket"], anchor="min(key)", last="max(key)")
+    shared = buckets.where("anchor < last")
     return aggregate(join_on(members, shared, ["bucket"]), ["key"], anchor="min(anchor)")
 
 
@@ -79,9 +81,8 @@ def find_components(
     """
     leaders = texts.selectExpr("key AS anchor", "id AS root", "text AS root_text")
     pairs = join_on(texts.where("key <> anchor"), leaders, ["anchor"])
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spokes = map_batches(
-        pairs.select("id", "root", "text", "root_text").repartition(partitions, "id"),
+        pairs.select("id", "root", "text", "root_text"),
         _similar_pairs,
         pairs.select("id", "root").schema,
         shingler=shingler,
@@ -119,7 +120,7 @@ def _compare_groups(
     )
     rows = texts.select("key", "group", "id", "copies", "text").join(routes, ["key", "group"])
     kernel = functools.partial(similar_texts, shingler=shingler, threshold=threshold)
-    return compare_in_tiles(rows.drop("key"), kernel)
+    return compare_in_tiles(rows.drop("key"), kernel, _BUNDLE_BYTES)
 
 
 def _similar_pairs(
