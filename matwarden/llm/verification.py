@@ -6,7 +6,7 @@ same one. Texts are grouped by anchor, and a text travels only to the tiles of g
 shares a bucket, once, in however many buckets they meet.
 
 Buckets are given as a stored table of ``bucket`` and ``key``, where the key is `key_of` a text's
-id. Two ids with the same key would only cause a needless comparison.
+id. Keys only bring texts together; links are between ids.
 """
 
 import functools
@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matwarden.llm.batches import slabs
 from matwarden.llm.shingles import Shingler, paired_jaccard, similar_texts
@@ -50,20 +51,28 @@ def count_links(
 ) -> DataFrame:
     """Each linked ``id`` with its ``component``, and as ``links`` the copies of its partners.
 
-    Here every single link matters, so texts are grouped by the anchor of their anchor. A cluster
-    then mostly forms one group, in which even two members that share no bucket meet. Counting takes
-    time in proportion to the square of the largest cluster, spread evenly over tiles.
-    `find_components` avoids that.
+    Here every single link matters, so a text's leader is the anchor of its anchor. A cluster then
+    mostly has one leader, under which even two members that share no bucket meet.
+
+    One minus the similarity is a metric. So texts within half the allowed distance of their leader
+    are all linked with each other, and are counted without being compared. The rest of a cluster
+    takes time in proportion to its pairs, spread evenly over tiles.
 
     Args:
         members: the buckets.
         texts: a stored table of the distinct ``id``, ``key``, ``anchor``, ``text`` and ``copies``
             of all texts that have an anchor.
     """
-    groups = texts.selectExpr("key AS anchor", "anchor AS group").distinct()
-    grouped = materialize_pass(join_on(texts, groups, ["anchor"]))
-    grouped = grouped.withColumn("is_settled", F.lit(False))
-    return linked_components(_compare_groups(members, grouped, shingler, threshold, block_rows))
+    above = texts.selectExpr("key AS anchor", "anchor AS leader").distinct()
+    led = materialize_pass(join_on(texts, above, ["anchor"]))
+    homes = _sort_into_groups(led, shingler, closeness=(1 + threshold) / 2)
+    members = members.unionByName(led.selectExpr("leader AS bucket", "key"))
+    compared = _compare_groups(members, texts, homes, shingler, threshold, block_rows)
+
+    close = homes.where("is_settled").select("group", "id", "copies")
+    cliques = aggregate(close, ["group"], root="min(id)", total="sum(copies)")
+    implied = join_on(close, cliques, ["group"]).selectExpr("id", "root", "total - copies AS links")
+    return linked_components(compared.union(implied.where("links > 0")))
 
 
 def find_components(
@@ -79,33 +88,41 @@ def find_components(
     and needn't meet each other, so a crowd of close copies costs one comparison each. All other
     pairs of bucket mates are compared in tiles.
     """
-    leaders = texts.selectExpr("key AS anchor", "id AS root", "text AS root_text")
-    pairs = join_on(texts.where("key <> anchor"), leaders, ["anchor"])
-    spokes = map_batches(
-        pairs.select("id", "root", "text", "root_text"),
-        _similar_pairs,
-        pairs.select("id", "root").schema,
-        shingler=shingler,
-        threshold=threshold,
-    )
-    spokes = materialize_pass(spokes)
-    is_settled = F.expr("key = anchor OR root IS NOT NULL")
-    grouped = texts.join(spokes, "id", "left").withColumns(
-        {"group": F.xxhash64("anchor", is_settled), "is_settled": is_settled}
-    )
-    others = _compare_groups(members, materialize_pass(grouped), shingler, threshold, block_rows)
-    return union_find(spokes.union(materialize_pass(others.select("id", "root"))))
+    homes = _sort_into_groups(texts.withColumnRenamed("anchor", "leader"), shingler, threshold)
+    compared = _compare_groups(members, texts, homes, shingler, threshold, block_rows)
+    links = compared.select("id", "root").union(homes.where("is_settled").select("id", "root"))
+    return union_find(materialize_pass(links))
+
+
+def _sort_into_groups(texts: DataFrame, shingler: Shingler, closeness: float) -> DataFrame:
+    """Compare each text with its ``leader``, whose id is ``root``, and give it a ``group``.
+
+    A leader has two groups: one that ``is_settled``, of the texts whose similarity with it reaches
+    ``closeness``, and one of the others.
+    """
+    leaders = texts.selectExpr("key AS leader", "id AS root", "text AS root_text")
+    sized = texts.selectExpr("leader", "id", "key", "copies", "octet_length(text) AS bytes", "text")
+    pairs = join_on(sized.where("key <> leader"), leaders, ["leader"])
+    schema = StructType(list(pairs.drop("text", "root_text").schema)).add("is_settled", "boolean")
+    judged = map_batches(pairs, _judge_pairs, schema, shingler=shingler, closeness=closeness)
+    homes = judged.union(sized.where("key = leader").drop("text").selectExpr("*", "id", "true"))
+    return materialize_pass(homes.withColumn("group", F.xxhash64("leader", "is_settled")))
 
 
 def _compare_groups(
-    members: DataFrame, texts: DataFrame, shingler: Shingler, threshold: float, block_rows: int
+    members: DataFrame,
+    texts: DataFrame,
+    homes: DataFrame,
+    shingler: Shingler,
+    threshold: float,
+    block_rows: int,
 ) -> DataFrame:
-    """Compare all bucket mates, except within a ``group`` that ``is_settled``."""
-    load = f"greatest(count(*) / {block_rows}, sum(octet_length(text)) / {BLOCK_BYTES})"
-    groups = aggregate(texts, ["group"], blocks=f"least(count(*), ceil({load}))")
-    homes = join_on(texts.select("key", "group", "is_settled"), groups, ["group"])
+    """Compare all bucket mates, except within a group that is settled."""
+    load = f"greatest(count(*) / {block_rows}, sum(bytes) / {BLOCK_BYTES})"
+    groups = aggregate(homes, ["group"], blocks=f"least(count(*), ceil({load}))")
+    homes = join_on(homes.select("key", "group", "is_settled"), groups, ["group"])
     placed = materialize_pass(join_on(members, homes, ["key"]))
-    # An anchor is at most the bucket's smallest key, so even a huge bucket has few different ones.
+    # A leader is at most the bucket's smallest key, so even a huge bucket has few different ones.
     present = aggregate(placed, ["bucket"], present="collect_set(struct(group, blocks))")
     meetings = join_on(placed, present, ["bucket"]).where("size(present) > 1 OR NOT is_settled")
     routes = aggregate(
@@ -118,14 +135,15 @@ def _compare_groups(
         "blocks",
         "filter(partners, other -> other.group <> group OR NOT is_settled) AS partners",
     )
-    rows = texts.select("key", "group", "id", "copies", "text").join(routes, ["key", "group"])
+    rows = texts.select("key", "id", "copies", "text").join(routes, "key")
     kernel = functools.partial(similar_texts, shingler=shingler, threshold=threshold)
     return compare_in_tiles(rows.drop("key"), kernel, _BUNDLE_BYTES)
 
 
-def _similar_pairs(
-    batches: Iterable[pa.RecordBatch], shingler: Shingler, threshold: float
+def _judge_pairs(
+    batches: Iterable[pa.RecordBatch], shingler: Shingler, closeness: float
 ) -> Iterator[pa.RecordBatch]:
     for pairs in slabs(batches, "text", BLOCK_BYTES // 4):
         similarity = paired_jaccard(shingler(pairs["text"]), shingler(pairs["root_text"]))
-        yield pairs.select(["id", "root"]).filter(similarity >= threshold)
+        narrow = pairs.drop_columns(["text", "root_text"])
+        yield narrow.append_column("is_settled", pa.array(similarity >= closeness))

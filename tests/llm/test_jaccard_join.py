@@ -76,6 +76,14 @@ def test_dropping_leaves_the_first_row_of_each_class(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text"), expected)
 
 
+def test_a_large_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    text = prose(random.Random(1), 100)
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"'{text} ' || id AS text")
+    # With one text to a block, comparing the pairs would take twelve million tiles.
+    result = jaccard_join(docs, JoinSettings(block_rows=1))
+    assert set(rows_of(result, "class_id", "class_size", "n_links")) == {(0, 5000, 4999)}
+
+
 def test_prefixes_are_shortened_only_until_the_recall_is_reached(spark):
     forest, easy = LshForest(), spark.range(100).selectExpr("0L AS found_at")
 
