@@ -95,11 +95,11 @@ def read_table(
 def read_matrix(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read a rule matrix whole, since its headers are data.
 
-    A table that lacks the key column of `MATRIX_KEYS` is taken for an exported sheet: its key is
+    A CSV file without the key column of `MATRIX_KEYS` is taken for an exported sheet: its key is
     the first column, whatever that is called, and its other headers are normalised.
     """
     matrix, key = _load(spark, source, name), MATRIX_KEYS[name]
-    if matrix.columns and key not in matrix.columns:
+    if key not in matrix.columns and _is_export(spark, source, name):
         matrix = normalize_column_names(matrix.toDF(key, *matrix.columns[1:]))
     require_columns(matrix, [key], name)
     return matrix
@@ -145,6 +145,12 @@ def _check_arrived_files(
             raise
 
 
+def _is_export(spark: SparkSession, source: Source, name: str) -> bool:
+    if isinstance(source, Mapping):
+        return False
+    return not Folder(spark, os.fspath(source)).exists(f"{name}.parquet")
+
+
 def _load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         if name not in source:

@@ -138,7 +138,7 @@ def test_policy_changes_the_actions(spark, source):
 
 def test_worklist_has_a_folder_per_check(spark, source, tmp_path):
     audit_violations(spark, source, tmp_path)
-    assert len(list(tmp_path.glob("Violations/*/check_name=is_*"))) == 4
+    assert len(list(tmp_path.glob("Violations/check_name=is_*"))) == 4
 
 
 def test_missing_inputs_are_named_before_anything_is_written(spark, source, tmp_path):
