@@ -1,8 +1,8 @@
-"""A Bloom filter that tells which hashes may occur more than once, built from SQL aggregates.
+"""Bloom filters built from SQL aggregates, which let most rows of a table avoid a shuffle.
 
-The filter is blocked: a hash picks one 64-bit word and sets one bit in each of its four lanes. A
-word keeps the OR, the XOR and the number of its entries. All three merge across tasks, and together
-they show which bits were set twice. A repeated hash finds all its bits among those.
+The filters are blocked: a value picks one 64-bit word and sets one bit in each of its four lanes.
+To find repeats, a word keeps the OR, the XOR and the number of its entries. All three merge across
+tasks, and together they show which bits were set twice. A repeated value finds all its bits there.
 """
 
 import functools
@@ -13,50 +13,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matwarden.operators.keyed import aggregate
-from matwarden.sources.scratch import materialize
+from matwarden.sources.scratch import materialize_pass
 
-# The most words that are broadcast. They hold some twenty million repeated hashes well.
+# The most words that are broadcast. They hold some twenty million values well.
 MAX_WORDS = 1 << 21
 
-_ROWS_PER_WORD = 2
+_ROWS_PER_WORD, _VALUES_PER_WORD = 2, 6
 _LANES, _LANE_BITS = 4, 16
 
 
 @dataclass(frozen=True)
-class RepeatFilter:
-    """Never misses a repeated hash, and wrongly suspects a few per cent of the others."""
+class BloomFilter:
+    """Never misses one of its values, and wrongly suspects a few per cent of all others.
+
+    It has at most ``max_words`` words. If those are too few it suspects more, but still misses
+    none.
+    """
 
     words: DataFrame
     size: int
     max_words: int
 
     @classmethod
-    def build(cls, rows: DataFrame, column: str, max_words: int = MAX_WORDS) -> "RepeatFilter":
-        """Fill a filter from ``column`` of a stored table.
+    def of_values(cls, rows: DataFrame, column: str, max_words: int = MAX_WORDS) -> "BloomFilter":
+        """The filter of all values in ``column`` of a stored table."""
+        size = min(rows.count() // _VALUES_PER_WORD + 1, max_words)
+        words = aggregate(_entries(rows, column, size), ["word"], marks="bit_or(bits)")
+        return cls(materialize_pass(words), size, max_words)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, column: str, max_words: int = MAX_WORDS) -> "BloomFilter":
+        """The filter of the values that occur more than once in ``column`` of a stored table.
 
         While it is filled, the filter is spread over the cluster and grows with the table. Only
-        its words with repeats are kept, folded onto at most ``max_words``. A filter that is too
-        small for the repeats suspects more rows, but still misses none.
+        its words with repeats are kept, folded onto at most ``max_words``.
         """
         size = rows.count() // _ROWS_PER_WORD + 1
-        entries = rows.select(_word(column, size).alias("word"), _bits(column).alias("bits"))
+        entries = _entries(rows, column, size)
         filled = aggregate(
             entries, ["word"], entries="count(*)", seen="bit_or(bits)", odd="bit_xor(bits)"
         )
         lanes = [_set_twice(lane) for lane in range(_LANES)]
         repeats = filled.where(functools.reduce(operator.and_, [lane != 0 for lane in lanes]))
         folded = repeats.groupBy((F.col("word") % max_words).alias("word")).agg(
-            F.bit_or(functools.reduce(_either, lanes)).alias("twice")
+            F.bit_or(functools.reduce(_either, lanes)).alias("marks")
         )
-        return cls(materialize(folded), size, max_words)
+        return cls(materialize_pass(folded), size, max_words)
 
     def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose hash is certainly unique, and the others. Neither part is shuffled."""
+        """The rows whose value is certainly not in the filter, and the others. No shuffle."""
         place = _word(column, self.size) % self.max_words
         probed = rows.join(F.broadcast(self.words), place == F.col("word"), "left")
-        is_suspect = F.col("twice").bitwiseAND(_bits(column)).eqNullSafe(_bits(column))
-        unique, suspects = probed.where(~is_suspect), probed.where(is_suspect)
-        return unique.select(rows.columns), suspects.select(rows.columns)
+        is_suspect = F.col("marks").bitwiseAND(_bits(column)).eqNullSafe(_bits(column))
+        clear, suspects = probed.where(~is_suspect), probed.where(is_suspect)
+        return clear.select(rows.columns), suspects.select(rows.columns)
+
+
+def _entries(rows: DataFrame, column: str, size: int) -> DataFrame:
+    return rows.select(_word(column, size).alias("word"), _bits(column).alias("bits"))
 
 
 def _word(column: str, size: int) -> Column:

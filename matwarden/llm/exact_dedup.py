@@ -11,7 +11,7 @@ comes last. An empty table gives an empty result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matwarden.llm.bloom import MAX_WORDS, RepeatFilter
+from matwarden.llm.bloom import MAX_WORDS, BloomFilter
 from matwarden.llm.expressions import whole_text
 from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import materialize
@@ -28,7 +28,8 @@ def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     """
     hashes = _hashed(docs).drop("document").withColumn("row", F.monotonically_increasing_id())
     hashes = materialize(hashes)
-    unique, suspects = RepeatFilter.build(hashes, "sha", max_filter_words).split(hashes, "sha")
+    repeats = BloomFilter.of_repeats(hashes, "sha", max_filter_words)
+    unique, suspects = repeats.split(hashes, "sha")
     groups = aggregate(
         suspects, ["sha"], best=f"min(struct({_PREFERENCE}, row))", group_size="count(*)"
     )
@@ -45,7 +46,7 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     The texts are read again rather than stored or shuffled, so ``docs`` should be a stored table.
     """
     rows = _hashed(docs)
-    repeats = RepeatFilter.build(materialize(rows.select("sha")), "sha", max_filter_words)
+    repeats = BloomFilter.of_repeats(materialize(rows.select("sha")), "sha", max_filter_words)
     unique, suspects = repeats.split(rows, "sha")
     best = aggregate(suspects, ["sha"], document=f"min_by(document, struct({_PREFERENCE}))")
     return unique.select("document.*").union(best.select("document.*"))

@@ -15,16 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matwarden.llm.bloom import BloomFilter
 from matwarden.llm.expressions import digest, whole_text
 from matwarden.llm.lsh_forest import LshForest
 from matwarden.llm.shingles import word_shingles
-from matwarden.llm.verification import (
-    BLOCK_ROWS,
-    count_links,
-    find_anchors,
-    find_components,
-    key_of,
-)
+from matwarden.llm.verification import BLOCK_ROWS, count_links, find_anchors, find_components
 from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import keeps_only_result, materialize, materialize_pass
 
@@ -70,10 +65,12 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Exactly one row of each class, that with the smallest ``doc_id``, with all its columns."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id", digest(whole_text()).alias("id"))
-    judged = join_on(rows, _survivors(docs, settings), ["id"], "left")
-    leading = judged.where("id = survivor.id AND doc_id <=> survivor.doc_id")
-    survivors = aggregate(leading, ["id"], document="first(document)")
-    return judged.where("survivor IS NULL").select("document.*").union(survivors.select("document.*"))
+    survivors = _survivors(docs, settings)
+    alone, suspects = BloomFilter.of_values(survivors, "id").split(rows, "id")
+    stays = "survivor IS NULL OR (id = survivor.id AND doc_id <=> survivor.doc_id)"
+    staying = join_on(suspects, survivors, ["id"], "left").where(stays)
+    once_each = aggregate(staying, ["id"], document="first(document)")
+    return alone.select("document.*").union(once_each.select("document.*"))
 
 
 @keeps_only_result
@@ -96,13 +93,16 @@ def _classes(
     shingler = functools.partial(word_shingles, width=settings.shingle_words)
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("id", digest("text"))
     signed = materialize(forest.sign(texts, shingler, threshold))
-    distinct = aggregate(signed, ["id", "paths", "found_at"], doc_id="min(doc_id)", copies="count(*)")
-    distinct = materialize_pass(distinct.select("*", key_of("id")))
+    signature = ["id", "paths", "found_at"]
+    distinct = aggregate(signed, signature, doc_id="min(doc_id)", copies="count(*)")
+    distinct = materialize_pass(distinct.withColumn("key", F.xxhash64("id")))
 
     depths = forest.choose_depths(distinct, threshold, settings.recall)
     members = materialize_pass(forest.shared_nodes(distinct.select("key", "paths"), depths))
     distinct = distinct.select("id", "key", "doc_id", "copies")
-    candidates = join_on(texts, distinct.join(find_anchors(members), "key"), ["id", "doc_id"])
+    wanted = materialize_pass(distinct.join(find_anchors(members), "key"))
+    _, likely = BloomFilter.of_values(wanted, "doc_id").split(texts.drop("id"), "doc_id")
+    candidates = join_on(likely.withColumn("id", digest("text")), wanted, ["id", "doc_id"])
     candidates = materialize_pass(candidates.drop("doc_id").distinct())
 
     linked = verify(members, candidates, shingler, threshold, settings.block_rows)

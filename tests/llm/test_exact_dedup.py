@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from matwarden.llm.bloom import MAX_WORDS, RepeatFilter
+from matwarden.llm.bloom import MAX_WORDS, BloomFilter
 from matwarden.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from matwarden.sources.scratch import materialize
 from tests.llm.made_up_texts import documents, odd_documents, with_clashing_columns
@@ -55,16 +55,22 @@ def test_the_filter_misses_no_repeat_and_suspects_few_others(spark):
         "explode(array_repeat(id, if(id < 900, int(2 + id % 9), 1))) AS value"
     )
     values = materialize(values)
-    unique, suspects = RepeatFilter.build(values, "value").split(values, "value")
+    unique, suspects = BloomFilter.of_repeats(values, "value").split(values, "value")
     counts = Counter(value for (value,) in rows_of(suspects))
     assert all(counts[value] == 2 + value % 9 for value in range(900))
     assert len(counts) < 900 + 0.1 * 20_000
     assert unique.count() == 20_000 - len(counts)
 
 
+def test_a_filter_of_given_values_holds_them_and_few_others(spark):
+    _, suspects = BloomFilter.of_values(spark.range(5000), "id").split(spark.range(50_000), "id")
+    found = {value for (value,) in rows_of(suspects)}
+    assert found >= set(range(5000)) and len(found) < 5000 + 0.03 * 45_000
+
+
 def test_unique_rows_pass_without_a_shuffle(spark):
     values = materialize(spark.range(100))
-    unique, _ = RepeatFilter.build(values, "id").split(values, "id")
+    unique, _ = BloomFilter.of_repeats(values, "id").split(values, "id")
     assert "hashpartitioning" not in unique._jdf.queryExecution().executedPlan().toString()
 
 
