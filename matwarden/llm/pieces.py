@@ -19,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 # A process remembers the ids of this many words, in some 50 MB.
 MAX_REMEMBERED_WORDS = 1_000_000
 
-_SLAB_BYTES = 1 << 23
+_SLAB_BYTES = 1 << 22
 _WORDS_PER_CALL = 2000
 
 
@@ -121,3 +121,5 @@ def _cut(
                 "ids": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
             }
         )
+        # Arrow would keep a slab's hash tables for reuse, and so double the size of the worker.
+        pa.default_memory_pool().release_unused()
