@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matwarden.llm.batches import slabs, sorted_groups
+from matwarden.llm.bloom import BloomFilter
 from matwarden.llm.expressions import digest, whole_text
 from matwarden.llm.minhash import signatures
 from matwarden.llm.shingles import Shingler, character_shingles, hash_rows
-from matwarden.llm.verification import BLOCK_ROWS, find_anchors, find_components, key_of
+from matwarden.llm.verification import BLOCK_ROWS, find_anchors, find_components
 from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import keeps_only_result, materialize, materialize_pass
 from matwarden.sources.shipping import map_batches
@@ -53,13 +54,14 @@ def dedup_lines(docs: DataFrame, **settings) -> DataFrame:
     repeats = find_repeated_lines(docs, **settings)
     rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text"))
     joined = join_on(rows.toDF("document", *_DOCUMENT), repeats, _DOCUMENT, "left")
-    joined = joined.withColumn("lines", F.split(whole_text("document.text"), "\n"))
+    is_edited = F.col("line_numbers").isNotNull()
+    lines = F.when(is_edited, F.split(whole_text("document.text"), "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_numbers")
     shortened = F.array_join(F.transform(remaining, lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.col("line_numbers").isNull(), F.col("document.text")).otherwise(shortened)
+    text = F.when(is_edited, shortened).otherwise(F.col("document.text"))
     edited = F.col("document").withField("text", text)
     edited = edited.withField("removed_lines", F.coalesce("line_numbers", F.array()))
-    return joined.select(edited.alias("document")).select("document.*")
+    return joined.withColumn("lines", lines).select(edited.alias("document")).select("document.*")
 
 
 @keeps_only_result
@@ -80,12 +82,14 @@ def find_repeated_lines(
     shingler = functools.partial(character_shingles, width=shingle_width)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("id", digest("text"))
+    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("key", F.xxhash64("text"))
 
-    places = materialize(lines.drop("text"))
+    places = materialize(lines.withColumn("id", digest("text")).drop("text"))
     members = materialize_pass(_shared_buckets(lines, places.count(), shingler, banding))
-    distinct = aggregate(places, ["id"], first=f"min({_PLACE})", copies="count(*)")
-    distinct = distinct.select("*", key_of("id")).join(find_anchors(members), "key", "left")
+    anchors = materialize_pass(find_anchors(members))
+    places = _without_most_loners(places, anchors)
+    distinct = aggregate(places, ["key", "id"], first=f"min({_PLACE})", copies="count(*)")
+    distinct = distinct.join(anchors, "key", "left")
     suspects = materialize_pass(distinct.where("copies > 1 OR anchor IS NOT NULL"))
 
     candidates = materialize_pass(_with_text(suspects.where("anchor IS NOT NULL"), texts))
@@ -99,13 +103,19 @@ def find_repeated_lines(
     return aggregate(removed, _DOCUMENT, line_numbers="sort_array(collect_set(line_no))")
 
 
+def _without_most_loners(places: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Leave out nearly all lines that have neither a copy nor a bucket mate, before any sorting."""
+    repeated = places.groupBy("key").count().where("count > 1").select("key")
+    keys = materialize_pass(repeated).union(anchors.select("key"))
+    return BloomFilter.of_values(keys, "key").split(places, "key")[1]
+
+
 def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each line's ``text`` from its ``first`` place, splitting each document only once."""
-    wanted = aggregate(
-        candidates.select("*", "first.*"),
-        _DOCUMENT,
-        wanted="collect_list(struct(id, key, anchor, copies, line_no))",
-    )
+    candidates = candidates.select("*", "first.*")
+    _, texts = BloomFilter.of_values(candidates, "text_hash").split(texts, "text_hash")
+    line = "struct(id, key, anchor, copies, line_no)"
+    wanted = aggregate(candidates, _DOCUMENT, wanted=f"collect_list({line})")
     # Repeated rows would deliver their lines twice, so one of each is taken after the join.
     found = join_on(texts, wanted, _DOCUMENT).select("wanted", F.split("text", "\n").alias("lines"))
     picked = F.expr(
@@ -126,7 +136,7 @@ def _shared_buckets(
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(4 * partitions, math.ceil(count * banding.bands / _ENTRIES_PER_SHARD))
     packed = map_batches(
-        lines.select(key_of("id"), "text"),
+        lines.select("key", "text"),
         _pack_bands,
         "shard long, entries binary",
         shingler=shingler,

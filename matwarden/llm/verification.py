@@ -5,15 +5,15 @@ pair. A text's *anchor* is the smallest key among its bucket mates, so near copi
 same one. Texts are grouped by anchor, and a text travels only to the tiles of groups with which it
 shares a bucket, once, in however many buckets they meet.
 
-Buckets are given as a stored table of ``bucket`` and ``key``, where the key is `key_of` a text's
-id. Keys only bring texts together; links are between ids.
+Buckets are given as a stored table of ``bucket`` and ``key``, where the key is a 64-bit hash of
+a text. Keys only bring texts together; links are between ids.
 """
 
 import functools
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +30,6 @@ BLOCK_ROWS, BLOCK_BYTES = 512, 1 << 20
 _BUNDLE_BYTES = 1 << 14
 
 
-def key_of(text_id: Column | str) -> Column:
-    """The number that stands for a text in buckets."""
-    return F.xxhash64(text_id).alias("key")
-
-
 def find_anchors(members: DataFrame) -> DataFrame:
     """Each ``key`` that shares a bucket with another, and its ``anchor``."""
     buckets = aggregate(members, ["bucket"], anchor="min(key)", last="max(key)")
