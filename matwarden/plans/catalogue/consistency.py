@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matwarden.operators.columns import fill_missing_codes
-from matwarden.operators.keyed import aggregate
+from matwarden.operators.keyed import aggregate, join_on
+from matwarden.sources.scratch import materialize
 from matwarden.policy import FULL
 from matwarden.sources.tables import Source, read_table
 
@@ -34,15 +35,14 @@ def material_consensus(spark: SparkSession, source: Source) -> DataFrame:
     """
     columns = ["material", "plant", "product_line", "cross_status"]
     listings = read_table(spark, source, "statuses", columns).where("material IS NOT NULL")
-    ballots = listings.groupBy(columns).count().repartition("material")
+    ballots = decided = materialize(listings.groupBy(columns).count())
     for field in ("product_line", "cross_status"):
-        votes = f"sum(if({field} IS NULL, 0, count)) OVER (PARTITION BY material, {field})"
-        winner = f"min_by({field}, struct(-votes, {field})) OVER (PARTITION BY material)"
-        counted = ballots.selectExpr("*", f"{votes} AS votes")
-        ballots = counted.selectExpr("* EXCEPT (votes)", f"{winner} AS chosen_{field}")
+        votes = aggregate(ballots.dropna(subset=field), ["material", field], votes="sum(count)")
+        winner = {f"chosen_{field}": f"min_by({field}, struct(-votes, {field}))"}
+        decided = join_on(decided, aggregate(votes, ["material"], **winner), ["material"], "left")
     dissents = "product_line <> chosen_product_line OR cross_status <> chosen_cross_status"
     return aggregate(
-        ballots.selectExpr("*", f"if({dissents}, count, 0) AS dissent"),
+        decided.selectExpr("*", f"if({dissents}, count, 0) AS dissent"),
         ["material"],
         product_line="min(chosen_product_line)",
         cross_status="min(chosen_cross_status)",

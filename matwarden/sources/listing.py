@@ -1,8 +1,8 @@
 """Listing folders and opening single files on the executors.
 
-Spark's own file sources keep the list on the driver, and pass over empty files and names that begin
-with ``_`` or ``.`` in silence. An inbox can afford neither. Tasks use Arrow's file systems instead,
-which cover shared local folders, HDFS, S3, Google Cloud Storage and Azure.
+Spark's own file sources keep the list in one process, and pass over empty files and names that
+begin with ``_`` or ``.`` in silence. An inbox can afford neither. Tasks use Arrow's file systems
+instead, which cover shared local folders, HDFS, S3, Google Cloud Storage and Azure.
 """
 
 import functools

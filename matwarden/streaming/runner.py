@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matwarden.operators.keyed import aggregate
-from matwarden.sources.scratch import materialize, scratch_scope
+from matwarden.sources.files import TemporaryFolder
+from matwarden.sources.scratch import materialize, scratch_scope, shared_folder
 from matwarden.sources.store import Store
 
 _STATE_SETTINGS = {
@@ -81,7 +82,8 @@ def poll(spark: SparkSession, look: Callable[[], None], every: str | None) -> No
         look()
         return
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    _await(ticks.writeStream.foreachBatch(lambda *_: look()).trigger(processingTime=every).start())
+    writer = ticks.writeStream.foreachBatch(lambda *_: look()).trigger(processingTime=every)
+    _await(writer.start(checkpointLocation=TemporaryFolder(spark, shared_folder(spark)).path))
 
 
 def add_to_totals(store: Store, table: str, totals: DataFrame, **combine: str) -> None:
