@@ -35,13 +35,17 @@ _SLAB_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class Banding:
-    """How a signature is cut: into ``bands`` of ``rows`` values each."""
+    """How a signature is cut: into ``bands`` of ``rows`` values each.
 
-    bands: int = 16
-    rows: int = 6
+    Unrelated lines of one language share many shingles, and their chance meetings grow with the
+    square of the corpus. Long bands keep those rare, and many bands keep the recall.
+    """
+
+    bands: int = 27
+    rows: int = 8
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines become candidates; by default 0.992 at 0.8, 0.9995 at 0.85."""
+        """The chance that two lines become candidates; by default 0.993 at 0.8, 0.9998 at 0.85."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
