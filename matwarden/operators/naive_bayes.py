@@ -7,13 +7,15 @@ from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import materialize
 
 
-def classify_terms(rows: DataFrame, examples: DataFrame, smoothing: float = 0.3) -> DataFrame:
+def classify_terms(rows: DataFrame, examples: DataFrame, smoothing: float = 0.01) -> DataFrame:
     """Add to ``rows`` the likeliest ``label`` for their ``terms``, and its ``confidence``.
 
     Both are stored tables with a list of distinct ``terms``, and ``examples`` have a ``label``.
     Only labels that were seen with one of a row's terms compete for it, so the work follows the
     counts that exist rather than terms times labels. A row with no known term gets the commonest
     label. Ties go to the smallest label. Without examples, both columns are null.
+
+    ``smoothing`` is added for every term, however rare, so much of it would drown small labels.
     """
     labels = materialize(aggregate(examples, ["label"], rows="count(*)", length="sum(size(terms))"))
     pairs = examples.selectExpr("explode(terms) AS term", "label")
