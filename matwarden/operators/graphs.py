@@ -3,25 +3,25 @@
 Most nodes of a replacement graph have one successor. `Forest` skips along those in logarithmic
 time, so that a search is needed only between forks: nodes with several successors. Those fall into
 families, found in logarithmic time too. A family of up to ``task_links`` edges is searched inside
-one task, however long its paths are; only a larger one takes a Spark pass per fork on a path. The
-edges are scanned repeatedly and should be a stored table.
+one task, however long its paths are, and a larger one in Spark passes that skip along runs of
+forks. The edges are scanned repeatedly and should be a stored table.
 """
 
 import functools
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matwarden.operators import searches
 from matwarden.operators.chains import Forest
+from matwarden.operators.flooding import flood
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.sources.scratch import materialize, materialize_pass
 
 TASK_LINKS = 200_000
 
 _ORIGINS_PER_TASK = 2048
-_FRONTIERS_BEFORE_MERGING = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _split_by_family(rows: DataFrame, node: str, members: DataFrame) -> tuple[Da
 
 
 def _two_nearest(labels: DataFrame, links: DataFrame, task_links: int) -> DataFrame:
-    """As `_flood`, the two nearest origins, since one of them may be the source that is asking."""
+    """As `flood`, the two nearest origins, since one of them may be the source that is asking."""
     edges = links.selectExpr("node AS source", "to AS target")
     members = _families(edges).where(f"links <= {task_links}")
     rows = union_rows(links.withColumnRenamed("length", "hops"), labels)
@@ -154,7 +154,7 @@ def _two_nearest(labels: DataFrame, links: DataFrame, task_links: int) -> DataFr
     outside = materialize_pass(outside)
     links = outside.where("to IS NOT NULL").selectExpr("node", "to", "hops AS length")
     labels = outside.where("to IS NULL").select(labels.columns)
-    return searched.union(_flood(labels, links, keep=2, rank=["hops", "origin"]))
+    return searched.union(flood(labels, links, keep=2, rank=["hops", "origin"]))
 
 
 def _tangled_components(edges: DataFrame, task_links: int) -> DataFrame:
@@ -247,35 +247,6 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     return materialize_pass(join_on(edges, left, ["target"], "left_semi"))
 
 
-def _flood(labels: DataFrame, links: DataFrame, keep: int, rank: list[Column | str]) -> DataFrame:
-    """Pass labels along links until no node learns anything new.
-
-    A label is a ``node``, an ``origin`` and the ``hops`` between them. A link leads from ``node``
-    ``to`` another and adds its ``length``. Each node ends up with its first ``keep`` origins by
-    ``rank``, and the fewest hops for each. A pass writes only the labels that it has changed.
-    """
-
-    def best(known: list[DataFrame], offers: DataFrame) -> DataFrame:
-        rivals = aggregate(
-            union_rows(offers.withColumn("is_new", F.lit(True)), *known),
-            ["node", "origin"],
-            hops="min(hops)",
-            is_new="NOT min(hops) <=> min(hops) FILTER (WHERE is_new IS NULL)",
-        )
-        place = F.row_number().over(Window.partitionBy("node").orderBy(rank))
-        winners = rivals.withColumn("place", place).where(f"place <= {keep} AND is_new")
-        return materialize_pass(winners.select("node", "origin", "hops"))
-
-    frontiers = [best([], labels)]
-    while not frontiers[-1].isEmpty():
-        offers = frontiers[-1].join(links, "node")
-        offers = offers.selectExpr("to AS node", "origin", "hops + length AS hops")
-        if len(frontiers) > _FRONTIERS_BEFORE_MERGING:
-            frontiers = [best([], union_rows(*frontiers))]
-        frontiers.append(best([union_rows(*frontiers).join(offers, "node", "left_semi")], offers))
-    return best([], union_rows(*frontiers))
-
-
 def _colour_components(edges: DataFrame) -> DataFrame:
     """`_tangled_components` for families of any size.
 
@@ -291,7 +262,7 @@ def _colour_components(edges: DataFrame) -> DataFrame:
             "0 AS length",
         )
         nodes = links.selectExpr("explode(array(node, to)) AS node")
-        firsts = _flood(
+        firsts = flood(
             nodes.selectExpr("node", "node.id AS origin", "0 AS hops"),
             links,
             keep=1,
