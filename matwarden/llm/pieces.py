@@ -5,22 +5,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from matwarden.llm.batches import offsets_of, ranges, slabs
 from matwarden.llm.expressions import whole_text
 from matwarden.llm.vocabulary import TokenizerFile
+from matwarden.llm.word_encoder import WordEncoder
 from matwarden.sources.shipping import map_batches
 
 # How an id is stored in a binary column.
 ID_TYPE = np.dtype("<u4")
-# A process remembers the ids of this many words, in some 50 MB.
-MAX_REMEMBERED_WORDS = 1_000_000
 
 _SLAB_BYTES = 1 << 22
-_WORDS_PER_CALL = 2000
 
 
 def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
@@ -43,45 +40,6 @@ def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id:
     )
 
 
-class WordEncoder:
-    """Encodes texts word by word, and asks the library only about words that it hasn't seen.
-
-    The library spends most of its time normalising and splitting, which its own cache doesn't save.
-    """
-
-    def __init__(self, file: TokenizerFile, max_words: int = MAX_REMEMBERED_WORDS):
-        self._tokenizer, self._max_words = file.load(), max_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many of them each text has."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        encoded = pc.dictionary_encode(words.flatten())
-        ids = self._look_up(encoded.dictionary).take(encoded.indices)
-        ends = ids.offsets.to_numpy()[words.offsets.to_numpy()]
-        return ids.flatten().to_numpy(), np.diff(ends).astype(np.int64)
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """Each word's ids. The first words met are remembered, the common ones among them."""
-        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unknown = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        calls = range(0, len(unknown), _WORDS_PER_CALL)
-        ids = [self._ask(unknown.slice(start, _WORDS_PER_CALL).to_pylist()) for start in calls]
-        known = pa.concat_arrays([self._ids, *ids])
-        if len(self._words) < self._max_words:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), known
-        return known.take(places)
-
-    def _ask(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoding.ids, pa.uint32()))
-
-
 @functools.lru_cache(maxsize=1)
 def _word_encoder(file: TokenizerFile) -> WordEncoder:
     return WordEncoder(file)

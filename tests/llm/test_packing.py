@@ -14,8 +14,9 @@ from pyspark.errors import SparkRuntimeException
 
 from matwarden.llm.bin_packing import best_fit_decreasing, lower_bound
 from matwarden.llm.packing import assemble_sequences, pack_pieces
-from matwarden.llm.pieces import ID_TYPE, WordEncoder, cut_pieces
+from matwarden.llm.pieces import ID_TYPE, cut_pieces
 from matwarden.llm.vocabulary import TokenizerFile
+from matwarden.llm.word_encoder import WordEncoder
 from tests.llm.made_up_texts import (
     TRICKY_FRAGMENTS,
     documents,
