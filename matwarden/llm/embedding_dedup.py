@@ -2,9 +2,9 @@
 
 Unit vectors are rotated onto their principal axes, which keeps every cosine but moves most of it
 into the leading dimensions. A tile adds up products from there on. What the remaining dimensions
-could still add is at most the product of the two suffix norms, so a vector leaves the tile as soon
-as none of its pairs can reach the threshold. The same bound rules out whole tiles: vectors in cells
-of the leading axes that don't touch are too far apart.
+could still add is at most the product of the two suffix norms, so a pair is given up as soon as it
+can't reach the threshold. The same bound rules out whole tiles: vectors in cells of the leading
+axes that don't touch are too far apart.
 
 No link is missed. The price is work that grows with the square of the number of distinct vectors in
 neighbouring cells, which is small only where the leading axes spread the data widely.
@@ -36,8 +36,11 @@ MAX_AXIS_CELLS = 1 << 25
 
 _GRID_AXES = 2
 _STEPS = 4
-_STRIP_ROWS = 256
-# Bounds are loosened by this much, far more than the rounding of a rotation can add up to.
+# A tile is worked through in patches whose bounds stay in the processor's cache.
+_PATCH_ROWS, _PATCH_COLUMNS = 128, 2048
+# Up to this share of a patch, following single pairs is cheaper than multiplying matrices.
+_FEW_PAIRS = 1 / 64
+# Cells are widened by this much, far more than the rounding of a rotation can add up to.
 _SLACK = 1e-9
 
 
@@ -103,46 +106,77 @@ def close_vectors(
     left: pa.Table, right: pa.Table, axes: Axes, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A tile kernel that links rows whose ``embedding`` has a cosine of ``threshold`` or more."""
-    first, second = (_Side(_matrix(side["embedding"]), axes) for side in (left, right))
-    for top in range(0, len(left), _STRIP_ROWS):
-        for start in range(top if right is left else 0, len(right), _STRIP_ROWS):
-            rows = np.arange(top, min(top + _STRIP_ROWS, len(left)))
-            columns = np.arange(start, min(start + _STRIP_ROWS, len(right)))
-            rows, columns = _within_reach(first, second, rows, columns, threshold)
-            if len(rows):
-                products = first.vectors[rows] @ second.vectors[columns].T
-                cosines = products / np.outer(first.norms[rows], second.norms[columns])
-                linked_rows, linked_columns = np.nonzero(cosines >= threshold)
-                yield rows[linked_rows], columns[linked_columns]
+    first = _Side(_matrix(left["embedding"]), axes)
+    second = _Side(_matrix(right["embedding"]), axes, sign=-1)
+    for top in range(0, len(left), _PATCH_ROWS):
+        rows = slice(top, top + _PATCH_ROWS)
+        starts = range(top if right is left else 0, len(right), _PATCH_COLUMNS)
+        patches = (slice(start, start + _PATCH_COLUMNS) for start in starts)
+        links = [_patch_links(first, second, rows, columns, threshold) for columns in patches]
+        yield tuple(map(np.concatenate, zip(*links)))
 
 
 class _Side:
-    """A tile's vectors; and, rotated, their ``parts`` for each step and the norms of the rest."""
+    """A tile's vectors; and, rotated and in single precision, what each of the ``steps`` needs.
 
-    def __init__(self, vectors: np.ndarray, axes: Axes):
+    A step holds its dimensions, the norm of all after it, and that of all from it on. The last has
+    opposite signs on the two sides. So one product both adds the step's share of the cosine to a
+    pair's bound, and puts the new product of suffix norms in place of the old.
+    """
+
+    def __init__(self, vectors: np.ndarray, axes: Axes, sign: int = 1):
         self.vectors, self.norms = vectors, np.linalg.norm(vectors, axis=1)
         rotated = vectors @ axes[vectors.shape[1]] / self.norms[:, None]
-        self.parts = [part.copy() for part in np.array_split(rotated, _STEPS, axis=1)]
-        ends = np.cumsum([part.shape[1] for part in self.parts])
+        parts = np.array_split(rotated, _STEPS, axis=1)
+        ends = np.cumsum([part.shape[1] for part in parts])
         self.suffix_norms = [np.linalg.norm(rotated[:, end:], axis=1) for end in ends]
+        earlier_norms = [np.ones(len(vectors)), *self.suffix_norms]
+        self.steps = [
+            np.column_stack([part, after, sign * before]).astype(np.float32)
+            for part, after, before in zip(parts, self.suffix_norms, earlier_norms)
+        ]
 
 
-def _within_reach(
-    first: _Side, second: _Side, rows: np.ndarray, columns: np.ndarray, threshold: float
+def _patch_links(
+    first: _Side, second: _Side, rows: slice, columns: slice, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns that still have a pair whose bound reaches the threshold at the end."""
-    so_far = 0.0
-    for step in range(_STEPS):
-        so_far = so_far + first.parts[step][rows] @ second.parts[step][columns].T
-        bound = np.outer(first.suffix_norms[step][rows], second.suffix_norms[step][columns])
-        bound += so_far
-        is_open = bound >= threshold - _SLACK
-        open_rows, open_columns = is_open.any(axis=1), is_open.any(axis=0)
-        rows, columns = rows[open_rows], columns[open_columns]
-        if not len(rows):
+    """The links in one patch of a tile.
+
+    Every pair's bound starts at 1, and each step lowers it. While many pairs can still reach the
+    threshold, a step is one product of matrices; after that only the open pairs are followed.
+    """
+    # This is more than single precision can lose over all dimensions and steps.
+    rounding = 4 * (first.vectors.shape[1] + 4 * _STEPS) * float(np.finfo(np.float32).eps)
+    least = threshold - 1 - rounding
+    steps = zip(first.steps, second.steps)
+    for changes in itertools.accumulate(one[rows] @ other[columns].T for one, other in steps):
+        is_open = changes >= least
+        if np.count_nonzero(is_open) <= _FEW_PAIRS * is_open.size:
             break
-        so_far = so_far[open_rows][:, open_columns]
-    return rows, columns
+    else:
+        products = first.vectors[rows] @ second.vectors[columns].T
+        cosines = products / np.outer(first.norms[rows], second.norms[columns])
+        lefts, rights = np.nonzero(cosines >= threshold)
+        return lefts + rows.start, rights + columns.start
+
+    places = np.flatnonzero(is_open)
+    lefts, rights = np.divmod(places, is_open.shape[1])
+    lefts, rights, changes = lefts + rows.start, rights + columns.start, changes.ravel()[places]
+    for one, other in steps:
+        changes += _paired_products(one, lefts, other, rights)
+        is_open = changes >= least
+        lefts, rights, changes = lefts[is_open], rights[is_open], changes[is_open]
+        if not len(lefts):
+            return lefts, rights
+    products = _paired_products(first.vectors, lefts, second.vectors, rights)
+    is_linked = products / (first.norms[lefts] * second.norms[rights]) >= threshold
+    return lefts[is_linked], rights[is_linked]
+
+
+def _paired_products(
+    first: np.ndarray, lefts: np.ndarray, second: np.ndarray, rights: np.ndarray
+) -> np.ndarray:
+    return np.einsum("ij,ij->i", first.take(lefts, axis=0), second.take(rights, axis=0))
 
 
 def _routed(vectors: DataFrame, axes: Axes, threshold: float, block_rows: int) -> DataFrame:

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matwarden.llm import embedding_dedup
-from matwarden.llm.embedding_dedup import link_embeddings, principal_axes
+from matwarden.llm.embedding_dedup import close_vectors, link_embeddings, principal_axes
 from tests.llm.made_up_texts import components, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -71,6 +72,22 @@ def test_the_threshold_is_sharp_in_double_precision(spark):
     assert sorted(links) == [(0, 1), (1, 1), (2, 0)]
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 1024])
+def test_bounds_in_single_precision_lose_no_pair_at_the_threshold(dimensions):
+    rng, size = np.random.default_rng(dimensions), 2500
+    planes = np.linalg.qr(rng.normal(size=(size, dimensions, 2))).Q
+    angles = np.arccos(0.9 + rng.choice([-1e-12, 1e-12], size))[:, None]
+    lefts = planes[:, :, 0]
+    rights = np.cos(angles) * lefts + np.sin(angles) * planes[:, :, 1]
+    axes = {dimensions: np.linalg.qr(rng.normal(size=(dimensions, dimensions))).Q}
+    sides = (pa.table({"embedding": list(vectors)}) for vectors in (lefts, rights))
+    times_found = np.zeros((size, size), int)
+    for places in close_vectors(*sides, axes, 0.9):
+        np.add.at(times_found, places, 1)
+    assert (times_found == (lefts @ rights.T >= 0.9)).all()
+    assert 0.4 < times_found.diagonal().mean() < 0.6
+
+
 def test_the_leading_axes_leave_little_to_the_suffix(spark):
     vectors = clustered_vectors(32).astype(float)
     axes = principal_axes(embeddings_of(spark, enumerate(vectors.tolist())))
