@@ -30,10 +30,13 @@ from matwarden.sources.shipping import map_batches
 # For each number of dimensions, a matrix whose columns are the principal axes in order.
 Axes = Mapping[int, np.ndarray]
 
-BLOCK_ROWS = 4096
+# The mean size of a block, in vectors and in their components. A vector is shuffled once for each
+# block that it meets, so blocks are as large as a task can hold with ease.
+BLOCK_ROWS, BLOCK_NUMBERS = 1 << 14, 1 << 22
 # The axes go to every task, so all their matrices together may have this many cells at most.
 MAX_AXIS_CELLS = 1 << 25
 
+_VERDICT = ("n_links", "component_id")
 _GRID_AXES = 2
 _STEPS = 4
 # A tile is worked through in patches whose bounds stay in the processor's cache.
@@ -72,13 +75,13 @@ def link_embeddings(
     axes = principal_axes(distinct)
     kernel = functools.partial(close_vectors, axes=axes, threshold=threshold)
     routed = _routed(distinct.drop("first"), axes, threshold, block_rows)
-    linked = distinct.join(linked_components(compare_in_tiles(routed, kernel)), "id", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "id"))
-    names = aggregate(linked, ["component"], component_id="min(first)")
+    verdicts = _verdicts(distinct, linked_components(compare_in_tiles(routed, kernel)))
 
-    described = join_on(usable, join_on(linked, names, ["component"]), ["embedding"]).selectExpr(
-        "vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id"
-    )
+    # A vector without copies knows its one id, so only the others are looked up by their numbers.
+    single = verdicts.where("copies = 1").selectExpr("first AS vec_id", *_VERDICT)
+    repeated = distinct.where("copies > 1").select("id", "embedding").join(verdicts, "id")
+    copies = join_on(usable, materialize_pass(repeated), ["embedding"])
+    described = single.union(copies.select("vec_id", *_VERDICT))
     unusable = embeddings.where(~is_usable).selectExpr("vec_id", "0L", "vec_id")
     return described.union(unusable).withColumn("kept", F.expr("vec_id <=> component_id"))
 
@@ -179,13 +182,24 @@ def _paired_products(
     return np.einsum("ij,ij->i", first.take(lefts, axis=0), second.take(rights, axis=0))
 
 
+def _verdicts(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """Each distinct vector's ``id``, ``first``, ``copies``, ``n_links`` and ``component_id``."""
+    linked = distinct.drop("embedding").join(components, "id", "left")
+    linked = linked.withColumn("component", F.coalesce("component", "id"))
+    names = aggregate(linked, ["component"], component_id="min(first)")
+    n_links = "coalesce(links, 0) + copies - 1 AS n_links"
+    named = join_on(linked, names, ["component"])
+    return materialize_pass(named.selectExpr("id", "first", "copies", n_links, "component_id"))
+
+
 def _routed(vectors: DataFrame, axes: Axes, threshold: float, block_rows: int) -> DataFrame:
     """Group the vectors by grid cell, with the filled cells around theirs as partners."""
     # Unit vectors that reach the threshold are at most this far apart, along any axis too.
     width = math.sqrt(2 - 2 * threshold + 2 * _SLACK)
     schema = StructType(list(vectors.schema)).add("group", ArrayType(LongType()))
     placed = materialize_pass(map_batches(vectors, _with_cells, schema, axes=axes, width=width))
-    cells = aggregate(placed, ["group"], blocks=f"ceil(count(*) / {block_rows})")
+    load = f"greatest(count(*) / {block_rows}, sum(group[0]) / {BLOCK_NUMBERS})"
+    cells = aggregate(placed, ["group"], blocks=f"ceil({load})")
     around = [
         F.zip_with("group", F.lit([0, *shift]), lambda place, step: place + step)
         for shift in itertools.product((-1, 0, 1), repeat=_GRID_AXES)
