@@ -8,6 +8,9 @@ texts, the row with the most characters stays, then the one with the smallest ``
 comes last. An empty table gives an empty result.
 """
 
+import functools
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,6 @@ from matwarden.llm.expressions import whole_text
 from matwarden.operators.keyed import aggregate, join_on
 from matwarden.sources.scratch import materialize
 
-_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _PREFERENCE = "-length AS shortness, doc_id IS NULL AS lacks_id, doc_id"
 
 
@@ -53,9 +55,11 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
+    # Plain replacements work on the bytes, where a pattern would have each text decoded and copied.
+    bare = functools.reduce(F.replace, map(F.lit, string.whitespace), whole_text())
     return docs.select(
         F.struct("*").alias("document"),
         "doc_id",
         F.length(whole_text()).alias("length"),
-        F.unhex(F.sha2(F.regexp_replace(whole_text(), _WHITE_SPACE, ""), 256)).alias("sha"),
+        F.unhex(F.sha2(bare, 256)).alias("sha"),
     )

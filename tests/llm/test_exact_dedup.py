@@ -42,6 +42,12 @@ def test_groups_are_those_of_plain_grouping(spark, filter_words):
     assert_same_rows(rows_of(find_exact_copies(docs, filter_words)), expected)
 
 
+def test_exactly_the_six_ascii_blanks_are_ignored(spark):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(0x100), 0x2003, 0x3000]]
+    copies = find_exact_copies(documents(spark, [*rows, (-1, "ab")])).where("group_size > 1")
+    assert sorted(rows_of(copies, "doc_id", "keep_id")) == [(n, 9) for n in (-1, *range(9, 14), 32)]
+
+
 def test_dropping_leaves_one_whole_row_of_each_group(spark):
     rows = made_up_rows()
     docs = with_clashing_columns(documents(spark, rows))
