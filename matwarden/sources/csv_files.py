@@ -2,13 +2,11 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
-# For reading files that a spreadsheet saved: any line ending, and an empty field is null.
-EXPORT_OPTIONS = {**_DIALECT, "multiLine": "true"}
 WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",
@@ -16,6 +14,20 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+# Spark skips a line of blanks only when it reads line by line, so that doesn't count as a record.
+_WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read what a spreadsheet or database saved: any line ending, and an empty field is null.
+
+    A file with line breaks inside quotes can only be parsed from its start, by one task. So a
+    parallel scan first looks for such a field, and if there is none, files are split among tasks.
+    """
+    is_one_per_line = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+    return spark.read.csv(path, multiLine=not is_one_per_line, **_DIALECT)
+
 
 def read_options() -> dict[str, str]:
     """Options that read an empty field as null and a quoted empty field as empty text."""

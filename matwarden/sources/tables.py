@@ -161,7 +161,7 @@ def _load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if folder.exists(f"{name}.parquet"):
         return spark.read.parquet(f"{stem}.parquet")
     if folder.exists(f"{name}.csv"):
-        return spark.read.csv(f"{stem}.csv", **csv_files.EXPORT_OPTIONS)
+        return csv_files.read_export(spark, f"{stem}.csv")
     raise InputError(f"table {name} is missing from {source}")
 
 
