@@ -26,11 +26,12 @@ from matwarden.sources.scratch import materialize
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages of the corpus.
 
-    Those are learnt from the rows that have a ``lang``; if none has, nothing is kept. Null and
-    empty texts go, and a null in any other column is no reason to go. Repeated rows share their
-    fate.
+    Those are learnt from the rows that have a ``lang``. Null and empty texts go, and a null in any
+    other column is no reason to go. Repeated rows share their fate. If no text has a ``lang`` there
+    is nothing to judge by, and all rows stay.
     """
-    return keep_languages(docs, LanguageModel.fit(docs))
+    model = LanguageModel.fit(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
