@@ -53,6 +53,12 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, encode):
     count_sound_sequences(packed, 4096)
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    rows = [(doc_id, text, None, source) for doc_id, text, _, source in made_up_corpus()[0]]
+    kept = corpus_pipeline.filter_languages(spark, documents(spark, rows), None)
+    assert_same_rows(rows_of(kept), rows)
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
