@@ -1,14 +1,15 @@
-"""Searching sets of words by Jaccard similarity, with a bounded number of comparisons per item.
+"""Searching sets of words by Jaccard similarity.
 
 Items have a unique ``id`` and ``words``, a sorted, non-empty list without repeats. Catalogue texts
 are drawn from a small vocabulary, so any one word is shared by a fixed share of all items, and
-joining on words would be quadratic. Items are therefore filed under MinHash samples: their first
-few words in each of many pseudo-random orders. Two items have the same first k words with a chance
-of about their similarity to the power of k, whatever their length.
-
-Of all items filed under a subset, the one with the fewest words is the best partner that this
-subset can promise. Each subset is reduced to that item before it is looked up, so even the most
-crowded one costs each of its members a single exact comparison.
+joining on words would be quadratic. Items are therefore filed under subsets of their words. With a
+threshold these are `signatures`, which miss no pair. Without one they are MinHash samples: the
+first few words in each of many pseudo-random orders. Two items have the same first k words with a
+chance of about their similarity to the power of k, whatever their length.
+
+One member of each list is tried first, which settles a crowd of near copies with a few comparisons
+per item. An item that this leaves unsettled is compared with all members of the lists that could
+still settle it, in tiles of bounded size.
 """
 
 from collections.abc import Sequence
@@ -16,12 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matwarden.operators.keyed import aggregate, join_on, union_rows
+from matwarden.operators.list_scoring import score_lists
+from matwarden.operators.signatures import signatures
 from matwarden.sources.scratch import materialize
 
 _ORDERS = 48
 _SUBSET_SIZES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32)
-# Subsets needn't be smaller than those that a pair at the threshold shares in this part of orders.
-_AMPLE_CHANCE = 0.3
 
 # A subset is known by the XOR of its words' hashes, with its size in the bits above.
 _HASH_BITS = 48
@@ -37,7 +38,7 @@ _BEST_TAG = f"(best & {(1 << _TAG_BITS) - 1}L)"
 def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
     """One ``match`` and its ``similarity`` for each ``id`` with any at ``threshold`` or above.
 
-    Items with equal words are always found, and the others all but certainly.
+    The search is exact: no such item is missed.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -48,20 +49,23 @@ def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
         items, sets.where("id <> last_id").withColumnRenamed("id", "first_id"), ["words"]
     ).selectExpr("id", "if(id = first_id, last_id, first_id) AS match", "1D AS similarity")
 
-    ample = max((size for size in _SUBSET_SIZES if threshold**size >= _AMPLE_CHANCE), default=1)
-    hashed = sets.selectExpr("tag", "size", "transform(words, word -> xxhash64(word)) AS hashes")
-    sample = _sampled_subsets(smallest=f"least({ample}, floor({0.75 * threshold}D * size))")
-    subsets = materialize(hashed.selectExpr("tag", "size", f"explode({sample}) AS subset"))
-    shelves = aggregate(subsets, ["subset"], best=_SMALLEST, members="count(*)")
-    offers = (
-        subsets.join(materialize(shelves.where("members > 1")), "subset")
-        .where(f"tag <> {_BEST_TAG} AND shiftright(best, {_TAG_BITS}) / size >= {threshold}D")
-        .selectExpr("tag AS own_tag", f"{_BEST_TAG} AS tag")
+    filed = materialize(signatures(sets, threshold).selectExpr("*", _TAG))
+    postings = filed.withColumnsRenamed({"size": "match_size", "room": "match_room"})
+    shelf = ["signature", "match_size", "match_room"]
+    lists = aggregate(postings, shelf, length="count(*)", first="min(tag)", last="max(tag)")
+    # The sets are distinct, so the larger of two has a word that the other lacks.
+    shared = "least(room, match_room, greatest(size, match_size) - 1)"
+    promising = materialize(
+        join_on(filed, lists, ["signature"])
+        .where("length > 1 OR size <> match_size OR room <> match_room")
+        .selectExpr("*", f"{threshold}D AS at_least")
+        .where(f"{shared} / (size + match_size - {shared}) >= at_least")
     )
-    pairs = join_on(offers, sets.selectExpr("tag AS own_tag", "id"), ["own_tag"])
-    found = _score(pairs, sets, sets, []).where(f"similarity >= {threshold}D")
-    both_ways = found.selectExpr("stack(2, id, match, match, id) AS (id, match)", "similarity")
-    return _best(union_rows(twins, both_ways))
+    first_tries = promising.selectExpr("id", "if(first = tag, last, first) AS tag")
+    scored = _score(first_tries, sets, sets, [])
+    found = materialize(_best(scored.where(f"similarity >= {threshold}D")))
+    unsettled = promising.where("length > 1").join(found, "id", "left_anti")
+    return _best(union_rows(twins, found, score_lists(unsettled, postings, shelf, sets, sets)))
 
 
 def most_similar(

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import defaultdict
+from itertools import product
 from statistics import median
 
 import pytest
@@ -71,6 +72,21 @@ def test_near_duplicates_misses_nothing_at_any_length(spark, threshold):
     assert_all_duplicates_found(rows, sets, threshold)
 
 
+def test_near_duplicates_misses_nothing_in_a_dense_family(spark):
+    family = [set(words) for words in product(*([f"{a}{n}" for n in range(3)] for a in "abcdefg"))]
+    copies = [words | {f"x{n}"} for n, words in enumerate(random.Random(0).sample(family, 300))]
+    sets = {f"i{number}": words for number, words in enumerate(family + copies)}
+    assert_all_duplicates_found(rows_of(near_duplicates(items(spark, sets), 0.8)), sets, 0.8)
+
+
+@pytest.mark.parametrize(("size", "vocabulary", "threshold"), [(45, 68, 0.72), (10, 32, 0.6)])
+def test_near_duplicates_reads_crowded_lists_in_full(spark, size, vocabulary, threshold):
+    rng = random.Random(size)
+    sets = {f"i{n}": {f"w{w}" for w in rng.sample(range(vocabulary), size)} for n in range(900)}
+    rows = rows_of(near_duplicates(items(spark, sets), threshold))
+    assert_all_duplicates_found(rows, sets, threshold)
+
+
 @pytest.mark.parametrize("quality", [0.75, 1.0])
 def test_most_similar_keeps_its_promise_at_any_length(spark, quality):
     sets = word_families(seed=2)
