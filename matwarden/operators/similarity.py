@@ -69,13 +69,13 @@ def near_duplicates(items: DataFrame, threshold: float) -> DataFrame:
 
 
 def most_similar(
-    queries: DataFrame, candidates: DataFrame, within: str, quality: float = 0.0
+    queries: DataFrame, candidates: DataFrame, within: str, quality: float = 0.75
 ) -> DataFrame:
     """For each query ``id`` a ``match`` that has the same ``within`` value and shares a word.
 
-    Every query that has such a candidate gets one, and nearly always one close to the best. If that
-    must be certain, `_search_by_rare_words` proves that the ``similarity`` is at least ``quality``
-    times the best, but may have to read all candidates for queries whose best is poor.
+    Every query that has such a candidate gets one, with a ``similarity`` of at least ``quality``
+    times the best. `_search_by_rare_words` proves that, and may have to read all candidates for
+    queries whose best is poor. A ``quality`` of 0 only samples, and guarantees nothing.
     """
     if not 0 <= quality <= 1:
         raise ValueError("quality must be from 0 to 1")
@@ -135,7 +135,9 @@ def _search_by_rare_words(
     a crowd of near copies is settled by the first try and never compared pair by pair.
     """
     word_list = [*within, "word", "match_size"]
-    postings = candidates.selectExpr(*within, "explode(words) AS word", "size AS match_size", "tag")
+    postings = candidates.selectExpr(
+        "id", *within, "explode(words) AS word", "size AS match_size", "tag"
+    )
     lists = aggregate(postings, word_list, length="count(*)", first="min(tag)", last="max(tag)")
     asked = queries.selectExpr("* EXCEPT (words)", "explode(words) AS word")
     rank = "row_number() OVER (PARTITION BY id, match_size ORDER BY length DESC, word)"
@@ -150,8 +152,7 @@ def _search_by_rare_words(
     first_tries = promising.selectExpr("id", "if(first = tag, last, first) AS tag")
     so_far = materialize(_best(_score(first_tries, queries, candidates, within)))
     unsettled = promising.join(so_far, "id").where(f"similarity < {quality}D * bound")
-    others = materialize(unsettled.select("id", *word_list)).join(postings, word_list)
-    return union_rows(so_far, _score(others, queries, candidates, within))
+    return union_rows(so_far, score_lists(unsettled, postings, word_list, queries, candidates))
 
 
 def _score(

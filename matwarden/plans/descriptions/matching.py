@@ -23,11 +23,11 @@ def duplicate_material_candidates(
     return matches.toDF("material", "match_material", "similarity")
 
 
-def suggest_replacements(spark: SparkSession, source: Source, quality: float = 0.0) -> DataFrame:
+def suggest_replacements(spark: SparkSession, source: Source, quality: float = 0.75) -> DataFrame:
     """Suggest a similar material on sale in the same line for each blocked one without a way out.
 
-    A suggestion is nearly always the best possible one, or close to it. A ``quality`` above 0
-    guarantees that share of the best similarity, which is slow where long texts match poorly.
+    Every suggestion has at least ``quality`` times the best possible similarity. Proving that is
+    slow where long texts match poorly.
     """
     rules = read_complete_rules(spark, source)
     lines = read_majority_lines(spark, source)

@@ -1,5 +1,6 @@
 """Similarity search against comparing all pairs, and the models on held-out materials."""
 
+import inspect
 import math
 import random
 import re
@@ -7,6 +8,7 @@ from collections import defaultdict
 from itertools import product
 from statistics import median
 
+import numpy as np
 import pytest
 
 from matwarden.operators import similarity as similarity_module
@@ -159,6 +161,26 @@ def test_weak_best_matches_are_found_with_linear_work(spark):
     assert scored_pairs(8000) < 2.5 * scored_pairs(4000)
 
 
+def test_default_quality_holds_for_weak_matches_in_a_large_line(spark):
+    def one_line(texts):
+        return items(spark, texts).selectExpr("id", "words", "0 AS line")
+
+    def marks(texts):
+        vocabulary = [f"w{number}" for number in range(300)]
+        return np.array([[word in words for word in vocabulary] for words in texts.values()], float)
+
+    queries, candidates = unrelated_texts(600, seed=1), unrelated_texts(20_000, seed=2)
+    shared = (marks(queries) @ marks(candidates).T).max(axis=1)
+    best = dict(zip(queries, shared / (40 - shared)))
+    rows = rows_of(most_similar(one_line(queries), one_line(candidates), "line"))
+    assert all(found == jaccard(queries[key], candidates[match]) for key, match, found in rows)
+    assert sum(found >= 0.75 * best[key] for key, _, found in rows) == len(rows) == 600
+
+
+def test_suggestions_are_guaranteed_by_default():
+    assert inspect.signature(suggest_replacements).parameters["quality"].default == 0.75
+
+
 @pytest.mark.parametrize("lines", [3000, 5000])
 def test_thousands_of_product_lines_are_all_learnt(spark, lines):
     names = [(f"M{line}-{copy}", line) for line in range(lines) for copy in range(3)]
