@@ -28,6 +28,7 @@ TEMPLATES = (
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 Universal Public Domain Dedication"),
+    ("gpl", "Licensed under the GNU General Public License"),
     (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of"

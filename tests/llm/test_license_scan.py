@@ -76,6 +76,13 @@ def test_a_reworded_and_wrapped_notice_is_found_wherever_it_stands(spark):
     assert [set(found) for (found,) in labels] == [{"bsd"}] * 70
 
 
+def test_a_short_gpl_line_is_a_notice(spark):
+    line = "This work is licensed under the GNU General Public License, version 3."
+    result = scan_licenses(documents(spark, [(1, line)]))
+    ((labels, scores),) = rows_of(result, "notices.label", "notices.containment")
+    assert list(zip(labels, scores)) == [("gpl", 1.0)]
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
