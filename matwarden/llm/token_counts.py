@@ -36,7 +36,22 @@ CHUNK_BYTES, BLOCK_CHUNKS = 1 << 15, 256
 _SLAB_BYTES = 1 << 23
 _BLANKS = b" \t\n\v\f\r"
 _BLANK = re.compile(b"[" + _BLANKS + b"]")
-_MAP = pa.schema({"head": pa.binary(), "tokens": pa.int64(), "exit": pa.string()})
+_CHARACTER_REST = bytes(range(0x80, 0xC0))
+# After this many bytes, the transducer has nearly always forgotten how it was entered.
+_LEAD_BYTES = 256
+_GUESS = pa.struct(
+    {"start": pa.int64(), "entry": pa.string(), "tokens": pa.int64(), "exit": pa.string()}
+)
+_MAP = pa.schema({"head": pa.binary(), "tokens": pa.int64(), "exit": pa.string(), "guess": _GUESS})
+
+
+class Guess(NamedTuple):
+    """The ``tokens`` and ``exit`` of a head from ``start`` on, if the state there is ``entry``."""
+
+    start: int
+    entry: str
+    tokens: int
+    exit: str
 
 
 class StateMap(NamedTuple):
@@ -44,22 +59,43 @@ class StateMap(NamedTuple):
 
     White space sends every state to the start. So only the ``head`` before the first white space
     depends on the entry; the ``tokens`` after it and the ``exit`` state are the same for all. A
-    stretch without white space is all head, and has no fixed exit.
+    stretch without white space is all head, and has no fixed exit. It is counted ahead from a
+    ``guess``, which composition verifies; only a wrong one has those bytes walked again.
     """
 
     head: bytes
     tokens: int = 0
     exit: str | None = None
+    guess: Guess | None = None
 
     def then(self, later: "StateMap", transducer: CountingTransducer) -> "StateMap":
         """The map of this stretch followed by another."""
         if self.exit is None:
-            return later._replace(head=self.head + later.head)
+            guess = self._guess_with(later, transducer)
+            return later._replace(head=self.head + later.head, guess=guess)
+        state, emitted, rest = later._skip_ahead(State.parse(self.exit), transducer)
         if later.exit is None:
-            state, emitted = transducer.feed(State.parse(self.exit), later.head)
-            return StateMap(self.head, self.tokens + emitted, state.dump())
-        emitted = transducer.finish(State.parse(self.exit), later.head)
-        return StateMap(self.head, self.tokens + emitted + later.tokens, later.exit)
+            state, more = transducer.feed(state, rest)
+            return self._replace(tokens=self.tokens + emitted + more, exit=state.dump())
+        emitted += transducer.finish(state, rest)
+        return self._replace(tokens=self.tokens + emitted + later.tokens, exit=later.exit)
+
+    def _guess_with(self, later: "StateMap", transducer: CountingTransducer) -> Guess | None:
+        """The guess for this head and the later one together."""
+        if self.guess is None:
+            return later.guess and later.guess._replace(start=len(self.head) + later.guess.start)
+        guessed = StateMap(b"", self.guess.tokens, self.guess.exit)
+        both = guessed.then(StateMap(later.head, guess=later.guess), transducer)
+        return self.guess._replace(tokens=both.tokens, exit=both.exit)
+
+    def _skip_ahead(self, state: State, transducer: CountingTransducer) -> tuple[State, int, bytes]:
+        """The state and the tokens as far as the guess helps, and the rest of the head."""
+        if self.guess is None:
+            return state, 0, self.head
+        state, emitted = transducer.feed(state, self.head[: self.guess.start])
+        if state.dump() != self.guess.entry:
+            return state, emitted, self.head[self.guess.start :]
+        return State.parse(self.guess.exit), emitted + self.guess.tokens, b""
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, **chunking) -> DataFrame:
@@ -136,7 +172,8 @@ def _compose(
 ) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, keys):
         then = functools.partial(StateMap.then, transducer=compile_transducer(tokenizer))
-        maps = [StateMap(**row) for row in group.select(_MAP.names).to_pylist()]
+        rows = group.select(_MAP.names).to_pylist()
+        maps = [StateMap(**row | {"guess": row["guess"] and Guess(**row["guess"])}) for row in rows]
         composed = [functools.reduce(then, maps)] if only_total else list(accumulate(maps, then))
         rest = group.slice(len(maps) - len(composed)).drop_columns(_MAP.names)
         yield from _attach(rest, composed).select(group.column_names).to_batches()
@@ -153,7 +190,8 @@ def _map_chunks(
         maps = []
         for (head, _, tail), tokens in zip(parts, middles.tolist()):
             state, emitted = (None, 0) if tail is None else leave(tail)
-            maps.append(StateMap(head, tokens + emitted, state))
+            guess = _guess(transducer, head) if tail is None and len(head) <= up_to else None
+            maps.append(StateMap(head, tokens + emitted, state, guess))
         yield _attach(slab.drop_columns("head"), maps)
 
 
@@ -170,6 +208,17 @@ def _from_start(transducer: CountingTransducer, data: bytes) -> tuple[str, int]:
     return state.dump(), emitted
 
 
+def _guess(transducer: CountingTransducer, chunk: bytes) -> Guess | None:
+    """Count an unbroken chunk from the state that its first bytes lead to from the start."""
+    whole = chunk.lstrip(_CHARACTER_REST)
+    lead, rest = whole[:_LEAD_BYTES], whole[_LEAD_BYTES:]
+    if not rest:
+        return None
+    entry, _ = transducer.feed(State(), lead)
+    state, emitted = transducer.feed(entry, rest)
+    return Guess(len(chunk) - len(rest), entry.dump(), emitted, state.dump())
+
+
 def _count_words(texts: list[bytes], transducer: CountingTransducer) -> np.ndarray:
     """Each text's tokens. Every word leads from the start state back to it, so it is run once."""
     words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))

@@ -1,5 +1,6 @@
 """Counting in chunks on Spark against the tokenizer library on whole texts."""
 
+import base64
 import os
 import random
 
@@ -39,6 +40,16 @@ def test_chunks_and_blocks_of_any_size(spark, tokenizer, encode, chunk_bytes, bl
     assert_same_rows(rows_of(result), counted(rows, encode))
 
 
+def test_unbroken_texts_are_exact_whether_guesses_hold_or_not(spark, tokenizer, encode):
+    rng = random.Random(3)
+    # Encoded data and odd characters, made up for the test.
+    blob = base64.b64encode(rng.randbytes(6000)).decode()
+    tricky = "".join("".join(rng.choices(TRICKY_FRAGMENTS, k=2000)).split())
+    rows = list(enumerate([blob, tricky, "a" * 5001, "語" * 2000, f"{blob} b {'=' * 3000}{blob}"]))
+    result = count_tokens(documents(spark, rows), tokenizer, chunk_bytes=701, block_chunks=3)
+    assert_same_rows(rows_of(result), counted(rows, encode))
+
+
 def test_offsets_follow_the_counts_of_the_prefixes(spark, tokenizer, encode):
     text = prose(random.Random(0), 1000)
     docs = documents(spark, [(1, text)])
