@@ -1,10 +1,13 @@
 """Sheets that were exported as CSV, as a grid like that of decoded workbooks.
 
 Spark's CSV source has no record numbers, takes one header for all files, and rewrites line breaks
-inside quotes. Here each file is parsed by a task of its own, with its own header. A quoted field
-may hold line breaks, so no reader can split such a file; a large sheet should come as several.
+inside quotes. Here each file has its own header, and is split among tasks at line ends.
+A quoted field may hold line breaks, so each split's records are first counted for both cases: that
+it begins inside quotes, and outside. Chaining those counts tells each split where its first record
+starts, and which number that has.
 """
 
+import codecs
 import csv
 import io
 import re
@@ -19,16 +22,31 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matwarden.operators.columns import InputError
 from matwarden.sources.files import Folder
-from matwarden.sources.listing import list_files, open_file
+from matwarden.sources.listing import list_files, locate
+from matwarden.sources.scratch import materialize
 from matwarden.sources.shipping import map_batches
 from matwarden.sources.xlsx import GRID_SCHEMA, MISSING_TEXTS, normalize_headers
 
+SPLIT_BYTES = 1 << 23
+
 _GRID = pa.schema(map(GRID_SCHEMA.field, ["path", "sheet", "row_no", "cells", "headers"]))
+_FILE = {"uri": pa.string(), "path": pa.string(), "sheet": pa.string()}
+_SPLIT = pa.schema({**_FILE, "start": pa.int64(), "end": pa.int64()})
+_RUN = pa.schema({**_FILE, "offset": pa.int64(), "before": pa.int64(), "records": pa.int64()})
+_CASE = pa.struct({"offset": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
+_COUNTED = pa.schema([*_SPLIT, ("outside", _CASE), ("inside", _CASE)])
 _BATCH_ROWS = 10_000
 
+_QUOTED = r'"[^"]*(?:""[^"]*)*'
+_ENDS_QUOTED = re.compile(rf'(?:(?:{_QUOTED}"(?!")[^,]*|[^",][^,]*)?,)*{_QUOTED}')
+
 
 def read_csv_sheets(
-    spark: SparkSession, folder: str, sheets: Sequence[str], header_rows: Mapping[str, int]
+    spark: SparkSession,
+    folder: str,
+    sheets: Sequence[str],
+    header_rows: Mapping[str, int],
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """``path``, ``sheet``, ``row_no``, ``cells`` and ``headers`` of each record; headers are row 0.
 
@@ -46,29 +64,94 @@ def read_csv_sheets(
     counts = dict(files.groupBy("sheet").count().collect())
     if missing := [name for name in sheets if name not in counts]:
         raise InputError(f"{folder} lacks the sheets: {', '.join(missing)}")
-    tasks = min(sum(counts.values()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    splits = materialize(
+        map_batches(files, _cut_files, from_arrow_schema(_SPLIT), split_bytes=split_bytes)
+    )
+    tasks = min(splits.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = map_batches(splits.repartition(tasks), _count_splits, from_arrow_schema(_COUNTED))
+    runs = counted.groupBy("uri").applyInArrow(_chain_splits, from_arrow_schema(_RUN))
     schema = from_arrow_schema(_GRID)
-    return map_batches(files.repartition(tasks), _parse_files, schema, header_rows=header_rows)
+    return map_batches(runs.repartition(tasks), _parse_runs, schema, header_rows=header_rows)
+
+
+def _cut_files(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        system, path = locate(file["uri"])
+        starts = range(0, max(1, system.get_file_info(path).size), split_bytes)
+        splits = [{**file, "start": start, "end": start + split_bytes} for start in starts]
+        yield pa.RecordBatch.from_pylist(splits, _SPLIT)
+
+
+def _count_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many records start in each split's lines, and where the first does, in either case."""
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        cases = {
+            name: {"offset": None, "records": 0, "ends_quoted": name == "inside"}
+            for name in ("outside", "inside")
+        }
+        for offset, line in _lines(split["uri"], split["start"], split["end"]):
+            for case in cases.values():
+                if not case["ends_quoted"]:
+                    case["offset"] = case["offset"] if case["records"] else offset
+                    case["records"] += 1
+                if '"' in line:
+                    reopened = '"' + line if case["ends_quoted"] else line
+                    case["ends_quoted"] = bool(_ENDS_QUOTED.fullmatch(reopened))
+        yield pa.RecordBatch.from_pylist([split | cases], _COUNTED)
+
 
+def _lines(uri: str, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """The lines that begin from ``start`` to before ``end``, by offset, a character to a byte."""
+    offset = max(0, start - 1)
+    with _text_from(uri, offset, "latin-1") as text:
+        if start:
+            offset += len(text.readline(end - offset))
+        while offset < end and (line := text.readline()):
+            yield offset, line if offset else line.removeprefix(codecs.BOM_UTF8.decode("latin-1"))
+            offset += len(line)
 
-def _parse_files(
+
+def _chain_splits(splits: pa.Table) -> pa.Table:
+    """The runs of records in one file. Even an empty file has one, which yields its header."""
+    runs, before, is_quoted = [], 0, False
+    for split in splits.sort_by("start").to_pylist():
+        case = split["inside" if is_quoted else "outside"]
+        if case["records"] or not runs:
+            runs.append({**split, **case, "offset": case["offset"] or 0, "before": before})
+        before, is_quoted = before + case["records"], case["ends_quoted"]
+    return pa.Table.from_pylist(runs, _RUN)
+
+
+def _parse_runs(
     batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int]
 ) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        rows = _file_rows(**file, header_row=header_rows.get(file["sheet"], 0))
+    for run in (run for batch in batches for run in batch.to_pylist()):
+        rows = _run_rows(**run, header_row=header_rows.get(run["sheet"], 0))
         while chunk := list(islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), _GRID)
 
 
-def _file_rows(uri: str, path: str, sheet: str, header_row: int) -> Iterator[tuple]:
-    with io.TextIOWrapper(open_file(uri), "utf-8-sig", newline="") as text:
-        records = (
-            [None if field in MISSING_TEXTS else field for field in record]
-            for record in islice(csv.reader(text), header_row, None)
-        )
-        first = next(records, [])
-        headers = normalize_headers(first)
+def _run_rows(
+    uri: str, path: str, sheet: str, offset: int, before: int, records: int, header_row: int
+) -> Iterator[tuple]:
+    first = next(islice(_records(uri, 0), header_row, None), [])
+    headers = normalize_headers(first)
+    if not offset:
         yield path, sheet, 0, first, headers
-        for row_no, cells in enumerate(records, 1):
+    for row_no, cells in enumerate(islice(_records(uri, offset), records), before - header_row):
+        if row_no > 0:
             yield path, sheet, row_no, cells, headers
+
+
+def _records(uri: str, offset: int) -> Iterator[list[str | None]]:
+    with _text_from(uri, offset, "utf-8" if offset else "utf-8-sig") as text:
+        for record in csv.reader(text):
+            yield [None if field in MISSING_TEXTS else field for field in record]
+
+
+def _text_from(uri: str, offset: int, encoding: str) -> io.TextIOWrapper:
+    system, path = locate(uri)
+    file = system.open_input_file(path)
+    file.seek(offset)
+    return io.TextIOWrapper(file, encoding, newline="")
