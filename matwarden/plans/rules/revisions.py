@@ -19,9 +19,13 @@ from matwarden.policy import (
     ReplacementPolicy,
 )
 from matwarden.sources.scratch import materialize
+from matwarden.sources.sizing import bounded_tasks
 from matwarden.sources.tables import Source, read_table
 
 _DRAFTS = ("plant", "status", "both")
+# A material's standing has a bit for each check that it fails, and each role it has in a rule.
+_ROLES = ("doubtful_as_old", "doubtful_as_new", "approved")
+_BITS = {name: 1 << place for place, name in enumerate([*FULL.flags, *_ROLES])}
 
 
 def rule_change_impact(
@@ -31,9 +35,11 @@ def rule_change_impact(
 
     The ``scenario`` adopts ``revised_plant_matrix``, ``revised_status_matrix`` or both. A
     material's verdict is 'absent', 'pass' or the names of the checks that it fails; a rule's is its
-    most severe action, or 'none'. Nothing is written.
+    most severe action, or 'none'. Nothing is published.
     """
-    current = read_catalogue(spark, source).without_descriptions().with_first_prices_stored()
+    current = read_catalogue(spark, source).without_descriptions()
+    with bounded_tasks(current.prices):
+        current = current.with_first_prices_stored()
     plants = read_plant_rules(spark, source, "revised_plant_matrix")
     statuses = read_status_rules(spark, source, "revised_status_matrix")
     catalogues = {
@@ -43,45 +49,53 @@ def rule_change_impact(
         "both": replace(current, plant_rules=plants, status_rules=statuses),
     }
     standings = [_standing(catalogues[name], policy).toDF("material", name) for name in catalogues]
-    side_by_side = {name: f"max(`{name}`)" for name in catalogues}
-    materials = materialize(aggregate(union_rows(*standings), ["material"], **side_by_side))
+    side_by_side = {name: f"bit_or(`{name}`)" for name in catalogues}
+    with bounded_tasks(current.listings, current.prices):
+        materials = materialize(aggregate(union_rows(*standings), ["material"], **side_by_side))
 
-    material_verdicts = materials.where("material IS NOT NULL").selectExpr(
-        "'material' AS kind",
-        "material",
-        *(f"coalesce(`{name}`.verdict, 'absent') AS `{name}`" for name in catalogues),
+    material_verdicts = materials.where("material IS NOT NULL").select(
+        F.lit("material").alias("kind"), "material", *map(_verdict, catalogues)
     )
-    rules = at_both_ends(read_table(spark, source, "replacements").distinct(), materials)
+    replacements = read_table(spark, source, "replacements")
+    rules = at_both_ends(replacements.distinct(), materials)
     rule_verdicts = rules.select(F.lit("rule").alias("kind"), *RULE, *map(_action, catalogues))
     verdicts = union_rows(material_verdicts, rule_verdicts)
     subject = ["kind", "material", *RULE]
     compared = verdicts.unpivot([*subject, "now"], _DRAFTS, "scenario", "verdict_after")
-    changed = compared.where("now <> verdict_after")
+    with bounded_tasks(materials, replacements):
+        changed = materialize(compared.where("now <> verdict_after"))
     return changed.selectExpr("scenario", *subject, "now AS verdict_before", "verdict_after")
 
 
 def _standing(catalogue: Catalogue, policy: ReplacementPolicy) -> DataFrame:
-    """Each audited material with its ``verdict``, and what its statuses mean for a rule."""
+    """Each audit row's material and bits. Unlike texts, these are aggregated without a sort."""
     status = F.col("chain_status")
     roles = {
         "doubtful_as_old": status.isin(*policy.review_old),
         "doubtful_as_new": status.isin(*policy.review_new),
         "approved": status.isin(*policy.approve_new),
     }
-    failures = {f"not_{flag}": ~F.col(flag) for flag in FULL.flags}
-    found = {name: F.bool_or(test) for name, test in (roles | failures).items()}
-    materials = aggregate(audit_statuses(catalogue), ["material"], **found)
-    failed = F.concat_ws(",", *(F.when(F.col(f"not_{flag}"), flag) for flag in FULL.flags))
-    verdict = F.when(failed == "", "pass").otherwise(failed).alias("verdict")
-    return materials.select("material", F.struct(verdict, *roles))
+    failures = {flag: ~F.col(flag) for flag in FULL.flags}
+    bits = sum(F.when(test, _BITS[name]).otherwise(0) for name, test in (roles | failures).items())
+    return audit_statuses(catalogue).select("material", bits)
+
+
+def _has(standing: str, bit: str) -> str:
+    return f"(`{standing}` & {_BITS[bit]}) > 0"
+
+
+def _verdict(scenario: str) -> Column:
+    failed = F.concat_ws(",", *(F.when(F.expr(_has(scenario, flag)), flag) for flag in FULL.flags))
+    verdict = F.when(F.col(scenario).isNull(), "absent").when(failed == "", "pass")
+    return verdict.otherwise(failed).alias(scenario)
 
 
 def _action(scenario: str) -> Column:
     old, new = f"old_{scenario}", f"new_{scenario}"
     actions = {
         CANCEL: f"{old} IS NULL OR {new} IS NULL",
-        REVIEW_OLD: f"{old}.doubtful_as_old",
-        REVIEW_NEW: f"{new}.doubtful_as_new",
-        APPROVE: f"{new}.approved",
+        REVIEW_OLD: _has(old, "doubtful_as_old"),
+        REVIEW_NEW: _has(new, "doubtful_as_new"),
+        APPROVE: _has(new, "approved"),
     }
     return first_match(actions, otherwise="none").alias(scenario)
