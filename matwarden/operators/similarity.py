@@ -12,21 +12,24 @@ per item. An item that this leaves unsettled is compared with all members of the
 still settle it, in tiles of bounded size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matwarden.operators.keyed import aggregate, join_on, union_rows
 from matwarden.operators.list_scoring import score_lists
 from matwarden.operators.signatures import signatures
 from matwarden.sources.scratch import materialize
+from matwarden.sources.shipping import map_batches
 
 _ORDERS = 48
 _SUBSET_SIZES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32)
 
 # A subset is known by the XOR of its words' hashes, with its size in the bits above.
 _HASH_BITS = 48
-_HASH_MASK = f"{(1 << _HASH_BITS) - 1}L"
+_HASH_MASK = (1 << _HASH_BITS) - 1
 # Aggregations know a candidate by a hash of its id, which shares one integer with its size and so
 # spares them a sort. Equal tags only bring an additional pair to be scored.
 _TAG_BITS = 40
@@ -95,15 +98,33 @@ def most_similar(
     return _best(union_rows(found, _search_by_rare_words(ambitious, candidates, [within], quality)))
 
 
-def _sampled_subsets(smallest: str) -> str:
-    """SQL for the distinct subsets of the list ``hashes``, from the size ``smallest`` up."""
-    ranked = f"shiftleft(xxhash64(hash, seed), {_HASH_BITS}) | (hash & {_HASH_MASK})"
-    shuffled = f"sort_array(transform(hashes, hash -> {ranked}))"
-    orders = f"transform(sequence(1, {_ORDERS}), seed -> {shuffled})"
-    sizes = f"filter(array{_SUBSET_SIZES}, n -> n >= {smallest} AND n <= size(hashes))"
-    leading = f"aggregate(slice(ordered, 1, n), 0L, (total, hash) -> total ^ hash) & {_HASH_MASK}"
-    subsets = f"transform({sizes}, n -> shiftleft(bigint(n), {_HASH_BITS}) | ({leading}))"
-    return f"array_distinct(flatten(transform({orders}, ordered -> {subsets})))"
+def _subsets(hashed: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with each ``subset`` of the list ``hashes``: its single words and its samples."""
+    draws = ", ".join(f"xxhash64(hash, {seed})" for seed in range(1, _ORDERS + 1))
+    drawn = hashed.selectExpr(
+        *columns, "hashes", f"transform(hashes, hash -> array({draws})) AS draws"
+    )
+    schema = hashed.selectExpr(*columns, "hashes", "hashes AS samples").schema.toNullable()
+    sampled = map_batches(drawn, _sample, schema)
+    return sampled.selectExpr(*columns, "explode(hashes || samples) AS subset")
+
+
+def _sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``draws``, one per word and order, by the distinct subsets that lead the orders."""
+    for batch in batches:
+        lengths = batch["hashes"].value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            items = batch.filter(lengths == length)
+            hashes = items["hashes"].flatten().to_numpy().reshape(-1, length, 1)
+            draws = items["draws"].flatten().flatten().to_numpy().reshape(-1, length, _ORDERS)
+            orders = np.sort(draws << _HASH_BITS | hashes & _HASH_MASK, axis=1)
+            sizes = np.array([size for size in _SUBSET_SIZES if 1 < size <= length], np.int64)
+            leading = np.bitwise_xor.accumulate(orders, axis=1)[:, sizes - 1] & _HASH_MASK
+            subsets = np.sort((sizes[:, None] << _HASH_BITS | leading).reshape(len(items), -1))
+            is_new = np.diff(subsets, prepend=-1) != 0
+            offsets = np.r_[0, is_new.sum(axis=1).cumsum()].astype(np.int32)
+            samples = pa.ListArray.from_arrays(offsets, subsets[is_new])
+            yield items.drop_columns("draws").append_column("samples", samples)
 
 
 def _pairs_across(items: DataFrame, within: str) -> DataFrame:
@@ -116,10 +137,10 @@ def _pairs_across(items: DataFrame, within: str) -> DataFrame:
     words = aggregate(postings, ["hash"], is_common="min(is_query) <> max(is_query)")
     common = postings.join(materialize(words.where("is_common")), "hash", "left_semi")
     hashed = materialize(aggregate(common, item, hashes="collect_list(hash)"))
-    subsets = hashed.selectExpr(*item, f"explode(hashes || {_sampled_subsets('2')}) AS subset")
-    shelves = materialize(aggregate(subsets.where("NOT is_query"), ["subset"], best=_SMALLEST))
+    filed = _subsets(hashed.where("NOT is_query"), "tag", "size")
+    shelves = materialize(aggregate(filed, ["subset"], best=_SMALLEST))
     # The planner sizes the subsets like the items they come from, and might broadcast them.
-    offers = subsets.where("is_query").join(shelves.hint("merge"), "subset")
+    offers = _subsets(hashed.where("is_query"), "id").join(shelves.hint("merge"), "subset")
     return offers.selectExpr("id", f"{_BEST_TAG} AS tag")
 
 
@@ -151,7 +172,9 @@ def _search_by_rare_words(
     )
     first_tries = promising.selectExpr("id", "if(first = tag, last, first) AS tag")
     so_far = materialize(_best(_score(first_tries, queries, candidates, within)))
-    unsettled = promising.join(so_far, "id").where(f"similarity < {quality}D * bound")
+    # Rare words such as type codes make very many lists of one, which the first try has read.
+    unread = promising.where("length > 1")
+    unsettled = unread.join(so_far, "id").where(f"similarity < {quality}D * bound")
     return union_rows(so_far, score_lists(unsettled, postings, word_list, queries, candidates))
 
 
