csv_sheet_audit: parse each sheet straight into its table

Symptom: All sheets were sorted into one stored grid of cell lists, which was scanned again for the headers, for each file's record count and for every table.
Evidence: the profiler on the large input: 15,914,467 rows read, 35 scans, 57 stages, 295 MB shuffled, 0.44 GB of disk, 285 MB in the largest task, 87 CPU s. Writing the stand-in exports, which is unchanged, reads 5.5 million of those rows.
Fix: Headers and record positions come from the pass that finds the split boundaries. Prices go from the parser into the audit without being stored; listings and rules are typed once and stored as plain columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1608 -> 1387 s, shuffle 2.99 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 6218 -> 5416 s, shuffle 17.85 -> 16.60 GB, spill 0.00 -> 0.00 GB, read 18.99 -> 12.97 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1727 -> 1370 s, shuffle 2.93 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.13 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwarden.functions.numbers import nan_to_null
@@ -10,7 +10,6 @@ from matwarden.functions.text import text_array, text_literal
 from matwarden.layout import DEFAULT_LAYOUT, SheetLayout, WorkbookLayout
 from matwarden.operators import sheets
 from matwarden.operators.columns import InputError, cast_codes, lists_as_text
-from matwarden.operators.keyed import aggregate, join_on
 from matwarden.plans.audit.replacement import audit_replacements
 from matwarden.plans.audit.status import Catalogue, audit_statuses
 from matwarden.policy import FULL, REPLACEMENT_REPORT
@@ -18,7 +17,6 @@ from matwarden.sources.csv_sheets import read_csv_sheets
 from matwarden.sources.scratch import materialize, scratch_scope
 from matwarden.sources.store import Output, Store
 
-_ORIGIN = ["path", "row_no"]
 _PROBLEMS_SHOWN = 10
 
 
@@ -38,16 +36,18 @@ def audit_csv_sheets(
     store = Store(spark, output)
     with store.commit(), scratch_scope(spark):
         grid = read_csv_sheets(spark, os.fspath(source), layout.sheet_names, layout.header_rows)
-        grid = materialize(grid, partition_by="sheet")
         _require_headers(grid, layout)
+        plant_rules = sheets.sheet_plant_rules(grid, layout.plant_matrix).drop("path")
+        status_rules = sheets.sheet_status_rules(grid, layout.status_matrix).drop("path")
+        # Prices are used once, as they are parsed. Rules are stored so that Spark knows their size.
         catalogue = Catalogue(
-            listings=_table(grid, layout.listings).drop(*_ORIGIN),
-            prices=_numbered(_table(grid, layout.prices)),
-            plant_rules=sheets.sheet_plant_rules(grid, layout.plant_matrix).drop("path"),
-            status_rules=sheets.sheet_status_rules(grid, layout.status_matrix).drop("path"),
+            listings=materialize(_table(grid, layout.listings)),
+            prices=_numbered(_table(grid, layout.prices, "position")),
+            plant_rules=materialize(plant_rules),
+            status_rules=materialize(status_rules),
         )
+        rules = materialize(_table(grid, layout.replacements))
         audit = store.replace(FULL.report, audit_statuses(catalogue))
-        rules = _table(grid, layout.replacements).drop(*_ORIGIN)
         store.replace(REPLACEMENT_REPORT, audit_replacements(rules, audit))
     return lists_as_text(store.read(FULL.report))
 
@@ -67,18 +67,13 @@ def _require_headers(grid: DataFrame, layout: WorkbookLayout) -> None:
         raise InputError("; ".join(problems))
 
 
-def _table(grid: DataFrame, sheet: SheetLayout) -> DataFrame:
+def _table(grid: DataFrame, sheet: SheetLayout, *carried: str) -> DataFrame:
     """A sheet's typed rows. A word in place of a number fails the job."""
-    rows = sheets.required_cells(grid, sheet).select(*_ORIGIN, *sheet.headers)
+    rows = sheets.required_cells(grid, sheet).select(*carried, *sheet.headers)
     amounts = {column: nan_to_null(F.col(column).cast("double")) for column in sheet.amounts}
     return cast_codes(rows, sheet.codes).withColumns(amounts)
 
 
 def _numbered(prices: DataFrame) -> DataFrame:
-    """Count the records through all files; only one row per file is put in order."""
-    files = aggregate(prices, ["path"], records="max(row_no)")
-    before = F.sum("records").over(Window.orderBy("path")) - F.col("records")
-    position = F.col("before") + F.col("row_no") - 1
-    placed = join_on(prices, materialize(files.select("path", before.alias("before"))), ["path"])
-    numbered = placed.withColumns({"row_id": position, "price_position": position})
-    return numbered.drop(*_ORIGIN, "before")
+    """A record's position both orders the prices and shows in the report."""
+    return prices.selectExpr("* EXCEPT (position)", "position row_id", "position price_position")

@@ -4,23 +4,25 @@ Spark's CSV source has no record numbers, takes one header for all files, and re
 inside quotes. Here each file has its own header, and is split among tasks at line ends.
 A quoted field may hold line breaks, so each split's records are first counted for both cases: that
 it begins inside quotes, and outside. Chaining those counts tells each split where its first record
-starts, and which number that has.
+starts, and which number that has, in its file and in its sheet.
 """
 
 import codecs
 import csv
 import io
+import math
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matwarden.operators.columns import InputError
+from matwarden.operators.keyed import union_rows
 from matwarden.sources.files import Folder
 from matwarden.sources.listing import list_files, locate
 from matwarden.sources.scratch import materialize
@@ -29,12 +31,17 @@ from matwarden.sources.xlsx import GRID_SCHEMA, MISSING_TEXTS, normalize_headers
 
 SPLIT_BYTES = 1 << 23
 
-_GRID = pa.schema(map(GRID_SCHEMA.field, ["path", "sheet", "row_no", "cells", "headers"]))
+_HEADER = [GRID_SCHEMA.field("cells"), GRID_SCHEMA.field("headers")]
+_RECORD = pa.schema(
+    [("path", pa.string()), ("row_no", pa.int64()), *_HEADER, ("position", pa.int64())]
+)
 _FILE = {"uri": pa.string(), "path": pa.string(), "sheet": pa.string()}
 _SPLIT = pa.schema({**_FILE, "start": pa.int64(), "end": pa.int64()})
-_RUN = pa.schema({**_FILE, "offset": pa.int64(), "before": pa.int64(), "records": pa.int64()})
+_EXTENT = dict.fromkeys(["offset", "skipped", "first_row_no", "records"], pa.int64())
+_RUN = pa.schema([*_FILE.items(), *_HEADER, *_EXTENT.items()])
 _CASE = pa.struct({"offset": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
-_COUNTED = pa.schema([*_SPLIT, ("outside", _CASE), ("inside", _CASE)])
+_COUNTED = pa.schema([*_SPLIT, *_HEADER, ("outside", _CASE), ("inside", _CASE)])
+_SPLITS_PER_TASK = 4
 _BATCH_ROWS = 10_000
 
 _QUOTED = r'"[^"]*(?:""[^"]*)*'
@@ -52,6 +59,10 @@ def read_csv_sheets(
 
     A sheet is ``<sheet>.csv``, or numbered files such as ``<sheet>-001.csv``, or the CSV files in a
     folder ``<sheet>``. Files are UTF-8. Empty fields and texts such as ``N/A`` are null.
+    ``position`` counts a sheet's data records from 0, through its files in order of name.
+
+    Records are parsed on each use, but a filter on ``sheet`` skips the files of all other sheets,
+    and ``row_no = 0`` opens no file at all.
 
     Raises:
         InputError: a sheet has no file.
@@ -61,17 +72,38 @@ def read_csv_sheets(
     names = "|".join(map(re.escape, sheets))
     sheet = F.regexp_extract("path", rf"(?s)\A({names})(?:(?:\.csv)?/[^/]*|[-_. ]\d+)?\.csv\z", 1)
     files = list_files(spark, folder).where(sheet != "").select("uri", "path", sheet.alias("sheet"))
-    counts = dict(files.groupBy("sheet").count().collect())
-    if missing := [name for name in sheets if name not in counts]:
-        raise InputError(f"{folder} lacks the sheets: {', '.join(missing)}")
     splits = materialize(
         map_batches(files, _cut_files, from_arrow_schema(_SPLIT), split_bytes=split_bytes)
     )
-    tasks = min(splits.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counted = map_batches(splits.repartition(tasks), _count_splits, from_arrow_schema(_COUNTED))
-    runs = counted.groupBy("uri").applyInArrow(_chain_splits, from_arrow_schema(_RUN))
-    schema = from_arrow_schema(_GRID)
-    return map_batches(runs.repartition(tasks), _parse_runs, schema, header_rows=header_rows)
+    counts = dict(splits.groupBy("sheet").count().collect())
+    if missing := [name for name in sheets if name not in counts]:
+        raise InputError(f"{folder} lacks the sheets: {', '.join(missing)}")
+    runs = materialize(_find_runs(_spread(splits, sum(counts.values())), header_rows))
+    headers = runs.where("offset = 0").selectExpr("path", "sheet", "0L row_no", "cells", "headers")
+    return union_rows(headers, *(_data_records(runs, *sheet) for sheet in counts.items()))
+
+
+def _spread(splits: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` splits to the session's partitions, or to more if those would get too many."""
+    partitions = int(splits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(count, partitions), math.ceil(count / _SPLITS_PER_TASK))
+    return splits.repartition(tasks) if count > 1 else splits
+
+
+def _find_runs(splits: DataFrame, header_rows: Mapping[str, int]) -> DataFrame:
+    """The runs of all files, each with the ``position`` of its first data record."""
+    schema = from_arrow_schema(_COUNTED)
+    files = map_batches(splits, _count_splits, schema, header_rows=header_rows).groupBy("uri")
+    runs = files.applyInArrow(lambda own: _chain_splits(own, header_rows), from_arrow_schema(_RUN))
+    so_far = F.sum("records").over(Window.partitionBy("sheet").orderBy("path", "offset"))
+    return runs.withColumn("position", so_far - F.col("records"))
+
+
+def _data_records(runs: DataFrame, sheet: str, splits: int) -> DataFrame:
+    own = _spread(runs.where(F.col("sheet") == sheet), splits)
+    records = map_batches(own, _parse_runs, from_arrow_schema(_RECORD))
+    # Spark can't see into the parser, so the plan states which rows come out of it.
+    return records.withColumn("sheet", F.lit(sheet)).where("row_no > 0")
 
 
 def _cut_files(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -82,9 +114,18 @@ def _cut_files(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[
         yield pa.RecordBatch.from_pylist(splits, _SPLIT)
 
 
-def _count_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many records start in each split's lines, and where the first does, in either case."""
+def _count_splits(
+    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int]
+) -> Iterator[pa.RecordBatch]:
+    """How many records start in each split's lines, and where the first does, in either case.
+
+    A file's first split also gets the file's header.
+    """
     for split in (split for batch in batches for split in batch.to_pylist()):
+        if not split["start"]:
+            titles = header_rows.get(split["sheet"], 0)
+            cells = next(islice(_records(split["uri"], 0), titles, None), [])
+            split.update(cells=cells, headers=normalize_headers(cells))
         cases = {
             name: {"offset": None, "records": 0, "ends_quoted": name == "inside"}
             for name in ("outside", "inside")
@@ -111,40 +152,44 @@ def _lines(uri: str, start: int, end: int) -> Iterator[tuple[int, str]]:
             offset += len(line)
 
 
-def _chain_splits(splits: pa.Table) -> pa.Table:
-    """The runs of records in one file. Even an empty file has one, which yields its header."""
-    runs, before, is_quoted = [], 0, False
-    for split in splits.sort_by("start").to_pylist():
+def _chain_splits(splits: pa.Table, header_rows: Mapping[str, int]) -> pa.Table:
+    """The runs of records in one file. Even an empty file has one, which holds its header.
+
+    From its ``offset`` on, a run has ``skipped`` titles or headers, and then ``records`` of data.
+    """
+    ordered = splits.sort_by("start").to_pylist()
+    file = ordered[0]
+    runs, row_no, is_quoted = [], -header_rows.get(file["sheet"], 0), False
+    for split in ordered:
         case = split["inside" if is_quoted else "outside"]
         if case["records"] or not runs:
-            runs.append({**split, **case, "offset": case["offset"] or 0, "before": before})
-        before, is_quoted = before + case["records"], case["ends_quoted"]
+            skipped = min(case["records"], max(0, 1 - row_no))
+            extent = {
+                "offset": case["offset"] or 0,
+                "skipped": skipped,
+                "first_row_no": row_no + skipped,
+                "records": case["records"] - skipped,
+            }
+            runs.append(file | extent)
+        row_no, is_quoted = row_no + case["records"], case["ends_quoted"]
     return pa.Table.from_pylist(runs, _RUN)
 
 
-def _parse_runs(
-    batches: Iterable[pa.RecordBatch], header_rows: Mapping[str, int]
-) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
+def _parse_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in (run for batch in batches for run in batch.to_pylist()):
-        rows = _run_rows(**run, header_row=header_rows.get(run["sheet"], 0))
+        rows = _run_rows(run)
         while chunk := list(islice(rows, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), _GRID)
+            yield pa.record_batch(list(zip(*chunk)), _RECORD)
 
 
-def _run_rows(
-    uri: str, path: str, sheet: str, offset: int, before: int, records: int, header_row: int
-) -> Iterator[tuple]:
-    first = next(islice(_records(uri, 0), header_row, None), [])
-    headers = normalize_headers(first)
-    if not offset:
-        yield path, sheet, 0, first, headers
-    for row_no, cells in enumerate(islice(_records(uri, offset), records), before - header_row):
-        if row_no > 0:
-            yield path, sheet, row_no, cells, headers
+def _run_rows(run: Mapping) -> Iterator[tuple]:
+    records = islice(_records(run["uri"], run["offset"]), run["skipped"], None)
+    for step, cells in enumerate(islice(records, run["records"])):
+        yield run["path"], run["first_row_no"] + step, cells, run["headers"], run["position"] + step
 
 
 def _records(uri: str, offset: int) -> Iterator[list[str | None]]:
+    csv.field_size_limit(sys.maxsize)
     with _text_from(uri, offset, "utf-8" if offset else "utf-8-sig") as text:
         for record in csv.reader(text):
             yield [None if field in MISSING_TEXTS else field for field in record]

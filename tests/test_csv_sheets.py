@@ -3,12 +3,14 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from matwarden.sources.csv_sheets import read_csv_sheets
 from matwarden.sources.xlsx import MISSING_TEXTS
+from tests.support import rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
 
@@ -37,3 +39,23 @@ def test_splits_of_any_size(spark, tmp_path, split_bytes, header_row):
     rows = read_csv_sheets(spark, str(tmp_path), ["S"], {"S": header_row}, split_bytes).collect()
     assert len(rows) == len(expected)
     assert {(row.path, row.row_no): row.cells for row in rows} == expected
+    records = sorted((row.path, row.row_no, row.position) for row in rows if row.row_no)
+    assert [position for *_, position in records] == list(range(len(records)))
+
+
+def test_only_the_wanted_sheet_is_parsed_and_none_for_its_header(spark, tmp_path):
+    for sheet in "ST":
+        (tmp_path / f"{sheet}.csv").write_text(f"a {sheet}\n1\n")
+    grid = read_csv_sheets(spark, str(tmp_path), ["S", "T"], {})
+    # Deliberately corrupted text, made up for the test: parsing it would fail.
+    (tmp_path / "T.csv").write_bytes(b"\xff\n\xff\n")
+    assert rows_of(grid.where("sheet = 'S' AND row_no > 0"), "cells") == [(["1"],)]
+    assert sorted(rows_of(grid.where("row_no = 0"), "headers")) == [(["a_S"],), (["a_T"],)]
+
+
+def test_a_longer_sheet_gets_more_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    (tmp_path / "S.csv").write_text("1,2\n" * 20)
+    grid = read_csv_sheets(session, str(tmp_path), ["S"], {}, split_bytes=4)
+    tasks = Counter(rows_of(grid.where("row_no > 0"), F.spark_partition_id()))
+    assert tasks.total() == 19 and max(tasks.values()) <= 4

@@ -68,6 +68,18 @@ def test_a_sheet_may_span_files_with_headers_of_their_own(spark, tmp_path):
     assert sorted(prices) == [("007", "later", 2), ("8", None, 1)]
 
 
+def test_blank_and_repeated_records_keep_their_positions(spark, tmp_path):
+    sheets = sound_sheets()
+    header, *_ = sheets.pop("ZP02")
+    del sheets["Report"][1:]
+    sheets["ZP02-1"] = [header, ["A", "first", 1], ["A", "first", 1], [None, "nameless", 2], []]
+    sheets["ZP02-2"] = [header]
+    sheets["ZP02-3"] = [header, ["N/A", "later", 3], ["B", None, 4]]
+    result = audit_csv_sheets(spark, export(tmp_path, sheets))
+    prices = rows_of(result, "material", "description", "price_position")
+    assert_same_rows(prices, [("A", "first", 0), (None, "nameless", 2), ("B", None, 5)])
+
+
 def test_a_missing_sheet_or_column_is_named_before_anything_is_written(spark, tmp_path):
     sheets = sound_sheets()
     sheets["ZP02"][0][2] = "Price"
