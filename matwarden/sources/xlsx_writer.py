@@ -1,10 +1,11 @@
 """Writing many small XLSX files side by side on the executors."""
 
+import io
 import math
 import posixpath
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
 from typing import IO
@@ -66,8 +67,8 @@ def report_name(path: str) -> str:
 def _write_files(
     batches: Iterable[pa.RecordBatch], columns: Mapping[str, list[str]], folder: str, max_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    records = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for path, own in groupby(records, itemgetter("path")):
+    records = chain.from_iterable(_records(batch, columns) for batch in batches)
+    for path, own in groupby(records, itemgetter(0)):
         system, target = locate(f"{folder}/{report_name(path)}")
         system.create_dir(posixpath.dirname(target))
         # A task may be lost or run twice, so the file gets its name only when it is complete.
@@ -78,24 +79,47 @@ def _write_files(
         yield pa.record_batch({"path": [path], "file": [report_name(path)]})
 
 
+def _records(batch: pa.RecordBatch, sheets: Iterable[str]) -> Iterator[tuple]:
+    """The path, tab and encoded cells of each row; a row that only opens a tab has no cells."""
+    paths, tabs = batch["path"].to_pylist(), batch["tab"].to_pylist()
+    for path, tab, *rows in zip(paths, tabs, *(_encoded_rows(batch[name]) for name in sheets)):
+        yield path, tab, rows[tab]
+
+
+def _encoded_rows(sheet: pa.StructArray) -> Iterator[Sequence[str]]:
+    rows = zip(*(_per_value(_cell, column) for column in sheet.drop_null().flatten()))
+    return (next(rows, ()) if is_row else () for is_row in sheet.is_valid().to_pylist())
+
+
+def _per_value(function: Callable, column: pa.Array) -> list:
+    """``function`` of each of a column's values, computed once for those that are equal."""
+    if pa.types.is_nested(column.type):
+        return list(map(function, column.to_pylist()))
+    encoded = column.dictionary_encode(null_encoding="encode")
+    results = list(map(function, encoded.dictionary.to_pylist()))
+    return [results[index] for index in encoded.indices.to_numpy().tolist()]
+
+
 def _tabs(
-    records: Iterable[dict], columns: Mapping[str, list[str]], max_rows: int
-) -> Iterator[tuple[str, Iterable[Iterable]]]:
-    for (name, header), (_, own) in zip(columns.items(), groupby(records, itemgetter("tab"))):
-        rows = (record[name].values() for record in own if record[name])
+    records: Iterable[tuple], columns: Mapping[str, list[str]], max_rows: int
+) -> Iterator[tuple[str, Iterable[Sequence[str]]]]:
+    for (name, names), (_, own) in zip(columns.items(), groupby(records, itemgetter(1))):
+        header = list(map(_cell, names))
+        rows = (cells for _, _, cells in own if cells)
         yield name, chain([header], islice(rows, max_rows - 1))
         for page, first in zip(count(2), rows):
             yield f"{name} ({page})", chain([header, first], islice(rows, max_rows - 2))
 
 
-def _write_archive(stream: IO[bytes], tabs: Iterable[tuple[str, Iterable[Iterable]]]) -> None:
+def _write_archive(stream: IO[bytes], tabs: Iterable[tuple[str, Iterable[Sequence[str]]]]) -> None:
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
         parts, listed = [], []
         for number, (name, rows) in enumerate(tabs, 1):
             parts.append(f"/xl/worksheets/sheet{number}.xml")
             listed.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>')
-            with archive.open(parts[-1].lstrip("/"), "w") as part:
-                part.writelines(map(str.encode, _worksheet(rows)))
+            part = archive.open(parts[-1].lstrip("/"), "w")
+            with io.TextIOWrapper(part, "utf-8", newline="") as text:
+                text.writelines(_worksheet(rows))
         archive.writestr(
             "xl/workbook.xml",
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_DOCUMENT}">'
@@ -106,24 +130,30 @@ def _write_archive(stream: IO[bytes], tabs: Iterable[tuple[str, Iterable[Iterabl
         archive.writestr("[Content_Types].xml", _content_types(parts))
 
 
-def _worksheet(rows: Iterable[Iterable]) -> Iterator[str]:
+def _worksheet(rows: Iterable[Sequence[str]]) -> Iterator[str]:
+    """The XML of equally long rows of encoded cells."""
     yield f'<worksheet xmlns="{_MAIN}"><sheetData>'
-    for number, values in enumerate(rows, 1):
-        cells = (_cell(f"{_letters(place)}{number}", value) for place, value in enumerate(values))
+    starts = []
+    for number, row in zip(map(str, count(1)), rows):
+        starts = starts or [f'<c r="{_letters(place)}' for place in range(len(row))]
+        cells = [f'{start}{number}"{cell}' for start, cell in zip(starts, row) if cell]
         yield f'<row r="{number}">{"".join(cells)}</row>'
     yield "</sheetData></worksheet>"
 
 
-def _cell(address: str, value: str | float | bool | None) -> str:
-    """Text is always stored as text, so that it keeps its zeros and is never run as a formula."""
+def _cell(value: str | float | bool | None) -> str:
+    """A cell's XML from behind its address on.
+
+    Text is always stored as text, so that it keeps its zeros and is never run as a formula.
+    """
     if value is None:
         return ""
     if isinstance(value, bool):
-        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
+        return f' t="b"><v>{value:d}</v></c>'
     if isinstance(value, int | float) and math.isfinite(value):
-        return f'<c r="{address}"><v>{value!r}</v></c>'
+        return f"><v>{value!r}</v></c>"
     text = escape(str(value), {"\r": "&#13;"})
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f' t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
 def _letters(column: int) -> str:

@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +43,10 @@ def with_part(content, name, text):
         (Raw("><f>1+2</f><v>3</v>"), "3"),
         (Raw(' t="str"><f>A1</f><v>x &amp; y</v>'), "x & y"),
         (Raw(' t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r><rPh><t>hint</t></rPh></is>'), "ab"),
+        (Raw(' t="inlineStr"><is><r><t>a</t></r></is>'), "a"),
+        (Raw(' t="inlineStr"><is><rPh><t>hint</t></rPh></is>'), None),
+        (Raw(' t="inlineStr"><is><t/></is>'), None),
+        (Raw(' t="inlineStr">'), None),
         ("NA", None),
         ("#N/A N/A", None),
         ("", None),
@@ -76,6 +81,19 @@ def test_addresses_may_be_far_out_or_left_out():
     assert cells(build_workbook({"s": rows}, namespace=strict)) == expected
 
 
+def test_cells_may_be_out_of_order_or_repeated():
+    filled = [("C1", 1), ("A1", 2), ("C1", 3), ("A1", "")]
+    row = "".join(f'<c r="{address}"><v>{value}</v></c>' for address, value in filled)
+    assert cells(build_workbook({"s": Raw(f"<row>{row}</row>")})) == [("s", 0, ["2", None, "3"])]
+
+
+def test_a_repeated_number_is_converted_once():
+    with mock.patch.object(xlsx, "Decimal", wraps=xlsx.Decimal) as conversion:
+        rows = cells(build_workbook({"s": [[12.625]] * 50}))
+    assert [row for *_, row in rows] == [["12.625"]] * 50
+    assert conversion.call_count <= 1
+
+
 def test_sheets_are_chosen_by_name_or_position():
     assert cells(SOUND, ["second", "absent"]) == [("second", 0, ["c"])]
     assert cells(SOUND, xlsx.LAST_SHEET) == [("second", 0, ["c"])]
